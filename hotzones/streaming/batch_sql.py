@@ -1,0 +1,50 @@
+"""A caller's own SQL, run on every micro-batch of hot readings."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hotzones.operators.readings import THRESHOLD, hot
+from hotzones.schemas import READING_COLUMNS, READINGS
+from hotzones.sinks.batch_log import BatchLog
+from hotzones.sources.tables import local_table
+from hotzones.streaming.job import MicroBatchJob
+
+HOT_VIEW = "hot_sensors"
+
+
+class BatchQuery(MicroBatchJob):
+    """Offers each micro-batch's hot readings to a statement as a view, and stores the result.
+
+    The statement is analyzed at once, so a mistake in it shows before the stream starts.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        app_name: str,
+        statement: str,
+        threshold: int = THRESHOLD,
+        view: str = HOT_VIEW,
+    ):
+        super().__init__(spark, root, app_name)
+        self._statement = statement
+        self._threshold = threshold
+        self._view = view
+        schema = self._run(local_table(spark, [], READINGS)).schema.toNullable()
+        self._results = BatchLog(spark, f"{self.folder}/results", schema)
+
+    def _run(self, readings: DataFrame) -> DataFrame:
+        readings.createOrReplaceTempView(self._view)
+        return readings.sparkSession.sql(self._statement)
+
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return hot(stream, self._threshold).select(*READING_COLUMNS)
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        self._results.write(self._run(batch), batch_id)
+
+    def read(self) -> DataFrame:
+        """Read the results of all micro-batches, each row with its `batch_id`."""
+        return self._results.read()
