@@ -1,0 +1,154 @@
+"""The command line: run the monitor, the clustering job, the smoke job or a ready-made query."""
+
+from __future__ import annotations
+
+import argparse
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from hotzones.functions.fields import ANY_TIME, ISO_TIME
+from hotzones.jobs.smoke import incremented_range
+from hotzones.jobs.trip_clustering import REPORTS, ClusteringSettings, cluster_trip_files
+from hotzones.operators.windows import SlidingWindows
+from hotzones.plans.catalog import all_queries
+from hotzones.schemas import POSITIONS
+from hotzones.sources.records import RecordSource, merge_streams
+from hotzones.streaming.monitor import MonitorSettings, SensorMonitor
+from hotzones.streaming.positions import StartPoint
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Cluster settings come from `spark-submit` or `spark-defaults.conf`."""
+    args = _parser().parse_args(arguments)
+    args.command(args)
+
+
+def _session(name: str) -> SparkSession:
+    return SparkSession.builder.appName(name).getOrCreate()
+
+
+def _monitor(args: argparse.Namespace) -> None:
+    spark = _session(args.app_name)
+    settings = MonitorSettings(
+        threshold=args.threshold,
+        windows=SlidingWindows(args.window, args.slide),
+        places=args.places,
+        delay=args.delay,
+        keep=args.keep,
+        wall_clock=args.wall_clock,
+    )
+    positions = spark.read.schema(POSITIONS).parquet(args.positions) if args.positions else None
+    start_point = StartPoint(positions) if args.from_tip or args.positions else None
+    monitor = SensorMonitor(spark, args.output, args.app_name, settings, start_point)
+    sources = [
+        RecordSource(args.format, path, dict(args.option), dict(args.column))
+        for path in args.path or [None]
+    ]
+    records = merge_streams(*[source.read(spark) for source in sources])
+    if args.catch_up:
+        monitor.catch_up(records)
+        monitor.finish()
+        monitor.headlines().orderBy(F.desc("window_end"), "rank").show()
+    else:
+        monitor.start(records, every=args.slide).awaitTermination()
+
+
+def _cluster(args: argparse.Namespace) -> None:
+    spark = _session("trip-clustering")
+    settings = ClusteringSettings(
+        zones=args.zones,
+        iterations=args.iterations,
+        train_percent=args.train_percent,
+        seed=args.seed,
+        time_formats=ANY_TIME if args.month_first else (ISO_TIME,),
+        truncate=args.truncate,
+    )
+    run = cluster_trip_files(spark, args.input, args.output, settings)
+    print(f"Wrote {run.folder}; {run.quarantine.count()} lines are in quarantine.\ncenters")
+    run.centers.table(spark).show(args.zones)
+    for name in REPORTS:
+        print(name)
+        run.report(name).show()
+
+
+def _smoke(args: argparse.Namespace) -> None:
+    for row in incremented_range(_session("smoke")).collect():
+        print(row.value)
+
+
+def _list(args: argparse.Namespace) -> None:
+    for name, query in all_queries().items():
+        print(f"{name:30}{query.purpose}")
+
+
+def _query(args: argparse.Namespace) -> None:
+    result = all_queries()[args.name].run(_session(args.name), args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows)
+
+
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="hotzones", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, action, description: str):
+        subparser = commands.add_parser(name, help=description, description=description)
+        subparser.set_defaults(command=action)
+        return subparser.add_argument
+
+    add = command("monitor", _monitor, "rank the hottest readings of a record stream")
+    usual = MonitorSettings()
+    repeated = {"action": "append", "default": []}
+    add("app_name", help="a monitor continues where the last one of this name stopped")
+    add("output", help="shared folder for the checkpoint and the tables")
+    add("--format", default="parquet", help="file format or connector (default: %(default)s)")
+    add("--path", **repeated, help="folder or glob to watch; several are merged")
+    add("--option", **repeated, type=_assignment, metavar="NAME=VALUE", help="connector option")
+    add("--column", **repeated, type=_assignment, metavar="NAME=SQL", help="record column")
+    add("--threshold", type=int, default=usual.threshold, help="readings above it are hot")
+    add("--places", type=int, default=usual.places, help="length of a ranking")
+    add("--window", type=_seconds, default=usual.windows.length, help="seconds in a window")
+    add("--slide", type=_seconds, default=usual.windows.slide, help="seconds between rankings")
+    add("--delay", type=_seconds, default=usual.delay, help="seconds to wait for stragglers")
+    add("--keep", type=_seconds, default=usual.keep, help="seconds of readings kept for queries")
+    add("--from-tip", action="store_true", help="skip what arrived before the first start")
+    add("--positions", help="table of saved read positions; other shards start at the tip")
+    add("--wall-clock", action="store_true", help="time records by when they are read")
+    add("--catch-up", action="store_true", help="handle what is there, close all windows and end")
+
+    add = command("cluster", _cluster, "fit zones to a folder of pickup files and report demand")
+    usual = ClusteringSettings()
+    add("input", help="folder of headerless *.csv files: dt,lat,lon,base")
+    add("output", help="shared folder for the runs and the model")
+    add("--zones", type=int, default=usual.zones, help="number of centers")
+    add("--iterations", type=int, default=usual.iterations, help="most k-means iterations")
+    add("--train-percent", type=int, default=usual.train_percent, help="share of rows fitted to")
+    add("--seed", type=int, default=usual.seed, help="seed of the split and the fit")
+    add("--month-first", action="store_true", help="also read times such as 7/18/2024 7:47:00")
+    add("--truncate", action="store_true", help="cut times to dates, coordinates to whole degrees")
+
+    command("smoke", _smoke, "print 2 to 100, to see that Spark works")
+    command("list", _list, "list the ready-made queries")
+
+    add = command("query", _query, "run a ready-made query over a data folder")
+    add("name", choices=all_queries(), metavar="name", help="one of the names from 'list'")
+    add("data", help="folder that holds <table>.parquet")
+    add("--output", help="write the result as Parquet to this new folder instead of showing it")
+    add("--rows", type=int, default=20, help="rows to show (default: %(default)s)")
+    return parser

@@ -30,7 +30,8 @@ class _Zone(NamedTuple):
         """Move to the mean of the faded center and of the month's pickups."""
         weight = self.weight * decay + cluster.pickups
         pull = cluster.pickups / weight if cluster.pickups else 0.0
-        lat, lon = (old + pull * (new - old) for old, new in zip((self.lat, self.lon), cluster.mean))
+        mean_lat, mean_lon = cluster.mean
+        lat, lon = self.lat + pull * (mean_lat - self.lat), self.lon + pull * (mean_lon - self.lon)
         return _Zone(self.cluster_no, lat, lon, weight, cluster.pickups)
 
 

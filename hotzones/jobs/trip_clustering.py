@@ -30,6 +30,8 @@ from hotzones.sinks.quarantine import TableWithQuarantine
 from hotzones.sinks.versions import Versions, save_kmeans
 from hotzones.sources.trip_files import read_trip_files
 
+REPORTS = ("by_slot_and_zone", "by_hour_and_zone", "by_zone", "sql_by_zone", "sql_by_hour")
+
 
 @dataclass(frozen=True)
 class ClusteringSettings:
@@ -61,8 +63,9 @@ class ClusteringRun:
     quarantine: DataFrame
 
     def report(self, name: str) -> DataFrame:
-        """Read `by_slot_and_zone`, `by_hour_and_zone`, `by_zone`, `sql_by_zone` or `sql_by_hour`."""
-        return self.scored.sparkSession.read.parquet(f"{self.folder}/reports/{name}")
+        """Read one of the `REPORTS` on the test pickups, in its order if it has one."""
+        rows = self.scored.sparkSession.read.parquet(f"{self.folder}/reports/{name}")
+        return rows.orderBy("row_no") if "row_no" in rows.columns else rows
 
 
 def cluster_trip_files(
@@ -117,10 +120,11 @@ def _load_and_split(
 def _reports(held_out: DataFrame, settings: ClusteringSettings) -> dict[str, DataFrame]:
     spark = held_out.sparkSession
     demand.offer_view(held_out, settings.view)
-    return {
-        "reports/by_slot_and_zone": demand.count_by_slot_and_zone(held_out),
-        "reports/by_hour_and_zone": demand.count_by_hour_and_zone(held_out),
-        "reports/by_zone": demand.count_by_zone(held_out),
-        "reports/sql_by_zone": demand.query_view(spark, demand.COUNT_BY_ZONE, settings.view),
-        "reports/sql_by_hour": demand.query_view(spark, demand.COUNT_BY_HOUR, settings.view),
-    }
+    reports = (
+        demand.count_by_slot_and_zone(held_out),
+        demand.count_by_hour_and_zone(held_out),
+        demand.count_by_zone(held_out),
+        demand.query_view(spark, demand.COUNT_BY_ZONE, settings.view),
+        demand.query_view(spark, demand.COUNT_BY_HOUR, settings.view),
+    )
+    return {f"reports/{name}": report for name, report in zip(REPORTS, reports, strict=True)}

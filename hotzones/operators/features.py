@@ -33,7 +33,9 @@ def located(rows: DataFrame, features: Features = COORDINATES) -> DataFrame:
     return rows.where(is_located(features))
 
 
-def assemble(rows: DataFrame, features: Features = COORDINATES, into: str = "features") -> DataFrame:
+def assemble(
+    rows: DataFrame, features: Features = COORDINATES, into: str = "features"
+) -> DataFrame:
     """Keep the `located` rows and pack their features, unscaled, into one MLlib vector."""
     usable = located(rows, features)
     if isinstance(features, str):

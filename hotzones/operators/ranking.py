@@ -36,7 +36,7 @@ def _hottest_first() -> list[Column | str]:
 
 
 def hottest(readings: DataFrame, places: int = PLACES) -> DataFrame:
-    """Rank the hottest readings of a table. Readings compete, not sensors; earlier ones win ties."""
+    """Rank a table's hottest readings. Readings compete, not sensors; earlier ones win ties."""
     rank = F.row_number().over(Window.orderBy(*_hottest_first()))
     return readings.orderBy(*_hottest_first()).limit(places).select(rank.alias("rank"), "*")
 

@@ -1,4 +1,4 @@
-"""Summaries of readings that can be merged, so that panes add up to windows and batches to tables."""
+"""Mergeable summaries of readings: panes add up to windows, and micro-batches to tables."""
 
 from __future__ import annotations
 

@@ -55,7 +55,8 @@ def throttle_instants(
     cell_length = timedelta(microseconds=micros(wait) // math.gcd(micros(wait), lanes))
     cell = F.unix_micros(floor_time("arrival_ts", cell_length))
     in_lanes = (
-        instants.withColumns({"lane": F.pmod(cell, micros(wait)), "at": F.unix_micros("arrival_ts")})
+        instants.withColumn("at", F.unix_micros("arrival_ts"))
+        .withColumn("lane", F.pmod(cell, micros(wait)))
         .repartition("sensor_id", "lane")
         .sortWithinPartitions("lane", "sensor_id", "at", "shard_id", "seq")
     )

@@ -72,7 +72,8 @@ def holdout_demand_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = _split_trips(spark, data_dir)
     centers = Centers.of_model(kmeans.fit_kmeans(features.training_rows(trips)))
     reports = demand.all_reports(centers.assign(features.held_out_rows(trips)))
-    listed = centers.table(spark, ("center_lat", "center_lon")).withColumn("report", F.lit("center"))
+    positions = centers.table(spark, ("center_lat", "center_lon"))
+    listed = positions.withColumn("report", F.lit("center"))
     return reports.unionByName(listed, allowMissingColumns=True)
 
 

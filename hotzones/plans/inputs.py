@@ -42,7 +42,9 @@ def replay_with_restarts(job: StreamJob, data_dir: str, name: str, starts: int)
 
 
 @contextmanager
-def installments(spark: SparkSession, data_dir: str, name: str, count: int) -> Iterator[Installments]:
+def installments(
+    spark: SparkSession, data_dir: str, name: str, count: int
+) -> Iterator[Installments]:
     """Offer a stored table as a stream that arrives in parts, for the length of a block."""
     with files.scratch_folder(spark, "installments") as folder:
         yield Installments(read_table(spark, data_dir, name), folder, count)

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hotzones.plans import sql_parts as sql
 from hotzones.plans.inputs import installments, output_folder, replay
-from hotzones.sources.records import on_wall_clock
 from hotzones.sources.tables import read_table
 from hotzones.streaming.alerts import Alerts
 from hotzones.streaming.archive import Consumer
 from hotzones.streaming.job import await_next_batch, stopping
-from hotzones.streaming.monitor import SensorMonitor
+from hotzones.streaming.monitor import MonitorSettings, SensorMonitor
 from hotzones.streaming.positions import StartPoint
 
 APP_NAME = "heat-monitor"
@@ -65,9 +64,9 @@ def sensor_monitor_live(spark: SparkSession, data_dir: str) -> DataFrame:
     The monitor starts at the tip of an empty stream, the stored records are sent while it runs,
     and it is stopped after the last. The window times in the result are those of this run.
     """
-    monitor = SensorMonitor(spark, output_folder(spark), APP_NAME)
+    monitor = SensorMonitor(spark, output_folder(spark), APP_NAME, MonitorSettings(wall_clock=True))
     with installments(spark, data_dir, "sensor_records", count=2) as feed:
-        with stopping(monitor.start(on_wall_clock(feed.stream))) as query:
+        with stopping(monitor.start(feed.stream)) as query:
             for _ in feed.deliver():
                 await_next_batch(query)
         monitor.finish()

@@ -53,7 +53,8 @@ WINDOW_TOP_READINGS_SQL = sql.top_five(sql.HOT)
 def window_top_readings_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each window's ranking in short: its two hottest readings and whether more follow."""
     places = ranking.PLACES_SHOWN + 1
-    return ranking.headlines(ranking.hottest_per_window(hot_readings(spark, data_dir), places=places))
+    rankings = ranking.hottest_per_window(hot_readings(spark, data_dir), places=places)
+    return ranking.headlines(rankings)
 
 
 WINDOW_TOP_READINGS_HEAD_SQL = f"""

@@ -38,6 +38,8 @@ csv_lines AS (
 )"""
 
 _NUMBER = "' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *'"
+_ISO_TIME = "'[0-9]{4}(-[0-9][0-9]){2} [0-9][0-9](:[0-9][0-9]){2}'"
+_MONTH_FIRST_TIME = "'([0-9][0-9]?/){2}[0-9]{4} [0-9][0-9]?(:[0-9][0-9]){2}'"
 
 PARSED_LINES = f"""{CSV_LINES}, numbers AS (
     SELECT *, list_transform(fields, lambda field: if(
@@ -46,9 +48,9 @@ PARSED_LINES = f"""{CSV_LINES}, numbers AS (
     FROM csv_lines
 ), parsed AS (
     SELECT *, numbers[2]::DOUBLE AS lat, numbers[3]::DOUBLE AS lon, fields[4] AS base,
-        if(regexp_full_match(fields[1], '[0-9]{{4}}(-[0-9][0-9]){{2}} [0-9][0-9](:[0-9][0-9]){{2}}'),
+        if(regexp_full_match(fields[1], {_ISO_TIME}),
            try_strptime(fields[1], '%Y-%m-%d %H:%M:%S'), NULL) AS dt,
-        if(regexp_full_match(fields[1], '([0-9][0-9]?/){{2}}[0-9]{{4}} [0-9][0-9]?(:[0-9][0-9]){{2}}'),
+        if(regexp_full_match(fields[1], {_MONTH_FIRST_TIME}),
            try_strptime(fields[1], '%m/%d/%Y %H:%M:%S'), NULL) AS month_first_dt
     FROM numbers
 )"""

@@ -60,7 +60,7 @@ class BatchLog:
         return self._load(rows.sparkSession, [self._store(numbered, batch_id, batch_id)])
 
     def read(self, before: int | None = None) -> DataFrame:
-        """Read all rows with their `batch_id`, or those of the micro-batches `before` a given one."""
+        """Read the rows with their `batch_id`: all, or those from `before` a micro-batch."""
         return self._load(self.spark, self._current_writes(before))
 
     def last_batch(self, before: int | None = None) -> int | None:

@@ -88,8 +88,9 @@ class ThrottledAlerts(MicroBatchJob):
             return
         horizon = instant(times[0] - micros(self._wait))
         earliest = fresh.groupBy("sensor_id").agg(F.min("arrival_ts").alias("since"))
-        outdated = self._alerts.read(F.col("alert_ts") > horizon, batch_id).join(earliest, "sensor_id")
-        with cached(outdated.where(shift("alert_ts", self._wait) > F.col("since"))) as outdated:
+        stored = self._alerts.read(F.col("alert_ts") > horizon, batch_id)
+        in_force = shift("alert_ts", self._wait) > F.col("since")
+        with cached(stored.join(earliest, "sensor_id").where(in_force)) as outdated:
             redo = (
                 earliest.unionByName(outdated.select("sensor_id", F.col("alert_ts").alias("since")))
                 .groupBy("sensor_id")

@@ -39,10 +39,12 @@ class Archive(StreamJob):
         self._path = f"{self.folder}/table"
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        if self._period is None:
-            return stream.writeStream.format("parquet").option("path", self._path)
-        divided = stream.withColumn("period", F.unix_seconds(floor_time("arrival_ts", self._period)))
-        return divided.writeStream.format("parquet").partitionBy("period").option("path", self._path)
+        partition_by = []
+        if self._period is not None:
+            period = F.unix_seconds(floor_time("arrival_ts", self._period))
+            stream, partition_by = stream.withColumn("period", period), ["period"]
+        writer = stream.writeStream.format("parquet").partitionBy(partition_by)
+        return writer.option("path", self._path)
 
     def read(self) -> DataFrame:
         """Read all that has been committed."""
@@ -57,7 +59,8 @@ class Landing(Archive):
 
     def read(self) -> DataFrame:
         """Read the records with their `arrival_hour`; a filter on it skips other hours' files."""
-        return super().read().withColumn("arrival_hour", F.timestamp_seconds("period")).drop("period")
+        landed = super().read()
+        return landed.withColumn("arrival_hour", F.timestamp_seconds("period")).drop("period")
 
 
 class Consumer(Archive):

@@ -31,9 +31,11 @@ class StreamJob(ABC):
         """Handle the stream in the background, a micro-batch `every` so often, until stopped."""
         return self._checkpointed(stream).trigger(processingTime=interval(every)).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Handle all that the stream has now, and return."""
-        self._checkpointed(stream).trigger(availableNow=True).start().awaitTermination()
+    def catch_up(self, stream: DataFrame) -> StreamingQuery:
+        """Handle all that the stream has now, and return the ended query."""
+        with stopping(self._checkpointed(stream).trigger(availableNow=True).start()) as query:
+            query.awaitTermination()
+        return query
 
     def _checkpointed(self, stream: DataFrame) -> DataStreamWriter:
         return self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")

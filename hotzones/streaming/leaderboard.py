@@ -36,7 +36,9 @@ class Leaderboard:
         self._candidates = BatchLog(spark, f"{folder}/candidates", READINGS)
         self._rankings = KeyedTable(spark, f"{folder}/rankings", RANKINGS, ["window_start", "rank"])
 
-    def enter(self, readings: DataFrame, batch_id: int, final_until: int | None = None) -> DataFrame:
+    def enter(
+        self, readings: DataFrame, batch_id: int, final_until: int | None = None
+    ) -> DataFrame:
         """Store and return a micro-batch's candidates.
 
         If the windows that end by `final_until` will never be ranked again, the candidates that
@@ -75,7 +77,7 @@ class Leaderboard:
 
 
 class RevisedRankings(MicroBatchJob):
-    """Publishes a window as soon as it has a hot reading, and again whenever its ranking changes."""
+    """Publishes a window with its first hot reading, and again whenever its ranking changes."""
 
     def __init__(
         self,

@@ -18,13 +18,16 @@ from hotzones.runtime import cached, run_together
 from hotzones.schemas import ARRIVAL_ORDER, READINGS, RECORD_COLUMNS, RECORDS
 from hotzones.sinks.batch_log import BatchLog
 from hotzones.sinks.keyed_table import KeyedTable
+from hotzones.sources.records import on_wall_clock
 from hotzones.streaming.archive import RECENT_VIEW
 from hotzones.streaming.clock import END_OF_TIME, START_OF_TIME, StreamClock, Tick
 from hotzones.streaming.job import MicroBatchJob
 from hotzones.streaming.leaderboard import Leaderboard
 from hotzones.streaming.positions import ReadPositions, StartPoint
 
-_HEADLINES = f"{WINDOW}, rank int, sensor_id string, temperature int, status string, has_more boolean"
+_HEADLINES = (
+    f"{WINDOW}, rank int, sensor_id string, temperature int, status string, has_more boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,8 @@ class MonitorSettings:
         shown: The length of its short form.
         delay: How long after its end a window waits for stragglers before it is published.
         keep: How long readings stay open to queries.
+        wall_clock: Time records by when the monitor reads them, not by their `arrival_ts`, and
+            publish a ranking on every slide even while nothing arrives.
     """
 
     threshold: int = THRESHOLD
@@ -46,6 +51,7 @@ class MonitorSettings:
     shown: int = PLACES_SHOWN
     delay: timedelta = timedelta(0)
     keep: timedelta = MINUTE
+    wall_clock: bool = False
 
 
 class SensorMonitor(MicroBatchJob):
@@ -130,6 +136,8 @@ class SensorMonitor(MicroBatchJob):
     def _prepare(self, stream: DataFrame) -> DataFrame:
         if self._start_point is not None:
             stream = self._positions.unread(stream, self._start_point)
+        if self.settings.wall_clock:
+            stream = on_wall_clock(stream)
         return decode_records(stream.select(*RECORD_COLUMNS), "keep")
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:

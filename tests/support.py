@@ -10,11 +10,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hotzones.schemas import TABLES
+from hotzones.streaming.job import MicroBatchJob
 
 ORIGIN = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -82,3 +85,33 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path)
     expected = run_sql(statement, data_dir)
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
+
+
+class Inbox:
+    """A stream to which a test sends one file of rows at a time."""
+
+    def __init__(self, spark: SparkSession, folder: Path, schema: str):
+        folder.mkdir(parents=True)
+        self._folder = folder
+        self._schema = schema
+        self._sent = 0
+        self.stream = spark.readStream.schema(schema).parquet(str(folder))
+
+    def send(self, rows: Iterable[Sequence]) -> None:
+        self._sent += 1
+        hidden = self._folder / f".{self._sent}.parquet"
+        write_parquet(hidden, rows, self._schema)
+        hidden.rename(self._folder / f"{self._sent}.parquet")
+
+
+def fail_after_writing(job: MicroBatchJob, stream: DataFrame) -> None:
+    """Run a job that dies between writing its next micro-batch and committing the checkpoint."""
+    handle = job._handle
+
+    def handle_and_die(batch: DataFrame, batch_id: int) -> None:
+        handle(batch, batch_id)
+        raise RuntimeError("simulated crash")
+
+    job._handle = handle_and_die
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        job.catch_up(stream)
