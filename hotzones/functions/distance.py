@@ -19,6 +19,11 @@ Features = Sequence[str] | str
 MAX_INLINE_TERMS = 80
 
 
+def feature_columns(features: Features) -> list[str]:
+    """List the columns that hold the features."""
+    return [features] if isinstance(features, str) else list(features)
+
+
 def coordinates_sql(features: Features, dimensions: int) -> list[str]:
     """Give one SQL expression of type double for each dimension of a row's point."""
     if isinstance(features, str):

@@ -26,6 +26,12 @@ def payload_fields(data: Column) -> dict[str, Column]:
     }
 
 
+def valid_temperature(data: Column) -> Column:
+    """Read the temperature of a valid payload, and give null for any other."""
+    is_well_formed = data.cast("string").rlike(_THREE_FIELDS_WITH_INTEGER)
+    return F.when(is_well_formed, _field(data, 2).try_cast("int"))
+
+
 def payload_fault(data: Column) -> Column:
     """Name what is wrong with a payload, or give null if it is valid.
 

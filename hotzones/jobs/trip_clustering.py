@@ -90,7 +90,7 @@ def cluster_trip_files(
         )
         centers = Centers.of_model(model)
         scored = centers.assign(pickups).drop("cost")
-        with cached(held_out_rows(scored)) as held_out:
+        with cached(held_out_rows(scored), eager=True) as held_out:
             tables = {"centers": centers.table(spark).coalesce(1), **_reports(held_out, settings)}
             run_together(
                 spark,

@@ -4,14 +4,24 @@ from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotzones.functions.payload import payload_fault, payload_fields
+from hotzones.functions.payload import payload_fault, payload_fields, valid_temperature
 from hotzones.operators.lookup import Lookup
 from hotzones.schemas import READING_COLUMNS
 
 
+def is_invalid() -> Column:
+    """Tell whether a record's payload cannot be decoded."""
+    return valid_temperature(F.col("data")).isNull()
+
+
+def is_hot_or_invalid(threshold: int) -> Column:
+    """Tell which records need attention, without decoding the many that do not."""
+    return F.coalesce(valid_temperature(F.col("data")) > threshold, F.lit(True))
+
+
 def decode_records(
     records: DataFrame, on_error: Literal["fail", "drop", "keep"] = "fail"
 ) -> DataFrame:
@@ -30,7 +40,7 @@ def decode_records(
             {**payload_fields(F.when(valid, data)), "data": F.when(~valid, data)}
         )
     if on_error == "drop":
-        checked = records.where(fault.isNull())
+        checked = records.where(~is_invalid())
     elif on_error == "fail":
         message = F.format_string("invalid payload (%s) in %s at seq %s", fault, "shard_id", "seq")
         # Catalyst moves no filter past a nondeterministic one. That keeps the check from seeing
@@ -44,8 +54,7 @@ def decode_records(
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Keep the records with an invalid payload, untouched, and add the `reason`."""
-    checked = records.withColumn("reason", payload_fault(F.col("data")))
-    return checked.where(F.col("reason").isNotNull())
+    return records.where(is_invalid()).withColumn("reason", payload_fault(F.col("data")))
 
 
 def strict_stops(records: DataFrame) -> DataFrame:
@@ -54,9 +63,8 @@ def strict_stops(records: DataFrame) -> DataFrame:
     `passed` counts the rows before `failed_seq` by really decoding them strictly; `blocked` are
     the rest, and `invalid` all that could not be decoded.
     """
-    invalid = payload_fault(F.col("data")).isNotNull()
     per_shard = (
-        records.select("shard_id", F.when(invalid, F.col("seq")).alias("invalid_seq"))
+        records.select("shard_id", F.when(is_invalid(), F.col("seq")).alias("invalid_seq"))
         .groupBy("shard_id")
         .agg(
             F.min("invalid_seq").alias("failed_seq"),
@@ -65,7 +73,7 @@ def strict_stops(records: DataFrame) -> DataFrame:
         )
     )
     stops = Lookup(per_shard, "shard_id")
-    before_stop = stops.attach_to(records).where(
+    before_stop = stops.attach_to(records, spread_by=["seq"]).where(
         F.col("failed_seq").isNull() | (F.col("seq") < F.col("failed_seq"))
     )
     decoded = decode_records(before_stop, "fail").groupBy("shard_id").count()
@@ -81,9 +89,9 @@ def strict_stops(records: DataFrame) -> DataFrame:
 
 def producer_errors(records: DataFrame) -> DataFrame:
     """Tell how often and when each `partition_key` with any invalid payload sent one."""
-    invalid = payload_fault(F.col("data")).isNotNull()
+    invalid_ts = F.when(is_invalid(), F.col("arrival_ts"))
     return (
-        records.select("partition_key", F.when(invalid, F.col("arrival_ts")).alias("invalid_ts"))
+        records.select("partition_key", invalid_ts.alias("invalid_ts"))
         .groupBy("partition_key")
         .agg(
             F.count("*").alias("records"),

@@ -27,6 +27,9 @@ from hotzones.schemas import COORDINATES
 _CORESET_POINTS_PER_CENTER = 60
 _TRIALS_PER_CENTER = 8
 
+# Spark cuts a group down before the shuffle only if at most 1000 of its rows are asked for.
+_MAX_CORESET_POINTS = 999
+
 
 def fit_per_group(
     pickups: DataFrame, group: str, k: int = ZONES, iterations: int = ITERATIONS, seed: int = SEED
@@ -36,15 +39,18 @@ def fit_per_group(
     Returns a row per group and center: `prediction`, `lat`, `lon`, and the `pickups` nearest to
     the center with their summed squared distance as `cost`.
     """
+    moved = [F.coalesce(f"mean_{name}", name).alias(name) for name in COORDINATES]
+    tallies = [F.coalesce(name, F.lit(0)).alias(name) for name in ("pickups", "cost")]
     with cached(weighted_points(pickups.where(F.col(group).isNotNull()), group)) as points:
-        coreset = _coreset(points, group, k * _CORESET_POINTS_PER_CENTER, seed)
-        models = Lookup(_starting_centers(coreset, group, k, seed), group)
-        for _ in range(iterations):
-            moved = [F.coalesce(f"mean_{name}", name).alias(name) for name in COORDINATES]
-            models = _one_row_per_group(_clusters(points, models, k), group, moved)
-        tallies = [F.coalesce(name, F.lit(0)).alias(name) for name in ("pickups", "cost")]
-        fitted = _one_row_per_group(_clusters(points, models, k), group, [*COORDINATES, *tallies])
-    return fitted.table.select(group, F.inline("centers"))
+        with Lookup(_moments(points, group), group) as moments:
+            size = min(k * _CORESET_POINTS_PER_CENTER, _MAX_CORESET_POINTS)
+            coreset = _coreset(points, moments, size, seed)
+            models = Lookup(_starting_centers(coreset, group, k, seed), group)
+        # The last pass leaves the centers where they are and only measures them.
+        for fields in [moved] * iterations + [[*COORDINATES, *tallies]]:
+            with models:
+                models = _one_row_per_group(_clusters(points, models, k), group, fields)
+    return models.table.select(group, F.inline("centers"))
 
 
 def _weighted_mean(value: Column) -> Column:
@@ -58,14 +64,10 @@ def _one_row_per_group(clusters: DataFrame, group: str, fields: list[Column | st
 
 def _clusters(points: DataFrame, models: Lookup, k: int) -> DataFrame:
     """List every center with the sums over the points nearest to it, null if there are none."""
-    nearest = smallest(
-        [
-            squared_distance_sql(COORDINATES, [f"get(centers, {i}).{name}" for name in COORDINATES])
-            for i in range(k)
-        ]
-    )
+    centers_sql = [[f"get(centers, {i}).{name}" for name in COORDINATES] for i in range(k)]
+    nearest = smallest([squared_distance_sql(COORDINATES, center) for center in centers_sql])
     sums = (
-        models.attach_to(points)
+        models.attach_to(points, spread_by=COORDINATES)
         .withColumns({"prediction": nearest["index"], "cost": nearest["cost"]})
         .groupBy(models.key, "prediction")
         .agg(
@@ -78,21 +80,24 @@ def _clusters(points: DataFrame, models: Lookup, k: int) -> DataFrame:
     return centers.join(sums, [models.key, "prediction"], "left")
 
 
-def _coreset(points: DataFrame, group: str, size: int, seed: int) -> DataFrame:
-    """Draw up to `size` reweighted points per group, favoring heavy ones and those far out."""
-    lat, lon, weight = F.col("lat"), F.col("lon"), F.col("weight")
-    moments = points.groupBy(group).agg(
+def _moments(points: DataFrame, group: str) -> DataFrame:
+    lat, lon = F.col("lat"), F.col("lon")
+    return points.groupBy(group).agg(
         _weighted_mean(lat).alias("mean_lat"),
         _weighted_mean(lon).alias("mean_lon"),
         _weighted_mean(lat**2 + lon**2).alias("mean_square"),
     )
+
+
+def _coreset(points: DataFrame, moments: Lookup, size: int, seed: int) -> DataFrame:
+    """Draw up to `size` reweighted points per group, favoring heavy ones and those far out."""
+    group, lat, lon, weight = moments.key, F.col("lat"), F.col("lon"), F.col("weight")
     variance = F.col("mean_square") - F.col("mean_lat") ** 2 - F.col("mean_lon") ** 2
     remoteness = ((lat - F.col("mean_lat")) ** 2 + (lon - F.col("mean_lon")) ** 2) / variance
     importance = weight * (1 + F.nanvl(F.when(variance > 0, remoteness).otherwise(0), F.lit(0)))
     uniform = (F.pmod(F.xxhash64(F.lit(seed), lat, lon), 2**40) + 1) / 2**40
     prioritized = (
-        Lookup(moments, group)
-        .attach_to(points)
+        moments.attach_to(points, spread_by=COORDINATES)
         .select(*points.columns, importance.alias("importance"))
         .withColumn("priority", F.col("importance") / uniform)
     )

@@ -1,5 +1,8 @@
 """Fitting centers with MLlib, and refining centers that already exist.
 
+Both work on distinct points with weights. Pickups are recorded on a grid of about ten meters, so
+a city has a bounded number of points however many trips there are, and the trips are read once.
+
 MLlib's DataFrame API cannot start from given centers or report its iterations. For that, an
 iteration is one aggregation here, of which only a row per center is collected.
 """
@@ -7,7 +10,8 @@ iteration is one aggregation here, of which only a row per center is collected.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -16,7 +20,7 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotzones.functions.distance import Features
+from hotzones.functions.distance import Features, feature_columns
 from hotzones.operators.centers import Centers
 from hotzones.operators.features import SEED, assemble, located
 from hotzones.runtime import cached, run_together
@@ -29,6 +33,53 @@ ITERATIONS = 3
 # Passes of k-means|| seeding: MLlib's default, and more for when far outliers draw all its picks.
 _SEEDING_PASSES = (2, 16)
 
+# MLlib's seeding ignores weights, so heavy points are split into up to this many rows in all.
+_SEEDING_COPIES = 10_000
+
+_POINTS_PER_TASK = 50_000
+
+
+def weighted_points(rows: DataFrame, *groups: str, features: Features = COORDINATES) -> DataFrame:
+    """Reduce rows to their distinct located points, each with its count as `weight`."""
+    keys = [*groups, *feature_columns(features)]
+    return located(rows, features).groupBy(*keys).agg(F.count("*").alias("weight"))
+
+
+class _Points(NamedTuple):
+    """Cached `weighted_points` with the number of `distinct` ones and their total `weight`."""
+
+    table: DataFrame
+    features: Features
+    distinct: int
+    weight: int
+
+
+@contextmanager
+def _cached_points(rows: DataFrame, features: Features = COORDINATES) -> Iterator[_Points]:
+    # Sorted, a partition comes out the same when it is computed again after an executor is lost.
+    order = feature_columns(features)
+    points = weighted_points(rows, features=features).sortWithinPartitions(*order)
+    with cached(points):
+        count, weight = points.agg(F.count("*"), F.sum("weight")).first()
+        yield _Points(points.coalesce(1 + count // _POINTS_PER_TASK), features, count, weight)
+
+
+def _fit(points: _Points, k: int, iterations: int, seed: int) -> KMeansModel:
+    if not points.distinct:
+        raise ValueError("there are no rows with finite features to fit a model to")
+    copies = F.ceil(F.col("weight") * min(1.0, _SEEDING_COPIES / points.weight)).cast("int")
+    vectors = (
+        assemble(points.table, points.features)
+        .withColumn("weight", F.explode(F.array_repeat(F.col("weight") / copies, copies)))
+        .select("features", "weight")
+    )
+    for passes in _SEEDING_PASSES:
+        kmeans = KMeans(k=k, maxIter=iterations, initSteps=passes, seed=seed, weightCol="weight")
+        model = kmeans.fit(vectors)
+        if len(model.clusterCenters()) >= min(k, points.distinct):
+            break
+    return model
+
 
 def fit_kmeans(
     rows: DataFrame,
@@ -38,23 +89,17 @@ def fit_kmeans(
     seed: int = SEED,
 ) -> KMeansModel:
     """Fit `k` centers to the located rows; fewer only if there are fewer distinct points."""
-    vectors = assemble(rows, features).select("features")
-    if vectors.isEmpty():
-        raise ValueError("there are no rows with finite features to fit a model to")
-    for passes in _SEEDING_PASSES:
-        model = KMeans(k=k, maxIter=iterations, initSteps=passes, seed=seed).fit(vectors)
-        if len(model.clusterCenters()) == k or model.summary.trainingCost == 0:
-            break
-    return model
+    with _cached_points(rows, features) as points:
+        return _fit(points, k, iterations, seed)
 
 
 def fit_each_size(
     pickups: DataFrame, sizes: Sequence[int], iterations: int = ITERATIONS, seed: int = SEED
 ) -> dict[int, Centers]:
     """Fit one model for each number of centers, side by side and from one read of the input."""
-    with cached(located(pickups).select(*COORDINATES)) as points:
-        fits = [partial(fit_kmeans, points, COORDINATES, k, iterations, seed) for k in sizes]
-        models = run_together(points.sparkSession, *fits)
+    with _cached_points(pickups) as points:
+        fits = [partial(_fit, points, k, iterations, seed) for k in sizes]
+        models = run_together(pickups.sparkSession, *fits)
     return {k: Centers.of_model(model) for k, model in zip(sizes, models, strict=True)}
 
 
@@ -84,11 +129,6 @@ class Iteration:
         return max(map(math.dist, self.before.points, self.after.points))
 
 
-def weighted_points(pickups: DataFrame, *groups: str) -> DataFrame:
-    """Reduce pickups to their distinct located points, each with its count as `weight`."""
-    return located(pickups).groupBy(*groups, *COORDINATES).agg(F.count("*").alias("weight"))
-
-
 def iterate(points: DataFrame, centers: Centers) -> Iteration:
     """Assign points that have a `weight` to their nearest centers and sum up each cluster."""
     weight = F.col("weight")
@@ -111,9 +151,9 @@ def refine(
     With a `tolerance` it ends early, after the first iteration that moves no center further.
     """
     trace = []
-    with cached(weighted_points(pickups)) as points:
+    with _cached_points(pickups) as points:
         for _ in range(iterations):
-            trace.append(iterate(points, trace[-1].after if trace else start))
+            trace.append(iterate(points.table, trace[-1].after if trace else start))
             if tolerance is not None and trace[-1].largest_move <= tolerance:
                 break
     return trace

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotzones.files import scratch_folder
 
-MAX_BROADCAST_ROWS = 50_000
+MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
@@ -16,7 +18,7 @@ class Lookup:
 
     Spark cannot foresee that an aggregate is small, and would shuffle the large side by the key.
     Here a table within the limits is broadcast. A larger one is written to shared storage and
-    joined with a salt, which spreads every key over all tasks.
+    joined with a salt; use a `with` block to have that copy removed afterwards.
     """
 
     def __init__(self, table: DataFrame, key: str):
@@ -27,15 +29,26 @@ class Lookup:
         if self.is_small:
             self.table = spark.createDataFrame(head, table.schema)
         else:
-            path = scratch_folder(spark, "lookup").path
-            table.write.parquet(path)
-            self.table = spark.read.schema(table.schema).parquet(path)
+            self._folder = scratch_folder(spark, "lookup")
+            table.write.parquet(self._folder.path)
+            self.table = spark.read.schema(table.schema).parquet(self._folder.path)
+
+    def attach_to(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Keep the rows whose key is in the table, and add the table's columns to them.
 
-    def attach_to(self, rows: DataFrame) -> DataFrame:
-        """Add the table's columns to `rows`; they are null where it lacks the key."""
+        `spread_by` names columns that vary within a key. The salt is their hash, so a task that
+        is run again sends every row to the same place.
+        """
         if self.is_small:
-            return rows.join(F.broadcast(self.table), self.key, "left")
+            return rows.join(F.broadcast(self.table), self.key)
         salts = rows.sparkSession.sparkContext.defaultParallelism
-        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
         needed = salted.select(self.key, "_salt").distinct().join(self.table, self.key)
-        return salted.join(needed, [self.key, "_salt"], "left").drop("_salt")
+        return salted.join(needed.hint("shuffle_hash"), [self.key, "_salt"]).drop("_salt")
+
+    def __enter__(self) -> Lookup:
+        return self
+
+    def __exit__(self, *exc_info) -> None:
+        if not self.is_small:
+            self._folder.remove()

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotzones.functions.clock import BATCH_INTERVAL, interval_end
+from hotzones.operators.ranking import top_per_group
 
 _SEQ_RANGES_PER_CORE = 4
 
@@ -40,12 +41,18 @@ def unread_records(records: DataFrame, saved: DataFrame, start: Column) -> DataF
     )
 
 
+def shard_extents(records: DataFrame) -> DataFrame:
+    """Give each shard's highest `seq` and the times of its first and last arrival."""
+    return records.groupBy("shard_id").agg(
+        F.max("seq").alias("seq"),
+        F.min("arrival_ts").alias("first_ts"),
+        F.max("arrival_ts").alias("last_ts"),
+    )
+
+
 def first_deliveries(records: DataFrame) -> DataFrame:
     """Keep the earliest delivery of each record, which `shard_id` and `seq` identify."""
-    first = F.min(F.struct("arrival_ts", "partition_key", "data"))
-    return records.groupBy("seq", "shard_id").agg(first.alias("first")).select(
-        "seq", "shard_id", "first.*"
-    )
+    return top_per_group(records, ["seq", "shard_id"], ["arrival_ts"], places=1).drop("rank")
 
 
 def hourly_volume(landed: DataFrame) -> DataFrame:

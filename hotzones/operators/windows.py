@@ -68,7 +68,10 @@ class SlidingWindows:
 HEAT_WINDOWS = SlidingWindows(length=timedelta(seconds=20), slide=BATCH_INTERVAL)
 
 
-def time_range(rows: DataFrame, ts: str) -> tuple[int, int] | None:
-    """Compute the first and last time in `rows`, in epoch microseconds; None without rows."""
-    first, last = rows.agg(F.unix_micros(F.min(ts)), F.unix_micros(F.max(ts))).first()
+def time_range(rows: DataFrame, ts: str, last_ts: str | None = None) -> tuple[int, int] | None:
+    """Compute the first and last time in `rows`, in epoch microseconds; None without rows.
+
+    If the rows are spans of time, `ts` names their start and `last_ts` their end.
+    """
+    first, last = rows.agg(F.unix_micros(F.min(ts)), F.unix_micros(F.max(last_ts or ts))).first()
     return None if first is None else (first, last)

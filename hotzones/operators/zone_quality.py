@@ -72,7 +72,7 @@ def outliers(scored: DataFrame, radii: float = 3.0) -> DataFrame:
     zones = scored.groupBy("prediction").agg(F.sqrt(F.avg("cost")).alias("radius"))
     return (
         Lookup(zones, "prediction")
-        .attach_to(scored.withColumn("distance", F.sqrt("cost")))
+        .attach_to(scored.withColumn("distance", F.sqrt("cost")), spread_by=COORDINATES)
         .where(F.col("distance") > radii * F.col("radius"))
     )
 

@@ -184,7 +184,7 @@ def holdout_demand_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cluster_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly pickups per zone current from a stream of trips, correcting past hours."""
     job = HourlyDemand(spark, output_folder(spark), "hourly-demand", saved_model(spark, data_dir))
-    replay(job, data_dir, "trips", min_batches=2)
+    replay(job, data_dir, "trips", restarts=1)
     return job.read()
 
 

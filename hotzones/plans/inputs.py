@@ -23,22 +23,22 @@ def output_folder(spark: SparkSession) -> str:
     return files.scratch_folder(spark, "query").path
 
 
-def replay(job: StreamJob, data_dir: str, name: str, min_batches: int = 1) -> None:
-    """Run a streaming job over the whole of a stored table, in `min_batches` or more.
+def replay(job: StreamJob, data_dir: str, name: str, restarts: int = 0) -> None:
+    """Run a streaming job over the whole of a stored table.
 
-    The table is streamed in place unless it has too few files for that many micro-batches.
+    The job is stopped and started again `restarts` times while input is still to come. The table
+    is streamed where it lies; only one with too few files to stop between them is first cut up.
     """
-    if min_batches == 1 or len(read_table(job.spark, data_dir, name).inputFiles()) >= min_batches:
-        job.catch_up(stream_table(job.spark, data_dir, name, min_batches))
-    else:
-        replay_with_restarts(job, data_dir, name, starts=min_batches)
-
-
-def replay_with_restarts(job: StreamJob, data_dir: str, name: str, starts: int) -> None:
-    """Deliver a stored table in parts, starting the job from its checkpoint for each of them."""
-    with installments(job.spark, data_dir, name, starts) as feed:
-        for _ in feed.deliver():
-            job.catch_up(feed.stream)
+    spark, starts = job.spark, restarts + 1
+    if restarts and len(read_table(spark, data_dir, name).inputFiles()) < starts:
+        with installments(spark, data_dir, name, starts) as feed:
+            for _ in feed.deliver():
+                job.catch_up(feed.stream)
+        return
+    stream = stream_table(spark, data_dir, name, min_batches=starts)
+    for _ in range(restarts):
+        job.step(stream)
+    job.catch_up(stream)
 
 
 @contextmanager

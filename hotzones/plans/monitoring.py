@@ -12,7 +12,7 @@ from hotzones.sources.tables import read_table
 from hotzones.streaming.alerts import Alerts
 from hotzones.streaming.archive import Consumer
 from hotzones.streaming.job import await_next_batch, stopping
-from hotzones.streaming.monitor import MonitorSettings, SensorMonitor
+from hotzones.streaming.monitor import SensorMonitor
 from hotzones.streaming.positions import StartPoint
 
 APP_NAME = "heat-monitor"
@@ -40,7 +40,7 @@ def sensor_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     monitor = SensorMonitor(spark, output_folder(spark), APP_NAME)
     replay(monitor, data_dir, "sensor_records")
     monitor.finish()
-    return monitor.rankings()
+    return monitor.read()
 
 
 SENSOR_MONITOR_SQL = f"WITH {sql.DECODED} {sql.top_five(_HOT_DECODED)}"
@@ -52,7 +52,7 @@ def sensor_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     monitor = SensorMonitor(spark, output_folder(spark), APP_NAME, start_point=start_point)
     replay(monitor, data_dir, "sensor_records")
     monitor.finish()
-    return monitor.rankings()
+    return monitor.read()
 
 
 SENSOR_MONITOR_RESTART_SQL = f"WITH {sql.DECODED} {sql.top_five(_unread_sql(_HOT_DECODED))}"
@@ -64,13 +64,13 @@ def sensor_monitor_live(spark: SparkSession, data_dir: str) -> DataFrame:
     The monitor starts at the tip of an empty stream, the stored records are sent while it runs,
     and it is stopped after the last. The window times in the result are those of this run.
     """
-    monitor = SensorMonitor(spark, output_folder(spark), APP_NAME, MonitorSettings(wall_clock=True))
+    monitor = SensorMonitor(spark, output_folder(spark), APP_NAME, wall_clock=True)
     with installments(spark, data_dir, "sensor_records", count=2) as feed:
         with stopping(monitor.start(feed.stream)) as query:
             for _ in feed.deliver():
                 await_next_batch(query)
         monitor.finish()
-    return monitor.rankings()
+    return monitor.read()
 
 
 def hot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

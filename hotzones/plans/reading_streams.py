@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotzones.plans import sql_parts as sql
-from hotzones.plans.inputs import installments, output_folder, replay, replay_with_restarts
+from hotzones.plans.inputs import installments, output_folder, replay
 from hotzones.schemas import READINGS
 from hotzones.streaming import summaries
 from hotzones.streaming.alerts import ThrottledAlerts
 from hotzones.streaming.archive import Archive, History
-from hotzones.streaming.batch_sql import BatchQuery
 from hotzones.streaming.job import WITHOUT_PAUSE, stopping
 from hotzones.streaming.leaderboard import FinalRankings, RevisedRankings
 from hotzones.streaming.spans import HotEpisodes, SensorSilences
+from hotzones.streaming.statements import BatchQuery, WindowQuery
 
 _TABLE = "sensor_readings"
 
@@ -32,7 +32,7 @@ FROM recent_readings GROUP BY as_of, sensor_id"""
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the stream across two stops and restarts, without losing or doubling a row."""
     archive = Archive(spark, output_folder(spark), "archiver", READINGS)
-    replay_with_restarts(archive, data_dir, _TABLE, starts=3)
+    replay(archive, data_dir, _TABLE, restarts=2)
     return archive.read()
 
 
@@ -42,7 +42,7 @@ STREAM_RESUME_SQL = "SELECT * FROM sensor_readings"
 def stream_batch_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run `HOT_BY_STATUS` on each micro-batch of hot readings, and combine the stored results."""
     job = BatchQuery(spark, output_folder(spark), "by-status", HOT_BY_STATUS)
-    replay(job, data_dir, _TABLE, min_batches=3)
+    replay(job, data_dir, _TABLE, restarts=2)
     return (
         job.read()
         .groupBy("status")
@@ -107,7 +107,7 @@ QUALIFY row_number() OVER (PARTITION BY batch_end ORDER BY arrival_ts, shard_id,
 def stream_window_top_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of window rankings current, revising windows when late readings change them."""
     job = RevisedRankings(spark, output_folder(spark), "rankings")
-    replay(job, data_dir, _TABLE, min_batches=2)
+    replay(job, data_dir, _TABLE, restarts=1)
     return job.read()
 
 
@@ -121,7 +121,7 @@ def stream_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     the micro-batches in which the rows are delivered.
     """
     job = FinalRankings(spark, output_folder(spark), "final-rankings")
-    replay(job, data_dir, _TABLE, min_batches=2)
+    replay(job, data_dir, _TABLE, restarts=1)
     job.finish()
     return job.read()
 
@@ -145,7 +145,7 @@ FROM {sql.in_windows("sensor_readings")} WHERE temperature IS NOT NULL GROUP BY
 def stream_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the stream per sensor and minute, merging late readings into stored minutes."""
     job = summaries.MinuteRollup(spark, output_folder(spark), "minute-rollup")
-    replay(job, data_dir, _TABLE, min_batches=2)
+    replay(job, data_dir, _TABLE, restarts=1)
     return job.read()
 
 
@@ -158,7 +158,7 @@ FROM sensor_readings WHERE sensor_id IS NOT NULL GROUP BY ALL"""
 def stream_sensor_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain every sensor's latest reading, to show which sensors are hot now."""
     job = summaries.SensorStates(spark, output_folder(spark), "sensor-state")
-    replay(job, data_dir, _TABLE, min_batches=2)
+    replay(job, data_dir, _TABLE, restarts=1)
     return job.read()
 
 

@@ -16,10 +16,15 @@ _MAX_CONCURRENT_ACTIONS = 8
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the length of a block. Lineage is kept, so lost parts are recomputed."""
+def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Cache `rows` for the length of a block. Lineage is kept, so lost parts are recomputed.
+
+    Be `eager` before `run_together`: actions that find the cache empty would each fill it.
+    """
     rows.persist()
     try:
+        if eager:
+            rows.write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

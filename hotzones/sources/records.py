@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -59,3 +59,8 @@ def on_wall_clock(records: DataFrame) -> DataFrame:
     ticks = records.sparkSession.readStream.format("rate").load(rowsPerSecond=1, numPartitions=1)
     merged = records.unionByName(ticks.select(), allowMissingColumns=True)
     return merged.withColumn("arrival_ts", F.current_timestamp())
+
+
+def is_record() -> Column:
+    """Tell a record from a tick of `on_wall_clock`."""
+    return F.col("shard_id").isNotNull()

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hotzones.functions.clock import MINUTE, instant, micros, shift
-from hotzones.operators.decoding import decode_records
-from hotzones.operators.readings import THRESHOLD, alert_message, hot, identified, is_hot
+from hotzones.operators.decoding import decode_records, is_hot_or_invalid
+from hotzones.operators.lookup import Lookup
+from hotzones.operators.readings import THRESHOLD, alert_message, hot, identified
 from hotzones.operators.throttle import (
     INSTANTS,
     THROTTLED_ALERTS,
@@ -26,22 +28,15 @@ from hotzones.sinks.quarantine import TableWithQuarantine
 from hotzones.streaming.job import MicroBatchJob, StreamJob
 
 
+@dataclass
 class Alerts(StreamJob):
     """Turns raw records into one message per hot reading and sets invalid records aside."""
 
-    def __init__(self, spark: SparkSession, root: str, app_name: str, threshold: int = THRESHOLD):
-        super().__init__(spark, root, app_name)
-        self._threshold = threshold
-        schema = f"{READINGS}, message string, partition_key string, data binary, reason string"
-        self._table = TableWithQuarantine(spark, f"{self.folder}/alerts", schema)
+    threshold: int = THRESHOLD
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        alarming = is_hot(self._threshold)
-        return self._table.appender(
-            decode_records(stream, "keep")
-            .where(alarming | F.col("reason").isNotNull())
-            .withColumn("message", F.when(alarming, alert_message()))
-        )
+    def __post_init__(self):
+        schema = f"{READINGS}, message string, partition_key string, data binary, reason string"
+        self._table = TableWithQuarantine(self.spark, f"{self.folder}/alerts", schema)
 
     def read(self) -> DataFrame:
         """Read the alerts."""
@@ -53,43 +48,46 @@ class Alerts(StreamJob):
         """Read the invalid records, each with its `reason`."""
         return self._table.quarantined().select(*RECORD_COLUMNS, "reason")
 
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        decoded = decode_records(stream.where(is_hot_or_invalid(self.threshold)), "keep")
+        message = F.when(F.col("reason").isNull(), alert_message())
+        return self._table.appender(decoded.withColumn("message", message))
+
 
+@dataclass
 class ThrottledAlerts(MicroBatchJob):
-    """Keeps the result of `throttle.throttle_alerts` current for a stream of readings.
+    """Raises at most one alert per sensor and `wait`, and counts the readings held back.
 
     A late reading can move all later alerts of its sensor. So the times of hot readings are kept,
     and a sensor's alerts are redone from the one in force at its earliest new reading.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        app_name: str,
-        threshold: int = THRESHOLD,
-        wait: timedelta = MINUTE,
-    ):
-        super().__init__(spark, root, app_name)
-        self._threshold = threshold
-        self._wait = wait
-        self._instants = BatchLog(spark, f"{self.folder}/hot_instants", INSTANTS)
+    threshold: int = THRESHOLD
+    wait: timedelta = MINUTE
+
+    def __post_init__(self):
+        self._instants = BatchLog(self.spark, f"{self.folder}/hot_instants", INSTANTS)
         self._alerts = KeyedTable(
-            spark, f"{self.folder}/alerts", THROTTLED_ALERTS, ["sensor_id", "alert_ts"]
+            self.spark, f"{self.folder}/alerts", THROTTLED_ALERTS, ["sensor_id", "alert_ts"]
         )
 
+    def read(self) -> DataFrame:
+        """Read the alerts as they stand."""
+        return self._alerts.read()
+
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return identified(hot(stream, self._threshold)).drop("status")
+        return identified(hot(stream, self.threshold)).drop("status")
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self._instants.write(distinct_instants(batch), batch_id)
         times = None if self._alerts.is_new(batch_id) else time_range(fresh, "arrival_ts")
         if times is None:
-            self._alerts.upsert(throttle_instants(fresh, self._wait), batch_id)
+            self._alerts.upsert(throttle_instants(fresh, self.wait), batch_id)
             return
-        horizon = instant(times[0] - micros(self._wait))
+        horizon = instant(times[0] - micros(self.wait))
         earliest = fresh.groupBy("sensor_id").agg(F.min("arrival_ts").alias("since"))
         stored = self._alerts.read(F.col("alert_ts") > horizon, batch_id)
-        in_force = shift("alert_ts", self._wait) > F.col("since")
+        in_force = shift("alert_ts", self.wait) > F.col("since")
         with cached(stored.join(earliest, "sensor_id").where(in_force)) as outdated:
             redo = (
                 earliest.unionByName(outdated.select("sensor_id", F.col("alert_ts").alias("since")))
@@ -97,9 +95,8 @@ class ThrottledAlerts(MicroBatchJob):
                 .agg(F.min("since").alias("since"))
             )
             recent = self._instants.read().where(F.col("arrival_ts") > horizon)
-            affected = redo.join(recent, "sensor_id").where(F.col("arrival_ts") >= F.col("since"))
-            self._alerts.upsert(throttle_instants(affected, self._wait), batch_id, outdated)
-
-    def read(self) -> DataFrame:
-        """Read the alerts as they stand."""
-        return self._alerts.read()
+            with Lookup(redo, "sensor_id") as starts:
+                affected = starts.attach_to(recent, spread_by=["arrival_ts"]).where(
+                    F.col("arrival_ts") >= F.col("since")
+                )
+                self._alerts.upsert(throttle_instants(affected, self.wait), batch_id, outdated)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,44 +19,37 @@ from hotzones.streaming.positions import ReadPositions, StartPoint
 RECENT_VIEW = "recent_readings"
 
 
+@dataclass
 class Archive(StreamJob):
-    """Keeps every row of a stream unchanged.
+    """Keeps every row of a stream with the given `schema` unchanged.
 
     With a `period` the table is divided by the period in which rows arrived. The folders are
     named in epoch seconds, so they mean the same in every time zone.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        app_name: str,
-        schema: str,
-        period: timedelta | None = None,
-    ):
-        super().__init__(spark, root, app_name)
-        self._schema = f"{schema}, period bigint" if period else schema
-        self._period = period
-        self._path = f"{self.folder}/table"
+    schema: str
+    period: timedelta | None = None
+
+    def read(self) -> DataFrame:
+        """Read all that has been committed."""
+        schema = f"{self.schema}, period bigint" if self.period else self.schema
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/table")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         partition_by = []
-        if self._period is not None:
-            period = F.unix_seconds(floor_time("arrival_ts", self._period))
+        if self.period:
+            period = F.unix_seconds(floor_time("arrival_ts", self.period))
             stream, partition_by = stream.withColumn("period", period), ["period"]
         writer = stream.writeStream.format("parquet").partitionBy(partition_by)
-        return writer.option("path", self._path)
-
-    def read(self) -> DataFrame:
-        """Read all that has been committed."""
-        return self.spark.read.schema(self._schema).parquet(self._path)
+        return writer.option("path", f"{self.folder}/table")
 
 
+@dataclass
 class Landing(Archive):
     """Lands raw records, bytes untouched, by arrival hour, so that they can be replayed."""
 
-    def __init__(self, spark: SparkSession, root: str, app_name: str):
-        super().__init__(spark, root, app_name, RECORDS, HOUR)
+    schema: str = field(default=RECORDS, init=False)
+    period: timedelta = field(default=HOUR, init=False)
 
     def read(self) -> DataFrame:
         """Read the records with their `arrival_hour`; a filter on it skips other hours' files."""
@@ -63,25 +57,25 @@ class Landing(Archive):
         return landed.withColumn("arrival_hour", F.timestamp_seconds("period")).drop("period")
 
 
+@dataclass
 class Consumer(Archive):
-    """Keeps the records from a `StartPoint` on, each with the rule that let it in."""
+    """Keeps the raw records from a start point on, each with the rule that let it in."""
 
-    def __init__(self, spark: SparkSession, root: str, app_name: str, start_point: StartPoint):
-        super().__init__(spark, root, app_name, f"{RECORDS}, started_from string")
-        self._positions = ReadPositions(spark, self.folder, app_name)
-        self._start_point = start_point
+    schema: str = field(default=f"{RECORDS}, started_from string", init=False)
+    period: None = field(default=None, init=False)
+    start_point: StartPoint = StartPoint()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return super()._writer(self._positions.unread(stream, self._start_point))
+        positions = ReadPositions(self.spark, self.folder, self.app_name)
+        return super()._writer(positions.unread(stream, self.start_point))
 
 
+@dataclass
 class History(Archive):
     """Keeps readings and opens the most recent ones to SQL, also while the stream runs."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, app_name: str, period: timedelta = 15 * MINUTE
-    ):
-        super().__init__(spark, root, app_name, READINGS, period)
+    schema: str = field(default=READINGS, init=False)
+    period: timedelta = 15 * MINUTE
 
     def recent(self, keep: timedelta = MINUTE, batch: timedelta = BATCH_INTERVAL) -> DataFrame:
         """Read the last `keep` up to `as_of`, the end of the newest reading's batch interval.
@@ -94,7 +88,7 @@ class History(Archive):
         _, latest = time_range(history.where(F.col("period") == newest), "arrival_ts") or (0, 0)
         since, as_of = recent_bounds(latest, keep, batch)
         return (
-            history.where(F.col("period") >= F.unix_seconds(floor_time(since, self._period)))
+            history.where(F.col("period") >= F.unix_seconds(floor_time(since, self.period)))
             .where(F.col("arrival_ts") >= since)
             .drop("period")
             .withColumn("as_of", as_of)

@@ -8,10 +8,9 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from hotzones.operators.windows import time_range
 from hotzones.sinks.batch_log import BatchLog
 
 # Epoch microseconds far outside any real time, and far enough from overflow to calculate with.
@@ -36,22 +35,23 @@ class StreamClock:
         self._log = BatchLog(spark, f"{folder}/clock", "before bigint, now bigint, earliest bigint")
         self._recorded: Tick | None = None
 
-    def measure(self, batch: DataFrame, batch_id: int) -> Tick:
-        """Find how a micro-batch moves the clock; a replay gives the same answer."""
+    def measure(self, times: tuple[int, int] | None, batch_id: int) -> Tick:
+        """Find how a micro-batch's `time_range` moves the clock; a replay gives the same answer."""
         previous = self._recorded
         if previous is None or previous.batch_id != batch_id - 1:
             previous = self.last(before=batch_id)
         before = previous.now if previous else START_OF_TIME
-        earliest, latest = time_range(batch, "arrival_ts") or (before, before)
+        earliest, latest = times or (before, before)
         return Tick(batch_id, before, max(before, latest), earliest)
 
     def record(self, tick: Tick) -> None:
-        """Store a measurement, for restarts and for other processes."""
+        """Store a measurement once all else of its micro-batch is written."""
         values = {name: F.lit(value).cast("bigint") for name, value in tick._asdict().items()}
         self._log.write(self._spark.range(1, numPartitions=1).withColumns(values), tick.batch_id)
         self._recorded = tick
 
     def last(self, before: int | None = None) -> Tick | None:
         """Read the newest stored measurement, or the newest `before` a micro-batch."""
-        row = self._log.read(before).orderBy(F.desc("batch_id")).first()
-        return Tick(**row.asDict()) if row else None
+        if self._log.last_batch(before) is None:
+            return None
+        return Tick(**self._log.read(before).orderBy(F.desc("batch_id")).first().asDict())

@@ -2,30 +2,40 @@
 
 from __future__ import annotations
 
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hotzones.functions.clock import BATCH_INTERVAL, interval
+from hotzones.functions.clock import BATCH_INTERVAL, DAY, interval
 
 # As the interval of `StreamJob.start`: begin a micro-batch as soon as there is input.
 WITHOUT_PAUSE = timedelta(0)
 
+_POLL_SECONDS = 0.02
 
+
+@dataclass
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables in `root/app_name`.
 
     A job started under the same name continues where the last one stopped, in any process.
+    Subclasses add their settings as fields.
     """
 
-    def __init__(self, spark: SparkSession, root: str, app_name: str):
-        self.spark = spark
-        self.app_name = app_name
-        self.folder = f"{root.rstrip('/')}/{app_name}"
+    spark: SparkSession
+    root: str
+    app_name: str
+
+    @property
+    def folder(self) -> str:
+        """The folder that holds all that the job writes."""
+        return f"{self.root.rstrip('/')}/{self.app_name}"
 
     def start(self, stream: DataFrame, every: timedelta = BATCH_INTERVAL) -> StreamingQuery:
         """Handle the stream in the background, a micro-batch `every` so often, until stopped."""
@@ -37,13 +47,23 @@ class StreamJob(ABC):
             query.awaitTermination()
         return query
 
-    def _checkpointed(self, stream: DataFrame) -> DataStreamWriter:
-        return self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
+    def step(self, stream: DataFrame) -> StreamingQuery:
+        """Handle one micro-batch, as large as the source's rate limit allows, and stop."""
+        with stopping(self.start(stream, every=DAY)) as query:
+            _wait(query, lambda: query.lastProgress or "Waiting" in query.status["message"])
+        return query
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """Read the job's main table. This works in any process, also while the job runs."""
 
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """Declare the query and its sink."""
 
+    def _checkpointed(self, stream: DataFrame) -> DataStreamWriter:
+        return self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
+
 
 class MicroBatchJob(StreamJob):
     """A job that writes its tables itself, from `foreachBatch`.
@@ -76,10 +96,18 @@ def with_lateness(stream: DataFrame, ts: str, allowed: timedelta | None) -> Data
 
 
 @contextmanager
-def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
-    """Stop a running query at the end of a block, also if the block fails."""
+def stopping(
+    query: StreamingQuery, grace: timedelta = 5 * BATCH_INTERVAL
+) -> Iterator[StreamingQuery]:
+    """Stop a query at the end of a block, between two micro-batches if that comes within `grace`.
+
+    If the block fails the query is stopped at once. Either way is safe: the next start does an
+    interrupted micro-batch again.
+    """
     try:
         yield query
+        deadline = time.monotonic() + grace.total_seconds()
+        _wait(query, lambda: not query.status["isTriggerActive"] or time.monotonic() > deadline)
     finally:
         query.stop()
 
@@ -87,7 +115,15 @@ def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
 def await_next_batch(query: StreamingQuery) -> None:
     """Wait until a query that is never idle has finished a micro-batch begun after this call."""
     called = datetime.now(timezone.utc)
-    while not query.awaitTermination(0.05):
+
+    def has_progressed() -> bool:
         progress = query.lastProgress
-        if progress and datetime.fromisoformat(progress.timestamp) > called:
-            return
+        return progress is not None and datetime.fromisoformat(progress.timestamp) > called
+
+    _wait(query, has_progressed)
+
+
+def _wait(query: StreamingQuery, condition: Callable[[], object]) -> None:
+    """Wait until a condition holds or the query has ended; raise the query's error if it failed."""
+    while not condition() and not query.awaitTermination(_POLL_SECONDS):
+        pass

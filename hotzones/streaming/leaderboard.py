@@ -8,6 +8,7 @@ them. The state is then a handful of rows per pane and micro-batch, whatever the
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,7 +19,7 @@ from hotzones.operators.ranking import PLACES, rank_candidates, window_candidate
 from hotzones.operators.readings import THRESHOLD, hot
 from hotzones.operators.windows import HEAT_WINDOWS, WINDOW, SlidingWindows, time_range
 from hotzones.runtime import cached, run_together
-from hotzones.schemas import READINGS
+from hotzones.schemas import READING_COLUMNS, READINGS
 from hotzones.sinks.batch_log import BatchLog
 from hotzones.sinks.keyed_table import KeyedTable
 from hotzones.streaming.clock import END_OF_TIME, StreamClock
@@ -49,14 +50,18 @@ class Leaderboard:
         return self._candidates.write(candidates, batch_id, retain=lambda rows: rows.where(needed))
 
     def publish(
-        self, batch_id: int, after: int, until: int, revise_after: int | None = None
+        self,
+        batch_id: int,
+        after: int,
+        until: int = END_OF_TIME,
+        revise_after: int = END_OF_TIME,
     ) -> DataFrame:
         """Write and return the rankings of the windows that end in (`after`, `until`].
 
         Earlier windows that end after `revise_after` are written again if a reading of this
         micro-batch has won a place in them.
         """
-        oldest = after if revise_after is None else min(after, revise_after)
+        oldest = min(after, revise_after)
         candidates = self._candidates.read().where(self._in_window_after(oldest))
         end = F.unix_micros("window_end")
         changed = F.max("batch_id").over(Window.partitionBy("window_start")) >= batch_id
@@ -76,34 +81,30 @@ class Leaderboard:
         return F.col("arrival_ts") > instant(time - micros(self._windows.length))
 
 
+@dataclass
 class RevisedRankings(MicroBatchJob):
     """Publishes a window with its first hot reading, and again whenever its ranking changes."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        app_name: str,
-        threshold: int = THRESHOLD,
-        windows: SlidingWindows = HEAT_WINDOWS,
-        places: int = PLACES,
-    ):
-        super().__init__(spark, root, app_name)
-        self._threshold = threshold
-        self._board = Leaderboard(spark, self.folder, windows, places)
-
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        return hot(stream, self._threshold)
+    threshold: int = THRESHOLD
+    windows: SlidingWindows = HEAT_WINDOWS
+    places: int = PLACES
 
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        earliest, _ = time_range(self._board.enter(batch, batch_id), "arrival_ts") or (None, None)
-        self._board.publish(batch_id, END_OF_TIME, END_OF_TIME, revise_after=earliest)
+    def __post_init__(self):
+        self._board = Leaderboard(self.spark, self.folder, self.windows, self.places)
 
     def read(self) -> DataFrame:
         """Read the rankings as they stand."""
         return self._board.read()
 
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return hot(stream, self.threshold).select(*READING_COLUMNS)
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        times = time_range(self._board.enter(batch, batch_id), "arrival_ts")
+        self._board.publish(batch_id, END_OF_TIME, revise_after=times[0] if times else END_OF_TIME)
 
+
+@dataclass
 class FinalRankings(MicroBatchJob):
     """Publishes each window once and for good, `delay` after its end, and then forgets it.
 
@@ -111,45 +112,22 @@ class FinalRankings(MicroBatchJob):
     still counts in those that are open, and is also written to a side table.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        app_name: str,
-        delay: timedelta = MINUTE,
-        threshold: int = THRESHOLD,
-        windows: SlidingWindows = HEAT_WINDOWS,
-        places: int = PLACES,
-    ):
-        super().__init__(spark, root, app_name)
-        self._delay = micros(delay)
-        self._threshold = threshold
-        self._windows = windows
-        self._clock = StreamClock(spark, self.folder)
-        self._board = Leaderboard(spark, self.folder, windows, places)
-        self._late = BatchLog(spark, f"{self.folder}/late", f"{READINGS}, closed_until timestamp")
+    delay: timedelta = MINUTE
+    threshold: int = THRESHOLD
+    windows: SlidingWindows = HEAT_WINDOWS
+    places: int = PLACES
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        return stream
-
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            tick = self._clock.measure(batch, batch_id)
-            closed = tick.before - self._delay
-            readings = hot(batch, self._threshold).withColumn("closed_until", instant(closed))
-            late = readings.where(self._windows.first_end("arrival_ts") <= F.col("closed_until"))
-            run_together(
-                self.spark,
-                lambda: self._board.enter(readings, batch_id, final_until=closed),
-                lambda: self._late.write(late, batch_id),
-                lambda: self._clock.record(tick),
-            )
-        self._board.publish(batch_id, closed, tick.now - self._delay)
+    def __post_init__(self):
+        self._clock = StreamClock(self.spark, self.folder)
+        self._board = Leaderboard(self.spark, self.folder, self.windows, self.places)
+        self._late = BatchLog(
+            self.spark, f"{self.folder}/late", f"{READINGS}, closed_until timestamp"
+        )
 
     def finish(self) -> None:
         """Publish the windows that are still open, after a finite stream has ended."""
         if tick := self._clock.last():
-            self._board.publish(tick.batch_id, tick.before - self._delay, END_OF_TIME)
+            self._board.publish(tick.batch_id + 1, after=tick.now - micros(self.delay))
 
     def read(self) -> DataFrame:
         """Read the rankings of the closed windows."""
@@ -158,3 +136,21 @@ class FinalRankings(MicroBatchJob):
     def late_readings(self) -> DataFrame:
         """Read the hot readings that missed their windows ending up to `closed_until`."""
         return self._late.read().drop("batch_id")
+
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*READING_COLUMNS)
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        tick = self._clock.measure(time_range(batch, "arrival_ts"), batch_id)
+        closed = tick.before - micros(self.delay)
+        with cached(hot(batch, self.threshold), eager=True) as readings:
+            late = readings.withColumn("closed_until", instant(closed)).where(
+                self.windows.first_end("arrival_ts") <= F.col("closed_until")
+            )
+            run_together(
+                self.spark,
+                lambda: self._board.enter(readings, batch_id, final_until=closed),
+                lambda: self._late.write(late, batch_id),
+            )
+        self._board.publish(batch_id, after=closed, until=tick.now - micros(self.delay))
+        self._clock.record(tick)

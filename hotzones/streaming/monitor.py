@@ -6,21 +6,22 @@ import threading
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotzones.functions.clock import MINUTE, micros
-from hotzones.operators.decoding import decode_records
+from hotzones.operators.decoding import decode_records, is_hot_or_invalid
 from hotzones.operators.ranking import PLACES, PLACES_SHOWN, headlines
 from hotzones.operators.readings import THRESHOLD, first_per_batch, hot, recent_bounds
-from hotzones.operators.windows import HEAT_WINDOWS, WINDOW, SlidingWindows
+from hotzones.operators.shards import shard_extents
+from hotzones.operators.windows import HEAT_WINDOWS, WINDOW, SlidingWindows, time_range
 from hotzones.runtime import cached, run_together
 from hotzones.schemas import ARRIVAL_ORDER, READINGS, RECORD_COLUMNS, RECORDS
 from hotzones.sinks.batch_log import BatchLog
 from hotzones.sinks.keyed_table import KeyedTable
-from hotzones.sources.records import on_wall_clock
+from hotzones.sources.records import is_record, on_wall_clock
 from hotzones.streaming.archive import RECENT_VIEW
-from hotzones.streaming.clock import END_OF_TIME, START_OF_TIME, StreamClock, Tick
+from hotzones.streaming.clock import START_OF_TIME, StreamClock, Tick
 from hotzones.streaming.job import MicroBatchJob
 from hotzones.streaming.leaderboard import Leaderboard
 from hotzones.streaming.positions import ReadPositions, StartPoint
@@ -30,9 +31,13 @@ _HEADLINES = (
 )
 
 
-@dataclass(frozen=True)
-class MonitorSettings:
-    """What the monitor looks for.
+@dataclass
+class SensorMonitor(MicroBatchJob):
+    """Ranks the hottest readings of every sliding window, straight from the raw records.
+
+    A window is published when any record, hot, cool or invalid, shows that its end and the delay
+    have passed. It is touched again only if a still later reading wins a place in it, so the
+    table holds each window once and no reading is ever dropped for being late.
 
     Attributes:
         threshold: Readings above it are hot.
@@ -43,6 +48,7 @@ class MonitorSettings:
         keep: How long readings stay open to queries.
         wall_clock: Time records by when the monitor reads them, not by their `arrival_ts`, and
             publish a ranking on every slide even while nothing arrives.
+        start_point: Where to begin without a checkpoint; by default with all that the source has.
     """
 
     threshold: int = THRESHOLD
@@ -52,41 +58,22 @@ class MonitorSettings:
     delay: timedelta = timedelta(0)
     keep: timedelta = MINUTE
     wall_clock: bool = False
+    start_point: StartPoint | None = None
 
-
-class SensorMonitor(MicroBatchJob):
-    """Reads all shards once and feeds every output of the monitor from that one query.
-
-    A window is published when any record, hot, cool or invalid, shows that its end and the delay
-    have passed. It is touched again only if a still later reading wins a place in it, so the
-    table holds each window once and no reading is ever dropped for being late.
-
-    Without a `start_point` the monitor takes all that its source offers.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        app_name: str,
-        settings: MonitorSettings = MonitorSettings(),
-        start_point: StartPoint | None = None,
-    ):
-        super().__init__(spark, root, app_name)
-        self.settings = settings
-        self._start_point = start_point
+    def __post_init__(self):
+        spark, folder = self.spark, self.folder
         self._writing = threading.Lock()
-        self._clock = StreamClock(spark, self.folder)
-        self._positions = ReadPositions(spark, self.folder, app_name)
-        self._board = Leaderboard(spark, self.folder, settings.windows, settings.places)
-        self._quarantine = BatchLog(spark, f"{self.folder}/quarantine", f"{RECORDS}, reason string")
-        self._recent = BatchLog(spark, f"{self.folder}/recent", READINGS)
+        self._clock = StreamClock(spark, folder)
+        self._positions = ReadPositions(spark, folder, self.app_name)
+        self._board = Leaderboard(spark, folder, self.windows, self.places)
+        self._quarantine = BatchLog(spark, f"{folder}/quarantine", f"{RECORDS}, reason string")
+        self._recent = BatchLog(spark, f"{folder}/recent", READINGS)
         self._headlines = KeyedTable(
-            spark, f"{self.folder}/headlines", _HEADLINES, key=["window_start", "rank"]
+            spark, f"{folder}/headlines", _HEADLINES, key=["window_start", "rank"]
         )
         self._heartbeat = KeyedTable(
             spark,
-            f"{self.folder}/heartbeat",
+            f"{folder}/heartbeat",
             f"batch_end timestamp, {READINGS}",
             key=["batch_end"],
             prefer=ARRIVAL_ORDER,
@@ -95,14 +82,16 @@ class SensorMonitor(MicroBatchJob):
     def finish(self) -> None:
         """Publish the windows that are still open, after the stream has ended or was stopped.
 
-        The monitor can still be started again; it then completes these windows.
+        They are written in place of the next micro-batch. If the monitor is started again, that
+        micro-batch takes them back, and they are published when they are complete.
         """
         # A query that is stopped does not wait for the micro-batch that it interrupts.
         with self._writing:
             if tick := self._clock.last():
-                self._publish(tick, until=END_OF_TIME)
+                rankings = self._board.publish(tick.batch_id + 1, tick.now - micros(self.delay))
+                self._headlines.upsert(headlines(rankings, self.shown), tick.batch_id + 1)
 
-    def rankings(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """Read the ranking of every published window."""
         return self._board.read()
 
@@ -123,7 +112,7 @@ class SensorMonitor(MicroBatchJob):
         return self._positions.read()
 
     def recent(self) -> DataFrame:
-        """Read all valid readings of the last `settings.keep`."""
+        """Read all valid readings of the last `keep`."""
         tick = self._clock.last()
         is_recent = self._is_recent(tick.now if tick else START_OF_TIME)
         return self._recent.read().where(is_recent).drop("batch_id")
@@ -134,47 +123,50 @@ class SensorMonitor(MicroBatchJob):
         return self.spark.sql(statement)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        if self._start_point is not None:
-            stream = self._positions.unread(stream, self._start_point)
-        if self.settings.wall_clock:
+        if self.start_point is not None:
+            stream = self._positions.unread(stream, self.start_point)
+        if self.wall_clock:
             stream = on_wall_clock(stream)
-        return decode_records(stream.select(*RECORD_COLUMNS), "keep")
+        return stream.select(*RECORD_COLUMNS)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        with self._writing, cached(batch):
-            tick = self._clock.measure(batch, batch_id)
-            # Rows without a shard are ticks of the wall clock; they only move time on.
-            records = batch.where(F.col("shard_id").isNotNull())
-            is_valid, is_recent = F.col("reason").isNull(), self._is_recent(tick.now)
-            hot_readings = hot(records, self.settings.threshold)
-
-            def rank() -> None:
-                self._board.enter(hot_readings, batch_id)
-                self._publish(tick, until=tick.now - micros(self.settings.delay))
-
-            def keep_recent() -> None:
-                readings = records.where(is_valid & is_recent)
-                self._recent.write(readings, batch_id, retain=lambda rows: rows.where(is_recent))
-
-            def beat() -> None:
-                firsts = first_per_batch(hot_readings, self.settings.windows.slide)
-                self._heartbeat.upsert(firsts, batch_id)
+        """Go over the records twice: once for their times and positions, once to decode them.
 
+        Knowing the time first, the second pass can let go of the cool readings that are no longer
+        recent. That costs far less than caching every record.
+        """
+        with self._writing, cached(shard_extents(batch).coalesce(1)) as shards:
+            tick = self._clock.measure(time_range(shards, "first_ts", "last_ts"), batch_id)
+            is_valid, is_recent = F.col("reason").isNull(), self._is_recent(tick.now)
+            wanted = batch.where(is_record() & (is_recent | is_hot_or_invalid(self.threshold)))
+            with cached(decode_records(wanted, "keep"), eager=True) as rows:
+                hot_readings = hot(rows, self.threshold)
+                run_together(
+                    self.spark,
+                    lambda: self._rank(hot_readings, tick),
+                    lambda: self._beat(hot_readings, batch_id),
+                    lambda: self._keep_recent(rows.where(is_valid), is_recent, batch_id),
+                    lambda: self._quarantine.write(rows.where(~is_valid), batch_id),
+                )
+            # These two say that the micro-batch has been handled, so they come last.
             run_together(
                 self.spark,
-                rank,
-                keep_recent,
-                beat,
-                lambda: self._quarantine.write(records.where(~is_valid), batch_id),
-                lambda: self._positions.advance(records, batch_id),
+                lambda: self._positions.advance(shards.where(is_record()), batch_id),
                 lambda: self._clock.record(tick),
             )
 
-    def _publish(self, tick: Tick, until: int) -> None:
-        published_until = tick.before - micros(self.settings.delay)
-        rankings = self._board.publish(tick.batch_id, published_until, until, tick.earliest)
-        self._headlines.upsert(headlines(rankings, self.settings.shown), tick.batch_id)
+    def _rank(self, hot_readings: DataFrame, tick: Tick) -> None:
+        self._board.enter(hot_readings, tick.batch_id)
+        after, until = tick.before - micros(self.delay), tick.now - micros(self.delay)
+        rankings = self._board.publish(tick.batch_id, after, until, revise_after=tick.earliest)
+        self._headlines.upsert(headlines(rankings, self.shown), tick.batch_id)
+
+    def _beat(self, hot_readings: DataFrame, batch_id: int) -> None:
+        self._heartbeat.upsert(first_per_batch(hot_readings, self.windows.slide), batch_id)
+
+    def _keep_recent(self, readings: DataFrame, is_recent: Column, batch_id: int) -> None:
+        self._recent.write(readings.where(is_recent), batch_id, lambda old: old.where(is_recent))
 
     def _is_recent(self, now: int) -> Column:
-        since, _ = recent_bounds(now, self.settings.keep, self.settings.windows.slide)
+        since, _ = recent_bounds(now, self.keep, self.windows.slide)
         return F.col("arrival_ts") >= since

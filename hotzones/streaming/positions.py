@@ -50,10 +50,9 @@ class ReadPositions:
         saved = self._table.read(F.col("app_name") == self._app_name, before=0)
         return unread_records(records, saved, F.lit(time))
 
-    def advance(self, batch: DataFrame, batch_id: int) -> None:
-        """Note the highest `seq` handled in each shard. A position never moves back."""
-        highest = batch.groupBy("shard_id").agg(F.max("seq").alias("seq"))
-        self._table.upsert(highest.withColumn("app_name", F.lit(self._app_name)), batch_id)
+    def advance(self, shards: DataFrame, batch_id: int) -> None:
+        """Note the highest `seq` handled, given one row per shard. A position never moves back."""
+        self._table.upsert(shards.withColumn("app_name", F.lit(self._app_name)), batch_id)
 
     def read(self) -> DataFrame:
         """Read the current positions; those of other applications are as they were given."""

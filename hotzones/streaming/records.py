@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotzones.operators.heavy_keys import KEY_COUNTS, count_keys, heavy_keys, shrink_counts
+from hotzones.operators.lookup import Lookup
 from hotzones.operators.shards import first_deliveries
 from hotzones.runtime import cached
 from hotzones.schemas import RECORD_COLUMNS, RECORDS
@@ -15,6 +17,7 @@ from hotzones.sinks.keyed_table import KeyedTable
 from hotzones.streaming.job import MicroBatchJob
 
 
+@dataclass
 class UniqueRecords(MicroBatchJob):
     """Keeps each record once, as it was first delivered, however far apart its deliveries lie.
 
@@ -23,9 +26,12 @@ class UniqueRecords(MicroBatchJob):
     table has none of that record that is as early.
     """
 
-    def __init__(self, spark: SparkSession, root: str, app_name: str):
-        super().__init__(spark, root, app_name)
-        self._table = KeyedTable(spark, f"{self.folder}/records", RECORDS, ["shard_id", "seq"])
+    def __post_init__(self):
+        self._table = KeyedTable(self.spark, f"{self.folder}/records", RECORDS, ["shard_id", "seq"])
+
+    def read(self) -> DataFrame:
+        """Read the records with their payloads."""
+        return self._table.read()
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*RECORD_COLUMNS)
@@ -35,20 +41,32 @@ class UniqueRecords(MicroBatchJob):
             self._table.upsert(first_deliveries(batch), batch_id)
             return
         with cached(first_deliveries(batch)) as fresh:
-            lowest, highest = fresh.agg(F.min("seq"), F.max("seq")).first()
-            stored = self._table.versions(batch_id).where(F.col("seq").between(lowest, highest))
-            known = [
-                fresh.shard_id == stored.shard_id,
-                fresh.seq == stored.seq,
-                fresh.arrival_ts >= stored.arrival_ts,
-            ]
-            self._table.upsert(fresh.join(stored, known, "left_anti"), batch_id)
-
-    def read(self) -> DataFrame:
-        """Read the records with their payloads."""
-        return self._table.read()
+            lowest = fresh.groupBy("shard_id").agg(F.min("seq").alias("since"))
+            with Lookup(lowest, "shard_id") as starts:
+                stored = self._stored_from(starts, batch_id)
+                known = [
+                    fresh.shard_id == stored.known_shard,
+                    fresh.seq == stored.known_seq,
+                    fresh.arrival_ts >= stored.known_ts,
+                ]
+                self._table.upsert(fresh.join(stored, known, "left_anti"), batch_id)
+
+    def _stored_from(self, starts: Lookup, batch_id: int) -> DataFrame:
+        """The stored deliveries whose `seq` is at least the `since` of their shard.
+
+        The bound over all shards lets the scan skip old files; the bound per shard then keeps the
+        rest of the table out of the shuffle.
+        """
+        (lowest,) = starts.table.agg(F.min("since")).first()
+        stored = self._table.versions(batch_id).where(F.col("seq") >= F.lit(lowest))
+        return (
+            starts.attach_to(stored, spread_by=["seq"])
+            .where(F.col("seq") >= F.col("since"))
+            .selectExpr("shard_id AS known_shard", "seq AS known_seq", "arrival_ts AS known_ts")
+        )
 
 
+@dataclass
 class HeavyKeys(MicroBatchJob):
     """Tracks the partition keys that hold at least `share` of all records, in fixed space.
 
@@ -56,23 +74,21 @@ class HeavyKeys(MicroBatchJob):
     none below `share - error` is reported.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        app_name: str,
-        share: float = 0.01,
-        error: float = 0.001,
-    ):
-        super().__init__(spark, root, app_name)
-        if not 0 < error < share:
+    share: float = 0.01
+    error: float = 0.001
+
+    def __post_init__(self):
+        if not 0 < self.error < self.share:
             raise ValueError("the error must be positive and smaller than the share")
-        self._share = share
-        self._counters = math.ceil(1 / error)
+        self._counters = math.ceil(1 / self.error)
         self._summary = KeyedTable(
-            spark, f"{self.folder}/summary", KEY_COUNTS, ["partition_key", "is_total"]
+            self.spark, f"{self.folder}/summary", KEY_COUNTS, ["partition_key", "is_total"]
         )
 
+    def read(self) -> DataFrame:
+        """Read the heavy keys with their estimated `records` and the exact `total_records`."""
+        return heavy_keys(self._summary.read(), self.share, self._counters)
+
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("partition_key")
 
@@ -80,7 +96,3 @@ class HeavyKeys(MicroBatchJob):
         earlier = self._summary.read(before=batch_id)
         merged = shrink_counts(count_keys(batch).unionByName(earlier), self._counters)
         self._summary.upsert(merged, batch_id, replacing=earlier)
-
-    def read(self) -> DataFrame:
-        """Read the heavy keys with their estimated `records` and the exact `total_records`."""
-        return heavy_keys(self._summary.read(), self._share, self._counters)

@@ -6,9 +6,10 @@ after that. These jobs show open spans too, and let a late reading extend or joi
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotzones.functions.clock import instant, micros, shift
@@ -21,77 +22,62 @@ from hotzones.streaming.clock import END_OF_TIME
 from hotzones.streaming.job import MicroBatchJob
 
 
+@dataclass
 class _SpanJob(MicroBatchJob):
     """Keeps the result of `spans.find_spans` current."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, app_name: str, threshold: int, gap: timedelta
-    ):
-        super().__init__(spark, root, app_name)
-        self._threshold = threshold
-        self._gap = gap
+    gap: timedelta
+    threshold: int = THRESHOLD
+
+    def __post_init__(self):
         self._spans = KeyedTable(
-            spark, f"{self.folder}/spans", spans.SPANS, ["sensor_id", "first_ts"]
+            self.spark, f"{self.folder}/spans", spans.SPANS, ["sensor_id", "first_ts"]
         )
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("sensor_id", "arrival_ts", "temperature")
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = spans.short_spans(batch, self._gap, self._threshold)
+        fresh = spans.short_spans(batch, self.gap, self.threshold)
         if self._spans.is_new(batch_id):
-            self._spans.upsert(spans.join_spans(fresh, self._gap), batch_id)
+            self._spans.upsert(spans.join_spans(fresh, self.gap), batch_id)
             return
         with cached(fresh):
             reopened = self._within_reach(fresh, batch_id)
-            joined = spans.join_spans(fresh.unionByName(reopened), self._gap)
+            joined = spans.join_spans(fresh.unionByName(reopened), self.gap)
             self._spans.upsert(joined, batch_id, replacing=reopened)
 
     def _within_reach(self, fresh: DataFrame, batch_id: int) -> DataFrame:
         """The stored spans that end no more than a gap before their sensor's first fresh one."""
         earliest, _ = time_range(fresh, "first_ts") or (END_OF_TIME, END_OF_TIME)
-        horizon = instant(earliest - micros(self._gap))
+        horizon = instant(earliest - micros(self.gap))
         stored = self._spans.read(F.col("last_ts") >= horizon, batch_id)
-        reach = fresh.groupBy("sensor_id").agg(shift(F.min("first_ts"), -self._gap).alias("since"))
+        reach = fresh.groupBy("sensor_id").agg(shift(F.min("first_ts"), -self.gap).alias("since"))
         close = stored.sensor_id.eqNullSafe(reach.sensor_id) & (stored.last_ts >= reach.since)
         return stored.join(reach, close, "left_semi")
 
 
+@dataclass
 class HotEpisodes(_SpanJob):
     """Groups each sensor's hot readings into episodes, which a pause of more than `gap` ends."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        app_name: str,
-        threshold: int = THRESHOLD,
-        gap: timedelta = spans.EPISODE_GAP,
-    ):
-        super().__init__(spark, root, app_name, threshold, gap)
-
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        return super()._prepare(identified(hot(stream, self._threshold)))
+    gap: timedelta = spans.EPISODE_GAP
 
     def read(self) -> DataFrame:
         """Read all episodes, open ones included."""
         episodes = self._spans.read().withColumnRenamed("readings", "hot_readings")
         return episodes.drop("last_hot_ts")
 
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return super()._prepare(identified(hot(stream, self.threshold)))
+
 
+@dataclass
 class SensorSilences(_SpanJob):
     """Reports every pause of more than `gap` in a sensor's readings, hot or not."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        app_name: str,
-        threshold: int = THRESHOLD,
-        gap: timedelta = spans.SILENCE_GAP,
-    ):
-        super().__init__(spark, root, app_name, threshold, gap)
+    gap: timedelta = spans.SILENCE_GAP
 
     def read(self) -> DataFrame:
         """Read the silences as `spans.silences_between` gives them."""
-        return spans.silences_between(self._spans.read(), self._gap)
+        return spans.silences_between(self._spans.read(), self.gap)

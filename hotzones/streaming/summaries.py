@@ -7,10 +7,11 @@ micro-batches, so a reading counts however late it is.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotzones.functions.clock import BATCH_INTERVAL
@@ -21,143 +22,118 @@ from hotzones.schemas import READINGS
 from hotzones.sinks.keyed_table import KeyedTable
 from hotzones.streaming.job import MicroBatchJob, with_lateness
 
+_SENSOR_STATES = (
+    "sensor_id string, last_ts timestamp, temperature int, status string, "
+    "is_hot boolean, last_hot_ts timestamp"
+)
+_MINUTE_KEY = ("minute_start", "sensor_id")
 
+
+@dataclass
 class Heartbeat(MicroBatchJob):
     """Keeps the first hot reading of every batch interval.
 
     Without an `allowed_lateness` the state store gains one row per interval.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        app_name: str,
-        threshold: int = THRESHOLD,
-        batch: timedelta = BATCH_INTERVAL,
-        allowed_lateness: timedelta | None = None,
-    ):
-        super().__init__(spark, root, app_name)
-        self._threshold = threshold
-        self._batch = batch
-        self._allowed_lateness = allowed_lateness
-        self._table = KeyedTable(
-            spark, f"{self.folder}/heartbeat", f"batch_end timestamp, {READINGS}", ["batch_end"]
-        )
-
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        readings = with_lateness(stream, "arrival_ts", self._allowed_lateness)
-        return first_per_batch(hot(readings, self._threshold), self._batch)
+    threshold: int = THRESHOLD
+    batch: timedelta = BATCH_INTERVAL
+    allowed_lateness: timedelta | None = None
 
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(batch, batch_id)
+    def __post_init__(self):
+        schema = f"batch_end timestamp, {READINGS}"
+        self._table = KeyedTable(self.spark, f"{self.folder}/heartbeat", schema, ["batch_end"])
 
     def read(self) -> DataFrame:
         """Read one reading per `batch_end`."""
         return self._table.read()
 
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        readings = with_lateness(stream, "arrival_ts", self.allowed_lateness)
+        return first_per_batch(hot(readings, self.threshold), self.batch)
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        self._table.upsert(batch, batch_id)
+
 
+@dataclass
 class SensorStates(MicroBatchJob):
     """Keeps every sensor's latest reading; an older one never replaces a newer one."""
 
-    _SCHEMA = (
-        "sensor_id string, last_ts timestamp, temperature int, status string, "
-        "is_hot boolean, last_hot_ts timestamp"
-    )
+    threshold: int = THRESHOLD
+
+    def __post_init__(self):
+        path = f"{self.folder}/sensors"
+        self._table = KeyedTable(self.spark, path, _SENSOR_STATES, ["sensor_id"])
 
-    def __init__(self, spark: SparkSession, root: str, app_name: str, threshold: int = THRESHOLD):
-        super().__init__(spark, root, app_name)
-        self._threshold = threshold
-        self._table = KeyedTable(spark, f"{self.folder}/sensors", self._SCHEMA, ["sensor_id"])
+    def read(self) -> DataFrame:
+        """Read one row per sensor."""
+        return self._table.read()
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return latest_per_sensor(stream, self._threshold)
+        return latest_per_sensor(stream, self.threshold)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         self._table.upsert(batch, batch_id)
 
-    def read(self) -> DataFrame:
-        """Read one row per sensor."""
-        return self._table.read()
-
 
+@dataclass
 class WindowStats(MicroBatchJob):
     """Keeps a summary of all measured readings for every sliding window."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        app_name: str,
-        threshold: int = THRESHOLD,
-        windows: SlidingWindows = HEAT_WINDOWS,
-    ):
-        super().__init__(spark, root, app_name)
-        self._threshold = threshold
-        self._windows = windows
+    threshold: int = THRESHOLD
+    windows: SlidingWindows = HEAT_WINDOWS
+
+    def __post_init__(self):
         schema = f"{WINDOW}, {summaries.TEMPERATURE_SUMMARY}"
-        self._table = KeyedTable(spark, f"{self.folder}/windows", schema, WINDOW_COLUMNS)
+        self._table = KeyedTable(self.spark, f"{self.folder}/windows", schema, WINDOW_COLUMNS)
+
+    def read(self) -> DataFrame:
+        """Read one row per window."""
+        return summaries.with_mean(self._table.read()).drop("measured")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("arrival_ts", "temperature").where(F.col("temperature").isNotNull())
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = summaries.window_summaries(batch, self._windows, self._threshold)
+        fresh = summaries.window_summaries(batch, self.windows, self.threshold)
         combine = partial(summaries.merge_summaries, keys=WINDOW_COLUMNS)
         self._table.merge(fresh, batch_id, combine, on=WINDOW_COLUMNS)
 
-    def read(self) -> DataFrame:
-        """Read one row per window."""
-        return summaries.with_mean(self._table.read()).drop("measured")
-
 
+@dataclass
 class MinuteRollup(MicroBatchJob):
     """Keeps a summary of every sensor's readings for every minute."""
 
-    _KEY = ("minute_start", "sensor_id")
+    threshold: int = THRESHOLD
 
-    def __init__(self, spark: SparkSession, root: str, app_name: str, threshold: int = THRESHOLD):
-        super().__init__(spark, root, app_name)
-        self._threshold = threshold
+    def __post_init__(self):
         schema = f"sensor_id string, minute_start timestamp, {summaries.TEMPERATURE_SUMMARY}"
-        self._table = KeyedTable(spark, f"{self.folder}/minutes", schema, self._KEY)
+        self._table = KeyedTable(self.spark, f"{self.folder}/minutes", schema, _MINUTE_KEY)
+
+    def read(self) -> DataFrame:
+        """Read one row per sensor and minute."""
+        return summaries.with_mean(self._table.read())
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("sensor_id", "arrival_ts", "temperature")
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = summaries.minute_summaries(batch, self._threshold)
-        combine = partial(summaries.merge_summaries, keys=self._KEY)
-        self._table.merge(fresh, batch_id, combine, on=self._KEY)
-
-    def read(self) -> DataFrame:
-        """Read one row per sensor and minute."""
-        return summaries.with_mean(self._table.read())
+        fresh = summaries.minute_summaries(batch, self.threshold)
+        combine = partial(summaries.merge_summaries, keys=_MINUTE_KEY)
+        self._table.merge(fresh, batch_id, combine, on=_MINUTE_KEY)
 
 
+@dataclass
 class HotSensorCounts(MicroBatchJob):
     """Estimates how many different sensors are hot in every sliding window."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        app_name: str,
-        threshold: int = THRESHOLD,
-        windows: SlidingWindows = HEAT_WINDOWS,
-    ):
-        super().__init__(spark, root, app_name)
-        self._threshold = threshold
-        self._windows = windows
-        schema = f"{WINDOW}, {summaries.SENSOR_SKETCH}"
-        self._table = KeyedTable(spark, f"{self.folder}/windows", schema, WINDOW_COLUMNS)
-
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        return hot(stream, self._threshold).select("arrival_ts", "sensor_id")
+    threshold: int = THRESHOLD
+    windows: SlidingWindows = HEAT_WINDOWS
 
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = summaries.window_sensor_sketches(batch, self._windows)
-        self._table.merge(fresh, batch_id, summaries.merge_sensor_sketches, on=WINDOW_COLUMNS)
+    def __post_init__(self):
+        schema = f"{WINDOW}, {summaries.SENSOR_SKETCH}"
+        self._table = KeyedTable(self.spark, f"{self.folder}/windows", schema, WINDOW_COLUMNS)
 
     def read(self) -> DataFrame:
         """Read each window's exact `hot_readings` and estimated `hot_sensors`."""
@@ -166,3 +142,10 @@ class HotSensorCounts(MicroBatchJob):
             F.col("readings").alias("hot_readings"),
             F.hll_sketch_estimate("sensors").alias("hot_sensors"),
         )
+
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return hot(stream, self.threshold).select("arrival_ts", "sensor_id")
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        fresh = summaries.window_sensor_sketches(batch, self.windows)
+        self._table.merge(fresh, batch_id, summaries.merge_sensor_sketches, on=WINDOW_COLUMNS)

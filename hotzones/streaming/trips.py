@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -27,18 +28,14 @@ from hotzones.streaming.job import MicroBatchJob, StreamJob, with_lateness
 DEMAND_WINDOWS = SlidingWindows(length=HOUR, slide=10 * MINUTE)
 
 
+@dataclass
 class TripLoader(StreamJob):
-    """Loads `trip_files.watch_trip_files` into a table divided by pickup month, each file once."""
+    """Loads pickup files into a table divided by pickup month, each file once."""
 
-    def __init__(self, spark: SparkSession, root: str, app_name: str):
-        super().__init__(spark, root, app_name)
+    def __post_init__(self):
         schema = f"{checked_pickups_schema()}, pickup_month date"
-        self._table = TableWithQuarantine(spark, f"{self.folder}/trips", schema, ["pickup_month"])
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        pickups = check_pickups(stream, required=("dt", "lat", "lon"), time_formats=ANY_TIME)
-        month = F.when(F.col("reason").isNull(), utc_month("dt"))
-        return self._table.appender(pickups.withColumn("pickup_month", month))
+        path = f"{self.folder}/trips"
+        self._table = TableWithQuarantine(self.spark, path, schema, ["pickup_month"])
 
     def read(self) -> DataFrame:
         """Read the loaded pickups with their `file_name` and `pickup_month`."""
@@ -48,19 +45,21 @@ class TripLoader(StreamJob):
         """Read the lines that lack a time or a coordinate."""
         return self._table.quarantined().select(*QUARANTINED_PICKUP_COLUMNS)
 
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        pickups = check_pickups(stream, required=("dt", "lat", "lon"), time_formats=ANY_TIME)
+        month = F.when(F.col("reason").isNull(), utc_month("dt"))
+        return self._table.appender(pickups.withColumn("pickup_month", month))
+
 
+@dataclass
 class TripScorer(StreamJob):
-    """Gives every pickup of `trip_files.watch_trip_files` its zone under a given model."""
+    """Gives every pickup in arriving files its zone under a given model."""
 
-    def __init__(self, spark: SparkSession, root: str, app_name: str, centers: Centers):
-        super().__init__(spark, root, app_name)
-        self._centers = centers
-        schema = f"{checked_pickups_schema()}, prediction int"
-        self._table = TableWithQuarantine(spark, f"{self.folder}/scored", schema)
+    centers: Centers
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        scored = check_pickups(stream).withColumn("prediction", self._centers.predict())
-        return self._table.appender(scored)
+    def __post_init__(self):
+        schema = f"{checked_pickups_schema()}, prediction int"
+        self._table = TableWithQuarantine(self.spark, f"{self.folder}/scored", schema)
 
     def read(self) -> DataFrame:
         """Read the scored pickups."""
@@ -70,33 +69,33 @@ class TripScorer(StreamJob):
         """Read the lines that lack a coordinate."""
         return self._table.quarantined().select(*QUARANTINED_PICKUP_COLUMNS)
 
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        scored = check_pickups(stream).withColumn("prediction", self.centers.predict())
+        return self._table.appender(scored)
 
+
+@dataclass
 class HourlyDemand(MicroBatchJob):
     """Keeps the pickups per hour and zone of a stream of trips; late trips correct past hours.
 
     Without an `allowed_lateness` the state store gains one row per hour and zone.
     """
 
-    _SCHEMA = "hour_start timestamp, prediction int, pickups bigint, last_pickup timestamp"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        app_name: str,
-        centers: Centers,
-        allowed_lateness: timedelta | None = None,
-    ):
-        super().__init__(spark, root, app_name)
-        self._centers = centers
-        self._allowed_lateness = allowed_lateness
-        self._table = KeyedTable(
-            spark, f"{self.folder}/demand", self._SCHEMA, ["hour_start", "prediction"]
-        )
+    centers: Centers
+    allowed_lateness: timedelta | None = None
+
+    def __post_init__(self):
+        schema = "hour_start timestamp, prediction int, pickups bigint, last_pickup timestamp"
+        key = ["hour_start", "prediction"]
+        self._table = KeyedTable(self.spark, f"{self.folder}/demand", schema, key)
+
+    def read(self) -> DataFrame:
+        """Read one row per hour and zone that has pickups."""
+        return self._table.read()
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            self._centers.assign(with_lateness(timed(stream), "dt", self._allowed_lateness))
+            self.centers.assign(with_lateness(timed(stream), "dt", self.allowed_lateness))
             .groupBy(F.window("dt", interval(HOUR)), "prediction")
             .agg(F.count("*").alias("pickups"), F.max("dt").alias("last_pickup"))
             .withColumn("hour_start", F.col("window.start"))
@@ -105,35 +104,27 @@ class HourlyDemand(MicroBatchJob):
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         self._table.upsert(batch, batch_id)
 
-    def read(self) -> DataFrame:
-        """Read one row per hour and zone that has pickups."""
-        return self._table.read()
-
 
+@dataclass
 class BusiestZones(MicroBatchJob):
     """Keeps the zones of every sliding window ranked by their pickups; late trips rerank them."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        app_name: str,
-        centers: Centers,
-        windows: SlidingWindows = DEMAND_WINDOWS,
-    ):
-        super().__init__(spark, root, app_name)
-        self._centers = centers
-        self._windows = windows
+    centers: Centers
+    windows: SlidingWindows = DEMAND_WINDOWS
+    places: int = PLACES
+
+    def __post_init__(self):
         schema = f"{WINDOW}, rank int, prediction int, pickups bigint"
-        self._table = KeyedTable(spark, f"{self.folder}/rankings", schema, ["window_start", "rank"])
+        key = ["window_start", "rank"]
+        self._table = KeyedTable(self.spark, f"{self.folder}/rankings", schema, key)
+
+    def read(self) -> DataFrame:
+        """Read the first `places` of every window. The table keeps all, as late trips need them."""
+        return self._table.read(F.col("rank") <= self.places)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return self._centers.assign(timed(stream)).select("dt", "prediction")
+        return self.centers.assign(timed(stream)).select("dt", "prediction")
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        counts = count_by_window_and_zone(batch, self._windows)
+        counts = count_by_window_and_zone(batch, self.windows)
         self._table.merge(counts, batch_id, rank_zones, on=["window_start"])
-
-    def read(self, places: int = PLACES) -> DataFrame:
-        """Read the first places of every window."""
-        return self._table.read(F.col("rank") <= places)
