@@ -32,17 +32,19 @@ def _session(name: str) -> SparkSession:
 
 def _monitor(args: argparse.Namespace) -> None:
     spark = _session(args.app_name)
-    settings = MonitorSettings(
+    positions = spark.read.schema(POSITIONS).parquet(args.positions) if args.positions else None
+    monitor = SensorMonitor(
+        spark,
+        args.output,
+        args.app_name,
         threshold=args.threshold,
         windows=SlidingWindows(args.window, args.slide),
         places=args.places,
         delay=args.delay,
         keep=args.keep,
         wall_clock=args.wall_clock,
+        start_point=StartPoint(positions) if args.from_tip or args.positions else None,
     )
-    positions = spark.read.schema(POSITIONS).parquet(args.positions) if args.positions else None
-    start_point = StartPoint(positions) if args.from_tip or args.positions else None
-    monitor = SensorMonitor(spark, args.output, args.app_name, settings, start_point)
     sources = [
         RecordSource(args.format, path, dict(args.option), dict(args.column))
         for path in args.path or [None]
@@ -113,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser.add_argument
 
     add = command("monitor", _monitor, "rank the hottest readings of a record stream")
-    usual = MonitorSettings()
+    usual = SensorMonitor
     repeated = {"action": "append", "default": []}
     add("app_name", help="a monitor continues where the last one of this name stopped")
     add("output", help="shared folder for the checkpoint and the tables")

@@ -9,8 +9,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -22,8 +26,13 @@ def literal(path: str) -> str:
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """List the paths under `folder` that match `pattern`, sorted."""
     fs, path = _resolve(spark, f"{literal(folder)}/{pattern}")
-    matches = fs.globStatus(path) or []
-    return sorted(matches[i].getPath().toString() for i in range(len(matches)))
+    matches = fs.globStatus(path)
+    if not matches:
+        return []
+    # The JVM hands them over as one text; one by one, each path would cost several calls.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    joined = _java_class(spark, "scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
+    return sorted(joined.split("\0"))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -71,15 +80,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-class OwnFolder:
-    """A uniquely named new folder: the only kind of path that the library ever deletes."""
+class OwnPath:
+    """A unique name for a new file or folder: the only kind that the library ever deletes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self._spark = spark
         self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
     def remove(self) -> None:
-        """Delete the folder with all that was written to it."""
+        """Delete all that was written under the name."""
         fs, path = _resolve(self._spark, self.path)
         fs.delete(path, True)
 
@@ -90,7 +99,7 @@ class OwnFolder:
         self.remove()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+def scratch_folder(spark: SparkSession, label: str) -> OwnPath:
     """Name a new folder under `spark.checkpoint.dir`, where every executor can reach it.
 
     Use it in a `with` block to have it removed afterwards. Only a local session may leave the
@@ -103,4 +112,4 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="hotzones-"))
         root = context.getCheckpointDir()
-    return OwnFolder(spark, root, label)
+    return OwnPath(spark, root, label)

@@ -25,7 +25,7 @@ def interval(duration: timedelta) -> str:
 
 def instant(epoch_micros: int) -> Column:
     """Make a timestamp literal from microseconds since the epoch."""
-    return F.timestamp_micros(F.lit(epoch_micros))
+    return F.expr(f"timestamp_micros({epoch_micros})")
 
 
 def shift(ts: Column | str, duration: timedelta) -> Column:

@@ -1,7 +1,10 @@
-"""The sensor payload: UTF-8 text `sensor_id,temperature,status`.
+"""The sensor payload in a record's `data`: UTF-8 text `sensor_id,temperature,status`.
 
 There is no quoting and no trimming. Empty fields at the end do not count, so `a,120,OK,,` has
 three fields and `a,120,` has two. Bytes that are not UTF-8 are read as U+FFFD.
+
+The expressions are SQL text because streaming jobs build them anew for every micro-batch, and a
+text reaches the JVM in one call.
 """
 
 from __future__ import annotations
@@ -9,40 +12,38 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_THREE_FIELDS = r"\A[^,]*+,[^,]*+,[^,]++,*+\z"
-_THREE_FIELDS_WITH_INTEGER = r"\A[^,]*+,[+-]?[0-9]++,[^,]++,*+\z"
+_HAS_THREE_FIELDS = r"string(data) RLIKE r'\A[^,]*+,[^,]*+,[^,]++,*+\z'"
+_IS_WELL_FORMED = r"string(data) RLIKE r'\A[^,]*+,[+-]?[0-9]++,[^,]++,*+\z'"
+
+
+def _field(position: int) -> str:
+    return f"substring_index(substring_index(string(data), ',', {position}), ',', -1)"
 
 
-def _field(data: Column, position: int) -> Column:
-    return F.substring_index(F.substring_index(data.cast("string"), ",", position), ",", -1)
+_FIELDS = {
+    "sensor_id": f"make_valid_utf8({_field(1)})",
+    "temperature": f"try_cast({_field(2)} AS int)",
+    "status": f"make_valid_utf8({_field(3)})",
+}
 
 
-def payload_fields(data: Column) -> dict[str, Column]:
-    """Take a valid payload apart into its three typed fields."""
-    return {
-        "sensor_id": F.make_valid_utf8(_field(data, 1)),
-        "temperature": _field(data, 2).try_cast("int"),
-        "status": F.make_valid_utf8(_field(data, 3)),
-    }
+def payload_fields(only_if: str = "true") -> dict[str, Column]:
+    """Take a valid payload apart into three typed fields; null unless the SQL `only_if` holds."""
+    return {name: F.expr(f"IF({only_if}, {value}, NULL)") for name, value in _FIELDS.items()}
 
 
-def valid_temperature(data: Column) -> Column:
+def valid_temperature() -> Column:
     """Read the temperature of a valid payload, and give null for any other."""
-    is_well_formed = data.cast("string").rlike(_THREE_FIELDS_WITH_INTEGER)
-    return F.when(is_well_formed, _field(data, 2).try_cast("int"))
+    return F.expr(f"IF({_IS_WELL_FORMED}, {_FIELDS['temperature']}, NULL)")
 
 
-def payload_fault(data: Column) -> Column:
+def payload_fault() -> Column:
     """Name what is wrong with a payload, or give null if it is valid.
 
-    The faults are `no_payload`, `field_count`, `not_integer` and `overflow`. The common case is
-    tested first, so that a valid payload meets only one pattern.
+    The common case is tested first, so that a valid payload meets only one pattern.
     """
-    text = data.cast("string")
-    overflow = F.when(_field(data, 2).try_cast("int").isNull(), "overflow")
-    return (
-        F.when(text.rlike(_THREE_FIELDS_WITH_INTEGER), overflow)
-        .when(data.isNull(), "no_payload")
-        .when(text.rlike(_THREE_FIELDS), "not_integer")
-        .otherwise("field_count")
-    )
+    return F.expr(f"""CASE
+        WHEN {_IS_WELL_FORMED} THEN IF({_FIELDS["temperature"]} IS NULL, 'overflow', NULL)
+        WHEN data IS NULL THEN 'no_payload'
+        WHEN {_HAS_THREE_FIELDS} THEN 'not_integer'
+        ELSE 'field_count' END""")

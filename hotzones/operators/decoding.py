@@ -14,12 +14,12 @@ from hotzones.schemas import READING_COLUMNS
 
 def is_invalid() -> Column:
     """Tell whether a record's payload cannot be decoded."""
-    return valid_temperature(F.col("data")).isNull()
+    return valid_temperature().isNull()
 
 
 def is_hot_or_invalid(threshold: int) -> Column:
     """Tell which records need attention, without decoding the many that do not."""
-    return F.coalesce(valid_temperature(F.col("data")) > threshold, F.lit(True))
+    return F.coalesce(valid_temperature() > threshold, F.lit(True))
 
 
 def decode_records(
@@ -32,12 +32,10 @@ def decode_records(
             record. `drop` leaves it out. `keep` returns every record with all its columns and a
             `reason`: valid rows have the decoded fields and invalid ones keep their `data`.
     """
-    data = F.col("data")
-    fault = payload_fault(data)
+    fault = payload_fault()
     if on_error == "keep":
-        valid = F.col("reason").isNull()
         return records.withColumn("reason", fault).withColumns(
-            {**payload_fields(F.when(valid, data)), "data": F.when(~valid, data)}
+            {**payload_fields("reason IS NULL"), "data": F.expr("IF(reason IS NULL, NULL, data)")}
         )
     if on_error == "drop":
         checked = records.where(~is_invalid())
@@ -49,12 +47,12 @@ def decode_records(
         checked = records.where(F.when(fault.isNull(), always).otherwise(F.raise_error(message)))
     else:
         raise ValueError(f"on_error must be 'fail', 'drop' or 'keep', not {on_error!r}")
-    return checked.withColumns(payload_fields(data)).select(*READING_COLUMNS)
+    return checked.withColumns(payload_fields()).select(*READING_COLUMNS)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Keep the records with an invalid payload, untouched, and add the `reason`."""
-    return records.where(is_invalid()).withColumn("reason", payload_fault(F.col("data")))
+    return records.where(is_invalid()).withColumn("reason", payload_fault())
 
 
 def strict_stops(records: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotzones.functions.clock import BATCH_INTERVAL, instant, interval, micros
+from hotzones.functions.clock import BATCH_INTERVAL, interval, micros
 from hotzones.schemas import ARRIVAL_ORDER, READING_COLUMNS
 
 # A reading is hot when its temperature is strictly above this.
@@ -71,10 +71,10 @@ def latest_per_sensor(readings: DataFrame, threshold: int = THRESHOLD) -> DataFr
     )
 
 
-def recent_bounds(latest: int, keep: timedelta, batch: timedelta) -> tuple[Column, Column]:
+def recent_bounds(latest: int, keep: timedelta, batch: timedelta) -> tuple[int, int]:
     """Bound the `keep` that ends with the batch interval of `latest`, in epoch microseconds."""
     end = (latest // micros(batch) + 1) * micros(batch)
-    return instant(end - micros(keep)), instant(end)
+    return end - micros(keep), end
 
 
 def temperature_quantiles(

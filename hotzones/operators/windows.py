@@ -73,5 +73,6 @@ def time_range(rows: DataFrame, ts: str, last_ts: str | None = None) -> tuple[in
 
     If the rows are spans of time, `ts` names their start and `last_ts` their end.
     """
-    first, last = rows.agg(F.unix_micros(F.min(ts)), F.unix_micros(F.max(last_ts or ts))).first()
+    bounds = rows.selectExpr(f"unix_micros(min({ts}))", f"unix_micros(max({last_ts or ts}))")
+    [(first, last)] = bounds.collect()
     return None if first is None else (first, last)

@@ -10,15 +10,19 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from hotzones import files
+from hotzones.sources.tables import local_table
 
 # So many consecutive micro-batches are compacted into one folder, which keeps the number of
 # folders small while a row is rewritten at most once per size.
 COMPACTION_SPANS = (16, 256, 4096)
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+Retention = Callable[[DataFrame], DataFrame]
+
 
 class _Write(NamedTuple):
     """A finished folder that holds the micro-batches `first` to `last`."""
@@ -36,70 +40,66 @@ class BatchLog:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
-        self.spark = spark
-        self.path = path
+        self._spark = spark
+        self._path = path
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.columns = declared.names
         self._schema = StructType([*declared, StructField("batch_id", LongType())])
-        self._own_folders: list[tuple[int, files.OwnFolder]] = []
-        self._superseded: list[files.OwnFolder] = []
+        self._own_folders: list[tuple[int, files.OwnPath]] = []
+        self._superseded: list[files.OwnPath] = []
 
-    def write(
-        self,
-        rows: DataFrame,
-        batch_id: int,
-        retain: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> DataFrame:
-        """Store the result of a micro-batch and return it as stored.
+    def write(self, rows: DataFrame, batch_id: int, retain: Retention | None = None) -> None:
+        """Store the result of a micro-batch. Columns that the table does not have are left out.
 
         Earlier micro-batches are compacted first if that is due. `retain` picks the rows that
         outlive a compaction; by default all do.
         """
-        self._compact(rows.sparkSession, batch_id, retain)
-        numbered = rows.select(*self.columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        return self._load(rows.sparkSession, [self._store(numbered, batch_id, batch_id)])
+        finished = self._finished_writes()
+        if any(write.last > batch_id + 1 for write in finished):
+            raise RuntimeError(
+                f"{self._path} is ahead of micro-batch {batch_id}, so its checkpoint was lost; "
+                "start the job in a new folder"
+            )
+        self._compact(rows.sparkSession, finished, batch_id, retain)
+        quoted = ["`{}`".format(name.replace("`", "``")) for name in self.columns]
+        numbered = rows.selectExpr(*quoted, f"{batch_id}L AS batch_id")
+        self._store(numbered, finished, batch_id, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """Read the rows with their `batch_id`: all, or those from `before` a micro-batch."""
-        return self._load(self.spark, self._current_writes(before))
+        return self._load(self._spark, _current(self._finished_writes(), before))
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """Read the micro-batch that was just written, which spares computing it again."""
+        writes = [w for w in self._finished_writes() if w.first == w.last == batch_id]
+        return self._load(self._spark, _current(writes))
 
-    def last_batch(self, before: int | None = None) -> int | None:
-        """The newest micro-batch that `read` would return, or None."""
-        return max((write.last for write in self._current_writes(before)), default=None)
+    def is_new(self, batch_id: int) -> bool:
+        """Tell whether nothing was written before a micro-batch."""
+        return not _current(self._finished_writes(), batch_id)
 
     def _finished_writes(self) -> list[_Write]:
         writes = []
-        for marker in files.glob(self.spark, self.path, "batches_*/_SUCCESS"):
+        for marker in files.glob(self._spark, self._path, "batches_*/_SUCCESS"):
             path = marker.removesuffix("/_SUCCESS")
             first, last, attempt = path.rpartition("-")[0].split("_")[-3:]
             writes.append(_Write(int(first), int(last), int(attempt), path))
         return writes
 
-    def _current_writes(self, before: int | None) -> list[_Write]:
-        """Cover each micro-batch once, preferring compacted folders and then later attempts."""
-        writes = [w for w in self._finished_writes() if before is None or w.last < before]
-        current = []
-        for write in sorted(writes, key=lambda w: (w.first, -w.last, -w.attempt)):
-            if not current or write.first > current[-1].last:
-                current.append(write)
-        return current
-
     def _load(self, spark: SparkSession, writes: list[_Write]) -> DataFrame:
         if not writes:
-            return spark.createDataFrame([], self._schema).limit(0)
+            return local_table(spark, [], self._schema)
         return spark.read.schema(self._schema).parquet(*[files.literal(w.path) for w in writes])
 
-    def _store(self, rows: DataFrame, first: int, last: int) -> _Write:
-        earlier = [w.attempt for w in self._finished_writes() if (w.first, w.last) == (first, last)]
+    def _store(self, rows: DataFrame, finished: list[_Write], first: int, last: int) -> None:
+        earlier = [w.attempt for w in finished if (w.first, w.last) == (first, last)]
         attempt = max(earlier, default=0) + 1
-        folder = files.OwnFolder(self.spark, self.path, f"batches_{first}_{last}_{attempt}")
-        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        rows.to(self._schema).write.options(**marked).parquet(folder.path)
+        folder = files.OwnPath(self._spark, self._path, f"batches_{first}_{last}_{attempt}")
+        rows.to(self._schema).write.option(_MARK_SUCCESS, "true").parquet(folder.path)
         self._own_folders.append((first, folder))
-        return _Write(first, last, attempt, folder.path)
 
     def _compact(
-        self, spark: SparkSession, batch_id: int, retain: Callable[[DataFrame], DataFrame] | None
+        self, spark: SparkSession, finished: list[_Write], batch_id: int, retain: Retention | None
     ) -> None:
         """Fold the micro-batches just before `batch_id`, which Spark will not replay, into one.
 
@@ -110,10 +110,20 @@ class BatchLog:
         if batch_id <= 0 or not span:
             return
         first = batch_id - span
-        rows = self._load(spark, [w for w in self._current_writes(batch_id) if w.first >= first])
+        rows = self._load(spark, [w for w in _current(finished, batch_id) if w.first >= first])
         superseded = [folder for start, folder in self._own_folders if first <= start < batch_id]
-        self._store(retain(rows) if retain else rows, first, batch_id - 1)
+        self._store(retain(rows) if retain else rows, finished, first, batch_id - 1)
         for folder in self._superseded:
             folder.remove()
         self._superseded = superseded
         self._own_folders = [entry for entry in self._own_folders if entry[1] not in superseded]
+
+
+def _current(writes: list[_Write], before: int | None = None) -> list[_Write]:
+    """Cover each micro-batch once, preferring compacted folders and then later attempts."""
+    current = []
+    for write in sorted(writes, key=lambda w: (w.first, -w.last, -w.attempt)):
+        is_wanted = before is None or write.last < before
+        if is_wanted and (not current or write.first > current[-1].last):
+            current.append(write)
+    return current

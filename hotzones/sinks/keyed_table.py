@@ -33,18 +33,15 @@ class KeyedTable:
         self._precedence = [*prefer, F.desc("batch_id"), "deleted"]
         self.columns = self._log.columns[:-1]
 
-    def upsert(
-        self, rows: DataFrame, batch_id: int, replacing: DataFrame | None = None
-    ) -> DataFrame:
-        """Write at most one row per key, and return these rows as stored.
+    def upsert(self, rows: DataFrame, batch_id: int, replacing: DataFrame | None = None) -> None:
+        """Write at most one row per key.
 
         Stored rows that are given in `replacing` are deleted, unless their key is written anew.
         """
-        changes = rows.select(*self.columns).withColumn("deleted", F.lit(False))
+        changes = rows.selectExpr(*self.columns, "false AS deleted")
         if replacing is not None and not self.is_new(batch_id):
-            gone = replacing.select(*self.columns).withColumn("deleted", F.lit(True))
-            changes = changes.unionByName(gone)
-        return self._visible(self._log.write(changes, batch_id, retain=self._winners))
+            changes = changes.union(replacing.selectExpr(*self.columns, "true AS deleted"))
+        self._log.write(changes, batch_id, retain=self._winners)
 
     def merge(
         self,
@@ -69,7 +66,7 @@ class KeyedTable:
 
     def is_new(self, batch_id: int) -> bool:
         """Tell whether nothing was written before a micro-batch."""
-        return self._log.last_batch(before=batch_id) is None
+        return self._log.is_new(batch_id)
 
     def versions(self, before: int | None = None) -> DataFrame:
         """Read the stored rows without a shuffle, superseded ones included."""
@@ -88,7 +85,7 @@ class KeyedTable:
         return self._visible(rows if is_single_write else self._winners(rows))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("deleted")).select(*self.columns)
+        return rows.where("NOT deleted").selectExpr(*self.columns)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*self._key).orderBy(*self._precedence))

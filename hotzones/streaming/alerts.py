@@ -79,7 +79,8 @@ class ThrottledAlerts(MicroBatchJob):
         return identified(hot(stream, self.threshold)).drop("status")
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self._instants.write(distinct_instants(batch), batch_id)
+        self._instants.write(distinct_instants(batch), batch_id)
+        fresh = self._instants.read_batch(batch_id)
         times = None if self._alerts.is_new(batch_id) else time_range(fresh, "arrival_ts")
         if times is None:
             self._alerts.upsert(throttle_instants(fresh, self.wait), batch_id)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hotzones.functions.clock import BATCH_INTERVAL, HOUR, MINUTE, floor_time
+from hotzones.functions.clock import BATCH_INTERVAL, HOUR, MINUTE, floor_time, instant
 from hotzones.operators.readings import recent_bounds
 from hotzones.operators.windows import time_range
 from hotzones.schemas import READINGS, RECORDS
@@ -86,7 +86,7 @@ class History(Archive):
         folders = {path.split("/")[-2] for path in history.inputFiles()}
         newest = max((int(name.removeprefix("period=")) for name in folders), default=0)
         _, latest = time_range(history.where(F.col("period") == newest), "arrival_ts") or (0, 0)
-        since, as_of = recent_bounds(latest, keep, batch)
+        since, as_of = map(instant, recent_bounds(latest, keep, batch))
         return (
             history.where(F.col("period") >= F.unix_seconds(floor_time(since, self.period)))
             .where(F.col("arrival_ts") >= since)

@@ -6,17 +6,21 @@ filters, so that it would stand still for as long as nothing is hot.
 
 from __future__ import annotations
 
+import json
+from collections import deque
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from hotzones.sinks.batch_log import BatchLog
+from hotzones import files
 
 # Epoch microseconds far outside any real time, and far enough from overflow to calculate with.
 START_OF_TIME = -(2**60)
 END_OF_TIME = 2**60
 
+# A replay needs the last two measurements; the others stay for readers in other processes.
+_KEPT = 16
+
 
 class Tick(NamedTuple):
     """The stream's time `before` a micro-batch and `now` after it, and its `earliest` row's."""
@@ -32,26 +36,27 @@ class StreamClock:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._log = BatchLog(spark, f"{folder}/clock", "before bigint, now bigint, earliest bigint")
-        self._recorded: Tick | None = None
+        self._folder = f"{folder}/clock"
+        self._own_files: deque[files.OwnPath] = deque()
 
     def measure(self, times: tuple[int, int] | None, batch_id: int) -> Tick:
         """Find how a micro-batch's `time_range` moves the clock; a replay gives the same answer."""
-        previous = self._recorded
-        if previous is None or previous.batch_id != batch_id - 1:
-            previous = self.last(before=batch_id)
+        previous = self.last(before=batch_id)
         before = previous.now if previous else START_OF_TIME
         earliest, latest = times or (before, before)
         return Tick(batch_id, before, max(before, latest), earliest)
 
     def record(self, tick: Tick) -> None:
         """Store a measurement once all else of its micro-batch is written."""
-        values = {name: F.lit(value).cast("bigint") for name, value in tick._asdict().items()}
-        self._log.write(self._spark.range(1, numPartitions=1).withColumns(values), tick.batch_id)
-        self._recorded = tick
+        file = files.OwnPath(self._spark, self._folder, f"batch-{tick.batch_id:012d}")
+        files.write_text(self._spark, file.path, json.dumps(tick._asdict()))
+        self._own_files.append(file)
+        if len(self._own_files) > _KEPT:
+            self._own_files.popleft().remove()
 
     def last(self, before: int | None = None) -> Tick | None:
         """Read the newest stored measurement, or the newest `before` a micro-batch."""
-        if self._log.last_batch(before) is None:
-            return None
-        return Tick(**self._log.read(before).orderBy(F.desc("batch_id")).first().asDict())
+        for path in reversed(files.glob(self._spark, self._folder, "batch-*")):
+            if before is None or int(path.split("-")[-2]) < before:
+                return Tick(**json.loads(files.read_text(self._spark, path)))
+        return None

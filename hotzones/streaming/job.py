@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hotzones.functions.clock import BATCH_INTERVAL, DAY, interval
+from hotzones.runtime import PARQUET_TIMES, with_defaults
 
 # As the interval of `StreamJob.start`: begin a micro-batch as soon as there is input.
 WITHOUT_PAUSE = timedelta(0)
@@ -32,6 +33,9 @@ class StreamJob(ABC):
     root: str
     app_name: str
 
+    # Spark settings that the query runs with, unless the session has its own.
+    _SPARK_DEFAULTS: ClassVar[dict[str, str]] = PARQUET_TIMES
+
     @property
     def folder(self) -> str:
         """The folder that holds all that the job writes."""
@@ -39,11 +43,11 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: timedelta = BATCH_INTERVAL) -> StreamingQuery:
         """Handle the stream in the background, a micro-batch `every` so often, until stopped."""
-        return self._checkpointed(stream).trigger(processingTime=interval(every)).start()
+        return self._start(stream, processingTime=interval(every))
 
     def catch_up(self, stream: DataFrame) -> StreamingQuery:
         """Handle all that the stream has now, and return the ended query."""
-        with stopping(self._checkpointed(stream).trigger(availableNow=True).start()) as query:
+        with stopping(self._start(stream, availableNow=True)) as query:
             query.awaitTermination()
         return query
 
@@ -61,8 +65,11 @@ class StreamJob(ABC):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """Declare the query and its sink."""
 
-    def _checkpointed(self, stream: DataFrame) -> DataStreamWriter:
-        return self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
+    def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
+        # A query copies the session's settings as it starts.
+        with with_defaults(stream.sparkSession, self._SPARK_DEFAULTS):
+            return writer.trigger(**trigger).start()
 
 
 class MicroBatchJob(StreamJob):
@@ -72,6 +79,12 @@ class MicroBatchJob(StreamJob):
     belong in `_prepare`. If that aggregates, `_handle` gets the groups that have changed.
     """
 
+    # Without this a cached aggregate keeps every shuffle partition, however few rows it has.
+    _SPARK_DEFAULTS = {
+        **StreamJob._SPARK_DEFAULTS,
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    }
+
     @abstractmethod
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """Turn the input stream into the rows that `_handle` needs."""
@@ -81,13 +94,7 @@ class MicroBatchJob(StreamJob):
         """Write a micro-batch in such a way that doing it again changes nothing."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            # Parquet keeps no statistics on the default INT96, so time filters could skip nothing.
-            # The session is the query's own copy; the caller's is not affected.
-            batch.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-            self._handle(batch, batch_id)
-
-        return self._prepare(stream).writeStream.outputMode("update").foreachBatch(handle)
+        return self._prepare(stream).writeStream.outputMode("update").foreachBatch(self._handle)
 
 
 def with_lateness(stream: DataFrame, ts: str, allowed: timedelta | None) -> DataFrame:
@@ -96,31 +103,37 @@ def with_lateness(stream: DataFrame, ts: str, allowed: timedelta | None) -> Data
 
 
 @contextmanager
-def stopping(
-    query: StreamingQuery, grace: timedelta = 5 * BATCH_INTERVAL
-) -> Iterator[StreamingQuery]:
-    """Stop a query at the end of a block, between two micro-batches if that comes within `grace`.
+def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Stop a query at the end of a block, as soon as its current micro-batch is done.
 
     If the block fails the query is stopped at once. Either way is safe: the next start does an
     interrupted micro-batch again.
     """
     try:
         yield query
-        deadline = time.monotonic() + grace.total_seconds()
-        _wait(query, lambda: not query.status["isTriggerActive"] or time.monotonic() > deadline)
+        if query.isActive:
+            done = _last_batch_start(query)
+            _wait(query, lambda: _is_idle(query) or _last_batch_start(query) > done)
+        elif error := query.exception():
+            raise error
     finally:
         query.stop()
 
 
 def await_next_batch(query: StreamingQuery) -> None:
     """Wait until a query that is never idle has finished a micro-batch begun after this call."""
-    called = datetime.now(timezone.utc)
+    called = datetime.now(timezone.utc).timestamp()
+    _wait(query, lambda: _last_batch_start(query) > called)
+
+
+def _is_idle(query: StreamingQuery) -> bool:
+    return not query.status["isTriggerActive"]
 
-    def has_progressed() -> bool:
-        progress = query.lastProgress
-        return progress is not None and datetime.fromisoformat(progress.timestamp) > called
 
-    _wait(query, has_progressed)
+def _last_batch_start(query: StreamingQuery) -> float:
+    """When the newest finished micro-batch began, in epoch seconds; 0 before the first."""
+    progress = query.lastProgress
+    return datetime.fromisoformat(progress.timestamp).timestamp() if progress else 0
 
 
 def _wait(query: StreamingQuery, condition: Callable[[], object]) -> None:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotzones.functions.clock import MINUTE, instant, micros
@@ -22,7 +22,7 @@ from hotzones.runtime import cached, run_together
 from hotzones.schemas import READING_COLUMNS, READINGS
 from hotzones.sinks.batch_log import BatchLog
 from hotzones.sinks.keyed_table import KeyedTable
-from hotzones.streaming.clock import END_OF_TIME, StreamClock
+from hotzones.streaming.clock import END_OF_TIME, START_OF_TIME, StreamClock
 from hotzones.streaming.job import MicroBatchJob
 
 RANKINGS = f"{WINDOW}, rank int, {READINGS}"
@@ -37,41 +37,43 @@ class Leaderboard:
         self._candidates = BatchLog(spark, f"{folder}/candidates", READINGS)
         self._rankings = KeyedTable(spark, f"{folder}/rankings", RANKINGS, ["window_start", "rank"])
 
-    def enter(
-        self, readings: DataFrame, batch_id: int, final_until: int | None = None
-    ) -> DataFrame:
-        """Store and return a micro-batch's candidates.
+    def enter(self, readings: DataFrame, batch_id: int, final_until: int = START_OF_TIME) -> None:
+        """Store a micro-batch's candidates.
 
         If the windows that end by `final_until` will never be ranked again, the candidates that
         only they need are dropped in due course.
         """
-        needed = F.lit(True) if final_until is None else self._in_window_after(final_until)
         candidates = window_candidates(readings, self._windows, self._places)
-        return self._candidates.write(candidates, batch_id, retain=lambda rows: rows.where(needed))
-
-    def publish(
-        self,
-        batch_id: int,
-        after: int,
-        until: int = END_OF_TIME,
-        revise_after: int = END_OF_TIME,
+        self._candidates.write(
+            candidates, batch_id, retain=lambda old: old.where(self._in_window_after(final_until))
+        )
+
+    def earliest_entry(self, batch_id: int) -> int:
+        """Find the time of the first candidate that a micro-batch has entered."""
+        times = time_range(self._candidates.read_batch(batch_id), "arrival_ts")
+        return times[0] if times else END_OF_TIME
+
+    def rank(
+        self, batch_id: int, after: int, until: int = END_OF_TIME, revise_after: int = END_OF_TIME
     ) -> DataFrame:
-        """Write and return the rankings of the windows that end in (`after`, `until`].
+        """Rank the windows that end in (`after`, `until`].
 
-        Earlier windows that end after `revise_after` are written again if a reading of this
+        Earlier windows that end after `revise_after` are ranked again if a reading of this
         micro-batch has won a place in them.
         """
         oldest = min(after, revise_after)
         candidates = self._candidates.read().where(self._in_window_after(oldest))
-        end = F.unix_micros("window_end")
-        changed = F.max("batch_id").over(Window.partitionBy("window_start")) >= batch_id
-        due = (
+        return (
             rank_candidates(candidates, self._windows, self._places)
-            .where((end > oldest) & (end <= until))
-            .withColumn("changed", changed)
-            .where((end > after) | F.col("changed"))
+            .selectExpr("*", "unix_micros(window_end) AS ends")
+            .where(f"ends > {oldest} AND ends <= {until}")
+            .selectExpr("*", "max(batch_id) OVER (PARTITION BY window_start) AS changed_in")
+            .where(f"ends > {after} OR changed_in >= {batch_id}")
         )
-        return self._rankings.upsert(due, batch_id)
+
+    def publish(self, rankings: DataFrame, batch_id: int) -> None:
+        """Write a result of `rank`; it replaces earlier rankings of the same windows."""
+        self._rankings.upsert(rankings, batch_id)
 
     def read(self) -> DataFrame:
         """Read the published rankings: each window and rank once."""
@@ -100,8 +102,10 @@ class RevisedRankings(MicroBatchJob):
         return hot(stream, self.threshold).select(*READING_COLUMNS)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        times = time_range(self._board.enter(batch, batch_id), "arrival_ts")
-        self._board.publish(batch_id, END_OF_TIME, revise_after=times[0] if times else END_OF_TIME)
+        board = self._board
+        board.enter(batch, batch_id)
+        changed = board.rank(batch_id, END_OF_TIME, revise_after=board.earliest_entry(batch_id))
+        board.publish(changed, batch_id)
 
 
 @dataclass
@@ -127,7 +131,7 @@ class FinalRankings(MicroBatchJob):
     def finish(self) -> None:
         """Publish the windows that are still open, after a finite stream has ended."""
         if tick := self._clock.last():
-            self._board.publish(tick.batch_id + 1, after=tick.now - micros(self.delay))
+            self._close(tick.batch_id + 1, tick.now - micros(self.delay), END_OF_TIME)
 
     def read(self) -> DataFrame:
         """Read the rankings of the closed windows."""
@@ -152,5 +156,8 @@ class FinalRankings(MicroBatchJob):
                 lambda: self._board.enter(readings, batch_id, final_until=closed),
                 lambda: self._late.write(late, batch_id),
             )
-        self._board.publish(batch_id, after=closed, until=tick.now - micros(self.delay))
+        self._close(batch_id, closed, tick.now - micros(self.delay))
         self._clock.record(tick)
+
+    def _close(self, batch_id: int, after: int, until: int) -> None:
+        self._board.publish(self._board.rank(batch_id, after, until), batch_id)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotzones.functions.clock import MINUTE, micros
+from hotzones.functions.clock import MINUTE, instant, micros
 from hotzones.operators.decoding import decode_records, is_hot_or_invalid
 from hotzones.operators.ranking import PLACES, PLACES_SHOWN, headlines
 from hotzones.operators.readings import THRESHOLD, first_per_batch, hot, recent_bounds
@@ -88,8 +90,8 @@ class SensorMonitor(MicroBatchJob):
         # A query that is stopped does not wait for the micro-batch that it interrupts.
         with self._writing:
             if tick := self._clock.last():
-                rankings = self._board.publish(tick.batch_id + 1, tick.now - micros(self.delay))
-                self._headlines.upsert(headlines(rankings, self.shown), tick.batch_id + 1)
+                rankings = self._board.rank(tick.batch_id + 1, tick.now - micros(self.delay))
+                run_together(self.spark, *self._publishing(rankings, tick.batch_id + 1))
 
     def read(self) -> DataFrame:
         """Read the ranking of every published window."""
@@ -135,38 +137,42 @@ class SensorMonitor(MicroBatchJob):
         Knowing the time first, the second pass can let go of the cool readings that are no longer
         recent. That costs far less than caching every record.
         """
-        with self._writing, cached(shard_extents(batch).coalesce(1)) as shards:
+        with self._writing, cached(shard_extents(batch)) as shards:
             tick = self._clock.measure(time_range(shards, "first_ts", "last_ts"), batch_id)
-            is_valid, is_recent = F.col("reason").isNull(), self._is_recent(tick.now)
-            wanted = batch.where(is_record() & (is_recent | is_hot_or_invalid(self.threshold)))
-            with cached(decode_records(wanted, "keep"), eager=True) as rows:
-                hot_readings = hot(rows, self.threshold)
-                run_together(
-                    self.spark,
-                    lambda: self._rank(hot_readings, tick),
-                    lambda: self._beat(hot_readings, batch_id),
-                    lambda: self._keep_recent(rows.where(is_valid), is_recent, batch_id),
-                    lambda: self._quarantine.write(rows.where(~is_valid), batch_id),
-                )
-            # These two say that the micro-batch has been handled, so they come last.
+            self._store_readings(batch, tick)
+            after, until = tick.before - micros(self.delay), tick.now - micros(self.delay)
+            rankings = self._board.rank(batch_id, after, until, revise_after=tick.earliest)
             run_together(
                 self.spark,
+                *self._publishing(rankings, batch_id),
                 lambda: self._positions.advance(shards.where(is_record()), batch_id),
-                lambda: self._clock.record(tick),
             )
+            self._clock.record(tick)
 
-    def _rank(self, hot_readings: DataFrame, tick: Tick) -> None:
-        self._board.enter(hot_readings, tick.batch_id)
-        after, until = tick.before - micros(self.delay), tick.now - micros(self.delay)
-        rankings = self._board.publish(tick.batch_id, after, until, revise_after=tick.earliest)
-        self._headlines.upsert(headlines(rankings, self.shown), tick.batch_id)
+    def _store_readings(self, batch: DataFrame, tick: Tick) -> None:
+        """Write all that the monitor keeps of the records; only then may the positions move on."""
+        batch_id, is_recent = tick.batch_id, self._is_recent(tick.now)
+        wanted = batch.where(is_record()).where(is_recent | is_hot_or_invalid(self.threshold))
 
-    def _beat(self, hot_readings: DataFrame, batch_id: int) -> None:
-        self._heartbeat.upsert(first_per_batch(hot_readings, self.windows.slide), batch_id)
+        def recent(readings: DataFrame) -> DataFrame:
+            return readings.where(is_recent)
 
-    def _keep_recent(self, readings: DataFrame, is_recent: Column, batch_id: int) -> None:
-        self._recent.write(readings.where(is_recent), batch_id, lambda old: old.where(is_recent))
+        with cached(decode_records(wanted, "keep"), eager=True) as rows:
+            hot_rows, slide = hot(rows, self.threshold), self.windows.slide
+            run_together(
+                self.spark,
+                lambda: self._board.enter(hot_rows, batch_id),
+                lambda: self._heartbeat.upsert(first_per_batch(hot_rows, slide), batch_id),
+                lambda: self._recent.write(recent(rows.where("reason IS NULL")), batch_id, recent),
+                lambda: self._quarantine.write(rows.where("reason IS NOT NULL"), batch_id),
+            )
+
+    def _publishing(self, rankings: DataFrame, batch_id: int) -> list[Callable[[], None]]:
+        return [
+            partial(self._board.publish, rankings, batch_id),
+            lambda: self._headlines.upsert(headlines(rankings, self.shown), batch_id),
+        ]
 
     def _is_recent(self, now: int) -> Column:
         since, _ = recent_bounds(now, self.keep, self.windows.slide)
-        return F.col("arrival_ts") >= since
+        return F.col("arrival_ts") >= instant(since)

@@ -88,7 +88,8 @@ class WindowQuery(_StatementJob):
         return answers.select(*self._answers.columns)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self._readings.write(batch, batch_id)
+        self._readings.write(batch, batch_id)
+        fresh = self._readings.read_batch(batch_id)
         first, last = time_range(fresh, "arrival_ts") or (0, 0)
         reach = micros(self.windows.length)
         pane = self.windows.pane("arrival_ts").alias("pane")

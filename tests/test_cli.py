@@ -34,7 +34,7 @@ def test_monitor_merges_its_paths(spark, awkward_dir, tmp_path, capsys):
         arguments += ["--path", str(tmp_path / f"site-{part}")]
     main(arguments)
     assert "has_more" in capsys.readouterr().out
-    rankings = SensorMonitor(spark, str(tmp_path), "app").rankings()
+    rankings = SensorMonitor(spark, str(tmp_path), "app").read()
     assert_matches_sql(rankings, monitoring.SENSOR_MONITOR_SQL, awkward_dir)
 
 

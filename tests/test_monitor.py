@@ -14,7 +14,7 @@ from hotzones.streaming.alerts import Alerts
 from hotzones.streaming.archive import Consumer, History
 from hotzones.streaming.job import await_next_batch, stopping
 from hotzones.streaming.leaderboard import FinalRankings
-from hotzones.streaming.monitor import MonitorSettings, SensorMonitor
+from hotzones.streaming.monitor import SensorMonitor
 from hotzones.streaming.positions import StartPoint
 from hotzones.streaming.summaries import Heartbeat
 from tests import awkward_data
@@ -57,7 +57,7 @@ def test_windows_come_out_once_and_also_while_only_cool_readings_arrive(spark, t
         inbox.send(records)
         monitor = SensorMonitor(spark, str(tmp_path), "app")
         monitor.catch_up(inbox.stream)
-        return boards(monitor.rankings())
+        return boards(monitor.read())
 
     def rows_written():
         return spark.read.parquet(f"{tmp_path}/app/rankings/*").count()
@@ -105,7 +105,7 @@ def test_all_outputs_survive_disorder_and_a_crash(spark, awkward_dir, tmp_path):
     invalid = "SELECT * EXCLUDE (fields) FROM checked WHERE reason IS NOT NULL"
     highest = "SELECT 'app' AS app_name, shard_id, max(seq) AS seq FROM sensor_records GROUP BY ALL"
     for output, statement in [
-        (monitor.rankings(), monitoring.SENSOR_MONITOR_SQL),
+        (monitor.read(), monitoring.SENSOR_MONITOR_SQL),
         (monitor.headlines(), on_decoded(readings.WINDOW_TOP_READINGS_HEAD_SQL)),
         (monitor.heartbeat(), on_decoded(reading_streams.BATCH_FIRST_READING_SQL)),
         (monitor.sql("SELECT * FROM recent_readings"), on_decoded(recent)),
@@ -127,7 +127,7 @@ def test_positions_advance_in_a_copy_and_leave_other_applications_alone(spark, t
     monitor.catch_up(inbox.stream)
     monitor.finish()
 
-    assert {seq for board in boards(monitor.rankings()).values() for seq in board} == {2, 6, 8}
+    assert {seq for board in boards(monitor.read()).values() for seq in board} == {2, 6, 8}
     advanced = [("app", "a", 8), ("app", "b", 2), ("app", "new", 1), *saved[2:]]
     assert_same_rows(monitor.positions(), advanced)
 
@@ -144,20 +144,20 @@ def test_the_tip_of_the_first_start_holds_on_restarts(spark, tmp_path):
 
 def test_on_the_wall_clock_windows_close_in_silence(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", RECORDS)
-    monitor = SensorMonitor(spark, str(tmp_path), "app", MonitorSettings(wall_clock=True))
+    monitor = SensorMonitor(spark, str(tmp_path), "app", wall_clock=True)
     started = datetime.now(timezone.utc)
     inbox.send([record(1, 0, 120)])
     with stopping(monitor.start(inbox.stream)) as query:
         for _ in range(4):
             await_next_batch(query)
-        published = rows_of(monitor.rankings().select("seq", "arrival_ts"))
+        published = rows_of(monitor.read().select("seq", "arrival_ts"))
         assert rows_of(monitor.positions()) == [("app", "shard", 1)]
         assert monitor.quarantine().count() == 0
     monitor.finish()
 
     assert len(published) >= 2
     assert all(seq == 1 and arrived >= started for seq, arrived in published)
-    assert monitor.rankings().count() == 10
+    assert monitor.read().count() == 10
 
 
 def test_the_live_rehearsal_sees_the_whole_stream(spark, awkward_dir):

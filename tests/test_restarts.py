@@ -12,11 +12,11 @@ from hotzones.schemas import READINGS, RECORDS, TABLES
 from hotzones.streaming import summaries
 from hotzones.streaming.alerts import Alerts, ThrottledAlerts
 from hotzones.streaming.archive import Archive, Landing
-from hotzones.streaming.batch_sql import BatchQuery
 from hotzones.streaming.job import MicroBatchJob
 from hotzones.streaming.leaderboard import RevisedRankings
 from hotzones.streaming.records import UniqueRecords
 from hotzones.streaming.spans import HotEpisodes, SensorSilences
+from hotzones.streaming.statements import BatchQuery
 from hotzones.streaming.trips import BusiestZones, HourlyDemand
 from tests import awkward_data
 from tests.support import Inbox, assert_matches_sql, at, fail_after_writing, rows_of

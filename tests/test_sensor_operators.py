@@ -105,7 +105,7 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, monkeypatch, a
     assert_matches_sql(stops, records.SENSOR_DECODE_STRICT_SQL, awkward_dir)
 
     table = lookup.Lookup(spark.range(3).selectExpr("id AS key", "10 * id AS value"), "key")
-    rows = spark.range(0, 1000, numPartitions=4).selectExpr("IF(id < 5, id, 1) AS key")
+    rows = spark.range(0, 1000, numPartitions=4).selectExpr("IF(id < 5, id, 1) AS key", "id")
     assert not table.is_small
-    joined = Counter(tuple(row) for row in table.attach_to(rows).collect())
-    assert joined == {(0, 0): 1, (1, 10): 996, (2, 20): 1, (3, None): 1, (4, None): 1}
+    joined = Counter(map(tuple, table.attach_to(rows, spread_by=["id"]).drop("id").collect()))
+    assert joined == {(0, 0): 1, (1, 10): 996, (2, 20): 1}
