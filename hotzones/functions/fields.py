@@ -53,8 +53,8 @@ def parse_leading_date(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Read a finite decimal number; a sign, an exponent and spaces around it are allowed."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & is_finite(value), value)
+    value = F.when(text.rlike(_DECIMAL_NUMBER), text).try_cast("double")
+    return F.nullif(F.nullif(value, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
 def parse_whole_number(text: Column) -> Column:

@@ -14,9 +14,10 @@ from hotzones.functions.clock import utc_month
 from hotzones.operators.centers import Centers
 from hotzones.operators.demand import timed
 from hotzones.operators.features import located
-from hotzones.operators.kmeans import Cluster, iterate
+from hotzones.operators.kmeans import Cluster, iterate, single_points
 
-_HISTORY = "month_start date, cluster_no int, lat double, lon double, weight double, pickups bigint"
+_POSITIONS = "lat double, lon double"
+_HISTORY = f"month_start date, cluster_no int, {_POSITIONS}, weight double, pickups bigint"
 
 
 class _Zone(NamedTuple):
@@ -60,9 +61,9 @@ class MonthlyZones:
         with files.scratch_folder(self._spark, "months") as by_month:
             points.write.partitionBy("month").parquet(by_month)
             for path in files.glob(self._spark, by_month, "month=*"):
-                pickups = self._spark.read.schema("lat double, lon double").parquet(path)
+                pickups = self._spark.read.schema(_POSITIONS).parquet(files.literal(path))
                 centers = Centers.of({zone.cluster_no: (zone.lat, zone.lon) for zone in zones})
-                clusters = iterate(pickups.withColumn("weight", F.lit(1)), centers).clusters
+                clusters = iterate(single_points(pickups), centers).clusters
                 zones = [zone.updated(clusters[zone.cluster_no], self._decay) for zone in zones]
                 self._save(path.rpartition("=")[2], zones)
 

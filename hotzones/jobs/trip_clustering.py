@@ -23,12 +23,12 @@ from hotzones.operators.pickups import (
     check_pickups,
     checked_pickups_schema,
 )
-from hotzones.runtime import cached, run_together
+from hotzones.runtime import cached, job_settings, run_together
 from hotzones.schemas import PICKUP_COLUMNS
 from hotzones.sinks.json_export import export_json
 from hotzones.sinks.quarantine import TableWithQuarantine
 from hotzones.sinks.versions import Versions, save_kmeans
-from hotzones.sources.trip_files import read_trip_files
+from hotzones.sources.trip_files import EVEN_TASKS, read_trip_files
 
 REPORTS = ("by_slot_and_zone", "by_hour_and_zone", "by_zone", "sql_by_zone", "sql_by_hour")
 
@@ -79,7 +79,7 @@ def cluster_trip_files(
     Each run adds a version to `output_folder/runs` and replaces the model in
     `output_folder/model`. The scored test pickups stay registered as the view `settings.view`.
     """
-    with Versions(spark, f"{output_folder}/runs").replace() as folder:
+    with job_settings(spark), Versions(spark, f"{output_folder}/runs").replace() as folder:
         table = _load_and_split(spark, input_folder, f"{folder}/pickups", settings)
         pickups = table.accepted().select(*PICKUP_COLUMNS, "split")
         model = fit_kmeans(
@@ -113,7 +113,8 @@ def _load_and_split(
     )
     schema = f"{checked_pickups_schema(settings.truncate)}, split string"
     table = TableWithQuarantine(spark, path, schema, partition_by=["split"])
-    table.write(split_at_random(checked, settings.train_percent, settings.seed))
+    with job_settings(spark, EVEN_TASKS):
+        table.write(split_at_random(checked, settings.train_percent, settings.seed))
     return table
 
 

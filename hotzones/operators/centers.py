@@ -47,11 +47,13 @@ class Centers:
         """Give the number of a located row's nearest center and its squared distance to it."""
         best = nearest_center(features, self.points, max_inline_terms)
         numbers = F.expr(f"array({', '.join(map(str, self.numbers))})")
-        return F.get(numbers, best["index"]), best["cost"]
+        # The number is never null. Spark has to know, or a join on it would add a null test that
+        # repeats the whole search.
+        return F.coalesce(F.get(numbers, best["index"]), F.lit(self.numbers[0])), best["cost"]
 
     def predict(self, features: Features = COORDINATES) -> Column:
         """Give the number of a row's nearest center, or null if the row is not located."""
-        return F.when(is_located(features), self.nearest(features)[0])
+        return F.when(is_located(features), self.nearest(features)[0]).alias("prediction")
 
     def assign(self, rows: DataFrame, features: Features = COORDINATES) -> DataFrame:
         """Keep the located rows of a table or stream and add `prediction` and `cost`.

@@ -24,7 +24,8 @@ TRAIN, TEST = "train", "test"
 def is_located(features: Features = COORDINATES) -> Column:
     """Tell whether all features of a row are present and finite."""
     if isinstance(features, str):
-        return F.forall(features, is_finite)
+        # Unlike `forall` these are compiled. The second gives null for an array with a null.
+        return is_finite(F.array_max(features)) & ~F.array_contains(features, float("-inf"))
     return reduce(operator.and_, map(is_finite, features))
 
 

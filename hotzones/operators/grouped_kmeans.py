@@ -45,11 +45,12 @@ def fit_per_group(
         with Lookup(_moments(points, group), group) as moments:
             size = min(k * _CORESET_POINTS_PER_CENTER, _MAX_CORESET_POINTS)
             coreset = _coreset(points, moments, size, seed)
-            models = Lookup(_starting_centers(coreset, group, k, seed), group)
+            models = _models(_starting_centers(coreset, group, k, seed), group, k)
         # The last pass leaves the centers where they are and only measures them.
         for fields in [moved] * iterations + [[*COORDINATES, *tallies]]:
             with models:
-                models = _one_row_per_group(_clusters(points, models, k), group, fields)
+                clusters = _clusters(points, models, k).select(group, "prediction", *fields)
+                models = _models(clusters, group, k)
     return models.table.select(group, F.inline("centers"))
 
 
@@ -57,18 +58,29 @@ def _weighted_mean(value: Column) -> Column:
     return F.sum(F.col("weight") * value) / F.sum("weight")
 
 
-def _one_row_per_group(clusters: DataFrame, group: str, fields: list[Column | str]) -> Lookup:
-    centers = F.sort_array(F.collect_list(F.struct("prediction", *fields)))
-    return Lookup(clusters.groupBy(group).agg(centers.alias("centers")), group)
+def _models(centers: DataFrame, group: str, k: int) -> Lookup:
+    """Pack the up to `k` rows of each group into the array `centers` of a single row.
+
+    The positions are repeated as plain columns, `lat0`, `lon0` and so on, which are several times
+    faster to search. A smaller model is padded with its first center, which wins every such tie.
+    """
+    packed = F.sort_array(F.collect_list(F.struct(*centers.drop(group).columns)))
+    positions = [
+        f"coalesce(get(centers, {i}).{name}, centers[0].{name}, 0) AS {name}{i}"
+        for i in range(k)
+        for name in COORDINATES
+    ]
+    models = centers.groupBy(group).agg(packed.alias("centers"))
+    return Lookup(models.selectExpr("*", *positions), group)
 
 
 def _clusters(points: DataFrame, models: Lookup, k: int) -> DataFrame:
     """List every center with the sums over the points nearest to it, null if there are none."""
-    centers_sql = [[f"get(centers, {i}).{name}" for name in COORDINATES] for i in range(k)]
+    centers_sql = [[f"{name}{i}" for name in COORDINATES] for i in range(k)]
     nearest = smallest([squared_distance_sql(COORDINATES, center) for center in centers_sql])
     sums = (
         models.attach_to(points, spread_by=COORDINATES)
-        .withColumns({"prediction": nearest["index"], "cost": nearest["cost"]})
+        .withColumns({"prediction": F.nvl(nearest["index"], F.lit(0)), "cost": nearest["cost"]})
         .groupBy(models.key, "prediction")
         .agg(
             F.sum("weight").alias("pickups"),
@@ -128,11 +140,7 @@ def _starting_centers(coreset: DataFrame, group: str, k: int, seed: int) -> Data
             costs = outcomes[best]
             odds = weights * np.maximum(costs, np.finfo(float).tiny)
             odds[chosen] = 0
-        centers = [
-            {"prediction": number, "lat": lat, "lon": lon}
-            for number, (lat, lon) in enumerate(points[chosen])
-        ]
-        return sample[[group]].head(1).assign(centers=[centers])
+        return sample.iloc[chosen].drop(columns="weight").assign(prediction=range(len(chosen)))
 
-    centers = StructType.fromDDL("centers array<struct<prediction int, lat double, lon double>>")
+    centers = StructType.fromDDL("prediction int, lat double, lon double")
     return coreset.groupBy(group).applyInPandas(pick, StructType([coreset.schema[group], *centers]))

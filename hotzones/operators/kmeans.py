@@ -1,7 +1,8 @@
 """Fitting centers with MLlib, and refining centers that already exist.
 
-Both work on distinct points with weights. Pickups are recorded on a grid of about ten meters, so
-a city has a bounded number of points however many trips there are, and the trips are read once.
+Work that takes many passes is done on distinct points with weights. Pickups are recorded on a grid
+of about ten meters, so a city has a bounded number of points however many trips there are, and the
+trips are read once.
 
 MLlib's DataFrame API cannot start from given centers or report its iterations. For that, an
 iteration is one aggregation here, of which only a row per center is collected.
@@ -38,6 +39,9 @@ _SEEDING_COPIES = 10_000
 
 _POINTS_PER_TASK = 50_000
 
+# Finding the distinct points costs about as much as this many plain passes over the rows.
+_PASSES_PER_SHUFFLE = 6
+
 
 def weighted_points(rows: DataFrame, *groups: str, features: Features = COORDINATES) -> DataFrame:
     """Reduce rows to their distinct located points, each with its count as `weight`."""
@@ -45,27 +49,37 @@ def weighted_points(rows: DataFrame, *groups: str, features: Features = COORDINA
     return located(rows, features).groupBy(*keys).agg(F.count("*").alias("weight"))
 
 
+def single_points(rows: DataFrame, features: Features = COORDINATES) -> DataFrame:
+    """Take every located row as a point of `weight` 1."""
+    return located(rows, features).select(*feature_columns(features), F.lit(1).alias("weight"))
+
+
 class _Points(NamedTuple):
-    """Cached `weighted_points` with the number of `distinct` ones and their total `weight`."""
+    """A table of points with its `size` and its total `weight`."""
 
     table: DataFrame
     features: Features
-    distinct: int
+    size: int
     weight: int
 
 
 @contextmanager
-def _cached_points(rows: DataFrame, features: Features = COORDINATES) -> Iterator[_Points]:
+def _points(rows: DataFrame, features: Features = COORDINATES) -> Iterator[_Points]:
+    if isinstance(features, str):
+        # Long vectors seldom repeat, so looking for copies would shuffle them all for nothing.
+        points = single_points(rows, features)
+        count = points.count()
+        yield _Points(points, features, count, count)
+        return
     # Sorted, a partition comes out the same when it is computed again after an executor is lost.
-    order = feature_columns(features)
-    points = weighted_points(rows, features=features).sortWithinPartitions(*order)
+    points = weighted_points(rows, features=features).sortWithinPartitions(*features)
     with cached(points):
         count, weight = points.agg(F.count("*"), F.sum("weight")).first()
         yield _Points(points.coalesce(1 + count // _POINTS_PER_TASK), features, count, weight)
 
 
 def _fit(points: _Points, k: int, iterations: int, seed: int) -> KMeansModel:
-    if not points.distinct:
+    if not points.size:
         raise ValueError("there are no rows with finite features to fit a model to")
     copies = F.ceil(F.col("weight") * min(1.0, _SEEDING_COPIES / points.weight)).cast("int")
     vectors = (
@@ -76,7 +90,7 @@ def _fit(points: _Points, k: int, iterations: int, seed: int) -> KMeansModel:
     for passes in _SEEDING_PASSES:
         kmeans = KMeans(k=k, maxIter=iterations, initSteps=passes, seed=seed, weightCol="weight")
         model = kmeans.fit(vectors)
-        if len(model.clusterCenters()) >= min(k, points.distinct):
+        if len(model.clusterCenters()) >= min(k, points.size):
             break
     return model
 
@@ -89,7 +103,7 @@ def fit_kmeans(
     seed: int = SEED,
 ) -> KMeansModel:
     """Fit `k` centers to the located rows; fewer only if there are fewer distinct points."""
-    with _cached_points(rows, features) as points:
+    with _points(rows, features) as points:
         return _fit(points, k, iterations, seed)
 
 
@@ -97,7 +111,7 @@ def fit_each_size(
     pickups: DataFrame, sizes: Sequence[int], iterations: int = ITERATIONS, seed: int = SEED
 ) -> dict[int, Centers]:
     """Fit one model for each number of centers, side by side and from one read of the input."""
-    with _cached_points(pickups) as points:
+    with _points(pickups) as points:
         fits = [partial(_fit, points, k, iterations, seed) for k in sizes]
         models = run_together(pickups.sparkSession, *fits)
     return {k: Centers.of_model(model) for k, model in zip(sizes, models, strict=True)}
@@ -150,10 +164,17 @@ def refine(
 
     With a `tolerance` it ends early, after the first iteration that moves no center further.
     """
-    trace = []
-    with _cached_points(pickups) as points:
+
+
+    def run(points: DataFrame) -> list[Iteration]:
+        trace = []
         for _ in range(iterations):
-            trace.append(iterate(points.table, trace[-1].after if trace else start))
+            trace.append(iterate(points, trace[-1].after if trace else start))
             if tolerance is not None and trace[-1].largest_move <= tolerance:
                 break
-    return trace
+        return trace
+
+    if iterations <= _PASSES_PER_SHUFFLE:
+        return run(single_points(pickups))
+    with _points(pickups) as points:
+        return run(points.table)

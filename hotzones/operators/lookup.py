@@ -44,7 +44,7 @@ class Lookup:
         salts = rows.sparkSession.sparkContext.defaultParallelism
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
         needed = salted.select(self.key, "_salt").distinct().join(self.table, self.key)
-        return salted.join(needed.hint("shuffle_hash"), [self.key, "_salt"]).drop("_salt")
+        return salted.join(needed, [self.key, "_salt"]).drop("_salt")
 
     def __enter__(self) -> Lookup:
         return self

@@ -17,6 +17,8 @@ from hotzones.functions.fields import (
     parse_time,
     parse_whole_number,
 )
+from hotzones.operators.features import located
+from hotzones.operators.lookup import Lookup
 from hotzones.schemas import COORDINATES, PICKUP_COLUMNS, PICKUPS, TRUNCATED_PICKUPS
 from hotzones.sources.trip_files import CSV_OPTIONS, TEXT_FIELDS
 
@@ -94,6 +96,43 @@ def faulty_lines(lines: DataFrame, time_formats: Sequence[TimeFormat] = ANY_TIME
     )
 
 
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Find archived files that have the same lines as another, in whatever order.
+
+    Of each set of equal files the first by name is the `original`, and the others are returned.
+    A file is known by its number of `lines` and by two sums of their hashes. Tasks add these up
+    separately, so that no file is gathered or sorted.
+    """
+    sums = [F.sum(F.xxhash64(F.lit(seed), "line").cast("decimal(28,0)")) for seed in range(2)]
+    files = lines.groupBy("file_name").agg(
+        F.count("*").alias("lines"), F.concat_ws(":", F.count("*"), *sums).alias("content")
+    )
+    originals = (
+        files.groupBy("content")
+        .agg(F.min("file_name").alias("original"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    return (
+        Lookup(originals, "content")
+        .attach_to(files, spread_by=["file_name"])
+        .where(F.col("file_name") != F.col("original"))
+        .select("file_name", "original", "lines")
+    )
+
+
+def repeated_pickups(trips: DataFrame) -> DataFrame:
+    """Find the pickups that are stored more than once, equal in time, place and base.
+
+    Trips that lack the time or a coordinate could be different pickups, and are left out.
+    """
+    return (
+        located(trips.where(F.col("dt").isNotNull()))
+        .groupBy(*PICKUP_COLUMNS)
+        .agg(F.min("trip_id").alias("first_trip_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+
+
 def daily_volume(pickups: DataFrame, date: Column) -> DataFrame:
     """Tally loaded pickups and the files that they came from per date, to check a load."""
     return pickups.groupBy(date.alias("pickup_date")).agg(

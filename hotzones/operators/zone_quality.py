@@ -106,6 +106,31 @@ def silhouettes(scored: DataFrame) -> DataFrame:
     )
 
 
+def drift(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Compare two sets of pickups that one model has scored, zone by zone.
+
+    Each side has its `pickups` and their `share` of all its pickups. `shift` is the distance
+    between the two mean positions, null if the zone is empty on either side.
+    """
+
+    def zones(scored: DataFrame, side: str) -> DataFrame:
+        share = F.count("*") / F.sum(F.count("*")).over(Window.partitionBy())
+        return scored.groupBy("prediction").agg(
+            F.count("*").alias(f"{side}_pickups"),
+            share.alias(f"{side}_share"),
+            *[F.avg(axis).alias(f"{side}_{axis}") for axis in COORDINATES],
+        )
+
+    sizes = ["earlier_pickups", "earlier_share", "later_pickups", "later_share"]
+    shift = F.hypot(*[F.col(f"later_{axis}") - F.col(f"earlier_{axis}") for axis in COORDINATES])
+    return (
+        zones(earlier, "earlier")
+        .join(zones(later, "later"), "prediction", "full")
+        .select("prediction", *sizes, shift.alias("shift"))
+        .fillna(0, sizes)
+    )
+
+
 def flows(rescored: DataFrame) -> DataFrame:
     """Count the pickups that go from each `old_prediction` to each `new_prediction`."""
     of_old = F.sum("pickups").over(Window.partitionBy("old_prediction"))

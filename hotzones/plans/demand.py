@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotzones.operators import demand
+from hotzones.operators.forecast import forecast_demand
 from hotzones.plans import sql_parts as sql
 from hotzones.plans.inputs import output_folder, replay, saved_model, scored_trips
 from hotzones.sinks.json_export import export_json, read_json_export
@@ -181,6 +182,25 @@ def holdout_demand_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.estimate_by_hour_and_zone(scored_trips(spark, data_dir), fraction=0.3)
 
 
+def cluster_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each zone's hourly pickups from the last four weeks, beside the actual counts."""
+    return forecast_demand(scored_trips(spark, data_dir))
+
+
+CLUSTER_DEMAND_FORECAST_SQL = f"""
+WITH {sql.SCORED}, evidence AS (
+    SELECT prediction, weeks_back, date_trunc('hour', dt) + to_weeks(weeks_back) AS hour_start
+    FROM (SELECT *, unnest([0, 1, 2, 3, 4]) AS weeks_back FROM scored WHERE dt IS NOT NULL)
+), hours AS (
+    SELECT hour_start, min(weeks_back) = 0 AS is_seen,
+           count(DISTINCT nullif(weeks_back, 0)) AS past_weeks
+    FROM evidence GROUP BY ALL
+)
+SELECT hour_start, prediction, if(is_seen, count(*) FILTER (weeks_back = 0), NULL) AS pickups,
+       count(*) FILTER (weeks_back > 0) / nullif(past_weeks, 0) AS expected
+FROM evidence JOIN hours USING (hour_start) GROUP BY hour_start, prediction, is_seen, past_weeks"""
+
+
 def stream_cluster_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly pickups per zone current from a stream of trips, correcting past hours."""
     job = HourlyDemand(spark, output_folder(spark), "hourly-demand", saved_model(spark, data_dir))

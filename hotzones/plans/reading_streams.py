@@ -24,6 +24,11 @@ HOT_BY_STATUS = """
 SELECT status, count(*) AS hot_readings, max(temperature) AS max_temperature
 FROM hot_sensors GROUP BY status"""
 
+HOT_BY_WINDOW_AND_STATUS = """
+SELECT window_start, window_end, status, count(*) AS hot_readings,
+       max(temperature) AS max_temperature
+FROM hot_sensors GROUP BY window_start, window_end, status"""
+
 RECENT_BY_SENSOR = """
 SELECT as_of, sensor_id, count(*) AS readings, max(temperature) AS max_temperature
 FROM recent_readings GROUP BY as_of, sensor_id"""
@@ -40,7 +45,7 @@ STREAM_RESUME_SQL = "SELECT * FROM sensor_readings"
 
 
 def stream_batch_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run `HOT_BY_STATUS` on each micro-batch of hot readings, and combine the stored results."""
+    """Run a SQL statement on each micro-batch, hot readings by status, and combine the results."""
     job = BatchQuery(spark, output_folder(spark), "by-status", HOT_BY_STATUS)
     replay(job, data_dir, _TABLE, restarts=2)
     return (
@@ -56,6 +61,16 @@ def stream_batch_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_BATCH_SQL_SQL = f"WITH hot_sensors AS {sql.HOT} {HOT_BY_STATUS}"
 
 
+def stream_window_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a SQL statement's answer current for every sliding window: hot readings by status."""
+    job = WindowQuery(spark, output_folder(spark), "by-window", HOT_BY_WINDOW_AND_STATUS)
+    replay(job, data_dir, _TABLE)
+    return job.read()
+
+
+STREAM_WINDOW_SQL_SQL = f"WITH hot_sensors AS {sql.in_windows(sql.HOT)} {HOT_BY_WINDOW_AND_STATUS}"
+
+
 def recent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stream in a history table and select its last minute through a SQL view."""
     history = History(spark, output_folder(spark), "history")

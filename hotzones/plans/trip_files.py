@@ -9,37 +9,32 @@ from hotzones.functions.clock import utc_date
 from hotzones.jobs.trip_clustering import ClusteringRun, ClusteringSettings, cluster_trip_files
 from hotzones.operators.demand import with_calendar_parts
 from hotzones.operators.features import TRAIN
-from hotzones.operators.pickups import daily_volume, faulty_lines, parse_pickups
+from hotzones.operators.pickups import (
+    daily_volume,
+    faulty_lines,
+    parse_pickups,
+    repeated_pickups,
+    resent_files,
+)
 from hotzones.plans import sql_parts as sql
 from hotzones.plans.inputs import output_folder, saved_model, trip_folder
 from hotzones.schemas import PICKUP_COLUMNS
-from hotzones.sources.replay import files_per_batch
+from hotzones.sources.replay import files_per_batch, stream_table
 from hotzones.sources.tables import read_table
 from hotzones.sources.trip_files import (
+    archived_fields,
     finished_lines,
+    finished_uploads,
     read_trip_files,
     restore_trip_files,
     watch_trip_files,
 )
-from hotzones.streaming.job import StreamJob
 from hotzones.streaming.trips import TripLoader, TripScorer
 
+_TABLE = "trip_lines"
 _CENTER = ("prediction", "center_lat", "center_lon")
 
 
-def _read_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = output_folder(spark)
-    restore_trip_files(read_table(spark, data_dir, "trip_lines"), folder)
-    return read_trip_files(spark, folder)
-
-
-def _stream_files(job: StreamJob, data_dir: str, min_batches: int = 1) -> None:
-    with trip_folder(job.spark, data_dir) as folder:
-        file_count = len(read_trip_files(job.spark, folder).inputFiles())
-        pace = files_per_batch(job.spark, file_count, min_batches)
-        job.catch_up(watch_trip_files(job.spark, folder, pace))
-
-
 def _cluster(spark: SparkSession, data_dir: str, settings: ClusteringSettings) -> ClusteringRun:
     with trip_folder(spark, data_dir) as folder:
         return cluster_trip_files(spark, folder, output_folder(spark), settings)
@@ -47,7 +42,9 @@ def _cluster(spark: SparkSession, data_dir: str, settings: ClusteringSettings) -
 
 def trips_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the pickup files into typed rows; values that cannot be read become null."""
-    return parse_pickups(_read_files(spark, data_dir))
+    folder = output_folder(spark)
+    restore_trip_files(read_table(spark, data_dir, _TABLE), folder)
+    return parse_pickups(read_trip_files(spark, folder))
 
 
 TRIPS_CSV_LOAD_SQL = f"WITH {sql.PARSED_LINES} SELECT dt, lat, lon, base FROM parsed"
@@ -55,7 +52,7 @@ TRIPS_CSV_LOAD_SQL = f"WITH {sql.PARSED_LINES} SELECT dt, lat, lon, base FROM pa
 
 def trips_truncated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the pickup files with dates for times and whole degrees, so that every hour is 0."""
-    pickups = parse_pickups(_read_files(spark, data_dir), truncate=True)
+    pickups = parse_pickups(archived_fields(read_table(spark, data_dir, _TABLE)), truncate=True)
     return with_calendar_parts(pickups).select("dt", "hour", "lat", "lon", "base")
 
 
@@ -72,7 +69,7 @@ FROM dated"""
 
 def trip_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each faulty line, with its place and reason, to a quarantine table and return it."""
-    faulty = faulty_lines(finished_lines(read_table(spark, data_dir, "trip_lines")))
+    faulty = faulty_lines(finished_lines(read_table(spark, data_dir, _TABLE)))
     path = f"{output_folder(spark)}/quarantine"
     faulty.write.parquet(path)
     return spark.read.schema(faulty.schema).parquet(path)
@@ -88,10 +85,35 @@ SELECT file_name, line_no, line, CASE
 FROM parsed WHERE reason IS NOT NULL"""
 
 
+def trip_files_resent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find files that were sent again under another name, and so would be loaded twice."""
+    return resent_files(finished_lines(read_table(spark, data_dir, _TABLE)))
+
+
+TRIP_FILES_RESENT_SQL = f"""
+WITH {sql.CSV_LINES}
+SELECT file_name, min(file_name) OVER (PARTITION BY list(line ORDER BY line)) AS original,
+       count(*) AS lines
+FROM csv_lines GROUP BY file_name QUALIFY file_name <> original"""
+
+
+def trips_loaded_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find pickups that earlier loads stored under several ids, and that inflate every report."""
+    return repeated_pickups(read_table(spark, data_dir, "trips"))
+
+
+TRIPS_LOADED_TWICE_SQL = f"""
+WITH {sql.LOCATED}
+SELECT dt, lat, lon, base, min(trip_id) AS first_trip_id, count(*) AS copies
+FROM located WHERE dt IS NOT NULL GROUP BY ALL HAVING copies > 1"""
+
+
 def trips_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files a few at a time into a table divided by month, and tally it per date."""
     loader = TripLoader(spark, output_folder(spark), "trip-loader")
-    _stream_files(loader, data_dir, min_batches=2)
+    with trip_folder(spark, data_dir) as folder:
+        pace = files_per_batch(spark, len(finished_uploads(spark, folder)), min_batches=2)
+        loader.catch_up(watch_trip_files(spark, folder, pace))
     return daily_volume(loader.read(), utc_date("dt"))
 
 
@@ -105,7 +127,7 @@ FROM parsed WHERE pickup_date IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NUL
 def stream_cluster_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score pickups with the current zone model as their files arrive."""
     scorer = TripScorer(spark, output_folder(spark), "trip-scorer", saved_model(spark, data_dir))
-    _stream_files(scorer, data_dir)
+    scorer.catch_up(archived_fields(stream_table(spark, data_dir, _TABLE)))
     return scorer.read()
 
 

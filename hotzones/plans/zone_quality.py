@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hotzones.jobs.rescoring import ScoredTrips
 from hotzones.operators import zone_quality
 from hotzones.operators.centers import assign_each, load_models
+from hotzones.operators.pickups import parse_pickups
 from hotzones.plans import sql_parts as sql
 from hotzones.plans.inputs import PREVIOUS_MODEL, output_folder, saved_model, scored_trips
 from hotzones.sources.tables import read_table
+from hotzones.sources.trip_files import archived_fields
 
 
 def _scored_by_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +70,30 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_quality.silhouettes(scored_trips(spark, data_dir))
 
 
+def cluster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each zone between the stored trips and the newer files, before those are loaded."""
+    model = saved_model(spark, data_dir)
+    stored = read_table(spark, data_dir, "trips")
+    arriving = parse_pickups(archived_fields(read_table(spark, data_dir, "trip_lines")))
+    return zone_quality.drift(model.assign(stored), model.assign(arriving))
+
+
+CLUSTER_DRIFT_SQL = f"""
+WITH {sql.PARSED_LINES}, {sql.LOCATED}, sides AS (
+    SELECT false AS later, lat, lon FROM located
+    UNION ALL SELECT true, lat, lon FROM parsed WHERE lat IS NOT NULL AND lon IS NOT NULL
+), zones AS (
+    SELECT prediction, count(*) FILTER (NOT later) AS n, count(*) FILTER (later) AS m,
+           favg(lat) FILTER (later) - favg(lat) FILTER (NOT later) AS north,
+           favg(lon) FILTER (later) - favg(lon) FILTER (NOT later) AS east
+    FROM {sql.nearest("sides", sql.saved_model("current"))} GROUP BY ALL
+)
+SELECT prediction, n AS earlier_pickups, n / greatest(sum(n) OVER (), 1) AS earlier_share,
+       m AS later_pickups, m / greatest(sum(m) OVER (), 1) AS later_share,
+       sqrt(north * north + east * east) AS shift
+FROM zones"""
+
+
 def model_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore a stored trip table with the current model and show how pickups change zones."""
     table = ScoredTrips(spark, output_folder(spark))

@@ -12,15 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# Parquet keeps no statistics on Spark's default, INT96, so filters on time could skip nothing.
-PARQUET_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# The Spark settings that the jobs run with, unless the session has its own.
+SPARK_DEFAULTS = {
+    # Parquet keeps no statistics on INT96, Spark's choice, so filters on time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Caches are read a few times and dropped, which does not repay compressing them.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Otherwise a cached aggregate keeps every shuffle partition, however few rows it has.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
+# Spark would start a task for each folder that it lists, up to 10,000; one per core is enough.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _MAX_CONCURRENT_ACTIONS = 8
 
 
 @contextmanager
-def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, give a session those `settings` that its owner has not made."""
+def job_settings(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Apply `SPARK_DEFAULTS`, and any `more`, for the length of a block.
+
+    Settings that the session's owner has made are left as they are.
+    """
+    cores = str(spark.sparkContext.defaultParallelism)
+    settings = {**SPARK_DEFAULTS, _LISTING_TASKS: cores, **(more or {})}
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hotzones import files
 from hotzones.schemas import TABLES
 from hotzones.sources.records import RecordSource
-from hotzones.sources.tables import read_table, table_path
+from hotzones.sources.tables import ANY_FILE_AGE, read_table, table_path
 
 # A micro-batch of this many files per core keeps the cluster busy, whatever the table's size.
 _FILES_PER_CORE = 16
@@ -31,7 +31,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, min_batches: int =
         path, file_count = f"{files.literal(parent)}/{{{file_name}}}", 1
     else:
         file_count = len(read_table(spark, folder, name).inputFiles())
-    reader = spark.readStream.schema(TABLES[name]).format("parquet")
+    reader = spark.readStream.schema(TABLES[name]).format("parquet").options(**ANY_FILE_AGE)
     return reader.load(path, maxFilesPerTrigger=files_per_batch(spark, file_count, min_batches))
 
 

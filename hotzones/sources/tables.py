@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from hotzones.schemas import TABLES
 
+# By default a file stream silently skips a new file that is a week older than the newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def table_path(folder: str, name: str) -> str:
     """Locate a table in a data folder. It may be one Parquet file or a folder of them."""

@@ -1,52 +1,70 @@
 """Folders of headerless pickup files: `dt,lat,lon,base`, one pickup per line.
 
 An upload counts once its name ends in `.csv`. It may be a file or, the way Spark and Hadoop write
-large files, a folder of parts.
+large files, a folder of parts. Uploads may also be archived in a table of `file_name` and `line`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from hotzones import files
-from hotzones.sources.tables import local_table
+from hotzones.runtime import job_settings
+from hotzones.sources.tables import ANY_FILE_AGE, local_table
 
 TEXT_FIELDS = "dt string, lat string, lon string, base string"
 
 # Quotes inside a quoted field are doubled, as in RFC 4180; a backslash is an ordinary character.
 CSV_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
+# For jobs that read the files. Spark reckons opening a file at 4 MB of work; with CSV that leaves
+# all large files to a few tasks while the others idle over the small ones.
+EVEN_TASKS = {"spark.sql.files.openCostInBytes": "64k"}
+
 _FINISHED = "*.csv"
 
+# What Spark puts before the name of an upload that `restore_trip_files` writes.
+_RESTORED = "/file_name="
 
-def finished_lines(lines: DataFrame) -> DataFrame:
-    """Keep the archived lines that reading their folder would see: not blank, in a `.csv` file."""
-    return lines.where(F.col("file_name").endswith(".csv") & (F.trim("line") != ""))
+
+def finished_uploads(spark: SparkSession, folder: str) -> list[str]:
+    """List the paths of a folder's finished uploads."""
+    return files.glob(spark, folder, _FINISHED)
 
 
 def read_trip_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the four fields of every line as text, named by position, plus `file_name`."""
-    if not files.glob(spark, folder, _FINISHED):
+    if not finished_uploads(spark, folder):
         return local_table(spark, [], f"{TEXT_FIELDS}, file_name string")
-    reader = spark.read.schema(TEXT_FIELDS).options(**CSV_OPTIONS)
-    fields = reader.csv(f"{files.literal(folder)}/{_FINISHED}")
-    return fields.withColumn("file_name", _upload_name(spark, folder))
+    return _load(spark, spark.read, folder)
 
 
 def watch_trip_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream what `read_trip_files` reads, taking each new file once."""
-    reader = spark.readStream.schema(TEXT_FIELDS).options(**CSV_OPTIONS)
+    reader = spark.readStream.options(**ANY_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    fields = reader.csv(f"{files.literal(folder)}/{_FINISHED}")
-    return fields.withColumn("file_name", _upload_name(spark, folder))
+    return _load(spark, reader, folder)
+
+
+def finished_lines(lines: DataFrame) -> DataFrame:
+    """Keep the archived lines that reading their folder would see: not blank, in a `.csv` file."""
+    return lines.where(F.col("file_name").endswith(".csv") & (F.trim("line") != ""))
+
+
+def archived_fields(lines: DataFrame) -> DataFrame:
+    """Read from a table or stream of archived lines what `read_trip_files` reads from a folder."""
+    fields = F.from_csv("line", TEXT_FIELDS, CSV_OPTIONS)
+    # As a generator, the parse is done once per line and not copied into later filters.
+    return finished_lines(lines).select(F.inline(F.array(fields)), "file_name")
 
 
 def restore_trip_files(lines: DataFrame, folder: str) -> None:
-    """Unpack an archive of lines (`file_name`, `line`) into a new folder of uploads.
+    """Unpack archived lines into a new folder of uploads.
 
     Each task writes its own part of an upload, so there is no shuffle and a huge file is no
     bottleneck. Line order is not kept.
@@ -54,8 +72,21 @@ def restore_trip_files(lines: DataFrame, folder: str) -> None:
     lines.select("line", "file_name").write.partitionBy("file_name").text(folder)
 
 
+def _load(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
+) -> DataFrame:
+    pattern = f"{files.literal(folder)}/{_FINISHED}"
+    with job_settings(spark):
+        fields = reader.schema(TEXT_FIELDS).options(**CSV_OPTIONS).csv(pattern)
+    return fields.withColumn("file_name", _upload_name(spark, folder))
+
+
 def _upload_name(spark: SparkSession, folder: str) -> Column:
     """The name of the entry of `folder` that a row was read from."""
-    below_folder = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{files.depth(spark, folder)}}}/"
-    name = F.regexp_extract("_metadata.file_path", below_folder + "(?:file_name=)?([^/]+)", 1)
+    uri = F.col("_metadata.file_path")
+    # `file:/a` has one piece before its first folder, and `hdfs://host/a` has three.
+    before_folders = F.when(F.substring_index(uri, "/", 2).endswith("/"), 3).otherwise(1)
+    pieces = before_folders + files.depth(spark, folder) + 1
+    upload = F.call_function("substring_index", uri, F.lit("/"), pieces)
+    name = F.substring_index(F.substring_index(upload, _RESTORED, -1), "/", -1)
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

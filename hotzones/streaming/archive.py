@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from hotzones import files
 from hotzones.functions.clock import BATCH_INTERVAL, HOUR, MINUTE, floor_time, instant
 from hotzones.operators.readings import recent_bounds
 from hotzones.operators.windows import time_range
@@ -83,10 +84,7 @@ class History(Archive):
         The result is a snapshot, and only the periods that it overlaps are scanned.
         """
         history = self.read()
-        folders = {path.split("/")[-2] for path in history.inputFiles()}
-        newest = max((int(name.removeprefix("period=")) for name in folders), default=0)
-        _, latest = time_range(history.where(F.col("period") == newest), "arrival_ts") or (0, 0)
-        since, as_of = map(instant, recent_bounds(latest, keep, batch))
+        since, as_of = map(instant, recent_bounds(self._latest_arrival(history), keep, batch))
         return (
             history.where(F.col("period") >= F.unix_seconds(floor_time(since, self.period)))
             .where(F.col("arrival_ts") >= since)
@@ -98,3 +96,11 @@ class History(Archive):
         """Bring the view of `recent` readings up to date and run a statement on it."""
         self.recent(keep).createOrReplaceTempView(view)
         return self.spark.sql(statement)
+
+    def _latest_arrival(self, history: DataFrame) -> int:
+        """Look in the newest period first; its files may not have been committed yet."""
+        folders = files.glob(self.spark, f"{self.folder}/table", "period=*")
+        for period in sorted((int(path.rpartition("=")[2]) for path in folders), reverse=True):
+            if times := time_range(history.where(F.col("period") == period), "arrival_ts"):
+                return times[1]
+        return 0

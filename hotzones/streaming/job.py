@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hotzones.functions.clock import BATCH_INTERVAL, DAY, interval
-from hotzones.runtime import PARQUET_TIMES, with_defaults
+from hotzones.runtime import job_settings
 
 # As the interval of `StreamJob.start`: begin a micro-batch as soon as there is input.
 WITHOUT_PAUSE = timedelta(0)
@@ -33,8 +33,8 @@ class StreamJob(ABC):
     root: str
     app_name: str
 
-    # Spark settings that the query runs with, unless the session has its own.
-    _SPARK_DEFAULTS: ClassVar[dict[str, str]] = PARQUET_TIMES
+    # What this kind of job adds to `runtime.SPARK_DEFAULTS`.
+    _SPARK_DEFAULTS: ClassVar[dict[str, str]] = {}
 
     @property
     def folder(self) -> str:
@@ -57,6 +57,9 @@ class StreamJob(ABC):
             _wait(query, lambda: query.lastProgress or "Waiting" in query.status["message"])
         return query
 
+    def finish(self) -> None:
+        """Write what the job has held back, after its stream has ended. Most hold back nothing."""
+
     @abstractmethod
     def read(self) -> DataFrame:
         """Read the job's main table. This works in any process, also while the job runs."""
@@ -68,7 +71,7 @@ class StreamJob(ABC):
     def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         # A query copies the session's settings as it starts.
-        with with_defaults(stream.sparkSession, self._SPARK_DEFAULTS):
+        with job_settings(stream.sparkSession, self._SPARK_DEFAULTS):
             return writer.trigger(**trigger).start()
 
 
@@ -79,12 +82,6 @@ class MicroBatchJob(StreamJob):
     belong in `_prepare`. If that aggregates, `_handle` gets the groups that have changed.
     """
 
-    # Without this a cached aggregate keeps every shuffle partition, however few rows it has.
-    _SPARK_DEFAULTS = {
-        **StreamJob._SPARK_DEFAULTS,
-        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    }
-
     @abstractmethod
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """Turn the input stream into the rows that `_handle` needs."""

@@ -50,6 +50,7 @@ class SensorMonitor(MicroBatchJob):
         keep: How long readings stay open to queries.
         wall_clock: Time records by when the monitor reads them, not by their `arrival_ts`, and
             publish a ranking on every slide even while nothing arrives.
+        echo: Print the short form of the newest ranking after every micro-batch.
         start_point: Where to begin without a checkpoint; by default with all that the source has.
     """
 
@@ -60,6 +61,7 @@ class SensorMonitor(MicroBatchJob):
     delay: timedelta = timedelta(0)
     keep: timedelta = MINUTE
     wall_clock: bool = False
+    echo: bool = False
     start_point: StartPoint | None = None
 
     def __post_init__(self):
@@ -119,9 +121,18 @@ class SensorMonitor(MicroBatchJob):
         is_recent = self._is_recent(tick.now if tick else START_OF_TIME)
         return self._recent.read().where(is_recent).drop("batch_id")
 
-    def sql(self, statement: str, view: str = RECENT_VIEW) -> DataFrame:
-        """Bring the view of `recent` readings up to date and run a statement on it."""
-        self.recent().createOrReplaceTempView(view)
+    def sql(self, statement: str) -> DataFrame:
+        """Offer all of the monitor's tables as views, as they are now, and run a statement."""
+        views = {
+            RECENT_VIEW: self.recent(),
+            "rankings": self.read(),
+            "headlines": self.headlines(),
+            "heartbeat": self.heartbeat(),
+            "quarantine": self.quarantine(),
+            "positions": self.positions(),
+        }
+        for name, table in views.items():
+            table.createOrReplaceTempView(name)
         return self.spark.sql(statement)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
@@ -148,6 +159,9 @@ class SensorMonitor(MicroBatchJob):
                 lambda: self._positions.advance(shards.where(is_record()), batch_id),
             )
             self._clock.record(tick)
+            if self.echo:
+                newest_first = headlines(rankings, self.shown).orderBy(F.desc("window_end"), "rank")
+                newest_first.limit(self.shown).show()
 
     def _store_readings(self, batch: DataFrame, tick: Tick) -> None:
         """Write all that the monitor keeps of the records; only then may the positions move on."""

@@ -62,6 +62,14 @@ class SensorStates(MicroBatchJob):
 
     threshold: int = THRESHOLD
 
+    # The state grows with the fleet, so it is kept on disk and not in the executors' heaps.
+    _SPARK_DEFAULTS = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
     def __post_init__(self):
         path = f"{self.folder}/sensors"
         self._table = KeyedTable(self.spark, path, _SENSOR_STATES, ["sensor_id"])

@@ -23,6 +23,7 @@ from hotzones.operators.windows import WINDOW, SlidingWindows
 from hotzones.schemas import PICKUP_COLUMNS
 from hotzones.sinks.keyed_table import KeyedTable
 from hotzones.sinks.quarantine import TableWithQuarantine
+from hotzones.sources.trip_files import EVEN_TASKS
 from hotzones.streaming.job import MicroBatchJob, StreamJob, with_lateness
 
 DEMAND_WINDOWS = SlidingWindows(length=HOUR, slide=10 * MINUTE)
@@ -32,6 +33,8 @@ DEMAND_WINDOWS = SlidingWindows(length=HOUR, slide=10 * MINUTE)
 class TripLoader(StreamJob):
     """Loads pickup files into a table divided by pickup month, each file once."""
 
+    _SPARK_DEFAULTS = EVEN_TASKS
+
     def __post_init__(self):
         schema = f"{checked_pickups_schema()}, pickup_month date"
         path = f"{self.folder}/trips"
@@ -57,6 +60,8 @@ class TripScorer(StreamJob):
 
     centers: Centers
 
+    _SPARK_DEFAULTS = EVEN_TASKS
+
     def __post_init__(self):
         schema = f"{checked_pickups_schema()}, prediction int"
         self._table = TableWithQuarantine(self.spark, f"{self.folder}/scored", schema)

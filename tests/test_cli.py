@@ -1,14 +1,21 @@
 """The commands, run inside the tests' session."""
 
+from datetime import timedelta
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from hotzones.cli import main
+from hotzones.cli.streams import JOBS
+from hotzones.operators.windows import SlidingWindows
 from hotzones.plans import monitoring
 from hotzones.plans.catalog import all_queries
 from hotzones.schemas import RECORDS
+from hotzones.streaming.job import StreamJob
 from hotzones.streaming.monitor import SensorMonitor
+from hotzones.streaming.trips import TripScorer
 from tests import awkward_data
-from tests.support import assert_matches_sql, write_parquet
+from tests.support import assert_matches_sql, at, rows_of, write_parquet
 
 
 def test_smoke_prints_2_to_100(spark, capsys):
@@ -27,7 +34,7 @@ def test_query_writes_its_result(spark, sample_dir, tmp_path):
 
 
 def test_monitor_merges_its_paths(spark, awkward_dir, tmp_path, capsys):
-    arguments = ["monitor", "app", str(tmp_path), "--catch-up"]
+    arguments = ["monitor", "app", str(tmp_path), "--catch-up", "--echo"]
     for part in range(2):
         rows = awkward_data.TABLES["sensor_records"][part::2]
         write_parquet(tmp_path / f"site-{part}" / "records.parquet", rows, RECORDS)
@@ -46,6 +53,48 @@ def test_cluster_prints_centers_and_reports(spark, tmp_path, capsys):
     assert "1 lines are in quarantine" in printed and "sql_by_hour" in printed
     assert "NULL" not in printed
 
+    model = ["--model", str(tmp_path / "output/model")]
+    main(["score-trips", "scorer", str(tmp_path), "--path", str(tmp_path), *model, "--catch-up"])
+    zones = TripScorer(spark, str(tmp_path), "scorer", None).read().groupBy("prediction").count()
+    assert sorted(rows_of(zones)) == [(0, 20), (1, 20)]
+
+
+def test_a_monitor_continues_from_the_positions_that_another_gave_out(spark, tmp_path):
+    def run(root: str, *options: str) -> set[int]:
+        main(["monitor", "app", root, "--path", f"{tmp_path}/inbox", "--catch-up", *options])
+        return {seq for (seq,) in rows_of(SensorMonitor(spark, root, "app").read().select("seq"))}
+
+    write_parquet(tmp_path / "inbox/1.parquet", [(1, "a", at(0), "k", b"s,120,OK")], RECORDS)
+    assert run(f"{tmp_path}/old") == {1}
+    main(["ask", "app", f"{tmp_path}/old", "TABLE positions", "--output", f"{tmp_path}/positions"])
+    write_parquet(tmp_path / "inbox/2.parquet", [(2, "a", at(1), "k", b"s,120,OK")], RECORDS)
+    assert run(f"{tmp_path}/new", "--positions", f"{tmp_path}/positions") == {2}
+
+
+def test_an_invalid_payload_fails_a_job_unless_it_may_be_dropped(spark, tmp_path, capsys):
+    rows = [(1, "a", at(0), "k", b"kiln,120,OK"), (2, "a", at(0), "k", b"kiln,warm,OK")]
+    write_parquet(tmp_path / "inbox/1.parquet", rows, RECORDS)
+    arguments = ["episodes", "app", str(tmp_path), "--path", f"{tmp_path}/inbox", "--catch-up"]
+    with pytest.raises(StreamingQueryException, match="invalid payload"):
+        main(arguments)
+    main([*arguments, "--drop-invalid"])
+    assert "kiln" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if hasattr(JOBS[name][0], "threshold")])
+def test_options_reach_the_job(spark, tmp_path, monkeypatch, name):
+    started = []
+    monkeypatch.setattr(StreamJob, "catch_up", lambda job, stream: started.append(job))
+    kind, _ = JOBS[name]
+    arguments = [name, "app", str(tmp_path), "--path", str(tmp_path), "--threshold", "7"]
+    arguments += ["--window", "9", "--slide", "3"] if hasattr(kind, "windows") else []
+    arguments += ["--statement", "TABLE hot_sensors"] if name.endswith("-sql") else []
+    monkeypatch.setattr(kind, "read", lambda job: spark.range(0))
+    main([*arguments, "--catch-up"])
+    [job] = started
+    windows = SlidingWindows(timedelta(seconds=9), timedelta(seconds=3))
+    assert (type(job), job.threshold, getattr(job, "windows", windows)) == (kind, 7, windows)
+
 
 def test_a_malformed_option_is_explained(capsys):
     with pytest.raises(SystemExit):

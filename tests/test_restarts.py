@@ -16,7 +16,7 @@ from hotzones.streaming.job import MicroBatchJob
 from hotzones.streaming.leaderboard import RevisedRankings
 from hotzones.streaming.records import UniqueRecords
 from hotzones.streaming.spans import HotEpisodes, SensorSilences
-from hotzones.streaming.statements import BatchQuery
+from hotzones.streaming.statements import BatchQuery, WindowQuery
 from hotzones.streaming.trips import BusiestZones, HourlyDemand
 from tests import awkward_data
 from tests.support import Inbox, assert_matches_sql, at, fail_after_writing, rows_of
@@ -47,6 +47,10 @@ JOBS = {
         "minutes": (summaries.MinuteRollup, reading_streams.STREAM_MINUTE_ROLLUP_SQL),
         "episodes": (HotEpisodes, reading_streams.STREAM_HOT_EPISODES_SQL),
         "silences": (SensorSilences, reading_streams.STREAM_SENSOR_SILENCES_SQL),
+        "window-sql": (
+            partial(WindowQuery, statement=reading_streams.HOT_BY_WINDOW_AND_STATUS),
+            reading_streams.STREAM_WINDOW_SQL_SQL,
+        ),
         "throttle": (ThrottledAlerts, reading_streams.STREAM_ALERT_THROTTLE_SQL),
     },
     "trips": {
@@ -105,3 +109,18 @@ def test_a_replayed_micro_batch_replaces_its_sql_result(spark, tmp_path):
     inbox.send([(3, "shard", at(0), "c", 102, "OK")])
     job.catch_up(inbox.stream)
     assert rows_of(job.read().orderBy(F.col("batch_id"))) == [("a", 0), ("c", 1)]
+
+
+def test_an_empty_answer_replaces_the_earlier_answer_of_its_window(spark, tmp_path):
+    lonely = "SELECT window_start FROM hot_sensors GROUP BY window_start HAVING count(*) = 1"
+    inbox = Inbox(spark, tmp_path / "inbox", READINGS)
+    job = WindowQuery(spark, str(tmp_path), "sql", lonely)
+    for seq, second in enumerate([20, 18]):
+        inbox.send([(seq, "shard", at(second), "a", 101, "OK")])
+        job.catch_up(inbox.stream)
+    assert sorted(rows_of(job.read())) == [(at(0),), (at(20),)]
+
+
+def test_a_window_statement_must_name_its_window(spark, tmp_path):
+    with pytest.raises(ValueError, match="window_start"):
+        WindowQuery(spark, str(tmp_path), "sql", "SELECT count(*) FROM hot_sensors")

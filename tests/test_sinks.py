@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hotzones import files
+from hotzones.runtime import SPARK_DEFAULTS, job_settings
 from hotzones.sinks import batch_log
 from hotzones.sinks.batch_log import BatchLog
 from hotzones.sinks.keyed_table import KeyedTable
 from hotzones.sinks.versions import Versions
 from hotzones.sources.tables import local_table
+from hotzones.streaming.clock import StreamClock, Tick
 from tests.support import assert_same_rows, write_parquet
 
 SCHEMA = "key string, value int"
@@ -102,3 +104,30 @@ def test_scratch_folders_lie_in_the_shared_folder_and_go_away(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert folder.startswith(shared)
     assert not files.is_file(spark, f"{folder}/note")
+
+
+def test_a_job_that_lost_its_checkpoint_cannot_replace_old_results(spark, tmp_path, rows):
+    log = BatchLog(spark, str(tmp_path), SCHEMA)
+    for batch_id in range(3):
+        log.write(rows(("old", batch_id)), batch_id)
+    with pytest.raises(RuntimeError, match="checkpoint was lost"):
+        log.write(rows(("new", 0)), 0)
+    assert_same_rows(log.read(), [("old", n, n) for n in range(3)])
+
+
+def test_the_clock_keeps_few_files_and_answers_a_replay_as_before(spark, tmp_path):
+    clock = StreamClock(spark, str(tmp_path))
+    for batch_id in range(40):
+        clock.record(clock.measure((0, 10 * batch_id), batch_id))
+    assert len(list(tmp_path.glob("clock/batch-*"))) < 20
+    restarted = StreamClock(spark, str(tmp_path))
+    assert restarted.measure((0, 390), 39) == restarted.last() == Tick(39, 380, 390, 0)
+    assert restarted.measure(None, 40).now == restarted.measure((5, 5), 40).now == 390
+
+
+def test_job_settings_yield_to_the_session_and_do_not_outlast_their_block(spark):
+    names = [*SPARK_DEFAULTS, "spark.sql.shuffle.partitions"]
+    before = [spark.conf.get(name, None) for name in names]
+    with job_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert [spark.conf.get(name) for name in names] == [*SPARK_DEFAULTS.values(), "8"]
+    assert [spark.conf.get(name, None) for name in names] == before

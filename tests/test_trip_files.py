@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -11,7 +12,7 @@ import pytest
 
 from hotzones.jobs.trip_clustering import REPORTS, ClusteringSettings, cluster_trip_files
 from hotzones.operators.centers import Centers
-from hotzones.operators.pickups import faulty_lines, parse_pickups
+from hotzones.operators.pickups import faulty_lines, parse_pickups, resent_files
 from hotzones.plans import trip_files
 from hotzones.sinks.versions import load_kmeans
 from hotzones.sources.tables import local_table
@@ -103,6 +104,24 @@ def test_files_are_loaded_once_and_only_when_finished(spark, tmp_path):
     assert rows_of(scorer.quarantine().select("file_name", "reason")) == [("c.csv", "bad_lat")]
 
 
+def test_an_upload_with_an_old_modification_time_is_not_missed(spark, tmp_path):
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+    loader = TripLoader(spark, str(tmp_path), "load")
+    for name, modified in (("new.csv", 1_700_000_000), ("from-backup.csv", 1_000_000_000)):
+        (folder / name).write_text("2024-06-30 23:59:59,36.5,-41.5,B\n")
+        os.utime(folder / name, (modified, modified))
+        loader.catch_up(watch_trip_files(spark, str(folder)))
+    assert_same_rows(loader.read().select("file_name"), [("new.csv",), ("from-backup.csv",)])
+
+
+def test_a_resent_file_has_the_same_lines_equally_often(spark):
+    contents = {"a": "xxy", "b": "yxx", "c": "xyy", "d": "xy", "e": "xxy", "f": "zzy"}
+    lines = [(name, line) for name, text in contents.items() for line in text]
+    resent = resent_files(local_table(spark, lines, "file_name string, line string"))
+    assert_same_rows(resent, [("b", "a", 3), ("e", "a", 3)])
+
+
 def test_the_clustering_query_returns_every_located_line(spark, data_dir):
     rows = rows_of(trip_files.trip_clustering(spark, data_dir))
     located = run_sql(f"FROM ({trip_files.TRIPS_CSV_LOAD_SQL}) {LOCATED}", data_dir)
