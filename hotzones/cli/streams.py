@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hotzones.cli.common import AddOption, add_command, add_result_options, deliver, session
-from hotzones.functions.clock import BATCH_INTERVAL
+from hotzones.defaults import BATCH_INTERVAL, HOT_VIEW, RETENTION
 from hotzones.functions.fields import ANY_TIME
 from hotzones.operators.centers import Centers
 from hotzones.operators.decoding import decode_records
@@ -132,7 +132,7 @@ _PLAIN_SETTINGS = {
     "allowed_lateness": (_seconds, "drop what is more seconds late; without it nothing is dropped"),
     "share": (float, "share of the records that makes a key heavy"),
     "error": (float, "greatest error of a count, as a share of the records"),
-    "statement": (str, f"SQL on the view {statements.HOT_VIEW}"),
+    "statement": (str, f"SQL on the view {HOT_VIEW}"),
     "wall_clock": (bool, "time records by when they are read"),
     "echo": (bool, "print the newest ranking after every micro-batch"),
 }
@@ -154,7 +154,7 @@ def add_commands(commands) -> None:
     _add_identity(add)
     views = "recent_readings, rankings, headlines, heartbeat, quarantine and positions"
     add("statement", help=f"SQL on the views {views}")
-    _add_value(add, "--keep", _seconds, "seconds in recent_readings", SensorMonitor.keep)
+    _add_value(add, "--keep", _seconds, "seconds in recent_readings", RETENTION)
     add_result_options(add)
 
 

@@ -7,17 +7,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hotzones.defaults import ITERATIONS, SEED, TRAIN_PERCENT, ZONES
 from hotzones.functions.fields import ISO_TIME, TimeFormat
 from hotzones.operators import demand
 from hotzones.operators.centers import Centers
-from hotzones.operators.features import (
-    SEED,
-    TRAIN_PERCENT,
-    held_out_rows,
-    split_at_random,
-    training_rows,
-)
-from hotzones.operators.kmeans import ITERATIONS, ZONES, fit_kmeans
+from hotzones.operators.features import held_out_rows, split_at_random, training_rows
+from hotzones.operators.kmeans import fit_kmeans
 from hotzones.operators.pickups import (
     QUARANTINED_PICKUP_COLUMNS,
     check_pickups,

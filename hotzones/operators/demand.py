@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from hotzones.defaults import PLACES, SEED
 from hotzones.functions.clock import utc_date, utc_hour
-from hotzones.operators.features import SEED
-from hotzones.operators.ranking import PLACES, top_per_group
+from hotzones.operators.ranking import top_per_group
 from hotzones.operators.windows import WINDOW_COLUMNS, SlidingWindows
 
 SLOT = ("month", "day", "hour")

@@ -10,14 +10,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hotzones.defaults import SEED, TRAIN_PERCENT
 from hotzones.functions.distance import Features
 from hotzones.functions.fields import is_finite
 from hotzones.schemas import COORDINATES
 
-# The seed of every split and fit, and the share of the rows that is trained on.
-SEED = 5043
-TRAIN_PERCENT = 70
-
 TRAIN, TEST = "train", "test"
 
 

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hotzones.defaults import ITERATIONS, SEED, ZONES
 from hotzones.functions.distance import smallest, squared_distance_sql
-from hotzones.operators.features import SEED
-from hotzones.operators.kmeans import ITERATIONS, ZONES, weighted_points
+from hotzones.operators.kmeans import weighted_points
 from hotzones.operators.lookup import Lookup
 from hotzones.operators.ranking import top_per_group
 from hotzones.runtime import cached

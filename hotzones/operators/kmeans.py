@@ -21,16 +21,13 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hotzones.defaults import ITERATIONS, SEED, ZONES
 from hotzones.functions.distance import Features, feature_columns
 from hotzones.operators.centers import Centers
-from hotzones.operators.features import SEED, assemble, located
+from hotzones.operators.features import assemble, located
 from hotzones.runtime import cached, run_together
 from hotzones.schemas import COORDINATES
 
-# A zone model has ten centers and is fitted in at most three iterations.
-ZONES = 10
-ITERATIONS = 3
-
 # Passes of k-means|| seeding: MLlib's default, and more for when far outliers draw all its picks.
 _SEEDING_PASSES = (2, 16)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotzones.files import scratch_folder
+from hotzones.runtime import parallelism
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -41,7 +42,7 @@ class Lookup:
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key)
-        salts = rows.sparkSession.sparkContext.defaultParallelism
+        salts = parallelism(rows.sparkSession)
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
         needed = salted.select(self.key, "_salt").distinct().join(self.table, self.key)
         return salted.join(needed, [self.key, "_salt"]).drop("_salt")

@@ -10,14 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hotzones.defaults import PLACES, PLACES_SHOWN
 from hotzones.operators.readings import identified
 from hotzones.operators.windows import HEAT_WINDOWS, WINDOW_COLUMNS, SlidingWindows
 from hotzones.schemas import ARRIVAL_ORDER
 
-# A ranking has five places, of which its short form shows two.
-PLACES = 5
-PLACES_SHOWN = 2
-
 
 def top_per_group(
     rows: DataFrame, group: Sequence[Column | str], order: Sequence[Column | str], places: int

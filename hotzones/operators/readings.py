@@ -8,15 +8,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotzones.functions.clock import BATCH_INTERVAL, interval, micros
+from hotzones.defaults import ALERT_TEMPLATE, BATCH_INTERVAL, THRESHOLD
+from hotzones.functions.clock import interval, micros
 from hotzones.schemas import ARRIVAL_ORDER, READING_COLUMNS
 
-# A reading is hot when its temperature is strictly above this.
-THRESHOLD = 100
-
-# The wording of an alert; it takes the sensor id and the temperature.
-ALERT_TEMPLATE = "Sensor id %s has temp of %s"
-
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 

@@ -8,8 +8,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hotzones.functions.clock import BATCH_INTERVAL, interval_end
+from hotzones.defaults import BATCH_INTERVAL
+from hotzones.functions.clock import interval_end
 from hotzones.operators.ranking import top_per_group
+from hotzones.runtime import parallelism
 
 _SEQ_RANGES_PER_CORE = 4
 
@@ -156,7 +158,7 @@ def delivery_audit(records: DataFrame) -> DataFrame:
 
 def _with_seq_range(rows: DataFrame) -> DataFrame:
     """Add `seq_range`, which rises with `seq` and cuts the rows into parts of similar size."""
-    count = _SEQ_RANGES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    count = _SEQ_RANGES_PER_CORE * parallelism(rows.sparkSession)
     shares = [i / count for i in range(count)]
     cuts = rows.agg(F.percentile_approx("seq", shares, 10 * count)).first()[0] or [0]
     splits = [float("-inf"), *sorted({float(cut) for cut in cuts}), float("inf")]

@@ -7,8 +7,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hotzones.defaults import THRESHOLD
 from hotzones.functions.clock import floor_time, shift
-from hotzones.operators.readings import THRESHOLD, identified, is_hot
+from hotzones.operators.readings import identified, is_hot
 
 SPANS = (
     "sensor_id string, first_ts timestamp, last_ts timestamp, "

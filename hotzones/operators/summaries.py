@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hotzones.defaults import THRESHOLD
 from hotzones.functions.clock import MINUTE, floor_time
-from hotzones.operators.readings import THRESHOLD, identified, is_hot
+from hotzones.operators.readings import identified, is_hot
 from hotzones.operators.windows import HEAT_WINDOWS, WINDOW_COLUMNS, SlidingWindows
 
 # Sums of 32-bit fault codes can pass 64 bits, so the sum is a double: exact up to 2**53.

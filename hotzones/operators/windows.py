@@ -13,14 +13,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotzones.functions.clock import (
-    BATCH_INTERVAL,
-    floor_time,
-    interval,
-    interval_end,
-    micros,
-    shift,
-)
+from hotzones.defaults import BATCH_INTERVAL, WINDOW_LENGTH
+from hotzones.functions.clock import floor_time, interval, interval_end, micros, shift
 
 WINDOW = "window_start timestamp, window_end timestamp"
 WINDOW_COLUMNS = ("window_start", "window_end")
@@ -65,7 +59,7 @@ class SlidingWindows:
         )
 
 
-HEAT_WINDOWS = SlidingWindows(length=timedelta(seconds=20), slide=BATCH_INTERVAL)
+HEAT_WINDOWS = SlidingWindows(length=WINDOW_LENGTH, slide=BATCH_INTERVAL)
 
 
 def time_range(rows: DataFrame, ts: str, last_ts: str | None = None) -> tuple[int, int] | None:

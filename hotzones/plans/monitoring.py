@@ -11,7 +11,7 @@ from hotzones.plans.inputs import installments, output_folder, replay
 from hotzones.sources.tables import read_table
 from hotzones.streaming.alerts import Alerts
 from hotzones.streaming.archive import Consumer
-from hotzones.streaming.job import await_next_batch, stopping
+from hotzones.streaming.job import await_drained, await_next_batch, stopping
 from hotzones.streaming.monitor import SensorMonitor
 from hotzones.streaming.positions import StartPoint
 
@@ -69,6 +69,7 @@ def sensor_monitor_live(spark: SparkSession, data_dir: str) -> DataFrame:
         with stopping(monitor.start(feed.stream)) as query:
             for _ in feed.deliver():
                 await_next_batch(query)
+            await_drained(query)
         monitor.finish()
     return monitor.read()
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,28 +22,48 @@ SPARK_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
-# Spark would start a task for each folder that it lists, up to 10,000; one per core is enough.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _MAX_CONCURRENT_ACTIONS = 8
 
 
-@contextmanager
-def job_settings(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterator[None]:
-    """Apply `SPARK_DEFAULTS`, and any `more`, for the length of a block.
+def parallelism(spark: SparkSession) -> int:
+    """Count the tasks that keep all cores busy. A cluster gets at least 200, as it may yet grow."""
+    context = spark.sparkContext
+    cores = context.defaultParallelism
+    return cores if context.master.startswith("local") else max(cores, 200)
 
-    Settings that the session's owner has made are left as they are.
-    """
-    cores = str(spark.sparkContext.defaultParallelism)
-    settings = {**SPARK_DEFAULTS, _LISTING_TASKS: cores, **(more or {})}
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change a session's settings for the length of a block. Its other threads see them too."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def job_settings(
+    spark: SparkSession, more: Mapping[str, str] | None = None
+) -> AbstractContextManager[None]:
+    """Apply `SPARK_DEFAULTS`, and any `more`, to a block, except where the session has its own."""
+    tasks = str(parallelism(spark))
+    settings = {
+        **SPARK_DEFAULTS,
+        SHUFFLE_PARTITIONS: tasks,
+        # Spark would start a task for each folder that it lists, up to 10,000.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+        **(more or {}),
+    }
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    return configured(spark, {name: settings[name] for name in unset})
 
 
 @contextmanager

@@ -78,6 +78,10 @@ class BatchLog:
         """Tell whether nothing was written before a micro-batch."""
         return not _current(self._finished_writes(), batch_id)
 
+    def last_batch(self) -> int | None:
+        """Find the newest micro-batch that was written, if any."""
+        return max((write.last for write in self._finished_writes()), default=None)
+
     def _finished_writes(self) -> list[_Write]:
         writes = []
         for marker in files.glob(self._spark, self._path, "batches_*/_SUCCESS"):

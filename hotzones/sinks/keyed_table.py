@@ -68,10 +68,6 @@ class KeyedTable:
         """Tell whether nothing was written before a micro-batch."""
         return self._log.is_new(batch_id)
 
-    def versions(self, before: int | None = None) -> DataFrame:
-        """Read the stored rows without a shuffle, superseded ones included."""
-        return self._visible(self._log.read(before))
-
     def read(self, where: Column | None = None, before: int | None = None) -> DataFrame:
         """Read the table, now or as it was `before` a micro-batch.
 
@@ -82,10 +78,8 @@ class KeyedTable:
         is_single_write = len({path.rpartition("/")[0] for path in rows.inputFiles()}) <= 1
         if where is not None:
             rows = rows.where(where)
-        return self._visible(rows if is_single_write else self._winners(rows))
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where("NOT deleted").selectExpr(*self.columns)
+        current = rows if is_single_write else self._winners(rows)
+        return current.where("NOT deleted").selectExpr(*self.columns)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*self._key).orderBy(*self._precedence))

@@ -22,6 +22,7 @@ class RecordSource:
         path: The folder or glob to watch; only for file formats. A glob over one folder per
             shard is listed again for every micro-batch, so new shards are found as they appear.
         options: Passed to the connector: endpoint, stream name, start position, rate limits.
+            Files with unusual names or times need `tables.ANY_FILE_NAME` or `tables.ANY_FILE_AGE`.
         columns: A SQL expression for each record column that the connector names differently.
     """
 

@@ -8,18 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotzones import files
+from hotzones.runtime import parallelism
 from hotzones.schemas import TABLES
 from hotzones.sources.records import RecordSource
-from hotzones.sources.tables import ANY_FILE_AGE, read_table, table_path
+from hotzones.sources.tables import ANY_FILE_AGE, ANY_FILE_NAME, read_table, table_path
 
 # A micro-batch of this many files per core keeps the cluster busy, whatever the table's size.
 _FILES_PER_CORE = 16
 
 
+def _most_files(spark: SparkSession) -> int:
+    return _FILES_PER_CORE * parallelism(spark)
+
+
 def files_per_batch(spark: SparkSession, file_count: int, min_batches: int = 1) -> int:
     """Size micro-batches to the cluster, and so that `file_count` files make `min_batches`."""
-    most = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    return max(1, min(most, file_count // min_batches))
+    return max(1, min(_most_files(spark), file_count // min_batches))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, min_batches: int = 1) -> DataFrame:
@@ -49,8 +53,10 @@ class Installments:
         rows_per_part = max(1.0, table.count() / max(1, len(table.inputFiles())) / count)
         part = F.least(F.floor(F.col("_metadata.row_index") / rows_per_part), F.lit(count - 1))
         table.withColumn("part", part).write.partitionBy("part").parquet(f"{folder}/waiting")
-        self.stream = self._spark.readStream.schema(table.schema).parquet(
-            f"{files.literal(folder)}/delivered/*"
+        self.stream = (
+            self._spark.readStream.schema(table.schema)
+            .options(maxFilesPerTrigger=_most_files(self._spark), **ANY_FILE_NAME)
+            .parquet(f"{files.literal(folder)}/delivered/*")
         )
 
     def deliver(self) -> Iterator[int]:
@@ -63,5 +69,6 @@ class Installments:
 
 def publish_by_shard(records: DataFrame, folder: str) -> RecordSource:
     """Lay stored records out as one stream of files per shard; the source reads them all."""
-    records.withColumn("shard", F.col("shard_id")).write.partitionBy("shard").parquet(folder)
-    return RecordSource(path=f"{files.literal(folder)}/shard=*")
+    # A hash is a valid folder name whatever the id is.
+    records.withColumn("shard", F.xxhash64("shard_id")).write.partitionBy("shard").parquet(folder)
+    return RecordSource(path=f"{files.literal(folder)}/shard=*", options=ANY_FILE_NAME)

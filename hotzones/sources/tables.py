@@ -14,6 +14,10 @@ from hotzones.schemas import TABLES
 # By default a file stream silently skips a new file that is a week older than the newest one.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+# If the path of a streamed file has one of the characters *?[]{}, Spark 4.1 reads all files of its
+# micro-batch once more. This prevents it, at the price of not taking columns from folder names.
+ANY_FILE_NAME = {"recursiveFileLookup": "true"}
+
 
 def table_path(folder: str, name: str) -> str:
     """Locate a table in a data folder. It may be one Parquet file or a folder of them."""

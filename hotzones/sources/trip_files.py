@@ -12,12 +12,19 @@ from pyspark.sql.streaming import DataStreamReader
 
 from hotzones import files
 from hotzones.runtime import job_settings
-from hotzones.sources.tables import ANY_FILE_AGE, local_table
+from hotzones.sources.tables import ANY_FILE_AGE, ANY_FILE_NAME, local_table
 
 TEXT_FIELDS = "dt string, lat string, lon string, base string"
 
 # Quotes inside a quoted field are doubled, as in RFC 4180; a backslash is an ordinary character.
-CSV_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# A line with more fields than `maxColumns` would fail the job, so there is room for long junk.
+CSV_OPTIONS = {
+    "header": "false",
+    "quote": '"',
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "maxColumns": "200000",
+}
 
 # For jobs that read the files. Spark reckons opening a file at 4 MB of work; with CSV that leaves
 # all large files to a few tasks while the others idle over the small ones.
@@ -26,7 +33,7 @@ EVEN_TASKS = {"spark.sql.files.openCostInBytes": "64k"}
 _FINISHED = "*.csv"
 
 # What Spark puts before the name of an upload that `restore_trip_files` writes.
-_RESTORED = "/file_name="
+_RESTORED = "file_name="
 
 
 def finished_uploads(spark: SparkSession, folder: str) -> list[str]:
@@ -45,7 +52,7 @@ def watch_trip_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream what `read_trip_files` reads, taking each new file once."""
-    reader = spark.readStream.options(**ANY_FILE_AGE)
+    reader = spark.readStream.options(**ANY_FILE_AGE, **ANY_FILE_NAME)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _load(spark, reader, folder)
@@ -78,15 +85,27 @@ def _load(
     pattern = f"{files.literal(folder)}/{_FINISHED}"
     with job_settings(spark):
         fields = reader.schema(TEXT_FIELDS).options(**CSV_OPTIONS).csv(pattern)
-    return fields.withColumn("file_name", _upload_name(spark, folder))
+    entries = fields.withColumn("file_name", _folder_entry(files.depth(spark, folder)))
+    return entries.withColumn("file_name", _upload_name(F.col("file_name")))
 
 
-def _upload_name(spark: SparkSession, folder: str) -> Column:
-    """The name of the entry of `folder` that a row was read from."""
+def _folder_entry(depth: int) -> Column:
+    """The piece of a row's file URI that follows a folder at some depth."""
     uri = F.col("_metadata.file_path")
     # `file:/a` has one piece before its first folder, and `hdfs://host/a` has three.
     before_folders = F.when(F.substring_index(uri, "/", 2).endswith("/"), 3).otherwise(1)
-    pieces = before_folders + files.depth(spark, folder) + 1
-    upload = F.call_function("substring_index", uri, F.lit("/"), pieces)
-    name = F.substring_index(F.substring_index(upload, _RESTORED, -1), "/", -1)
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    entry = F.call_function("substring_index", uri, F.lit("/"), before_folders + depth + 1)
+    return F.substring_index(entry, "/", -1)
+
+
+def _upload_name(entry: Column) -> Column:
+    """Undo the escapes of the URI, and for a restored upload those of its folder name too."""
+    restored = F.substr(entry, F.lit(len(_RESTORED) + 1))
+    return F.when(entry.startswith(_RESTORED), _unescape(restored, 2)).otherwise(_unescape(entry))
+
+
+def _unescape(text: Column, times: int = 1) -> Column:
+    decoded = text
+    for _ in range(times):
+        decoded = F.try_url_decode(F.replace(decoded, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(text.contains("%"), decoded), text)

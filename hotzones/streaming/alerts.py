@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from hotzones.defaults import THRESHOLD
 from hotzones.functions.clock import MINUTE, instant, micros, shift
 from hotzones.operators.decoding import decode_records, is_hot_or_invalid
 from hotzones.operators.lookup import Lookup
-from hotzones.operators.readings import THRESHOLD, alert_message, hot, identified
+from hotzones.operators.readings import alert_message, hot, identified
 from hotzones.operators.throttle import (
     INSTANTS,
     THROTTLED_ALERTS,

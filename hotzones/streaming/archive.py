@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hotzones import files
-from hotzones.functions.clock import BATCH_INTERVAL, HOUR, MINUTE, floor_time, instant
+from hotzones.defaults import BATCH_INTERVAL, RETENTION
+from hotzones.functions.clock import HOUR, MINUTE, floor_time, instant
 from hotzones.operators.readings import recent_bounds
 from hotzones.operators.windows import time_range
 from hotzones.schemas import READINGS, RECORDS
@@ -78,7 +79,7 @@ class History(Archive):
     schema: str = field(default=READINGS, init=False)
     period: timedelta = 15 * MINUTE
 
-    def recent(self, keep: timedelta = MINUTE, batch: timedelta = BATCH_INTERVAL) -> DataFrame:
+    def recent(self, keep: timedelta = RETENTION, batch: timedelta = BATCH_INTERVAL) -> DataFrame:
         """Read the last `keep` up to `as_of`, the end of the newest reading's batch interval.
 
         The result is a snapshot, and only the periods that it overlaps are scanned.
@@ -92,9 +93,9 @@ class History(Archive):
             .withColumn("as_of", as_of)
         )
 
-    def sql(self, statement: str, keep: timedelta = MINUTE, view: str = RECENT_VIEW) -> DataFrame:
-        """Bring the view of `recent` readings up to date and run a statement on it."""
-        self.recent(keep).createOrReplaceTempView(view)
+    def sql(self, statement: str, keep: timedelta = RETENTION) -> DataFrame:
+        """Bring the view `recent_readings` up to date and run a statement on it."""
+        self.recent(keep).createOrReplaceTempView(RECENT_VIEW)
         return self.spark.sql(statement)
 
     def _latest_arrival(self, history: DataFrame) -> int:

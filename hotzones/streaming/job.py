@@ -12,12 +12,17 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hotzones.functions.clock import BATCH_INTERVAL, DAY, interval
-from hotzones.runtime import job_settings
+from hotzones.defaults import BATCH_INTERVAL
+from hotzones.functions.clock import DAY, interval
+from hotzones.runtime import SHUFFLE_PARTITIONS, configured, job_settings
 
 # As the interval of `StreamJob.start`: begin a micro-batch as soon as there is input.
 WITHOUT_PAUSE = timedelta(0)
 
+# For jobs whose state grows with time alone. Each shuffle partition is a state store that commits
+# files in every micro-batch, so the thousands that suit a cluster's batch work would be wasted.
+FEW_STATE_STORES = {SHUFFLE_PARTITIONS: "8"}
+
 _POLL_SECONDS = 0.02
 
 
@@ -33,8 +38,9 @@ class StreamJob(ABC):
     root: str
     app_name: str
 
-    # What this kind of job adds to `runtime.SPARK_DEFAULTS`.
+    # What this kind of job adds to `runtime.SPARK_DEFAULTS`, and what it sets in any case.
     _SPARK_DEFAULTS: ClassVar[dict[str, str]] = {}
+    _SPARK_OVERRIDES: ClassVar[dict[str, str]] = {}
 
     @property
     def folder(self) -> str:
@@ -71,7 +77,8 @@ class StreamJob(ABC):
     def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         # A query copies the session's settings as it starts.
-        with job_settings(stream.sparkSession, self._SPARK_DEFAULTS):
+        spark = stream.sparkSession
+        with job_settings(spark, self._SPARK_DEFAULTS), configured(spark, self._SPARK_OVERRIDES):
             return writer.trigger(**trigger).start()
 
 
@@ -123,6 +130,11 @@ def await_next_batch(query: StreamingQuery) -> None:
     _wait(query, lambda: _last_batch_start(query) > called)
 
 
+def await_drained(query: StreamingQuery) -> None:
+    """After `await_next_batch`, wait until a micro-batch finds nothing in the first source."""
+    _wait(query, lambda: not query.lastProgress.sources[0].numInputRows)
+
+
 def _is_idle(query: StreamingQuery) -> bool:
     return not query.status["isTriggerActive"]
 

@@ -14,9 +14,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hotzones.defaults import PLACES, THRESHOLD
 from hotzones.functions.clock import MINUTE, instant, micros
-from hotzones.operators.ranking import PLACES, rank_candidates, window_candidates
-from hotzones.operators.readings import THRESHOLD, hot
+from hotzones.operators.ranking import rank_candidates, window_candidates
+from hotzones.operators.readings import hot
 from hotzones.operators.windows import HEAT_WINDOWS, WINDOW, SlidingWindows, time_range
 from hotzones.runtime import cached, run_together
 from hotzones.schemas import READING_COLUMNS, READINGS

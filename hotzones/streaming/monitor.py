@@ -11,10 +11,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotzones.functions.clock import MINUTE, instant, micros
+from hotzones.defaults import PLACES, PLACES_SHOWN, RETENTION, THRESHOLD
+from hotzones.functions.clock import instant, micros
 from hotzones.operators.decoding import decode_records, is_hot_or_invalid
-from hotzones.operators.ranking import PLACES, PLACES_SHOWN, headlines
-from hotzones.operators.readings import THRESHOLD, first_per_batch, hot, recent_bounds
+from hotzones.operators.ranking import headlines
+from hotzones.operators.readings import first_per_batch, hot, recent_bounds
 from hotzones.operators.shards import shard_extents
 from hotzones.operators.windows import HEAT_WINDOWS, WINDOW, SlidingWindows, time_range
 from hotzones.runtime import cached, run_together
@@ -59,7 +60,7 @@ class SensorMonitor(MicroBatchJob):
     places: int = PLACES
     shown: int = PLACES_SHOWN
     delay: timedelta = timedelta(0)
-    keep: timedelta = MINUTE
+    keep: timedelta = RETENTION
     wall_clock: bool = False
     echo: bool = False
     start_point: StartPoint | None = None

@@ -13,9 +13,13 @@ from hotzones.operators.lookup import Lookup
 from hotzones.operators.shards import first_deliveries
 from hotzones.runtime import cached
 from hotzones.schemas import RECORD_COLUMNS, RECORDS
+from hotzones.sinks.batch_log import BatchLog
 from hotzones.sinks.keyed_table import KeyedTable
 from hotzones.streaming.job import MicroBatchJob
 
+_IDENTITY = ["seq", "shard_id"]
+_DELIVERIES = "seq bigint, shard_id string, arrival_ts timestamp"
+
 
 @dataclass
 class UniqueRecords(MicroBatchJob):
@@ -24,45 +28,58 @@ class UniqueRecords(MicroBatchJob):
     `dropDuplicates` would hold every identity in the state store for ever, and keep whichever
     delivery it met first. Here the table itself is the memory: a delivery is written only if the
     table has none of that record that is as early.
+
+    In the rare case that it has a later one, the delivery is also noted in a small table of
+    corrections. Readers leave out what those supersede, and need not shuffle the records.
     """
 
     def __post_init__(self):
-        self._table = KeyedTable(self.spark, f"{self.folder}/records", RECORDS, ["shard_id", "seq"])
+        spark, folder = self.spark, self.folder
+        self._records = BatchLog(spark, f"{folder}/records", f"{RECORDS}, corrects boolean")
+        self._corrections = BatchLog(spark, f"{folder}/corrections", _DELIVERIES)
 
     def read(self) -> DataFrame:
         """Read the records with their payloads."""
-        return self._table.read()
+        # A micro-batch counts once its corrections are written; the first one has none.
+        before = (self._corrections.last_batch() or 0) + 1
+        records, corrections = self._records.read(before), self._corrections.read(before)
+        is_superseded = [
+            *[records[name] == corrections[name] for name in _IDENTITY],
+            records.arrival_ts > corrections.arrival_ts,
+        ]
+        return records.join(corrections, is_superseded, "left_anti").select(*RECORD_COLUMNS)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*RECORD_COLUMNS)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        if self._table.is_new(batch_id):
-            self._table.upsert(first_deliveries(batch), batch_id)
+        fresh = first_deliveries(batch)
+        if batch_id == 0:
+            self._records.write(fresh.withColumn("corrects", F.lit(False)), batch_id)
             return
-        with cached(first_deliveries(batch)) as fresh:
-            lowest = fresh.groupBy("shard_id").agg(F.min("seq").alias("since"))
-            with Lookup(lowest, "shard_id") as starts:
-                stored = self._stored_from(starts, batch_id)
-                known = [
-                    fresh.shard_id == stored.known_shard,
-                    fresh.seq == stored.known_seq,
-                    fresh.arrival_ts >= stored.known_ts,
-                ]
-                self._table.upsert(fresh.join(stored, known, "left_anti"), batch_id)
-
-    def _stored_from(self, starts: Lookup, batch_id: int) -> DataFrame:
-        """The stored deliveries whose `seq` is at least the `since` of their shard.
+        lowest = fresh.groupBy("shard_id").agg(F.min("seq").alias("since"))
+        with cached(fresh), Lookup(lowest, "shard_id") as starts:
+            unseen = (
+                fresh.join(self._known_from(starts, batch_id), _IDENTITY, "left")
+                .where("known_ts IS NULL OR arrival_ts < known_ts")
+                .withColumn("corrects", F.col("known_ts").isNotNull())
+            )
+            self._records.write(unseen, batch_id)
+        self._corrections.write(self._records.read_batch(batch_id).where("corrects"), batch_id)
+
+    def _known_from(self, starts: Lookup, batch_id: int) -> DataFrame:
+        """The `known_ts` of the stored records whose `seq` is at least the `since` of their shard.
 
         The bound over all shards lets the scan skip old files; the bound per shard then keeps the
         rest of the table out of the shuffle.
         """
         (lowest,) = starts.table.agg(F.min("since")).first()
-        stored = self._table.versions(batch_id).where(F.col("seq") >= F.lit(lowest))
+        stored = self._records.read(before=batch_id).where(F.col("seq") >= F.lit(lowest))
         return (
             starts.attach_to(stored, spread_by=["seq"])
             .where(F.col("seq") >= F.col("since"))
-            .selectExpr("shard_id AS known_shard", "seq AS known_seq", "arrival_ts AS known_ts")
+            .groupBy(*_IDENTITY)
+            .agg(F.min("arrival_ts").alias("known_ts"))
         )
 
 

@@ -12,9 +12,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hotzones.defaults import THRESHOLD
 from hotzones.functions.clock import instant, micros, shift
 from hotzones.operators import spans
-from hotzones.operators.readings import THRESHOLD, hot, identified
+from hotzones.operators.readings import hot, identified
 from hotzones.operators.windows import time_range
 from hotzones.runtime import cached
 from hotzones.sinks.keyed_table import KeyedTable

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hotzones.defaults import HOT_VIEW, THRESHOLD
 from hotzones.functions.clock import instant, micros
 from hotzones.operators.lookup import Lookup
-from hotzones.operators.readings import THRESHOLD, hot
+from hotzones.operators.readings import hot
 from hotzones.operators.windows import (
     HEAT_WINDOWS,
     WINDOW,
@@ -23,8 +24,6 @@ from hotzones.sinks.batch_log import BatchLog
 from hotzones.sources.tables import local_table
 from hotzones.streaming.job import MicroBatchJob
 
-HOT_VIEW = "hot_sensors"
-
 
 @dataclass
 class _StatementJob(MicroBatchJob):

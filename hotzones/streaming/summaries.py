@@ -14,13 +14,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotzones.functions.clock import BATCH_INTERVAL
+from hotzones.defaults import BATCH_INTERVAL, THRESHOLD
 from hotzones.operators import summaries
-from hotzones.operators.readings import THRESHOLD, first_per_batch, hot, latest_per_sensor
+from hotzones.operators.readings import first_per_batch, hot, latest_per_sensor
 from hotzones.operators.windows import HEAT_WINDOWS, WINDOW, WINDOW_COLUMNS, SlidingWindows
 from hotzones.schemas import READINGS
 from hotzones.sinks.keyed_table import KeyedTable
-from hotzones.streaming.job import MicroBatchJob, with_lateness
+from hotzones.streaming.job import FEW_STATE_STORES, MicroBatchJob, with_lateness
 
 _SENSOR_STATES = (
     "sensor_id string, last_ts timestamp, temperature int, status string, "
@@ -40,6 +40,8 @@ class Heartbeat(MicroBatchJob):
     batch: timedelta = BATCH_INTERVAL
     allowed_lateness: timedelta | None = None
 
+    _SPARK_OVERRIDES = FEW_STATE_STORES
+
     def __post_init__(self):
         schema = f"batch_end timestamp, {READINGS}"
         self._table = KeyedTable(self.spark, f"{self.folder}/heartbeat", schema, ["batch_end"])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from hotzones.defaults import PLACES
 from hotzones.functions.clock import HOUR, MINUTE, interval, utc_month
 from hotzones.functions.fields import ANY_TIME
 from hotzones.operators.centers import Centers
@@ -18,13 +19,12 @@ from hotzones.operators.pickups import (
     check_pickups,
     checked_pickups_schema,
 )
-from hotzones.operators.ranking import PLACES
 from hotzones.operators.windows import WINDOW, SlidingWindows
 from hotzones.schemas import PICKUP_COLUMNS
 from hotzones.sinks.keyed_table import KeyedTable
 from hotzones.sinks.quarantine import TableWithQuarantine
 from hotzones.sources.trip_files import EVEN_TASKS
-from hotzones.streaming.job import MicroBatchJob, StreamJob, with_lateness
+from hotzones.streaming.job import FEW_STATE_STORES, MicroBatchJob, StreamJob, with_lateness
 
 DEMAND_WINDOWS = SlidingWindows(length=HOUR, slide=10 * MINUTE)
 
@@ -89,6 +89,8 @@ class HourlyDemand(MicroBatchJob):
     centers: Centers
     allowed_lateness: timedelta | None = None
 
+    _SPARK_OVERRIDES = FEW_STATE_STORES
+
     def __post_init__(self):
         schema = "hour_start timestamp, prediction int, pickups bigint, last_pickup timestamp"
         key = ["hour_start", "prediction"]

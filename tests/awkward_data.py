@@ -59,6 +59,7 @@ LINES = {
     "2024-03-05 17:45:00,36.6,-41.6": "field_count",
     "2024-03-05 17:45:00,36.6,-41.6,B01,": "field_count",
     "2024-03-05 17:45:00,36.6,-41.6,B01,spare": "field_count",
+    "2024-03-05 17:45:00,36.6,-41.6,B01" + "," * 30_000: "field_count",
     "# export interrupted": "field_count",
     ",,,": "bad_time",
     "when,latitude,longitude,dispatcher": "bad_time",

@@ -56,6 +56,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in columns]))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan of a result."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Order by the exact values first, so that rounding errors cannot reorder rows."""
     exact = [(False, 0) if v is None or isinstance(v, float) else (True, v) for v in row]

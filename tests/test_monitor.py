@@ -185,7 +185,8 @@ def test_final_rankings_divert_what_comes_after_the_delay(spark, tmp_path):
         **dict.fromkeys([22, 24], [3, 4]),
         26: [4],
     }
-    assert_same_rows(new_job().late_readings().select("seq", "closed_until"), [(3, at(6)), (5, at(6))])
+    diverted = new_job().late_readings().select("seq", "closed_until")
+    assert_same_rows(diverted, [(3, at(6)), (5, at(6))])
 
 
 def test_the_cutoff_changes_only_windows_that_a_reading_came_too_late_for(spark, sample_dir):

@@ -3,7 +3,7 @@
 import pytest
 
 from hotzones.plans.catalog import all_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 QUERIES = {name: query for name, query in all_queries().items() if query.sql}
 
@@ -14,7 +14,7 @@ UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalP
 def test_query_matches_its_sql(spark, data_dir, name):
     result = QUERIES[name].run(spark, data_dir)
     assert_matches_sql(result, QUERIES[name].sql, data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(result)
     assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
     assert not spark.streams.active
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()

@@ -19,7 +19,7 @@ from hotzones.streaming.spans import HotEpisodes, SensorSilences
 from hotzones.streaming.statements import BatchQuery, WindowQuery
 from hotzones.streaming.trips import BusiestZones, HourlyDemand
 from tests import awkward_data
-from tests.support import Inbox, assert_matches_sql, at, fail_after_writing, rows_of
+from tests.support import Inbox, assert_matches_sql, at, fail_after_writing, plan_of, rows_of
 
 CURRENT = Centers.of(
     {no: point for name, no, *point in awkward_data.TABLES["saved_centers"] if name == "current"}
@@ -99,6 +99,16 @@ def test_a_redelivery_is_not_written_again(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/unique/records/*").count() == 1
 
 
+def test_earlier_deliveries_correct_a_record_and_reading_needs_no_shuffle(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", RECORDS)
+    job = UniqueRecords(spark, str(tmp_path), "unique")
+    for second in (30, 20, 25, 10):
+        inbox.send([(1, "shard", at(second), "key", b"payload")])
+        job.catch_up(inbox.stream)
+    assert rows_of(job.read()) == [(1, "shard", at(10), "key", b"payload")]
+    assert "hashpartitioning" not in plan_of(job.read())
+
+
 def test_a_replayed_micro_batch_replaces_its_sql_result(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", READINGS)
     new_job = partial(BatchQuery, spark, str(tmp_path), "sql")

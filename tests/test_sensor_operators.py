@@ -16,7 +16,7 @@ from hotzones.plans.readings import window_top_readings
 from hotzones.schemas import READINGS
 from hotzones.sources.tables import local_table, read_table
 from tests import awkward_data
-from tests.support import ORIGIN, assert_matches_sql, assert_same_rows, at
+from tests.support import ORIGIN, assert_matches_sql, assert_same_rows, at, plan_of
 
 HOT_ROWS = [row for row in awkward_data.TABLES["sensor_readings"] if (row[4] or 0) > 100]
 
@@ -67,7 +67,7 @@ def test_windows_cannot_leave_gaps():
 
 
 def test_rankings_filter_in_the_scan_and_cut_before_each_shuffle(spark, sample_dir):
-    plan = window_top_readings(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(window_top_readings(spark, sample_dir))
     assert "GreaterThan(temperature,100)" in plan
     assert plan.count("Exchange") == plan.count("row_number(), 5, Partial") == 2
 
@@ -89,7 +89,11 @@ def test_a_pause_of_exactly_the_gap_does_not_end_a_span(spark):
     times = [0, 20, 40, 60.000001, 61, 200]
     rows = [(seq, "shard", at(time), "s", 100 + seq, "OK") for seq, time in enumerate(times)]
     found = spans.find_spans(local_table(spark, rows, READINGS), seconds(20))
-    expected = [(at(0), at(40), 3, 102), (at(60.000001), at(61), 2, 104), (at(200), at(200), 1, 105)]
+    expected = [
+        (at(0), at(40), 3, 102),
+        (at(60.000001), at(61), 2, 104),
+        (at(200), at(200), 1, 105),
+    ]
     assert_same_rows(found.select("first_ts", "last_ts", "readings", "peak_temperature"), expected)
 
 

@@ -16,12 +16,18 @@ from hotzones.operators.pickups import faulty_lines, parse_pickups, resent_files
 from hotzones.plans import trip_files
 from hotzones.sinks.versions import load_kmeans
 from hotzones.sources.tables import local_table
-from hotzones.sources.trip_files import TEXT_FIELDS, read_trip_files, watch_trip_files
+from hotzones.sources.trip_files import (
+    TEXT_FIELDS,
+    read_trip_files,
+    restore_trip_files,
+    watch_trip_files,
+)
 from hotzones.streaming.trips import TripLoader, TripScorer
 from tests import awkward_data, geometry
 from tests.support import assert_same_rows, rows_of, run_sql
 
 LOCATED = "WHERE lat IS NOT NULL AND lon IS NOT NULL"
+ODD_NAMES = ("plain.csv", "week[1].csv", "{a,b}*?.csv", "x=1#2.csv", "50% + more.csv", "%41.csv")
 
 
 @pytest.fixture
@@ -76,7 +82,8 @@ def test_files_are_loaded_once_and_only_when_finished(spark, tmp_path):
     model = Centers.of({0: (0.0, 0.0), 1: (36.0, -41.0)})
 
     def restart():
-        jobs = TripLoader(spark, str(tmp_path), "load"), TripScorer(spark, str(tmp_path), "s", model)
+        root = str(tmp_path)
+        jobs = TripLoader(spark, root, "load"), TripScorer(spark, root, "score", model)
         for job in jobs:
             job.catch_up(watch_trip_files(spark, str(folder)))
         return jobs
@@ -115,6 +122,23 @@ def test_an_upload_with_an_old_modification_time_is_not_missed(spark, tmp_path):
     assert_same_rows(loader.read().select("file_name"), [("new.csv",), ("from-backup.csv",)])
 
 
+def test_pattern_characters_in_a_name_load_nothing_twice(spark, tmp_path):
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+    for name in ODD_NAMES:
+        (folder / name).write_text("2024-06-30 23:59:59,36.5,-41.5,B\n")
+    loader = TripLoader(spark, str(tmp_path), "load")
+    loader.catch_up(watch_trip_files(spark, str(folder)))
+    assert_same_rows(loader.read().select("file_name"), list(zip(ODD_NAMES)))
+
+
+def test_restored_uploads_keep_their_names(spark, tmp_path):
+    lines = local_table(spark, zip(ODD_NAMES, "abcdef"), "file_name string, line string")
+    restore_trip_files(lines, str(tmp_path / "uploads"))
+    restored = read_trip_files(spark, str(tmp_path / "uploads"))
+    assert_same_rows(restored.select("file_name", "dt"), lines)
+
+
 def test_a_resent_file_has_the_same_lines_equally_often(spark):
     contents = {"a": "xxy", "b": "yxx", "c": "xyy", "d": "xy", "e": "xxy", "f": "zzy"}
     lines = [(name, line) for name, text in contents.items() for line in text]
@@ -162,7 +186,8 @@ def test_a_run_writes_reports_export_and_model_and_the_next_replaces_them(spark,
         counts = run.report(name).drop("row_no")
         assert sum(row[-1] for row in rows_of(counts)) == len(held_out)
     assert spark.table("scored_trips").count() == len(held_out)
-    assert run.scored.count() + run.quarantine.count() == read_trip_files(spark, str(uploads)).count()
+    lines = read_trip_files(spark, str(uploads)).count()
+    assert run.scored.count() + run.quarantine.count() == lines
 
     parts = Path(run.folder).glob("export/*.json")
     exported = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
