@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _java_class(spark: SparkSession, name: str):
@@ -35,6 +35,11 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(joined.split("\0"))
 
 
+def count_inputs(table: DataFrame) -> int:
+    """Count the files that a table is read from, without fetching their names from the JVM."""
+    return len(table._jdf.inputFiles())
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Tell whether `path` exists and is not a folder."""
     fs, hadoop_path = _resolve(spark, path)

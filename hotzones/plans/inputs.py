@@ -30,7 +30,7 @@ def replay(job: StreamJob, data_dir: str, name: str, restarts: int = 0) -> None:
     is streamed where it lies; only one with too few files to stop between them is first cut up.
     """
     spark, starts = job.spark, restarts + 1
-    if restarts and len(read_table(spark, data_dir, name).inputFiles()) < starts:
+    if restarts and files.count_inputs(read_table(spark, data_dir, name)) < starts:
         with installments(spark, data_dir, name, starts) as feed:
             for _ in feed.deliver():
                 job.catch_up(feed.stream)

@@ -74,13 +74,10 @@ class BatchLog:
         writes = [w for w in self._finished_writes() if w.first == w.last == batch_id]
         return self._load(self._spark, _current(writes))
 
-    def is_new(self, batch_id: int) -> bool:
-        """Tell whether nothing was written before a micro-batch."""
-        return not _current(self._finished_writes(), batch_id)
-
-    def last_batch(self) -> int | None:
-        """Find the newest micro-batch that was written, if any."""
-        return max((write.last for write in self._finished_writes()), default=None)
+    def batches(self, before: int | None = None) -> range:
+        """List the micro-batches that `read` would return."""
+        writes = _current(self._finished_writes(), before)
+        return range(writes[0].first, writes[-1].last + 1) if writes else range(0)
 
     def _finished_writes(self) -> list[_Write]:
         writes = []

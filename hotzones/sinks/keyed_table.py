@@ -66,7 +66,7 @@ class KeyedTable:
 
     def is_new(self, batch_id: int) -> bool:
         """Tell whether nothing was written before a micro-batch."""
-        return self._log.is_new(batch_id)
+        return not self._log.batches(before=batch_id)
 
     def read(self, where: Column | None = None, before: int | None = None) -> DataFrame:
         """Read the table, now or as it was `before` a micro-batch.
@@ -75,10 +75,9 @@ class KeyedTable:
         hold for the row that superseded it, as any condition on the key does.
         """
         rows = self._log.read(before)
-        is_single_write = len({path.rpartition("/")[0] for path in rows.inputFiles()}) <= 1
         if where is not None:
             rows = rows.where(where)
-        current = rows if is_single_write else self._winners(rows)
+        current = self._winners(rows) if len(self._log.batches(before)) > 1 else rows
         return current.where("NOT deleted").selectExpr(*self.columns)
 
     def _winners(self, rows: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, min_batches: int =
         parent, _, file_name = path.rpartition("/")
         path, file_count = f"{files.literal(parent)}/{{{file_name}}}", 1
     else:
-        file_count = len(read_table(spark, folder, name).inputFiles())
+        file_count = files.count_inputs(read_table(spark, folder, name))
     reader = spark.readStream.schema(TABLES[name]).format("parquet").options(**ANY_FILE_AGE)
     return reader.load(path, maxFilesPerTrigger=files_per_batch(spark, file_count, min_batches))
 
@@ -50,7 +50,7 @@ class Installments:
         self._spark = table.sparkSession
         self._folder = folder
         self._count = count
-        rows_per_part = max(1.0, table.count() / max(1, len(table.inputFiles())) / count)
+        rows_per_part = max(1.0, table.count() / max(1, files.count_inputs(table)) / count)
         part = F.least(F.floor(F.col("_metadata.row_index") / rows_per_part), F.lit(count - 1))
         table.withColumn("part", part).write.partitionBy("part").parquet(f"{folder}/waiting")
         self.stream = (

@@ -41,7 +41,7 @@ class UniqueRecords(MicroBatchJob):
     def read(self) -> DataFrame:
         """Read the records with their payloads."""
         # A micro-batch counts once its corrections are written; the first one has none.
-        before = (self._corrections.last_batch() or 0) + 1
+        before = max(1, self._corrections.batches().stop)
         records, corrections = self._records.read(before), self._corrections.read(before)
         is_superseded = [
             *[records[name] == corrections[name] for name in _IDENTITY],

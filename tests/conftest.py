@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from hotzones.schemas import TABLES
+from hotzones.sinks import batch_log
 from tests import awkward_data
 from tests.support import write_parquet
 
@@ -56,3 +57,8 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def frequent_compaction(monkeypatch):
+    monkeypatch.setattr(batch_log, "COMPACTION_SPANS", (2, 4))

@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from hotzones.plans import monitoring, reading_streams, readings, sql_parts
@@ -87,6 +88,7 @@ def test_windows_come_out_once_and_also_while_only_cool_readings_arrive(spark, t
     assert rows_written() == 69 + sum(map(len, revised.values()))
 
 
+@pytest.mark.usefixtures("frequent_compaction")
 def test_all_outputs_survive_disorder_and_a_crash(spark, awkward_dir, tmp_path):
     rows = awkward_data.TABLES["sensor_records"]
     rows = random.Random(0).sample(rows, len(rows))
@@ -168,6 +170,7 @@ def test_the_live_rehearsal_sees_the_whole_stream(spark, awkward_dir):
     assert rankings.where(F.col("temperature") == awkward_data.INT_MAX).count() >= 10
 
 
+@pytest.mark.usefixtures("frequent_compaction")
 def test_final_rankings_divert_what_comes_after_the_delay(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", READINGS)
     new_job = partial(FinalRankings, spark, str(tmp_path), "app", timedelta(seconds=10))

@@ -60,6 +60,7 @@ JOBS = {
 }
 
 
+@pytest.mark.usefixtures("frequent_compaction")
 @pytest.mark.parametrize(("table", "name"), [(t, name) for t in JOBS for name in JOBS[t]])
 def test_result_is_independent_of_delivery(spark, awkward_dir, tmp_path, table, name):
     make_job, statement = JOBS[table][name]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from hotzones import files
 from hotzones.runtime import SPARK_DEFAULTS, job_settings
-from hotzones.sinks import batch_log
 from hotzones.sinks.batch_log import BatchLog
 from hotzones.sinks.keyed_table import KeyedTable
 from hotzones.sinks.versions import Versions
@@ -24,11 +23,6 @@ def rows(spark):
     return lambda *values: local_table(spark, values, SCHEMA)
 
 
-@pytest.fixture
-def frequent_compaction(monkeypatch):
-    monkeypatch.setattr(batch_log, "COMPACTION_SPANS", (2, 4))
-
-
 def test_writing_a_micro_batch_again_replaces_it(spark, tmp_path, rows):
     log = BatchLog(spark, str(tmp_path / "odd [name]-1"), SCHEMA)
     assert_same_rows(log.read(), [])
