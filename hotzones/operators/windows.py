@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotzones.defaults import BATCH_INTERVAL, WINDOW_LENGTH
-from hotzones.functions.clock import floor_time, interval, interval_end, micros, shift
+from hotzones.functions.clock import floor_time, interval_end, micros, shift
 
 WINDOW = "window_start timestamp, window_end timestamp"
 WINDOW_COLUMNS = ("window_start", "window_end")
@@ -50,12 +50,21 @@ class SlidingWindows:
         return shift(interval_end(shift(ts, -self.length), self.slide), self.length)
 
     def spread(self, rows: DataFrame, ts: str = "arrival_ts") -> DataFrame:
-        """Repeat each row for every window that holds its time, the window's bounds in front."""
-        window = F.window(ts, interval(self.length), interval(self.slide))
-        return rows.select(window.alias("_window"), "*").select(
-            F.col("_window.start").alias("window_start"),
-            F.col("_window.end").alias("window_end"),
-            *rows.columns,
+        """Repeat each row for every window that holds its time, the window's bounds in front.
+
+        The rows are those of `F.window`. That function plans and compiles a projection for each
+        overlapping window, in every micro-batch; a single generator is quicker.
+        """
+        length, slide = micros(self.length), micros(self.slide)
+        start = f"unix_micros({ts}) - pmod(unix_micros({ts}), {slide}) - _back"
+        return (
+            rows.selectExpr(f"explode(sequence(0L, {length - 1}L, {slide}L)) AS _back", "*")
+            .selectExpr(
+                f"timestamp_micros({start}) AS window_start",
+                f"timestamp_micros({start} + {length}) AS window_end",
+                "* EXCEPT (_back)",
+            )
+            .where(f"{ts} < window_end")
         )
 
 

@@ -64,12 +64,13 @@ class Leaderboard:
         """
         oldest = min(after, revise_after)
         candidates = self._candidates.read().where(self._in_window_after(oldest))
+        # As a condition on the start, by which windows are grouped, this precedes the shuffle.
+        end = f"unix_micros(window_start) + {micros(self._windows.length)}"
         return (
             rank_candidates(candidates, self._windows, self._places)
-            .selectExpr("*", "unix_micros(window_end) AS ends")
-            .where(f"ends > {oldest} AND ends <= {until}")
+            .where(f"{end} > {oldest} AND {end} <= {until}")
             .selectExpr("*", "max(batch_id) OVER (PARTITION BY window_start) AS changed_in")
-            .where(f"ends > {after} OR changed_in >= {batch_id}")
+            .where(f"{end} > {after} OR changed_in >= {batch_id}")
         )
 
     def publish(self, rankings: DataFrame, batch_id: int) -> None:

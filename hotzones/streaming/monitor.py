@@ -160,9 +160,6 @@ class SensorMonitor(MicroBatchJob):
                 lambda: self._positions.advance(shards.where(is_record()), batch_id),
             )
             self._clock.record(tick)
-            if self.echo:
-                newest_first = headlines(rankings, self.shown).orderBy(F.desc("window_end"), "rank")
-                newest_first.limit(self.shown).show()
 
     def _store_readings(self, batch: DataFrame, tick: Tick) -> None:
         """Write all that the monitor keeps of the records; only then may the positions move on."""
@@ -183,10 +180,15 @@ class SensorMonitor(MicroBatchJob):
             )
 
     def _publishing(self, rankings: DataFrame, batch_id: int) -> list[Callable[[], None]]:
-        return [
+        actions = [
             partial(self._board.publish, rankings, batch_id),
             lambda: self._headlines.upsert(headlines(rankings, self.shown), batch_id),
         ]
+        return [*actions, partial(self._print_newest, rankings)] if self.echo else actions
+
+    def _print_newest(self, rankings: DataFrame) -> None:
+        newest_first = headlines(rankings, self.shown).orderBy(F.desc("window_end"), "rank")
+        newest_first.limit(self.shown).show()
 
     def _is_recent(self, now: int) -> Column:
         since, _ = recent_bounds(now, self.keep, self.windows.slide)

@@ -61,6 +61,14 @@ def test_windows_need_not_be_a_multiple_of_their_slide(spark, length, slide, pla
     assert ends.where(F.col("end") != windows.first_end("arrival_ts")).count() == 0
 
 
+@pytest.mark.parametrize(("length", "slide"), [(20, 2), (7, 3), (5, 5)])
+def test_windows_are_those_of_spark_also_before_the_epoch(spark, length, slide):
+    times = spark.range(-30, 30).selectExpr("timestamp_millis(nullif(id, 9) * 500) AS arrival_ts")
+    window = F.window("arrival_ts", f"{length} seconds", f"{slide} seconds")
+    expected = times.select(window, "arrival_ts").select("window.*", "arrival_ts")
+    assert_same_rows(SlidingWindows(seconds(length), seconds(slide)).spread(times), expected)
+
+
 def test_windows_cannot_leave_gaps():
     with pytest.raises(ValueError, match="slide"):
         SlidingWindows(seconds(2), seconds(3))
