@@ -162,7 +162,6 @@ def refine(
     With a `tolerance` it ends early, after the first iteration that moves no center further.
     """
 
-
     def run(points: DataFrame) -> list[Iteration]:
         trace = []
         for _ in range(iterations):

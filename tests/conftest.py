@@ -11,6 +11,8 @@ from hotzones.sinks import batch_log
 from tests import awkward_data
 from tests.support import write_parquet
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,6 +22,10 @@ def spark():
         # A half-hour offset with daylight saving exposes any result that depends on the zone.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")
+        # Thousands of tiny jobs spend their time compiling and in calls to the JVM.
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
