@@ -18,12 +18,12 @@ from hotzones.operators.pickups import (
     check_pickups,
     checked_pickups_schema,
 )
-from hotzones.runtime import cached, job_settings, run_together
+from hotzones.runtime import EVEN_TASKS, cached, job_settings, run_together
 from hotzones.schemas import PICKUP_COLUMNS
 from hotzones.sinks.json_export import export_json
 from hotzones.sinks.quarantine import TableWithQuarantine
 from hotzones.sinks.versions import Versions, save_kmeans
-from hotzones.sources.trip_files import EVEN_TASKS, read_trip_files
+from hotzones.sources.trip_files import read_trip_files
 
 REPORTS = ("by_slot_and_zone", "by_hour_and_zone", "by_zone", "sql_by_zone", "sql_by_hour")
 

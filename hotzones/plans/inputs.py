@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hotzones import files
 from hotzones.operators.centers import Centers, load_model
+from hotzones.runtime import job_settings
 from hotzones.sources.replay import Installments, stream_table
 from hotzones.sources.tables import read_table
 from hotzones.sources.trip_files import restore_trip_files
@@ -23,6 +24,15 @@ def output_folder(spark: SparkSession) -> str:
     return files.scratch_folder(spark, "query").path
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows as a table in a new `output_folder`, and read them from there."""
+    spark = rows.sparkSession
+    path = f"{output_folder(spark)}/{name}"
+    with job_settings(spark):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def replay(job: StreamJob, data_dir: str, name: str, restarts: int = 0) -> None:
     """Run a streaming job over the whole of a stored table.
 

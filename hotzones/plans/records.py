@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hotzones import files
 from hotzones.operators import decoding, shards
 from hotzones.plans import sql_parts as sql
-from hotzones.plans.inputs import output_folder, replay
+from hotzones.plans.inputs import output_folder, replay, stored
+from hotzones.runtime import EVEN_TASKS, job_settings
 from hotzones.schemas import RECORDS
 from hotzones.sources.replay import publish_by_shard
 from hotzones.sources.tables import read_table
@@ -37,7 +38,7 @@ FROM sensor_records GROUP BY ALL"""
 def shard_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge one stream of files per shard, however many there are, keeping every delivery."""
     merged = Archive(spark, output_folder(spark), "merged", RECORDS)
-    with files.scratch_folder(spark, "shards") as folder:
+    with files.scratch_folder(spark, "shards") as folder, job_settings(spark, EVEN_TASKS):
         source = publish_by_shard(read_table(spark, data_dir, _TABLE), folder)
         merged.catch_up(source.read(spark))
     return merged.read().select(*_ENVELOPE, shards.payload_bytes())
@@ -79,10 +80,7 @@ SENSOR_DECODE_SQL = f"WITH {sql.DECODED} SELECT * FROM decoded"
 def sensor_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the undecodable records, bytes and reason, to a quarantine table and list them."""
     rejected = decoding.rejected_records(read_table(spark, data_dir, _TABLE))
-    path = f"{output_folder(spark)}/quarantine"
-    rejected.write.parquet(path)
-    quarantine = spark.read.schema(rejected.schema).parquet(path)
-    return quarantine.select(*_ENVELOPE, shards.payload_bytes(), "reason")
+    return stored(rejected, "quarantine").select(*_ENVELOPE, shards.payload_bytes(), "reason")
 
 
 SENSOR_REJECTS_SQL = f"""

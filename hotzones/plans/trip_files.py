@@ -17,7 +17,8 @@ from hotzones.operators.pickups import (
     resent_files,
 )
 from hotzones.plans import sql_parts as sql
-from hotzones.plans.inputs import output_folder, saved_model, trip_folder
+from hotzones.plans.inputs import output_folder, saved_model, stored, trip_folder
+from hotzones.runtime import EVEN_TASKS, job_settings
 from hotzones.schemas import PICKUP_COLUMNS
 from hotzones.sources.replay import files_per_batch, stream_table
 from hotzones.sources.tables import read_table
@@ -26,7 +27,6 @@ from hotzones.sources.trip_files import (
     finished_lines,
     finished_uploads,
     read_trip_files,
-    restore_trip_files,
     watch_trip_files,
 )
 from hotzones.streaming.trips import TripLoader, TripScorer
@@ -41,10 +41,9 @@ def _cluster(spark: SparkSession, data_dir: str, settings: ClusteringSettings) -
 
 
 def trips_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the pickup files into typed rows; values that cannot be read become null."""
-    folder = output_folder(spark)
-    restore_trip_files(read_table(spark, data_dir, _TABLE), folder)
-    return parse_pickups(read_trip_files(spark, folder))
+    """Load the pickup files into a typed table; values that cannot be read become null."""
+    with trip_folder(spark, data_dir) as folder, job_settings(spark, EVEN_TASKS):
+        return stored(parse_pickups(read_trip_files(spark, folder)), "pickups")
 
 
 TRIPS_CSV_LOAD_SQL = f"WITH {sql.PARSED_LINES} SELECT dt, lat, lon, base FROM parsed"
@@ -70,9 +69,7 @@ FROM dated"""
 def trip_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each faulty line, with its place and reason, to a quarantine table and return it."""
     faulty = faulty_lines(finished_lines(read_table(spark, data_dir, _TABLE)))
-    path = f"{output_folder(spark)}/quarantine"
-    faulty.write.parquet(path)
-    return spark.read.schema(faulty.schema).parquet(path)
+    return stored(faulty, "quarantine")
 
 
 TRIP_REJECTS_SQL = f"""

@@ -22,6 +22,10 @@ SPARK_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# For input files of very different sizes. Spark reckons opening a file at 4 MB of work, which
+# leaves all large files to a few tasks while the others idle over the small ones.
+EVEN_TASKS = {"spark.sql.files.openCostInBytes": "64k"}
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _MAX_CONCURRENT_ACTIONS = 8

@@ -26,10 +26,6 @@ CSV_OPTIONS = {
     "maxColumns": "200000",
 }
 
-# For jobs that read the files. Spark reckons opening a file at 4 MB of work; with CSV that leaves
-# all large files to a few tasks while the others idle over the small ones.
-EVEN_TASKS = {"spark.sql.files.openCostInBytes": "64k"}
-
 _FINISHED = "*.csv"
 
 # What Spark puts before the name of an upload that `restore_trip_files` writes.

@@ -53,7 +53,11 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> StreamingQuery:
         """Handle all that the stream has now, and return the ended query."""
-        with stopping(self._start(stream, availableNow=True)) as query:
+        # A file source takes its settings from the caller's session, not from the query's copy.
+        with (
+            job_settings(stream.sparkSession, self._SPARK_DEFAULTS),
+            stopping(self._start(stream, availableNow=True)) as query,
+        ):
             query.awaitTermination()
         return query
 

@@ -20,10 +20,10 @@ from hotzones.operators.pickups import (
     checked_pickups_schema,
 )
 from hotzones.operators.windows import WINDOW, SlidingWindows
+from hotzones.runtime import EVEN_TASKS
 from hotzones.schemas import PICKUP_COLUMNS
 from hotzones.sinks.keyed_table import KeyedTable
 from hotzones.sinks.quarantine import TableWithQuarantine
-from hotzones.sources.trip_files import EVEN_TASKS
 from hotzones.streaming.job import FEW_STATE_STORES, MicroBatchJob, StreamJob, with_lateness
 
 DEMAND_WINDOWS = SlidingWindows(length=HOUR, slide=10 * MINUTE)
