@@ -69,7 +69,8 @@ class Consumer(Archive):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         positions = ReadPositions(self.spark, self.folder, self.app_name)
-        return super()._writer(positions.unread(stream, self.start_point))
+        positions.begin(self.start_point)
+        return super()._writer(positions.unread(stream))
 
 
 @dataclass

@@ -52,7 +52,7 @@ class SensorMonitor(MicroBatchJob):
         wall_clock: Time records by when the monitor reads them, not by their `arrival_ts`, and
             publish a ranking on every slide even while nothing arrives.
         echo: Print the short form of the newest ranking after every micro-batch.
-        start_point: Where to begin without a checkpoint; by default with all that the source has.
+        start_point: Where the first start begins; by default with all that the source has.
     """
 
     threshold: int = THRESHOLD
@@ -137,8 +137,9 @@ class SensorMonitor(MicroBatchJob):
         return self.spark.sql(statement)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        if self.start_point is not None:
-            stream = self._positions.unread(stream, self.start_point)
+        if self.start_point is not None and self._clock.last() is None:
+            self._positions.begin(self.start_point)
+        stream = self._positions.unread(stream)
         if self.wall_clock:
             stream = on_wall_clock(stream)
         return stream.select(*RECORD_COLUMNS)

@@ -39,13 +39,19 @@ class ReadPositions:
             spark, f"{folder}/positions", POSITIONS, ["app_name", "shard_id"], [F.desc("seq")]
         )
 
-    def unread(self, records: DataFrame, start: StartPoint) -> DataFrame:
-        """Apply `shards.unread_records`. The first start point is stored and holds on restarts."""
+    def begin(self, start: StartPoint) -> None:
+        """Store the start point. The first one holds on all restarts."""
+        if files.is_file(self._spark, self._start_file):
+            return
+        if start.positions is not None:
+            self._table.upsert(start.positions, batch_id=-1)
+        time = (start.time or datetime.now(timezone.utc)).astimezone(timezone.utc)
+        files.write_text(self._spark, self._start_file, time.isoformat())
+
+    def unread(self, records: DataFrame) -> DataFrame:
+        """Apply `shards.unread_records` from the stored start point, if there is one."""
         if not files.is_file(self._spark, self._start_file):
-            if start.positions is not None:
-                self._table.upsert(start.positions, batch_id=-1)
-            time = (start.time or datetime.now(timezone.utc)).astimezone(timezone.utc)
-            files.write_text(self._spark, self._start_file, time.isoformat())
+            return records
         time = datetime.fromisoformat(files.read_text(self._spark, self._start_file))
         saved = self._table.read(F.col("app_name") == self._app_name, before=0)
         return unread_records(records, saved, F.lit(time))

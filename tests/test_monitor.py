@@ -144,6 +144,15 @@ def test_the_tip_of_the_first_start_holds_on_restarts(spark, tmp_path):
     assert rows_of(new_consumer().read().select("seq", "started_from")) == [(2, "latest")]
 
 
+def test_saved_progress_wins_over_a_start_point(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", RECORDS)
+    for seq, start_point in enumerate([None, StartPoint()]):
+        inbox.send([record(seq, 2 * seq, 120)])
+        monitor = SensorMonitor(spark, str(tmp_path), "app", start_point=start_point)
+        monitor.catch_up(inbox.stream)
+    assert_same_rows(monitor.heartbeat().select("seq"), [(0,), (1,)])
+
+
 def test_on_the_wall_clock_windows_close_in_silence(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", RECORDS)
     monitor = SensorMonitor(spark, str(tmp_path), "app", wall_clock=True)
