@@ -74,7 +74,9 @@ class Centers:
     def locate(self, scored: DataFrame, prediction: str = "prediction") -> DataFrame:
         """Add the position of each row's center as `center_lat` and `center_lon`."""
         table = self.table(scored.sparkSession, ("center_lat", "center_lon"))
-        return scored.join(table.withColumnRenamed("prediction", prediction), prediction, "left")
+        # One row per center: the size is the model's and does not grow with the data.
+        positions = F.broadcast(table.withColumnRenamed("prediction", prediction))
+        return scored.join(positions, prediction, "left")
 
 
 def load_models(saved: DataFrame) -> dict[str, Centers]:

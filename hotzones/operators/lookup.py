@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,18 +35,24 @@ class Lookup:
             table.write.parquet(self._folder.path)
             self.table = spark.read.schema(table.schema).parquet(self._folder.path)
 
-    def attach_to(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        """Keep the rows whose key is in the table, and add the table's columns to them.
+    def attach_to(
+        self, rows: DataFrame, spread_by: Sequence[str], how: Literal["inner", "left"] = "inner"
+    ) -> DataFrame:
+        """Join a table or stream of rows with the table on the key.
 
         `spread_by` names columns that vary within a key. The salt is their hash, so a task that
         is run again sends every row to the same place.
         """
         if self.is_small:
-            return rows.join(F.broadcast(self.table), self.key)
+            return rows.join(F.broadcast(self.table), self.key, how)
         salts = parallelism(rows.sparkSession)
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-        needed = salted.select(self.key, "_salt").distinct().join(self.table, self.key)
-        return salted.join(needed, [self.key, "_salt"]).drop("_salt")
+        if rows.isStreaming:
+            # A stream cannot tell beforehand which salts its keys will need.
+            needed = self.table.selectExpr("*", f"explode(sequence(0L, {salts - 1}L)) AS _salt")
+        else:
+            needed = salted.select(self.key, "_salt").distinct().join(self.table, self.key)
+        return salted.join(needed, [self.key, "_salt"], how).drop("_salt")
 
     def __enter__(self) -> Lookup:
         return self

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hotzones.defaults import BATCH_INTERVAL
 from hotzones.functions.clock import interval_end
+from hotzones.operators.lookup import Lookup
 from hotzones.operators.ranking import top_per_group
 from hotzones.runtime import parallelism
 
@@ -37,7 +38,8 @@ def unread_records(records: DataFrame, saved: DataFrame, start: Column) -> DataF
     )
     started_from = F.when(has_position, "saved").otherwise("latest")
     return (
-        records.join(saved.select("shard_id", F.col("seq").alias("saved_seq")), "shard_id", "left")
+        Lookup(saved.select("shard_id", F.col("seq").alias("saved_seq")), "shard_id")
+        .attach_to(records, spread_by=["seq"], how="left")
         .where(taken)
         .select(*records.columns, started_from.alias("started_from"))
     )
@@ -92,10 +94,10 @@ def backlog(records: DataFrame, positions: DataFrame) -> DataFrame:
     """
     cuts = positions.groupBy("shard_id").agg(F.collect_set("seq").alias("cuts"))
     cuts_passed = F.array_size(F.filter("cuts", lambda cut: cut < F.col("seq")))
+    distinct = records.groupBy("shard_id", "seq").agg(F.min("arrival_ts").alias("first_ts"))
     stretches = (
-        records.groupBy("shard_id", "seq")
-        .agg(F.min("arrival_ts").alias("first_ts"))
-        .join(cuts, "shard_id", "left")
+        Lookup(cuts, "shard_id")
+        .attach_to(distinct, spread_by=["seq"], how="left")
         .groupBy("shard_id", cuts_passed.alias("stretch"))
         .agg(
             F.count("*").alias("records"),

@@ -12,7 +12,9 @@ from hotzones.operators.decoding import strict_stops
 from hotzones.operators.readings import hot
 from hotzones.operators.windows import SlidingWindows
 from hotzones.plans import records
+from hotzones.plans.catalog import all_queries
 from hotzones.plans.readings import window_top_readings
+from hotzones.runtime import configured
 from hotzones.schemas import READINGS
 from hotzones.sources.tables import local_table, read_table
 from tests import awkward_data
@@ -111,6 +113,14 @@ def test_a_busy_sensor_is_reduced_before_anything_is_ordered(spark):
     assert ranking.window_candidates(readings).count() == 50 * ranking.PLACES
 
 
+@pytest.mark.parametrize("name", ["stream_start_position", "consumer_backlog", "cluster_outliers"])
+def test_queries_give_the_same_when_nothing_may_be_broadcast(spark, monkeypatch, awkward_dir, name):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 1)
+    query = all_queries()[name]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(query.run(spark, awkward_dir), query.sql, awkward_dir)
+
+
 def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, monkeypatch, awkward_dir):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 2)
     stops = strict_stops(read_table(spark, awkward_dir, "sensor_records"))
