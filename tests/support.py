@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hotzones.schemas import TABLES
 from hotzones.streaming.job import MicroBatchJob
 
 ORIGIN = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -38,11 +37,9 @@ def write_parquet(path: Path, rows: Iterable[Sequence], schema: str) -> None:
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL on the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                pattern = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
         return connection.sql(statement).to_arrow_table()
 
 
