@@ -24,6 +24,9 @@ from hotzones.llm.words import as_list
 # Kinds of findings. The first three have a pattern.
 KINDS = ("assign", "access", "hex", "novel")
 
+# Random letters and digits cost about 0.9 bytes each, and names in code about 0.5.
+MIN_NOVELTY = 0.75
+
 _ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
     re.ASCII | re.IGNORECASE,
@@ -83,7 +86,7 @@ def common_identifiers(docs: DataFrame, size: int = 2000) -> list[str]:
 
 
 def find_secrets(
-    docs: DataFrame, identifiers: Sequence[str] = (), min_novelty: float = 0.65
+    docs: DataFrame, identifiers: Sequence[str] = (), min_novelty: float = MIN_NOVELTY
 ) -> DataFrame:
     """Add `secrets`, a list of `(kind, start, end)` ordered by start and then as in `KINDS`.
 
@@ -103,7 +106,7 @@ def find_secrets(
 def mask_secrets(
     docs: DataFrame,
     identifiers: Sequence[str] = (),
-    min_novelty: float = 0.65,
+    min_novelty: float = MIN_NOVELTY,
     mask: str = "[REDACTED]",
 ) -> DataFrame:
     """Replace in `text` all that `find_secrets` reports, with one `mask` for overlapping spans.
