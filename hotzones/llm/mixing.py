@@ -123,21 +123,18 @@ def schedule(spark: SparkSession, block_counts: Sequence[int], lanes: int) -> Da
     Among twice as many points as there are blocks, no gap is as wide as one block's share, so each
     source gets enough slots. Its surplus ones, all at the end of the mix, stay empty.
     """
-    bounds = np.cumsum(block_counts, dtype=np.int64)
-    total = sum(block_counts)
-    step = GOLDEN
+    counts, total = np.array(block_counts, np.int64), sum(block_counts)
 
-    @F.arrow_udf("long")
+    @F.arrow_udf("source_no long, blocks long")
     def source_of(slots: pa.Array) -> pa.Array:
-        points = (slots.to_numpy().astype(np.uint64) * step >> 11) / 2**53
-        return pa.array(np.searchsorted(bounds[:-1], points * total, side="right"))
-
-    slots = spark.range(2 * total).select(
-        F.col("id").alias("slot"),
-        source_of("id").alias("source_no"),
-        F.expr(f"id div {2 * total // lanes + 1}").alias("lane"),
-    )
-    return _with_sum_before(slots, F.lit(1), ["slot"], "block_no").drop("lane")
+        points = (slots.to_numpy().astype(np.uint64) * GOLDEN >> 11) / 2**53
+        numbers = np.searchsorted(counts.cumsum()[:-1], points * total, side="right")
+        return pa.StructArray.from_arrays([numbers, counts[numbers]], ["source_no", "blocks"])
+
+    points = spark.range(2 * total).withColumn("source", source_of("id"))
+    slots = points.selectExpr("id AS slot", "source.*", f"id div {2 * total // lanes + 1} AS lane")
+    ranked = _with_sum_before(slots, F.lit(1), ["slot"], "block_no")
+    return ranked.where("block_no < blocks").select("slot", "source_no", "block_no")
 
 
 def _source_sizes(sized: DataFrame) -> tuple[list[Source], list[int]]:
