@@ -11,6 +11,7 @@ letter are joined, so `I.d.i.o.t` and `i d i o t` are `idiot`. The kernel bridge
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +35,15 @@ PASSAGE_WORDS = 400
 
 # A shorter passage is averaged as if it had this many words, so one odd word cannot condemn it.
 _MIN_AVERAGED_WORDS = 100
+
+# A log likelihood ratio that hardly any word of a large vocabulary reaches by chance.
+_SIGNIFICANT = 9
+
+# The share of the worst landmark's score that makes a word suspicious, and how much of a score
+# counts if the word reaches it only without one of its characters.
+_SUSPICIOUS = 0.12
+_WITHOUT_A_CHARACTER = 0.75
+
 _MIN_SPELLED_LETTERS = 4
 _LOOKALIKE_CANDIDATES = 20_000
 _REMEMBERED_WORDS = 2**19
@@ -54,7 +64,9 @@ class ToxicityModel:
         if self.landmarks is None:
             return sigmoid(np.full(len(texts), self.bias))
         words, offsets, scales = _Passages.of(texts)
-        margins = scales * ragged.sums(self._scores(words.vocabulary)[words.codes], words.offsets)
+        terms, weights = _terms(words)
+        votes = weights * self._scores(terms.vocabulary)[terms.codes]
+        margins = scales * ragged.sums(votes, terms.offsets)
         return sigmoid(self.bias + np.maximum.reduceat(margins, offsets[:-1]))
 
     def _scores(self, vocabulary: pa.Array) -> np.ndarray:
@@ -63,27 +75,45 @@ class ToxicityModel:
         spellings = as_list(vocabulary)
         scores = np.array([self._remembered.get(word, np.nan) for word in spellings], float)
         if len(new := np.flatnonzero(np.isnan(scores))):
-            blocks = self.landmarks.kernel(vocabulary.take(new))
-            scores[new] = np.concatenate([block @ self.weights for block in blocks])
+            scores[new] = self._worst_readings(vocabulary.take(new))
             for at, score in zip(new.tolist(), scores[new].tolist(), strict=True):
                 if len(spellings[at]) <= _LONGEST_WORD:
                     self._remembered[spellings[at]] = score
         return scores
 
+    def _worst_readings(self, words: pa.Array) -> np.ndarray:
+        """Score words. One that the kernel finds suspicious is tried without each character."""
+        scores, lengths = self._margins(words), pc.utf8_length(words).to_numpy()
+        suspects = np.flatnonzero((scores > self._suspicion) & (lengths <= _LONGEST_WORD))
+        if len(suspects):
+            spellings = as_list(words.take(suspects))
+            shorter = [word[:at] + word[at + 1 :] for word in spellings for at in range(len(word))]
+            starts = ragged.offsets_of(lengths[suspects])[:-1]
+            worst = np.maximum.reduceat(self._margins(pa.array(shorter)), starts)
+            scores[suspects] = np.maximum(scores[suspects], _WITHOUT_A_CHARACTER * worst)
+        return scores
+
+    def _margins(self, words: pa.Array) -> np.ndarray:
+        return np.concatenate([block @ self.weights for block in self.landmarks.kernel(words)])
+
+    @cached_property
+    def _suspicion(self) -> float:
+        return _SUSPICIOUS * self._margins(pa.array(self.landmarks.words)).max(initial=0)
+
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 4000,
     n_landmarks: int = 384,
-    cost: float = 10.0,
+    cost: float = 0.3,
     seed: int = 0,
 ) -> ToxicityModel:
     """Train on sentences or longer texts, for which `labels` has `(doc_id, toxic)` as 0 or 1.
 
     The sample is bounded: at most `max_examples` texts of each class, chosen by a hash of the id.
-    Two thirds of the landmarks are the words that most suggest toxicity, and the rest the harmless
-    words most easily mistaken for them.
+    Up to two thirds of the landmarks are the words that most suggest toxicity, and the rest are the
+    harmless words most easily mistaken for them.
 
     Null labels are ignored, and an id with both labels is toxic. A null text is empty, and an id
     with several rows gives one example. Unless both classes have an example and some word favors
@@ -139,6 +169,12 @@ class _Passages(NamedTuple):
         return cls(words._replace(offsets=cuts), offsets, _scales(np.diff(cuts)))
 
 
+def _terms(words: Words) -> tuple[Words, np.ndarray]:
+    """Weigh each distinct word by `1 + ln(count)`, so that stuttering adds little."""
+    terms, counts = words.distinct()
+    return terms, 1 + np.log(counts)
+
+
 def _scales(lengths: np.ndarray) -> np.ndarray:
     return _MIN_AVERAGED_WORDS / np.maximum(lengths, _MIN_AVERAGED_WORDS)
 
@@ -194,8 +230,10 @@ def _landmark_words(
         F.when(F.col(side) > 0, F.col(side) * F.log(F.col(side) / (uses * expected))).otherwise(0)
         for side, expected in (("toxic", share), ("clean", 1 - share))
     )
-    telling = tallies.where(F.col("toxic") > uses * share).orderBy(evidence.desc(), "word")
-    insults = [row.word for row in telling.limit(count - count // 3).collect()]
+    telling = tallies.where(F.col("toxic") > uses * share).withColumn("evidence", evidence)
+    best = telling.orderBy(F.desc("evidence"), "word").limit(count - count // 3).collect()
+    significant = sum(row.evidence > _SIGNIFICANT for row in best)
+    insults = [row.word for row in best[: max(significant, count // 8)]]
     harmless = tallies.where((F.col("clean") > 0) & ~F.col("word").isin(insults))
     common = harmless.orderBy(F.desc("clean"), "word").limit(_LOOKALIKE_CANDIDATES).toArrow()
     if not insults or not len(common):
@@ -209,13 +247,13 @@ def _landmark_words(
 def _embed(texts: pa.Array, landmarks: Landmarks) -> pa.Array:
     """Give each text the scaled sum of its words' kernels with the landmarks."""
     words = _clean_words(texts)
-    terms, counts = words.distinct()
+    terms, weights = _terms(words)
     owners = ragged.owners_of(terms.offsets)
     rows, done = np.zeros((len(texts), len(landmarks.words))), 0
     for block in landmarks.kernel(words.vocabulary):
         inside = np.flatnonzero((terms.codes >= done) & (terms.codes < done + len(block)))
         for some in np.split(inside, ragged.run_offsets(owners[inside])[1:-1]):
-            rows[owners[some[:1]]] += counts[some] @ block[terms.codes[some] - done]
+            rows[owners[some[:1]]] += weights[some] @ block[terms.codes[some] - done]
         done += len(block)
     rows *= _scales(np.diff(words.offsets))[:, None]
     return lists(rows.astype(np.float32).ravel(), np.arange(len(texts) + 1) * rows.shape[1])
