@@ -233,18 +233,15 @@ def _screen(texts: DataFrame, width: int, scheme: PartEnum, shards: int) -> Data
             columns = values.astype(np.int32), ids, spares
             yield [targets[order[runs[:-1]]], *(lists(column[order], runs) for column in columns)]
 
-    def count_shared(shard: pa.Table) -> list:
+    def find_shared(shard: pa.Table) -> list:
         keys, ids, spares = (unlist(shard[name])[0] for name in ("keys", "ids", "spares"))
         shared = ragged.is_repeated(keys) & (spares >= 0)
-        sharers = pa.table({"id": ids[shared], "spare": spares[shared]})
-        counts = sharers.group_by(["id", "spare"], use_threads=False).aggregate([([], "count_all")])
-        return [column.to_numpy() for column in counts.columns]
+        return [ids[shared], spares[shared]]
 
     schema = "shard long, keys array<int>, ids array<long>, spares array<int>"
     packed = map_slices(texts, pack, schema)
-    counts = map_groups(packed, ["shard"], count_shared, "doc_id long, spare int, shared long")
-    totals = counts.groupBy("doc_id", "spare").agg(F.sum("shared").alias("shared"))
-    return totals.where("shared > spare").select("doc_id")
+    sharers = map_groups(packed, ["shard"], find_shared, "doc_id long, spare int")
+    return sharers.groupBy("doc_id", "spare").count().where("count > spare").select("doc_id")
 
 
 def _homes(sets: DataFrame, scheme: PartEnum) -> DataFrame:
