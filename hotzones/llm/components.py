@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotzones.llm.tables import Scratch
@@ -15,19 +15,20 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
     Every edge points to its smaller end, and a document's lowest edge leads to its parent. Each
     pass moves that edge up to the grandparent and hands the other edges to the parent, which
-    halves long chains. The number of edges never grows, and no component is gathered anywhere.
+    halves long chains. The number of edges never grows. They are grouped by their larger end, so
+    the many that point to a component's root are never gathered.
     """
-    edges = _edges(links, F.col("doc_id"), F.col("other_id"), moved=F.lit(True))
-    while not (edges := scratch.store(edges)).where("moved").isEmpty():
+    nodes = _by_larger_end(links, F.col("doc_id"), F.col("other_id"), moved=F.lit(True))
+    while not (nodes := scratch.store(nodes)).where("moved").isEmpty():
+        edges = nodes.select("doc_id", "parent", F.explode("targets").alias("target"))
         to_parent = F.col("target") == F.col("parent")
-        above = edges.where(to_parent).selectExpr("doc_id AS target", "parent AS above")
-        edges = _edges(
-            edges.join(above, "target", "left"),
+        nodes = _by_larger_end(
+            edges.join(nodes.selectExpr("doc_id AS target", "parent AS above"), "target", "left"),
             F.when(to_parent, F.col("doc_id")).otherwise(F.col("parent")),
             F.coalesce("above", "target"),
             moved=~to_parent | F.col("above").isNotNull(),
         )
-    return edges.select("doc_id", F.col("parent").alias("component_id"))
+    return nodes.select("doc_id", F.col("parent").alias("component_id"))
 
 
 def with_component(rows: DataFrame, components: DataFrame, key: str) -> DataFrame:
@@ -36,10 +37,10 @@ def with_component(rows: DataFrame, components: DataFrame, key: str) -> DataFram
     return labelled.withColumn("component_id", F.coalesce("component_id", key))
 
 
-def _edges(rows: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
+def _by_larger_end(rows: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
     return (
         rows.where(one != other)
-        .groupBy(F.greatest(one, other).alias("doc_id"), F.least(one, other).alias("target"))
-        .agg(F.max(moved).alias("moved"))
-        .withColumn("parent", F.min("target").over(Window.partitionBy("doc_id")))
+        .groupBy(F.greatest(one, other).alias("doc_id"))
+        .agg(F.collect_set(F.least(one, other)).alias("targets"), F.max(moved).alias("moved"))
+        .withColumn("parent", F.array_min("targets"))
     )

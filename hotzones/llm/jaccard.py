@@ -12,12 +12,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotzones.llm import ragged
@@ -65,7 +66,8 @@ def similar_pairs(
     """
     with Scratch(docs.sparkSession, "jaccard") as scratch:
         join = _Join(docs, width, PartEnum(threshold), block_shingles, scratch)
-        visits = join.entries.join(join.hosts(), "signature").where("host < block")
+        hosts = scratch.store(join.entries.selectExpr("signature", "block AS host").distinct())
+        visits = join.visits(join.entries.join(hosts, "signature").where("host < block"))
         pairs = join.compare(visits, within_blocks=True, all_pairs=True)
         return Similar(stored(join.members, "members"), stored(pairs, "pairs"))
 
@@ -84,15 +86,16 @@ def similar_groups(
     """
     with Scratch(docs.sparkSession, "jaccard") as scratch:
         join = _Join(docs, width, PartEnum(threshold), block_shingles, scratch)
-        firsts = join.entries.groupBy("signature").agg(F.min("block").alias("host"))
+        firsts = scratch.store(join.entries.groupBy("signature").agg(F.min("block").alias("host")))
         later = scratch.store(join.entries.join(firsts, "signature").where("host < block"))
-        components = connected_components(join.compare(later, within_blocks=True), scratch)
+        links = join.compare(join.visits(later), within_blocks=True)
+        components = connected_components(links, scratch)
 
-        unsettled = scratch.store(_visits_across(with_component(later, components, "doc_id")))
+        labelled = with_component(later.drop("host"), components, "doc_id")
+        unsettled = join.visits(_across_components(labelled, scratch))
         if not unsettled.isEmpty():
-            more = scratch.store(join.compare(unsettled).select("doc_id", "other_id"))
-            if not more.isEmpty():
-                components = connected_components(more.union(components), scratch)
+            more = join.compare(unsettled).select("doc_id", "other_id")
+            components = connected_components(more.union(components), scratch)
         groups = with_component(join.members, components, "representative_id")
         return stored(groups.select("doc_id", "n_shingles", "component_id"), "groups")
 
@@ -120,90 +123,103 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Join:
-    """The stored tables of steps 1 to 3, and the comparisons of step 4."""
+    """The tables of steps 1 to 3, and the comparisons of step 4.
+
+    An aggregate is stored before it is joined back to its rows. Spark would otherwise do both in
+    one stage, where it cannot split the partition of a hot key.
+    """
 
     def __init__(
         self, docs: DataFrame, width: int, scheme: PartEnum, block_shingles: int, scratch: Scratch
     ):
-        self._scheme = scheme
-        self._block_shingles = block_shingles
+        self._scheme, self._block_shingles, self._scratch = scheme, block_shingles, scratch
         texts = docs.select(text_or_empty(), doc_id()).dropna()
-        self.members = scratch.store(_members(texts, width))
-        is_copy = F.col("doc_id") != F.col("representative_id")
-        (shingles,) = self.members.where(~is_copy).agg(F.sum("n_shingles")).first()
-        shards = int((shingles or 0) * scheme.per_feature) // _SHARD_SIGNATURES + 1
-        originals = select_by_id(texts, self.members.where(is_copy), "anti")
-        suspects = scratch.store(_screen(originals, width, scheme, shards))
-
-        sets = with_results(
-            select_by_id(texts, suspects, "semi").withColumn("version", F.xxhash64("text")),
-            lambda batch: [lists(*shingle_sets(batch, width))],
-            "shingles array<long>",
-            F.col("text"),
-        )
-        place = F.row_number().over(
-            Window.partitionBy("doc_id").orderBy(F.size("shingles").desc(), F.desc("version"))
+        digests = scratch.store(_digests(texts, width))
+        copies = scratch.store(_copies(digests, scratch))
+        self.members = digests.join(copies, "doc_id", "left").selectExpr(
+            "doc_id", "n_shingles", "coalesce(first, doc_id) AS representative_id"
         )
-        sets = sets.withColumn("place", place).where("place = 1").select("shingles", "doc_id")
-        self._sets = scratch.store(sets)
 
-        homes = scratch.store(_homes(self._sets, scheme))
-        placed = self._with_part(homes, "home").withColumn("block", F.xxhash64("home", "part"))
-        self._placed = scratch.store(placed.select("doc_id", "size", "block", "signatures"))
+        shingles = digests.agg(F.sum("n_shingles")).first()[0] or 0
+        shards = int(shingles * scheme.per_feature) // _SHARD_SIGNATURES + 1
+        originals = select_by_id(texts, copies, "anti")
+        suspects = scratch.store(_screen(originals, width, scheme, shards))
+        self._sets = scratch.store(_sets(select_by_id(texts, suspects, "semi"), width))
+
+        homes = scratch.store(_homes(self._sets, scheme, scratch))
+        placed = homes.join(self._parts(homes, "home"), "home")
+        self._placed = scratch.store(placed.withColumn("block", F.xxhash64("home", _part("home"))))
         self.entries = self._placed.select(
             "doc_id", "size", "block", F.explode("signatures").alias("signature")
         )
-        self._scratch = scratch
 
-    def hosts(self) -> DataFrame:
-        """List the blocks that have each signature."""
-        return self.entries.selectExpr("signature", "block AS host").distinct()
+    def visits(self, entries: DataFrame) -> DataFrame:
+        """Store which documents go to which block `host`, once for all the signatures shared."""
+        return self._scratch.store(entries.select("doc_id", "size", "host").distinct())
 
     def compare(
         self, visits: DataFrame, within_blocks: bool = False, all_pairs: bool = False
     ) -> DataFrame:
-        """Compare documents with all those of the block `host`, and blocks within themselves."""
-        guests = self._with_part(visits.select("doc_id", "size", "host").distinct(), "host")
-        guests = self._scratch.store(guests.selectExpr("host AS block", "part", "doc_id"))
-        residents = self._placed.select("block", "doc_id")
-        hosts = guests.select("block", "part").distinct().join(residents, "block")
-        if within_blocks:
-            hosts = hosts.unionByName(residents.withColumn("part", F.lit(-1)))
-        seats = hosts.withColumn("is_guest", F.lit(False)).unionByName(
-            guests.withColumn("is_guest", F.lit(True))
-        )
-        links = self._scheme.links
+        """Compare visitors with all documents of their host, and blocks within themselves."""
+        parts = self._parts(visits, "host")
+        residents = self._placed.selectExpr("block AS host", "doc_id", "false AS is_guest")
+        guests = visits.join(parts, "host").withColumn("is_guest", F.lit(True))
+        seatings = [
+            guests.withColumn("part", _part("host")),
+            residents.join(parts, "host").selectExpr("*", "explode(sequence(1, parts)) AS part"),
+            residents.withColumn("part", F.lit(0)).where(F.lit(within_blocks)),
+        ]
+        seats = [seating.select("host", "part", "doc_id", "is_guest") for seating in seatings]
         return map_groups(
-            seats.join(self._sets, "doc_id"),
-            ["block", "part"],
-            lambda tile: _compare_tile(tile, links, all_pairs),
+            reduce(DataFrame.union, seats).join(self._sets, "doc_id"),
+            ["host", "part"],
+            partial(_compare_tile, links=self._scheme.links, all_pairs=all_pairs),
             "doc_id long, other_id long, jaccard double",
         )
 
-    def _with_part(self, rows: DataFrame, key: str) -> DataFrame:
-        """Deal the documents of each key to as many parts as it takes to keep those block-sized."""
+    def _parts(self, rows: DataFrame, key: str) -> DataFrame:
+        """Find into how many `parts` of a block's size the documents of each key must be dealt."""
         weight = F.greatest("size", F.lit(self._block_shingles // _DOCUMENTS_PER_BLOCK))
-        parts = rows.groupBy(key).agg(F.ceil(F.sum(weight) / self._block_shingles).alias("parts"))
-        return rows.join(parts, key).withColumn("part", F.pmod(F.xxhash64("doc_id", key), "parts"))
+        parts = F.ceil(F.sum(weight) / self._block_shingles).alias("parts")
+        return self._scratch.store(rows.groupBy(key).agg(parts))
+
 
+def _part(key: str) -> Column:
+    return F.pmod(F.xxhash64(F.lit(key), key, "doc_id"), "parts") + 1
 
-def _members(texts: DataFrame, width: int) -> DataFrame:
-    """Size every document's set, and name the smallest id that has the same set."""
+
+def _digests(texts: DataFrame, width: int) -> DataFrame:
+    """Give the size of every document's set, and its digest as `high` and `low`."""
 
     def describe(batch: pa.Array) -> list:
         shingles, offsets = shingle_sets(batch, width)
         halves = shingles, ragged.scramble(shingles).view(np.int64)
         return [np.diff(offsets), *(ragged.sums(half, offsets) for half in halves)]
 
-    versions = texts.withColumn("version", F.xxhash64("text"))
-    schema = "n_shingles long, high long, low long"
-    described = with_results(versions, describe, schema, F.col("text"))
-    fullest = F.max(F.struct("n_shingles", "version", "high", "low")).alias("set")
-    sets = described.groupBy("doc_id").agg(fullest).select("doc_id", "set.*")
-    firsts = sets.groupBy("high", "low").agg(F.min("doc_id").alias("first"))
-    return sets.join(firsts, ["high", "low"]).selectExpr(
-        "doc_id", "n_shingles", "if(n_shingles > 0, first, doc_id) AS representative_id"
+    described = with_results(texts, describe, "n_shingles long, high long, low long", F.col("text"))
+    return _one_per_id(described, F.col("n_shingles"))
+
+
+def _copies(digests: DataFrame, scratch: Scratch) -> DataFrame:
+    """List the documents whose set a smaller id has too, with the `first` of those."""
+    groups = digests.where("n_shingles > 0").groupBy("high", "low")
+    firsts = groups.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    twins = digests.join(scratch.store(firsts), ["high", "low"])
+    return twins.where("doc_id > first").select("doc_id", "first")
+
+
+def _sets(texts: DataFrame, width: int) -> DataFrame:
+    sets = with_results(
+        texts, lambda batch: [lists(*shingle_sets(batch, width))], "shingles array<long>"
     )
+    return _one_per_id(sets, F.size("shingles")).select("shingles", "doc_id")
+
+
+def _one_per_id(rows: DataFrame, size: Column) -> DataFrame:
+    """Keep each id's row of the greatest size, the same one in every pass, without its text."""
+    largest = Window.partitionBy("doc_id").orderBy(size.desc(), F.xxhash64("text"))
+    ranked = rows.withColumn("place", F.row_number().over(largest))
+    return ranked.where("place = 1").drop("place", "text")
 
 
 def _screen(texts: DataFrame, width: int, scheme: PartEnum, shards: int) -> DataFrame:
@@ -244,7 +260,7 @@ def _screen(texts: DataFrame, width: int, scheme: PartEnum, shards: int) -> Data
     return sharers.groupBy("doc_id", "spare").count().where("count > spare").select("doc_id")
 
 
-def _homes(sets: DataFrame, scheme: PartEnum) -> DataFrame:
+def _homes(sets: DataFrame, scheme: PartEnum, scratch: Scratch) -> DataFrame:
     """Keep each document's shared signatures, less the commonest that it can spare in each band.
 
     All drop signatures in the same order, so a similar pair keeps the rarest that it shares. A
@@ -264,7 +280,7 @@ def _homes(sets: DataFrame, scheme: PartEnum) -> DataFrame:
     )
     commonest = Window.partitionBy("doc_id", "band").orderBy(F.desc("n"), "signature")
     return (
-        signed.join(buckets.where("n > 1"), "signature")
+        signed.join(scratch.store(buckets.where("n > 1")), "signature")
         .repartition("doc_id")
         .withColumn("place", F.row_number().over(commonest))
         .where("place > spare")
@@ -273,23 +289,20 @@ def _homes(sets: DataFrame, scheme: PartEnum) -> DataFrame:
     )
 
 
-def _visits_across(entries: DataFrame) -> DataFrame:
-    """List the visits to earlier blocks where a signature has a document of another component."""
+def _across_components(entries: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pair entries with the earlier blocks in which their signature is in another component."""
     hosts = entries.groupBy("signature", F.col("block").alias("host")).agg(
         F.min("component_id").alias("least"), F.max("component_id").alias("most")
     )
-    mixed = hosts.groupBy("signature").agg((F.min("least") < F.max("most")).alias("is_mixed"))
-    return (
-        entries.drop("host")
-        .join(hosts.join(mixed.where("is_mixed"), "signature"), "signature")
-        .where("host < block AND (least != component_id OR most != component_id)")
-        .select("doc_id", "size", "host")
-        .distinct()
-    )
+    everywhere = Window.partitionBy("signature")
+    is_mixed = F.min("least").over(everywhere) < F.max("most").over(everywhere)
+    mixed = scratch.store(hosts.withColumn("is_mixed", is_mixed).where("is_mixed"))
+    apart = "host < block AND (least != component_id OR most != component_id)"
+    return entries.join(mixed, "signature").where(apart)
 
 
 def _compare_tile(tile: pa.Table, links: Callable[..., np.ndarray], all_pairs: bool) -> list:
-    """Compare guests with hosts, or hosts with each other if there is no guest.
+    """Compare guests with hosts, or in part 0 the hosts with each other.
 
     Unless `all_pairs` are wanted, only links that connect something new are looked for.
     """
@@ -301,8 +314,9 @@ def _compare_tile(tile: pa.Table, links: Callable[..., np.ndarray], all_pairs: b
     bits = _shared_bits(shingles, offsets)
     labels = np.arange(len(ids))
     found = [(ids[:0], ids[:0], np.zeros(0))]
-    for one in guests if len(guests) else hosts:
-        others = hosts if len(guests) else hosts[:one]
+    among_hosts = tile["part"][0].as_py() == 0
+    for one in hosts if among_hosts else guests:
+        others = hosts[:one] if among_hosts else hosts
         both = sizes[others] + sizes[one]
         fit = (labels[others] != labels[one]) & links(np.minimum(sizes[others], sizes[one]), both)
         others, both = others[fit], both[fit]
