@@ -2,18 +2,17 @@
 
 A row of tokens is the BPE encoding of its bytes exactly if every two neighbors are compatible,
 that is, if their bytes alone encode as those two. So the encoder needs no merge queue. An
-Aho-Corasick automaton lists the tokens at each position, and the encoder takes the longest that is
-compatible with the last one, stepping back at a dead end. No match is tried twice, so the time is
-linear in the length of the text.
+Aho-Corasick automaton gives the longest match at a position. The encoder takes it or the longest of
+its prefixes that is compatible with the last token, and steps back at a dead end. Only one encoding
+leads to any position, so none is visited twice and the time is linear in the length of the text.
 """
 
 from __future__ import annotations
 
 import base64
-from array import array
-from collections.abc import Callable, Mapping
-from functools import cached_property, lru_cache
-from itertools import pairwise
+from collections.abc import Mapping
+from functools import cached_property
+from itertools import chain, islice, pairwise
 from math import inf
 from pathlib import Path
 
@@ -33,21 +32,25 @@ from hotzones.llm.words import as_list, from_bytes, utf8
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _SPLIT = regex.compile(SPLIT_PATTERN)
-_REMEMBERED = 2**18
+_REMEMBERED = 2**19
 _LONGEST_REMEMBERED = 48
+_PAIR_SLOT_BITS = 22
+_MATCHES_AT_ONCE = 2**20
+_NONE = -1
 
 
 class BytePairCodec:
     """A table of ranks, which are also the token ids.
 
-    Bytes are held as Latin-1 text, the only form that the automaton takes. The automaton and the
-    caches are built on first use, once in each Python worker.
+    Bytes are held as Latin-1 text, the form that the automaton takes. That is built on first use,
+    once in each Python worker, which also remembers a bounded number of words and token pairs.
     """
 
     def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must have a token for every byte")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
+        self._encoded: dict[str, bytes] = {}
 
     @classmethod
     def from_file(cls, path: str | Path) -> BytePairCodec:
@@ -55,19 +58,12 @@ class BytePairCodec:
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
-    def __getstate__(self) -> dict:
-        return {"_ranks": self._ranks}
-
     def encode(self, texts: pa.Array) -> pa.Array:
         """Encode a batch of texts as lists of ids."""
         data, offsets = utf8(texts)
         cuts = _safe_cuts(data, offsets)
         chunks = from_bytes(data, cuts).dictionary_encode()
-        remembered, fresh = self._remembered_chunk, self._encode_chunk
-        encoded = [
-            remembered(chunk) if len(chunk) <= _LONGEST_REMEMBERED else fresh(chunk)
-            for chunk in as_list(chunks.dictionary.cast(pa.large_string()))
-        ]
+        encoded = self._encode_chunks(as_list(chunks.dictionary.cast(pa.large_string())))
         packed, ends = utf8(pa.array(encoded, pa.large_binary()).take(chunks.indices))
         return lists(packed.view(np.int32), ends[np.searchsorted(cuts, offsets)] // 4)
 
@@ -81,49 +77,100 @@ class BytePairCodec:
         readable = pc.and_(id_lists.is_valid(), unknown == 0)
         return pc.if_else(readable, from_bytes(data, ends[offsets]), None)
 
+    @cached_property
+    def _spellings(self) -> list[str]:
+        """Each id's token, or nothing if the id is unused."""
+        by_id = {rank: token for token, rank in self._ranks.items()}
+        return [by_id.get(rank, "") for rank in range(max(by_id) + 1)]
+
     @cached_property
     def _tokens(self) -> pa.Array:
-        by_id = {rank: token.encode("latin-1") for token, rank in self._ranks.items()}
-        return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
+        tokens = [token.encode("latin-1") or None for token in self._spellings]
+        return pa.array(tokens, pa.large_binary())
+
+    @cached_property
+    def _lengths(self) -> np.ndarray:
+        return np.array([len(token) for token in self._spellings])
+
+    @cached_property
+    def _shorter(self) -> np.ndarray:
+        """For each token, the longest other one that it begins with."""
+        shorter = np.full(len(self._spellings), _NONE)
+        for token, rank in self._ranks.items():
+            prefixes = (token[:end] for end in range(len(token) - 1, 0, -1))
+            shorter[rank] = next((self._ranks[it] for it in prefixes if it in self._ranks), _NONE)
+        return shorter
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for token in self._ranks:
-            automaton.add_word(token, (len(token) - 1, token))
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for token, rank in self._ranks.items():
+            automaton.add_word(token, rank)
         automaton.make_automaton()
         return automaton
 
     @cached_property
-    def _remembered_chunk(self) -> Callable[[str], bytes]:
-        return lru_cache(_REMEMBERED)(self._encode_chunk)
-
-    @cached_property
-    def _compatible(self) -> Callable[[str, str], bool]:
-        return lru_cache(_REMEMBERED)(self._stay_apart)
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        tokens = []
-        for match in _SPLIT.findall(chunk):
-            piece = match.encode().decode("latin-1")
-            tokens += [piece] if piece in self._ranks else self._backtrack(piece)
-        return array("i", [self._ranks[token] for token in tokens]).tobytes()
-
-    def _backtrack(self, piece: str) -> list[str]:
-        untried = [[] for _ in piece]
-        for last, (reach, token) in self._automaton.iter(piece):
-            untried[last - reach].append(token)
-        compatible = self._compatible
-        tokens, position, end = [], 0, len(piece)
-        while position < end:
-            if not untried[position]:
-                position -= len(tokens.pop())
-                continue
-            longest = untried[position].pop()
-            if not tokens or compatible(tokens[-1], longest):
-                tokens.append(longest)
-                position += len(longest)
-        return tokens
+    def _verdicts(self) -> np.ndarray:
+        """A table in which a pair's slot has its key, and in the last bit its compatibility."""
+        return np.full(2**_PAIR_SLOT_BITS, _NONE)
+
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """Give the ids of each chunk as 32-bit integers, from memory where possible."""
+        memo = self._encoded
+        if len(memo) > _REMEMBERED:
+            memo.clear()
+        encoded = list(map(memo.get, chunks))
+        new = {at: _split(chunks[at]) for at, known in enumerate(encoded) if known is None}
+        pieces = list({piece for own in new.values() for piece in own if piece not in memo})
+        ids, offsets = self._backtrack([piece.encode().decode("latin-1") for piece in pieces])
+        packed = from_bytes(ids.astype(np.int32).view(np.uint8), 4 * offsets)
+        fresh = dict(zip(pieces, as_list(packed), strict=True))
+        for at, own in new.items():
+            encoded[at] = b"".join([fresh.get(piece) or memo[piece] for piece in own])
+            if len(chunks[at]) <= _LONGEST_REMEMBERED:
+                memo[chunks[at]] = encoded[at]
+        return encoded
+
+    def _backtrack(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode pieces, all of them in step, as ids and offsets."""
+        starts = ragged.offsets_of([len(piece) + 1 for piece in pieces])
+        # The separator is no byte, so no match reaches across it.
+        untried = self._longest_matches("\u0100".join([*pieces, ""]))
+        reached_by = np.full(len(untried), _NONE)
+        positions, ends = starts[:-1].copy(), starts[1:] - 1
+        while len(positions):
+            tokens, last = untried[positions], reached_by[positions]
+            stuck, trying = tokens == _NONE, tokens != _NONE
+            untried[positions[trying]] = self._shorter[tokens[trying]]
+            fits = trying & (last == _NONE)
+            paired = np.flatnonzero(trying & ~fits)
+            fits[paired] = self._compatible(last[paired], tokens[paired])
+            reached_by[positions[stuck]] = _NONE
+            positions += fits * self._lengths[tokens] - stuck * self._lengths[last]
+            reached_by[positions[fits]] = tokens[fits]
+            positions, ends = positions[going := positions < ends], ends[going]
+        taken = np.flatnonzero(reached_by != _NONE)
+        return reached_by[taken], np.searchsorted(taken, starts)
+
+    def _longest_matches(self, text: str) -> np.ndarray:
+        longest = np.full(len(text), _NONE)
+        numbers = chain.from_iterable(self._automaton.iter(text))
+        while len(some := np.fromiter(islice(numbers, 2 * _MATCHES_AT_ONCE), np.int64)):
+            lasts, tokens = some.reshape(-1, 2).T
+            lengths = self._lengths[tokens]
+            np.maximum.at(longest, lasts + 1 - lengths, lengths << 32 | tokens)
+        return np.where(longest == _NONE, _NONE, longest & 0xFFFFFFFF)
+
+    def _compatible(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        keys = lefts << 31 | rights
+        slots = (ragged.scramble(keys) >> 64 - _PAIR_SLOT_BITS).view(np.int64)
+        verdicts = self._verdicts[slots]
+        if len(unknown := np.flatnonzero(verdicts >> 1 != keys)):
+            new, which = np.unique(keys[unknown], return_inverse=True)
+            pairs = (map(self._spellings.__getitem__, divmod(key, 2**31)) for key in new.tolist())
+            judged = new << 1 | [self._stay_apart(*pair) for pair in pairs]
+            verdicts[unknown] = self._verdicts[slots[unknown]] = judged[which]
+        return verdicts & 1
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Tell whether merging by rank turns the bytes of two tokens into just these two."""
@@ -153,6 +200,10 @@ def with_decoded(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     )
 
 
+def _split(chunk: str) -> list[str]:
+    return [chunk] if chunk.removeprefix(" ").isalpha() else _SPLIT.findall(chunk)
+
+
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Find offsets at which texts can be cut into chunks without changing the pattern's matches.
 
