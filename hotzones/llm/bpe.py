@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotzones.llm import ragged
-from hotzones.llm.batches import lists, with_results
+from hotzones.llm.batches import lists, unlist, with_results
 from hotzones.llm.words import as_list, from_bytes, utf8
 
 # The pattern that goes with the rank files. No token reaches across two of its matches.
@@ -65,7 +65,7 @@ class BytePairCodec:
         chunks = from_bytes(data, cuts).dictionary_encode()
         encoded = self._encode_chunks(as_list(chunks.dictionary.cast(pa.large_string())))
         packed, ends = utf8(pa.array(encoded, pa.large_binary()).take(chunks.indices))
-        return lists(packed.view(np.int32), ends[np.searchsorted(cuts, offsets)] // 4)
+        return lists(packed.view("<i4"), ends[np.searchsorted(cuts, offsets)] // 4)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """Decode lists of ids as bytes. A null list, or one with an unknown id, gives null."""
@@ -122,8 +122,7 @@ class BytePairCodec:
         encoded = list(map(memo.get, chunks))
         new = {at: _split(chunks[at]) for at, known in enumerate(encoded) if known is None}
         pieces = list({piece for own in new.values() for piece in own if piece not in memo})
-        ids, offsets = self._backtrack([piece.encode().decode("latin-1") for piece in pieces])
-        packed = from_bytes(ids.astype(np.int32).view(np.uint8), 4 * offsets)
+        packed = _pack(*self._backtrack([piece.encode().decode("latin-1") for piece in pieces]))
         fresh = dict(zip(pieces, as_list(packed), strict=True))
         for at, own in new.items():
             encoded[at] = b"".join([fresh.get(piece) or memo[piece] for piece in own])
@@ -183,21 +182,44 @@ class BytePairCodec:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
 
-def with_token_ids(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+def with_token_ids(docs: DataFrame, codec: BytePairCodec, packed: bool = False) -> DataFrame:
     """Add `token_ids`, the encoding of each whole text without special tokens.
 
-    A null or empty text has an empty list. Every row is encoded on its own, repeated or not.
+    They are a list or, if `packed`, little-endian 32-bit integers in one binary value, as training
+    code reads them. A null or empty text has none. Every row, repeated or not, is encoded anew.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
-    return with_results(docs, lambda texts: [shared.value.encode(texts)], "token_ids array<int>")
+
+    def encode(texts: pa.Array) -> list:
+        id_lists = shared.value.encode(texts)
+        return [_pack(*unlist(id_lists)) if packed else id_lists]
+
+    return with_results(docs, encode, f"token_ids {'binary' if packed else 'array<int>'}")
 
 
 def with_decoded(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add `decoded`, the bytes of `token_ids`. It is null if they are, or if an id is unknown."""
+    """Add `decoded`, the bytes of `token_ids` in either form.
+
+    It is null if they are null, if an id is unknown, or if packed ids are cut short.
+    """
     shared = encoded.sparkSession.sparkContext.broadcast(codec)
-    return with_results(
-        encoded, lambda ids: [shared.value.decode(ids)], "decoded binary", F.col("token_ids")
-    )
+    packed, column = dict(encoded.dtypes)["token_ids"] == "binary", F.col("token_ids")
+
+    def decode(ids: pa.Array) -> list:
+        return [shared.value.decode(_unpack(ids) if packed else ids)]
+
+    whole = F.when(F.length(column) % 4 == 0, column) if packed else column
+    return with_results(encoded, decode, "decoded binary", whole)
+
+
+def _pack(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return from_bytes(ids.astype("<i4").view(np.uint8), 4 * offsets)
+
+
+def _unpack(packed: pa.Array) -> pa.Array:
+    data, offsets = utf8(packed.fill_null(b""))
+    bounds = pa.array(offsets // 4, pa.int32())
+    return pa.ListArray.from_arrays(bounds, data.view("<i4"), mask=packed.is_null())
 
 
 def _split(chunk: str) -> list[str]:

@@ -1,23 +1,21 @@
 """Ready-made queries that apply the operators to a data folder's `documents`.
 
 Each returns one row per document, with digests in place of long outputs, so that two runs are cheap
-to compare. The DuckDB statements give the columns that do not depend on a model.
+to compare. Where no model is involved, DuckDB SQL beside a query states its result.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Sequence
 from itertools import cycle, islice
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotzones.llm import quality
-from hotzones.llm.batches import text_or_empty, unlist, with_results
+from hotzones.llm.batches import text_or_empty
 from hotzones.llm.bpe import BytePairCodec, with_decoded, with_token_ids
 from hotzones.llm.jaccard import similar_groups
 from hotzones.llm.language import fit_languages, with_language
@@ -113,19 +111,12 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again, and digest both the ids and the decoded bytes."""
-
-    def digest(id_lists: pa.Array) -> list:
-        ids, offsets = unlist(id_lists)
-        packed, spans = ids.astype("<u4"), zip(offsets[:-1], offsets[1:], strict=True)
-        return [[hashlib.sha256(packed[start:end]).hexdigest() for start, end in spans]]
-
     codec = BytePairCodec.from_file(tokenizer_file(RANKS_FILE))
-    encoded = with_token_ids(_texts(spark, data_dir), codec).drop("text")
-    digested = with_results(encoded, digest, "ids_sha256 string", F.col("token_ids"))
-    return with_decoded(digested, codec).select(
+    encoded = with_token_ids(_texts(spark, data_dir), codec, packed=True).drop("text")
+    return with_decoded(encoded, codec).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "ids_sha256",
+        F.expr("length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
