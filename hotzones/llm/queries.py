@@ -10,6 +10,7 @@ import os
 from collections.abc import Sequence
 from itertools import cycle, islice
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,6 +130,26 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+PASSAGE_DEDUP_SQL = r"""
+WITH words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents)
+), windows AS (
+    SELECT *, if(count(*) OVER ahead = 50, string_agg(word, ' ') OVER ahead, NULL) AS passage
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+), judged AS (
+    SELECT *, passage IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeats
+    FROM windows
+), marked AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS cut
+    FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (cut) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT cut), '')) AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""
+
+
 def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adapt a subword model to nine tenths of the documents, and score all."""
     fold = held_out(10, 0)
@@ -142,6 +163,38 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_groups(_texts(spark, data_dir), width=3, threshold=0.9)
 
 
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), words AS (
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM split
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING) AS shingle
+    FROM words QUALIFY place <= greatest(n - 2, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), shared AS (
+    SELECT a.doc_id, b.doc_id AS other_id, count(*) AS common
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS (
+    SELECT doc_id, other_id
+    FROM shared JOIN sizes USING (doc_id) JOIN sizes other(other_id, n_other) USING (other_id)
+    WHERE 100 * common >= 90 * (n_shingles + n_other - common)
+), reached AS (
+    SELECT doc_id, doc_id AS origin FROM documents
+    UNION
+    SELECT other_id, origin FROM reached JOIN links USING (doc_id)
+)
+SELECT doc_id, n_shingles, min(origin) AS component_id
+FROM sizes JOIN reached USING (doc_id) GROUP BY ALL"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn toxicity from the labels of two thirds of the documents, and score all."""
     docs, fold = _texts(spark, data_dir), held_out(3, 1)
