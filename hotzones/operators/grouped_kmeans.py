@@ -1,35 +1,22 @@
 """One k-means model per group, all fitted together.
 
 There may be any number of groups, and one may hold most of the rows. So no group is ever gathered:
-the centers form a table with one row per group, and an iteration is a lookup and an aggregation
-over all points.
-
-Only the starting centers come from a summary: a lightweight coreset of each group (Bachem, Lucic
-and Krause, KDD 2018), drawn by priority sampling, on which greedy k-means++ is run.
+the centers form a table with one row per group, and every step, of the k-means++ start as of the
+iterations, is a lookup and an aggregation over all points.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hotzones.defaults import ITERATIONS, SEED, ZONES
 from hotzones.functions.distance import smallest, squared_distance_sql
 from hotzones.operators.kmeans import weighted_points
 from hotzones.operators.lookup import Lookup
-from hotzones.operators.ranking import top_per_group
-from hotzones.runtime import cached
+from hotzones.runtime import cached, job_settings
 from hotzones.schemas import COORDINATES
 
-_CORESET_POINTS_PER_CENTER = 60
-_TRIALS_PER_CENTER = 8
-
-# Spark cuts a group down before the shuffle only if at most 1000 of its rows are asked for.
-_MAX_CORESET_POINTS = 999
-
 
 def fit_per_group(
     pickups: DataFrame, group: str, k: int = ZONES, iterations: int = ITERATIONS, seed: int = SEED
@@ -41,106 +28,70 @@ def fit_per_group(
     """
     moved = [F.coalesce(f"mean_{name}", name).alias(name) for name in COORDINATES]
     tallies = [F.coalesce(name, F.lit(0)).alias(name) for name in ("pickups", "cost")]
-    with cached(weighted_points(pickups.where(F.col(group).isNotNull()), group)) as points:
-        with Lookup(_moments(points, group), group) as moments:
-            size = min(k * _CORESET_POINTS_PER_CENTER, _MAX_CORESET_POINTS)
-            coreset = _coreset(points, moments, size, seed)
-            models = _models(_starting_centers(coreset, group, k, seed), group, k)
+    distinct = weighted_points(pickups.where(F.col(group).isNotNull()), group)
+    with job_settings(pickups.sparkSession), cached(distinct) as points:
+        models = _starting_models(points, group, k, seed)
         # The last pass leaves the centers where they are and only measures them.
         for fields in [moved] * iterations + [[*COORDINATES, *tallies]]:
             with models:
                 clusters = _clusters(points, models, k).select(group, "prediction", *fields)
-                models = _models(clusters, group, k)
+                packed = F.sort_array(F.collect_list(F.struct(*clusters.columns[1:])))
+                models = _models(clusters.groupBy(group).agg(packed.alias("centers")), group, k)
     return models.table.select(group, F.inline("centers"))
 
 
-def _weighted_mean(value: Column) -> Column:
-    return F.sum(F.col("weight") * value) / F.sum("weight")
+def _starting_models(points: DataFrame, group: str, k: int, seed: int) -> Lookup:
+    """Draw each group's centers in turn, by weight times squared distance to the earlier ones."""
+
+    def drawn(number: Column, log_odds: Column) -> Column:
+        # The greatest of log odds plus Gumbel noise is a fair draw, and needs no total.
+        uniform = (F.pmod(F.xxhash64(F.lit(seed), number, *COORDINATES), 2**40) + 0.5) / 2**40
+        center = F.struct(number.alias("prediction"), *COORDINATES)
+        return F.array_compact(F.array(F.max_by(center, log_odds - F.log(-F.log(uniform)))))
+
+    first = drawn(F.lit(0), F.log("weight"))
+    models = _models(points.groupBy(group).agg(first.alias("centers")), group, k)
+    # A point that is a center already has no logarithm, and cannot be drawn again.
+    another = drawn(F.size("centers"), F.log("weight") + F.log(_nearest(k)["cost"]))
+    for _ in range(k - 1):
+        with models:
+            picks = models.attach_to(points, COORDINATES).groupBy(group).agg(another.alias("pick"))
+            grown = F.concat("centers", "pick").alias("centers")
+            models = _models(picks.join(models.table, group).select(group, grown), group, k)
+    return models
 
 
-def _models(centers: DataFrame, group: str, k: int) -> Lookup:
-    """Pack the up to `k` rows of each group into the array `centers` of a single row.
+def _models(models: DataFrame, group: str, k: int) -> Lookup:
+    """Make a lookup of each group's array of up to `k` `centers`.
 
     The positions are repeated as plain columns, `lat0`, `lon0` and so on, which are several times
     faster to search. A smaller model is padded with its first center, which wins every such tie.
     """
-    packed = F.sort_array(F.collect_list(F.struct(*centers.drop(group).columns)))
     positions = [
         f"coalesce(get(centers, {i}).{name}, centers[0].{name}, 0) AS {name}{i}"
         for i in range(k)
         for name in COORDINATES
     ]
-    models = centers.groupBy(group).agg(packed.alias("centers"))
     return Lookup(models.selectExpr("*", *positions), group)
 
 
+def _nearest(k: int) -> Column:
+    centers_sql = [[f"{name}{i}" for name in COORDINATES] for i in range(k)]
+    return smallest([squared_distance_sql(COORDINATES, center) for center in centers_sql])
+
+
 def _clusters(points: DataFrame, models: Lookup, k: int) -> DataFrame:
     """List every center with the sums over the points nearest to it, null if there are none."""
-    centers_sql = [[f"{name}{i}" for name in COORDINATES] for i in range(k)]
-    nearest = smallest([squared_distance_sql(COORDINATES, center) for center in centers_sql])
+    nearest, weight = _nearest(k), F.col("weight")
     sums = (
         models.attach_to(points, spread_by=COORDINATES)
         .withColumns({"prediction": F.nvl(nearest["index"], F.lit(0)), "cost": nearest["cost"]})
         .groupBy(models.key, "prediction")
         .agg(
-            F.sum("weight").alias("pickups"),
-            F.sum(F.col("weight") * F.col("cost")).alias("cost"),
-            *[_weighted_mean(F.col(name)).alias(f"mean_{name}") for name in COORDINATES],
+            F.sum(weight).alias("pickups"),
+            F.sum(weight * F.col("cost")).alias("cost"),
+            *[(F.sum(weight * F.col(x)) / F.sum(weight)).alias(f"mean_{x}") for x in COORDINATES],
         )
     )
     centers = models.table.select(models.key, F.inline("centers"))
     return centers.join(sums, [models.key, "prediction"], "left")
-
-
-def _moments(points: DataFrame, group: str) -> DataFrame:
-    lat, lon = F.col("lat"), F.col("lon")
-    return points.groupBy(group).agg(
-        _weighted_mean(lat).alias("mean_lat"),
-        _weighted_mean(lon).alias("mean_lon"),
-        _weighted_mean(lat**2 + lon**2).alias("mean_square"),
-    )
-
-
-def _coreset(points: DataFrame, moments: Lookup, size: int, seed: int) -> DataFrame:
-    """Draw up to `size` reweighted points per group, favoring heavy ones and those far out."""
-    group, lat, lon, weight = moments.key, F.col("lat"), F.col("lon"), F.col("weight")
-    variance = F.col("mean_square") - F.col("mean_lat") ** 2 - F.col("mean_lon") ** 2
-    remoteness = ((lat - F.col("mean_lat")) ** 2 + (lon - F.col("mean_lon")) ** 2) / variance
-    importance = weight * (1 + F.nanvl(F.when(variance > 0, remoteness).otherwise(0), F.lit(0)))
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), lat, lon), 2**40) + 1) / 2**40
-    prioritized = (
-        moments.attach_to(points, spread_by=COORDINATES)
-        .select(*points.columns, importance.alias("importance"))
-        .withColumn("priority", F.col("importance") / uniform)
-    )
-    # The first priority that misses the cut tells each point's chance of having been drawn.
-    cutoff = F.max(F.when(F.col("rank") > size, F.col("priority"))).over(Window.partitionBy(group))
-    return (
-        top_per_group(prioritized, [group], [F.desc("priority"), lat, lon], size + 1)
-        .withColumn("weight", weight * F.greatest(cutoff / F.col("importance"), F.lit(1)))
-        .where(F.col("rank") <= size)
-        .select(*points.columns)
-    )
-
-
-def _starting_centers(coreset: DataFrame, group: str, k: int, seed: int) -> DataFrame:
-    """Pick up to `k` distinct points of each group's coreset by greedy k-means++."""
-
-    def pick(sample: pd.DataFrame) -> pd.DataFrame:
-        sample = sample.sort_values(["lat", "lon"])
-        points, weights = sample[["lat", "lon"]].to_numpy(), sample["weight"].to_numpy()
-        scaled = points / max(1.0, np.abs(points).max())
-        random = np.random.default_rng(seed)
-        chosen, costs, odds = [], np.full(len(points), np.inf), weights
-        while len(chosen) < min(k, len(points)):
-            trials = random.choice(len(points), _TRIALS_PER_CENTER, p=odds / odds.sum())
-            outcomes = np.minimum(costs, ((scaled[trials, None] - scaled) ** 2).sum(axis=2))
-            best = np.argmin(outcomes @ weights)
-            chosen.append(trials[best])
-            costs = outcomes[best]
-            odds = weights * np.maximum(costs, np.finfo(float).tiny)
-            odds[chosen] = 0
-        return sample.iloc[chosen].drop(columns="weight").assign(prediction=range(len(chosen)))
-
-    centers = StructType.fromDDL("prediction int, lat double, lon double")
-    return coreset.groupBy(group).applyInPandas(pick, StructType([coreset.schema[group], *centers]))

@@ -1,8 +1,8 @@
 """Fitting centers with MLlib, and refining centers that already exist.
 
-Work that takes many passes is done on distinct points with weights. Pickups are recorded on a grid
-of about ten meters, so a city has a bounded number of points however many trips there are, and the
-trips are read once.
+A fit gives MLlib every row, because its seeding would ignore weights. Refining over many passes
+is done on distinct points with weights. Pickups are recorded on a grid of about ten meters, so a
+city has a bounded number of points however many trips there are.
 
 MLlib's DataFrame API cannot start from given centers or report its iterations. For that, an
 iteration is one aggregation here, of which only a row per center is collected.
@@ -11,8 +11,7 @@ iteration is one aggregation here, of which only a row per center is collected.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -31,9 +30,6 @@ from hotzones.schemas import COORDINATES
 # Passes of k-means|| seeding: MLlib's default, and more for when far outliers draw all its picks.
 _SEEDING_PASSES = (2, 16)
 
-# MLlib's seeding ignores weights, so heavy points are split into up to this many rows in all.
-_SEEDING_COPIES = 10_000
-
 _POINTS_PER_TASK = 50_000
 
 # Finding the distinct points costs about as much as this many plain passes over the rows.
@@ -51,43 +47,18 @@ def single_points(rows: DataFrame, features: Features = COORDINATES) -> DataFram
     return located(rows, features).select(*feature_columns(features), F.lit(1).alias("weight"))
 
 
-class _Points(NamedTuple):
-    """A table of points with its `size` and its total `weight`."""
-
-    table: DataFrame
-    features: Features
-    size: int
-    weight: int
-
-
-@contextmanager
-def _points(rows: DataFrame, features: Features = COORDINATES) -> Iterator[_Points]:
-    if isinstance(features, str):
-        # Long vectors seldom repeat, so looking for copies would shuffle them all for nothing.
-        points = single_points(rows, features)
-        count = points.count()
-        yield _Points(points, features, count, count)
-        return
-    # Sorted, a partition comes out the same when it is computed again after an executor is lost.
-    points = weighted_points(rows, features=features).sortWithinPartitions(*features)
-    with cached(points):
-        count, weight = points.agg(F.count("*"), F.sum("weight")).first()
-        yield _Points(points.coalesce(1 + count // _POINTS_PER_TASK), features, count, weight)
+def _vectors(rows: DataFrame, features: Features) -> DataFrame:
+    vectors = assemble(rows, features).select("features")
+    if vectors.isEmpty():
+        raise ValueError("there are no rows with finite features to fit a model to")
+    return vectors
 
 
-def _fit(points: _Points, k: int, iterations: int, seed: int) -> KMeansModel:
-    if not points.size:
-        raise ValueError("there are no rows with finite features to fit a model to")
-    copies = F.ceil(F.col("weight") * min(1.0, _SEEDING_COPIES / points.weight)).cast("int")
-    vectors = (
-        assemble(points.table, points.features)
-        .withColumn("weight", F.explode(F.array_repeat(F.col("weight") / copies, copies)))
-        .select("features", "weight")
-    )
+def _fit(vectors: DataFrame, k: int, iterations: int, seed: int) -> KMeansModel:
     for passes in _SEEDING_PASSES:
-        kmeans = KMeans(k=k, maxIter=iterations, initSteps=passes, seed=seed, weightCol="weight")
-        model = kmeans.fit(vectors)
-        if len(model.clusterCenters()) >= min(k, points.size):
+        model = KMeans(k=k, maxIter=iterations, initSteps=passes, seed=seed).fit(vectors)
+        # Without any cost, every distinct point is a center already.
+        if len(model.clusterCenters()) == k or not model.summary.trainingCost:
             break
     return model
 
@@ -100,16 +71,15 @@ def fit_kmeans(
     seed: int = SEED,
 ) -> KMeansModel:
     """Fit `k` centers to the located rows; fewer only if there are fewer distinct points."""
-    with _points(rows, features) as points:
-        return _fit(points, k, iterations, seed)
+    return _fit(_vectors(rows, features), k, iterations, seed)
 
 
 def fit_each_size(
     pickups: DataFrame, sizes: Sequence[int], iterations: int = ITERATIONS, seed: int = SEED
 ) -> dict[int, Centers]:
     """Fit one model for each number of centers, side by side and from one read of the input."""
-    with _points(pickups) as points:
-        fits = [partial(_fit, points, k, iterations, seed) for k in sizes]
+    with cached(_vectors(pickups, COORDINATES), eager=True) as vectors:
+        fits = [partial(_fit, vectors, k, iterations, seed) for k in sizes]
         models = run_together(pickups.sparkSession, *fits)
     return {k: Centers.of_model(model) for k, model in zip(sizes, models, strict=True)}
 
@@ -172,5 +142,5 @@ def refine(
 
     if iterations <= _PASSES_PER_SHUFFLE:
         return run(single_points(pickups))
-    with _points(pickups) as points:
-        return run(points.table)
+    with cached(weighted_points(pickups)) as points:
+        return run(points.coalesce(1 + points.count() // _POINTS_PER_TASK))

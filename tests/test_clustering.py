@@ -140,6 +140,23 @@ def test_a_few_far_outliers_get_centers_without_starving_the_rest(spark):
         assert geometry.unexplained_share(points, centers) < 1e-9
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_a_few_very_busy_points_among_many_quiet_ones_get_their_centers(spark, seed):
+    draw = np.random.default_rng(seed)
+    points = np.vstack([draw.uniform(0, 1, (20_000, 2)), draw.uniform(0.45, 0.55, (5, 2))])
+    weights = np.repeat([1, 600_000], [20_000, 5])
+    rows = local_table(spark, zip(*points.T, weights, strict=True), f"{POINTS}, weight int")
+    trips = rows.repartition(4).selectExpr("*", "explode(array_repeat('huge', weight)) AS base")
+    tiny = local_table(spark, [(0.0, 0.0, 1, "tiny"), (1.0, 1.0, 1, "tiny")], trips.schema)
+    per_base = grouped(rows_of(fit_per_group(trips.union(tiny), "base")[["base", "lat", "lon"]]))
+    assert len(per_base["tiny"]) == 2
+
+    spread = weights @ geometry.squared_distances(points, [np.average(points, 0, weights)])[:, 0]
+    for centers in (Centers.of_model(fit_kmeans(trips)).points, per_base["huge"]):
+        assert len(centers) == 10
+        assert weights @ geometry.squared_distances(points, centers).min(axis=1) <= spread / 3
+
+
 def test_there_is_no_model_of_nothing(spark):
     with pytest.raises(ValueError, match="no rows"):
         fit_kmeans(local_table(spark, [(float("nan"), 1.0), (None, 1.0)], POINTS))
