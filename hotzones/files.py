@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import os
 import re
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,18 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(joined.split("\0"))
 
 
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    """Count what `glob` would list, without fetching the paths from the JVM."""
+    fs, path = _resolve(spark, f"{literal(folder)}/{pattern}")
+    return len(fs.globStatus(path) or ())
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """Add up the bytes in a file or folder."""
+    fs, hadoop_path = _resolve(spark, path)
+    return fs.getContentSummary(hadoop_path).getLength()
+
+
 def count_inputs(table: DataFrame) -> int:
     """Count the files that a table is read from, without fetching their names from the JVM."""
     return len(table._jdf.inputFiles())
@@ -108,13 +120,12 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnPath:
     """Name a new folder under `spark.checkpoint.dir`, where every executor can reach it.
 
     Use it in a `with` block to have it removed afterwards. Only a local session may leave the
-    setting out; it then gets a temporary folder.
+    setting out. It then uses the folder that `HOTZONES_SCRATCH` names, or else its warehouse.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="hotzones-"))
-        root = context.getCheckpointDir()
+        root = os.environ.get("HOTZONES_SCRATCH") or spark.conf.get("spark.sql.warehouse.dir")
     return OwnPath(spark, root, label)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotzones.files import scratch_folder
-from hotzones.runtime import parallelism
+from hotzones.runtime import cached, job_settings, parallelism
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -25,15 +25,18 @@ class Lookup:
 
     def __init__(self, table: DataFrame, key: str):
         spark = table.sparkSession
-        head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
         self.key = key
-        self.is_small = len(head) <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES
-        if self.is_small:
-            self.table = spark.createDataFrame(head, table.schema)
-        else:
-            self._folder = scratch_folder(spark, "lookup")
-            table.write.parquet(self._folder.path)
-            self.table = spark.read.schema(table.schema).parquet(self._folder.path)
+        # JSON is a generous measure of a row, whatever its types are.
+        row_bytes = F.octet_length(F.to_json(F.struct("*")))
+        with job_settings(spark), cached(table):
+            count, size = table.agg(F.count("*"), F.sum(row_bytes)).first()
+            self.is_small = count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
+            if self.is_small:
+                self.table = spark.createDataFrame(table.toArrow(), table.schema)
+            else:
+                self._folder = scratch_folder(spark, "lookup")
+                table.write.parquet(self._folder.path)
+                self.table = spark.read.schema(table.schema).parquet(self._folder.path)
 
     def attach_to(
         self, rows: DataFrame, spread_by: Sequence[str], how: Literal["inner", "left"] = "inner"

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +33,9 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _MAX_CONCURRENT_ACTIONS = 8
 
+_SETTINGS_LOCK = threading.Lock()
+_SETTING_USERS: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+
 
 def parallelism(spark: SparkSession) -> int:
     """Count the tasks that keep all cores busy. A cluster gets at least 200, as it may yet grow."""
@@ -39,25 +45,11 @@ def parallelism(spark: SparkSession) -> int:
 
 
 @contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change a session's settings for the length of a block. Its other threads see them too."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
+def job_settings(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Apply `SPARK_DEFAULTS`, and any `more`, to a block, except where the session has its own.
 
-def job_settings(
-    spark: SparkSession, more: Mapping[str, str] | None = None
-) -> AbstractContextManager[None]:
-    """Apply `SPARK_DEFAULTS`, and any `more`, to a block, except where the session has its own."""
+    Blocks may overlap in several threads. A setting stays until the last one that uses it ends.
+    """
     tasks = str(parallelism(spark))
     settings = {
         **SPARK_DEFAULTS,
@@ -66,8 +58,21 @@ def job_settings(
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
         **(more or {}),
     }
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    return configured(spark, {name: settings[name] for name in unset})
+    with _SETTINGS_LOCK:
+        users = _SETTING_USERS.setdefault(spark, Counter())
+        held = [name for name in settings if users[name] or spark.conf.get(name, None) is None]
+        for name in held:
+            if not users[name]:
+                spark.conf.set(name, settings[name])
+        users.update(held)
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            users.subtract(held)
+            for name in held:
+                if not users[name]:
+                    spark.conf.unset(name)
 
 
 @contextmanager

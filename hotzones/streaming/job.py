@@ -13,15 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hotzones.defaults import BATCH_INTERVAL
-from hotzones.functions.clock import DAY, interval
-from hotzones.runtime import SHUFFLE_PARTITIONS, configured, job_settings
+from hotzones.functions.clock import interval
+from hotzones.runtime import job_settings
 
 # As the interval of `StreamJob.start`: begin a micro-batch as soon as there is input.
 WITHOUT_PAUSE = timedelta(0)
 
-# For jobs whose state grows with time alone. Each shuffle partition is a state store that commits
-# files in every micro-batch, so the thousands that suit a cluster's batch work would be wasted.
-FEW_STATE_STORES = {SHUFFLE_PARTITIONS: "8"}
+# For jobs whose state grows with time or with the fleet: it is kept on disk, not in the heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _POLL_SECONDS = 0.02
 
@@ -38,9 +42,8 @@ class StreamJob(ABC):
     root: str
     app_name: str
 
-    # What this kind of job adds to `runtime.SPARK_DEFAULTS`, and what it sets in any case.
+    # What this kind of job adds to `runtime.SPARK_DEFAULTS`.
     _SPARK_DEFAULTS: ClassVar[dict[str, str]] = {}
-    _SPARK_OVERRIDES: ClassVar[dict[str, str]] = {}
 
     @property
     def folder(self) -> str:
@@ -61,12 +64,6 @@ class StreamJob(ABC):
             query.awaitTermination()
         return query
 
-    def step(self, stream: DataFrame) -> StreamingQuery:
-        """Handle one micro-batch, as large as the source's rate limit allows, and stop."""
-        with stopping(self.start(stream, every=DAY)) as query:
-            _wait(query, lambda: query.lastProgress or "Waiting" in query.status["message"])
-        return query
-
     def finish(self) -> None:
         """Write what the job has held back, after its stream has ended. Most hold back nothing."""
 
@@ -82,7 +79,7 @@ class StreamJob(ABC):
         spark = stream.sparkSession
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         # A query copies the session's settings as it starts.
-        with job_settings(spark, self._SPARK_DEFAULTS), configured(spark, self._SPARK_OVERRIDES):
+        with job_settings(spark, self._SPARK_DEFAULTS):
             return writer.trigger(**trigger).start()
 
 

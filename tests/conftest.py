@@ -15,12 +15,13 @@ QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         # A half-hour offset with daylight saving exposes any result that depends on the zone.
         .config("spark.sql.session.timeZone", "America/St_Johns")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
         # Thousands of tiny jobs spend their time compiling and in calls to the JVM.
         .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
@@ -38,7 +39,9 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the provided data folders."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(folder, "sf0.001"))
 
 
 @pytest.fixture(scope="session")
@@ -67,4 +70,4 @@ def data_dir(request) -> str:
 
 @pytest.fixture
 def frequent_compaction(monkeypatch):
-    monkeypatch.setattr(batch_log, "COMPACTION_SPANS", (2, 4))
+    monkeypatch.setattr(batch_log, "FOLD_EVERY", 2)

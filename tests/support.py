@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -53,6 +54,23 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in columns]))
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give a session some more settings for the length of a block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def rows_on_disk(spark: SparkSession, folder: str) -> int:
+    """Count the rows in all files under a table's folder, superseded ones too."""
+    return spark.read.parquet(folder, recursiveFileLookup=True).count()
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan of a result."""
     return result._jdf.queryExecution().executedPlan().toString()
