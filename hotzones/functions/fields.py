@@ -1,4 +1,4 @@
-"""Conversions of CSV fields that give null, never an error, for text they cannot read.
+"""Splitting CSV lines, and conversions that give null, never an error, for text they cannot read.
 
 Spark's own casts also accept forms such as `1.5f`, `NaN` or a bare year, so each conversion first
 checks the shape of the text.
@@ -27,6 +27,26 @@ ANY_TIME = (ISO_TIME, MONTH_FIRST_TIME)
 _LEADING_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]|\z)"
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
+# A field and the comma after it. As in RFC 4180, a quote inside a quoted field is doubled and a
+# backslash is an ordinary character. A field that is not properly quoted is taken as it stands.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"({_QUOTED}|[^,]*+),"
+
+
+def csv_fields(line: Column, count: int) -> Column:
+    """Split off a line's first `count` fields, and one more if there is anything after them."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    return F.when(line.contains('"'), F.slice(quoted, 1, count + 1)).otherwise(
+        F.split(line, ",", count + 1)
+    )
+
+
+def field_text(field: Column) -> Column:
+    """Remove the quoting from one of the `csv_fields`. An empty field is null."""
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z")
+    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+
 
 def is_finite(number: Column | str) -> Column:
     """Tell whether a number is neither infinite nor NaN, which Spark sorts above infinity."""

@@ -20,7 +20,7 @@ from hotzones.functions.fields import (
 from hotzones.operators.features import located
 from hotzones.operators.lookup import Lookup
 from hotzones.schemas import COORDINATES, PICKUP_COLUMNS, PICKUPS, TRUNCATED_PICKUPS
-from hotzones.sources.trip_files import CSV_OPTIONS, TEXT_FIELDS
+from hotzones.sources.trip_files import TEXT_FIELDS, with_fields
 
 QUARANTINED_PICKUP_COLUMNS = ("file_name", "fields", "reason")
 
@@ -82,18 +82,9 @@ def faulty_lines(lines: DataFrame, time_formats: Sequence[TimeFormat] = ANY_TIME
 
     The reasons are `field_count`, `bad_time`, `bad_lat` and `bad_lon`. Any base will do.
     """
-    # With text fields only, the one thing that makes a line malformed is its number of fields.
-    options = {**CSV_OPTIONS, "columnNameOfCorruptRecord": "malformed"}
-    fields = F.from_csv("line", f"{TEXT_FIELDS}, malformed string", options)
-    reason = F.when(F.col("malformed").isNotNull(), "field_count").otherwise(
-        _first_fault(_conversions(time_formats, truncate=False))
-    )
-    # As a generator, the parse is done once per line and not copied into every test of the filter.
-    return (
-        lines.select("*", F.inline(F.array(fields)))
-        .select(*lines.columns, reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    fault = _first_fault(_conversions(time_formats, truncate=False))
+    reason = F.when(F.col("has_all_fields"), fault).otherwise("field_count")
+    return with_fields(lines).select(*lines.columns, reason.alias("reason")).dropna(subset="reason")
 
 
 def resent_files(lines: DataFrame) -> DataFrame:

@@ -31,10 +31,10 @@ payloads AS (
 CSV_LINES = """
 csv_lines AS (
     SELECT *, list_transform(
-        regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+        regexp_extract_all(ltrim(line, chr(65279)) || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
         lambda field: nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '')
     ) AS fields
-    FROM trip_lines WHERE file_name LIKE '%.csv' AND trim(line, ' ') <> ''
+    FROM trip_lines WHERE file_name LIKE '%.csv' AND trim(ltrim(line, chr(65279)), ' ') <> ''
 )"""
 
 _NUMBER = "' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *'"

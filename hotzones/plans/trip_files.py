@@ -24,8 +24,8 @@ from hotzones.sources.replay import files_per_batch, stream_table
 from hotzones.sources.tables import read_table
 from hotzones.sources.trip_files import (
     archived_fields,
+    count_uploads,
     finished_lines,
-    finished_uploads,
     read_trip_files,
     watch_trip_files,
 )
@@ -109,7 +109,7 @@ def trips_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files a few at a time into a table divided by month, and tally it per date."""
     loader = TripLoader(spark, output_folder(spark), "trip-loader")
     with trip_folder(spark, data_dir) as folder:
-        pace = files_per_batch(spark, len(finished_uploads(spark, folder)), min_batches=2)
+        pace = files_per_batch(spark, count_uploads(spark, folder), min_batches=2)
         loader.catch_up(watch_trip_files(spark, folder, pace))
     return daily_volume(loader.read(), utc_date("dt"))
 

@@ -5,6 +5,10 @@ READINGS = (
     "seq bigint, shard_id string, arrival_ts timestamp, "
     "sensor_id string, temperature int, status string"
 )
+DELIVERIES = (
+    "delivery_no bigint, batch_ts timestamp, shard_id string, source_seq string, "
+    "arrival_ts timestamp, sensor_id string, temperature int, status string"
+)
 POSITIONS = "app_name string, shard_id string, seq bigint"
 PICKUPS = "dt timestamp, lat double, lon double, base string"
 TRUNCATED_PICKUPS = "dt date, lat decimal(10,0), lon decimal(10,0), base string"
@@ -13,6 +17,7 @@ CENTERS = "cluster_no int, lat double, lon double"
 TABLES = {
     "sensor_records": RECORDS,
     "sensor_readings": READINGS,
+    "sensor_deliveries": DELIVERIES,
     "read_positions": POSITIONS,
     "trip_lines": "file_name string, line_no bigint, line string",
     "trips": f"trip_id bigint, {PICKUPS}",
@@ -27,3 +32,8 @@ COORDINATES = ("lat", "lon")
 
 # Deliveries that are equal in these three columns are copies, so the order settles every tie.
 ARRIVAL_ORDER = ("arrival_ts", "shard_id", "seq")
+
+
+def with_seq(schema: str, long_seq: bool) -> str:
+    """Adapt a schema to a source whose `seq` is, with `long_seq`, a `sequence.sequence_key`."""
+    return schema.replace("seq bigint", "seq string") if long_seq else schema

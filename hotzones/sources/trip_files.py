@@ -2,6 +2,7 @@
 
 An upload counts once its name ends in `.csv`. It may be a file or, the way Spark and Hadoop write
 large files, a folder of parts. Uploads may also be archived in a table of `file_name` and `line`.
+Either way they are read as lines, and those are split by the same expressions.
 """
 
 from __future__ import annotations
@@ -11,35 +12,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from hotzones import files
+from hotzones.functions.fields import csv_fields, field_text
 from hotzones.runtime import job_settings
+from hotzones.schemas import PICKUP_COLUMNS
 from hotzones.sources.tables import ANY_FILE_AGE, ANY_FILE_NAME, local_table
 
 TEXT_FIELDS = "dt string, lat string, lon string, base string"
 
-# Quotes inside a quoted field are doubled, as in RFC 4180; a backslash is an ordinary character.
-# A line with more fields than `maxColumns` would fail the job, so there is room for long junk.
-CSV_OPTIONS = {
-    "header": "false",
-    "quote": '"',
-    "escape": '"',
-    "mode": "PERMISSIVE",
-    "maxColumns": "200000",
-}
-
 _FINISHED = "*.csv"
 
 # What Spark puts before the name of an upload that `restore_trip_files` writes.
 _RESTORED = "file_name="
 
+# A folder's name has room for 255 bytes, and Spark may escape a character with three.
+_MAX_RESTORED_NAME_BYTES = (255 - len(_RESTORED)) // 3
+
 
-def finished_uploads(spark: SparkSession, folder: str) -> list[str]:
-    """List the paths of a folder's finished uploads."""
-    return files.glob(spark, folder, _FINISHED)
+def count_uploads(spark: SparkSession, folder: str) -> int:
+    """Count a folder's finished uploads."""
+    return files.count_matches(spark, folder, _FINISHED)
 
 
 def read_trip_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the four fields of every line as text, named by position, plus `file_name`."""
-    if not finished_uploads(spark, folder):
+    if not count_uploads(spark, folder):
         return local_table(spark, [], f"{TEXT_FIELDS}, file_name string")
     return _load(spark, spark.read, folder)
 
@@ -56,33 +52,57 @@ def watch_trip_files(
 
 def finished_lines(lines: DataFrame) -> DataFrame:
     """Keep the archived lines that reading their folder would see: not blank, in a `.csv` file."""
-    return lines.where(F.col("file_name").endswith(".csv") & (F.trim("line") != ""))
+    return lines.where(F.col("file_name").endswith(".csv") & _is_filled())
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add the `TEXT_FIELDS` of each `line`, and `has_all_fields` if it has neither more nor fewer.
+
+    A line may have any number of fields. A byte order mark at its start is no part of it.
+    """
+    count = len(PICKUP_COLUMNS)
+    texts = [field_text(F.get("_fields", at)).alias(name) for at, name in enumerate(PICKUP_COLUMNS)]
+    fields = F.struct(*texts, (F.size("_fields") == count).alias("has_all_fields"))
+    # As generators, both steps are done once per line and not copied into later filters.
+    split = lines.withColumn("_fields", F.explode(F.array(csv_fields(_content(), count))))
+    return split.select(*lines.columns, F.inline(F.array(fields)))
 
 
 def archived_fields(lines: DataFrame) -> DataFrame:
     """Read from a table or stream of archived lines what `read_trip_files` reads from a folder."""
-    fields = F.from_csv("line", TEXT_FIELDS, CSV_OPTIONS)
-    # As a generator, the parse is done once per line and not copied into later filters.
-    return finished_lines(lines).select(F.inline(F.array(fields)), "file_name")
+    return with_fields(finished_lines(lines)).select(*PICKUP_COLUMNS, "file_name")
 
 
 def restore_trip_files(lines: DataFrame, folder: str) -> None:
     """Unpack archived lines into a new folder of uploads.
 
     Each task writes its own part of an upload, so there is no shuffle and a huge file is no
-    bottleneck. Line order is not kept.
+    bottleneck. Line order is not kept. A name too long for a folder has its middle replaced by a
+    digest, so it stays distinct.
     """
-    lines.select("line", "file_name").write.partitionBy("file_name").text(folder)
+    name = F.col("file_name")
+    short = F.concat_ws("~", F.left(name, F.lit(32)), F.md5(name), F.right(name, F.lit(8)))
+    fitting = F.when(F.octet_length(name) > _MAX_RESTORED_NAME_BYTES, short).otherwise(name)
+    lines.select("line", fitting.alias("file_name")).write.partitionBy("file_name").text(folder)
+
+
+def _content() -> Column:
+    line, mark = F.col("line"), "\N{BYTE ORDER MARK}"
+    return F.when(line.startswith(mark), F.ltrim(line, F.lit(mark))).otherwise(line)
+
+
+def _is_filled() -> Column:
+    return F.trim(_content()) != ""
 
 
 def _load(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
 ) -> DataFrame:
-    pattern = f"{files.literal(folder)}/{_FINISHED}"
     with job_settings(spark):
-        fields = reader.schema(TEXT_FIELDS).options(**CSV_OPTIONS).csv(pattern)
-    entries = fields.withColumn("file_name", _folder_entry(files.depth(spark, folder)))
-    return entries.withColumn("file_name", _upload_name(F.col("file_name")))
+        lines = reader.schema("line string").text(f"{files.literal(folder)}/{_FINISHED}")
+    entries = lines.select("line", _folder_entry(files.depth(spark, folder)).alias("file_name"))
+    named = entries.withColumn("file_name", _upload_name(F.col("file_name")))
+    return with_fields(named.where(_is_filled())).select(*PICKUP_COLUMNS, "file_name")
 
 
 def _folder_entry(depth: int) -> Column:

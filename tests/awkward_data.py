@@ -49,6 +49,7 @@ LINES = {
     "2024-03-05 17:45:00,36.729,-41.9422,B01": None,
     "2024-03-10 02:30:00,36.5,-41.5,B02 ": None,
     "2024-02-29 23:59:59,36.49,-41.49,": None,
+    "\ufeff2024-03-05 17:45:00,36.6,-41.6,B01": None,
     "3/5/2024 8:03:00,36.7,-42.0,B00": None,
     "03/05/2024 08:03:00,36.7,-42.0,B00": None,
     '"2024-03-05 17:45:00","36.6","-41.6","B01, annex"': None,
@@ -60,7 +61,11 @@ LINES = {
     "2024-03-05 17:45:00,36.6,-41.6,B01,": "field_count",
     "2024-03-05 17:45:00,36.6,-41.6,B01,spare": "field_count",
     "2024-03-05 17:45:00,36.6,-41.6,B01" + "," * 30_000: "field_count",
+    '2024-03-05 17:45:00,36.6,-41.6,"B,01"' + "," * 200_001: "field_count",
+    "," * 200_001: "field_count",
     "# export interrupted": "field_count",
+    "\t": "field_count",
+    " \x00\x1f\x0b": "field_count",
     ",,,": "bad_time",
     "when,latitude,longitude,dispatcher": "bad_time",
     "2023-02-29 08:00:00,36.6,-41.6,B01": "bad_time",
@@ -81,6 +86,8 @@ LINES = {
     "2024-03-05 09:00:00,36.6,,B01": "bad_lon",
 }
 
+LONG_NAME = "w" * 246 + ".csv"
+
 _SENSORS = ["busy"] * 4 + ["", "BUSY", "busy ", "sé", "sé", "\U0001f525", "Ａ", None]
 _SHARDS = ["shard-0", "shard-0", "shard-1", "shard-2", "shard/3:x", ""]
 _MIDNIGHT = timedelta(days=60).total_seconds()
@@ -120,6 +127,17 @@ def _records(draw: random.Random) -> list[tuple]:
     return [*rows, (rows[0][0], "flawless", at(_MIDNIGHT), "k", b"k,130,OK")]
 
 
+def _batched_deliveries(draw: random.Random) -> list[tuple]:
+    numbers = ["0", "000", "9", "10", "9" * 40, "1" + "0" * 40, "00" + "9" * 39, "7" * 300]
+    junk = [None, "", " 1", "1\n", "+1", "1.0", "1e3", "١", "word"]
+    rows = []
+    for number, (_, shard, time, *values) in enumerate(_readings(draw)):
+        valid = shard and draw.random() < 0.7
+        source_seq = draw.choice(numbers[: 1 + number // 50] if valid else junk)
+        rows.append((2**40 + number, at(number // 8 * 2), shard, source_seq, time, *values))
+    return rows
+
+
 def _point(draw: random.Random) -> tuple[float, float]:
     return tuple(round(draw.gauss(x, 0.02), 4) for x in draw.choice(_SPOTS))
 
@@ -144,7 +162,8 @@ def _trip_lines(draw: random.Random) -> list[tuple]:
     ]
     files = {
         "week-1.csv": [*usual[:200], "", "   ", *LINES],
-        "week 2 + 100%.csv": usual[200:],
+        "week 2 + 100%.csv": ["\ufeff" + usual[200], *usual[201:]],
+        LONG_NAME: usual[:3],
         "_week-2-resent.csv": usual[200:260],
         "week-3.csv.tmp": usual[:20],
         "WEEK-4.CSV": usual[:20],
@@ -171,6 +190,7 @@ def _embeddings(draw: random.Random) -> list[tuple]:
 TABLES = {
     "sensor_records": _records(random.Random(1)),
     "sensor_readings": _readings(random.Random(2)),
+    "sensor_deliveries": _batched_deliveries(random.Random(7)),
     "read_positions": [
         ("heat-monitor", "shard-0", 2**60 + 300),
         ("heat-monitor", "shard-1", None),

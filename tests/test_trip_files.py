@@ -73,7 +73,7 @@ def test_plain_files_read_like_their_archive(spark, awkward_dir, uploads):
     fields = read_trip_files(spark, str(uploads))
     assert_same_rows(parse_pickups(fields), run_sql(trip_files.TRIPS_CSV_LOAD_SQL, awkward_dir))
     names = {name for (name,) in rows_of(fields.select("file_name"))}
-    assert names == {"week-1.csv", "week 2 + 100%.csv", "week-2-resent.csv"}
+    assert names == {"week-1.csv", "week 2 + 100%.csv", "week-2-resent.csv", awkward_data.LONG_NAME}
 
 
 def test_files_are_loaded_once_and_only_when_finished(spark, tmp_path):
