@@ -1,14 +1,17 @@
 """At most one alert per sensor and waiting time.
 
 Each alert is the first reading at least one wait after the previous alert. That chain has to be
-followed in order, yet one sensor may send a large share of all readings. So they are thinned
-first, in parallel and without changing the result:
+followed in order, but it starts afresh after every pause of a whole wait. So a sensor's readings
+are cut into runs at such pauses, and a short run is settled by one array expression.
+
+A long, dense run may hold a large share of all readings. It is thinned first, in parallel and
+without changing the result:
 
 Time is cut into short cells, and the cells that lie whole waits apart form a lane. From an alert
 the chain either steps to the next cell of the same lane, or it lands on the first reading of some
 later cell. Every alert can therefore be reached from the first reading of a cell without leaving
 that cell's lane. Each lane keeps only the readings that can, and folds the rest into their counts.
-What remains of a sensor is bounded by the elapsed time, not by how much it sends.
+What remains of a run is bounded by the elapsed time, not by how much it sends.
 """
 
 from __future__ import annotations
@@ -19,10 +22,10 @@ from collections.abc import Iterator
 from datetime import timedelta
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hotzones.functions.clock import MINUTE, floor_time, micros
+from hotzones.functions.clock import MINUTE, floor_time, micros, shift
 from hotzones.operators.readings import identified
 
 INSTANTS = (
@@ -31,8 +34,11 @@ INSTANTS = (
 )
 THROTTLED_ALERTS = "sensor_id string, alert_ts timestamp, temperature int, suppressed bigint"
 
-# The most tasks that one sensor's readings are spread over.
+# The most tasks that one run is spread over, and the most rows of a run that is not spread.
 LANES = 240
+SHORT_RUN = 1000
+
+_RUN = ["sensor_id", "run"]
 
 
 def distinct_instants(readings: DataFrame) -> DataFrame:
@@ -48,21 +54,33 @@ def distinct_instants(readings: DataFrame) -> DataFrame:
     )
 
 
+def runs_by_period(instants: DataFrame, wait: timedelta, *more: Column) -> DataFrame:
+    """Summarize each sensor's wait-long periods, in which no run can end, and number their `run`.
+
+    A period has its `first_ts`, its `last_ts`, its `size` in rows and any `more` aggregates.
+    """
+    periods = instants.groupBy("sensor_id", floor_time("arrival_ts", wait).alias("period")).agg(
+        F.min("arrival_ts").alias("first_ts"),
+        F.max("arrival_ts").alias("last_ts"),
+        F.count("*").alias("size"),
+        *more,
+    )
+    in_order = Window.partitionBy("sensor_id").orderBy("period")
+    after_pause = F.col("first_ts") >= shift(F.lag("last_ts").over(in_order), wait)
+    marked = periods.withColumn("run", after_pause)
+    return marked.withColumn("run", F.count_if("run").over(in_order))
+
+
 def throttle_instants(
-    instants: DataFrame, wait: timedelta = MINUTE, lanes: int = LANES
+    instants: DataFrame, wait: timedelta = MINUTE, lanes: int = LANES, short_run: int = SHORT_RUN
 ) -> DataFrame:
-    """Pick the alerts from `distinct_instants`, which may come from several runs."""
-    cell_length = timedelta(microseconds=micros(wait) // math.gcd(micros(wait), lanes))
-    cell = F.unix_micros(floor_time("arrival_ts", cell_length))
-    in_lanes = (
-        instants.withColumn("at", F.unix_micros("arrival_ts"))
-        .withColumn("lane", F.pmod(cell, micros(wait)))
-        .repartition("sensor_id", "lane")
-        .sortWithinPartitions("lane", "sensor_id", "at", "shard_id", "seq")
-    )
-    candidates = _follow_chains(in_lanes, F.col("lane"), cell, micros(wait))
-    in_order = candidates.repartition("sensor_id").sortWithinPartitions("sensor_id", "at")
-    return _follow_chains(in_order, F.lit(0), F.lit(0), micros(wait)).select(
+    """Pick the alerts from `distinct_instants`, which may come from several micro-batches."""
+    is_short = F.sum("size").over(Window.partitionBy(*_RUN)) <= short_run
+    runs = runs_by_period(instants, wait).select(*_RUN, "period", is_short.alias("is_short"))
+    times = {"at": F.unix_micros("arrival_ts"), "period": floor_time("arrival_ts", wait)}
+    rows = instants.withColumns(times).join(runs, ["sensor_id", "period"])
+    short = _settle_short(rows.where("is_short"), wait)
+    return short.unionByName(_settle_long(rows.where("NOT is_short"), wait, lanes)).select(
         "sensor_id",
         F.timestamp_micros("at").alias("alert_ts"),
         "temperature",
@@ -70,33 +88,62 @@ def throttle_instants(
     )
 
 
-def throttle_alerts(readings: DataFrame, wait: timedelta = MINUTE, lanes: int = LANES) -> DataFrame:
+def throttle_alerts(
+    readings: DataFrame, wait: timedelta = MINUTE, lanes: int = LANES, short_run: int = SHORT_RUN
+) -> DataFrame:
     """Raise `THROTTLED_ALERTS` for a table of hot readings; `suppressed` counts those held back."""
-    return throttle_instants(distinct_instants(readings), wait, lanes)
+    return throttle_instants(distinct_instants(readings), wait, lanes, short_run)
+
+
+def _settle_short(rows: DataFrame, wait: timedelta) -> DataFrame:
+    def step(alerts: Column, row: Column) -> Column:
+        last = F.try_element_at(alerts, F.lit(-1))
+        counted = last.withField("readings", last["readings"] + row["readings"])
+        suppressed = F.array_append(F.slice(alerts, 1, F.size(alerts) - 1), counted)
+        too_soon = row["at"] < last["at"] + micros(wait)
+        return F.when(too_soon, suppressed).otherwise(F.array_append(alerts, row))
+
+    row = F.struct("at", "shard_id", "seq", "temperature", "readings")
+    runs = rows.groupBy(*_RUN).agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    alerts = runs.select(*_RUN, F.inline(F.aggregate("rows", F.slice("rows", 1, 0), step)))
+    return alerts.drop("shard_id", "seq")
+
+
+def _settle_long(rows: DataFrame, wait: timedelta, lanes: int) -> DataFrame:
+    cell_length = timedelta(microseconds=micros(wait) // math.gcd(micros(wait), lanes))
+    cell = F.unix_micros(floor_time("arrival_ts", cell_length))
+    in_lanes = (
+        rows.withColumn("lane", F.pmod(cell, micros(wait)))
+        .repartition(*_RUN, "lane")
+        .sortWithinPartitions("lane", *_RUN, "at", "shard_id", "seq")
+    )
+    candidates = _follow_chains(in_lanes, F.col("lane"), cell, micros(wait))
+    in_order = candidates.repartition(*_RUN).sortWithinPartitions(*_RUN, "at")
+    return _follow_chains(in_order, F.lit(0), F.lit(0), micros(wait))
 
 
 def _follow_chains(rows: DataFrame, lane: Column, cell: Column, wait: int) -> DataFrame:
     """Keep the rows on a chain from the first row of any cell; the others add to their counts.
 
-    The rows of one sensor and lane must lie together and in time order. They are streamed.
+    The rows of one run and lane must lie together and in time order. They are streamed.
     """
-    kept_columns = ["sensor_id", "at", "temperature", "readings"]
+    kept_columns = [*_RUN, "at", "temperature", "readings"]
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept, deadlines, last_track, last_cell = [], deque(), None, None
         for batch in batches:
             columns = [batch[name].tolist() for name in batch]
-            for sensor, at, temperature, count, lane_no, cell_no in zip(*columns):
-                if (sensor, lane_no) != last_track:
+            for sensor, run, at, temperature, count, lane_no, cell_no in zip(*columns):
+                if (sensor, run, lane_no) != last_track:
                     deadlines.clear()
-                    last_track, last_cell = (sensor, lane_no), None
+                    last_track, last_cell = (sensor, run, lane_no), None
                 if cell_no == last_cell and at < deadlines[0]:
                     kept[-1][-1] += count
                     continue
                 while deadlines and deadlines[0] <= at:
                     deadlines.popleft()
                 deadlines.append(at + wait)
-                kept.append([sensor, at, temperature, count])
+                kept.append([sensor, run, at, temperature, count])
                 last_cell = cell_no
             # The last row kept may still gain counts from the next batch.
             if len(kept) > 1:
@@ -106,5 +153,5 @@ def _follow_chains(rows: DataFrame, lane: Column, cell: Column, wait: int) -> Da
             yield pd.DataFrame(kept, columns=kept_columns)
 
     return rows.select(*kept_columns, lane.alias("lane"), cell.alias("cell")).mapInPandas(
-        walk, "sensor_id string, at bigint, temperature int, readings bigint"
+        walk, "sensor_id string, run bigint, at bigint, temperature int, readings bigint"
     )

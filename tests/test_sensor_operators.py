@@ -14,11 +14,10 @@ from hotzones.operators.windows import SlidingWindows
 from hotzones.plans import records
 from hotzones.plans.catalog import all_queries
 from hotzones.plans.readings import window_top_readings
-from hotzones.runtime import configured
 from hotzones.schemas import READINGS
 from hotzones.sources.tables import local_table, read_table
 from tests import awkward_data
-from tests.support import ORIGIN, assert_matches_sql, assert_same_rows, at, plan_of
+from tests.support import ORIGIN, assert_matches_sql, assert_same_rows, at, configured, plan_of
 
 HOT_ROWS = [row for row in awkward_data.TABLES["sensor_readings"] if (row[4] or 0) > 100]
 
@@ -82,8 +81,11 @@ def test_rankings_filter_in_the_scan_and_cut_before_each_shuffle(spark, sample_d
     assert plan.count("Exchange") == plan.count("row_number(), 5, Partial") == 2
 
 
-@pytest.mark.parametrize(("wait", "lanes"), [(60, 240), (7, 240), (2.5, 3), (60, 1)])
-def test_throttling_in_lanes_equals_one_pass(spark, wait, lanes):
+@pytest.mark.parametrize(
+    ("wait", "lanes", "short_run"),
+    [(60, 240, 0), (7, 240, 1000), (2.5, 3, 0), (60, 1, 1000), (0.1, 4, 10)],
+)
+def test_throttling_in_runs_and_lanes_equals_one_pass(spark, wait, lanes, short_run):
     rows = dense_readings(30_000, duration=900)
     alerts = defaultdict(list)
     for _, _, time, sensor, temperature, _ in sorted(rows, key=arrival_order):
@@ -91,7 +93,8 @@ def test_throttling_in_lanes_equals_one_pass(spark, wait, lanes):
             alerts[sensor][-1][3] += 1
         else:
             alerts[sensor].append([sensor, time, temperature, 0])
-    result = throttle.throttle_alerts(local_table(spark, rows, READINGS), seconds(wait), lanes)
+    readings = local_table(spark, rows, READINGS)
+    result = throttle.throttle_alerts(readings, seconds(wait), lanes, short_run)
     assert_same_rows(result, [tuple(alert) for chain in alerts.values() for alert in chain])
 
 
@@ -131,3 +134,11 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, monkeypatch, a
     assert not table.is_small
     joined = Counter(map(tuple, table.attach_to(rows, spread_by=["id"]).drop("id").collect()))
     assert joined == {(0, 0): 1, (1, 10): 996, (2, 20): 1}
+
+
+def test_a_lookup_is_measured_before_anything_is_collected(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 1000)
+    wide = spark.range(2).selectExpr("id AS key", "repeat('x', 600) AS value")
+    monkeypatch.setattr(type(wide), "toArrow", None)
+    with lookup.Lookup(wide, "key") as table:
+        assert not table.is_small
