@@ -16,13 +16,14 @@ from hotzones.operators.centers import Centers
 from hotzones.operators.decoding import decode_records
 from hotzones.operators.pickups import parse_pickups
 from hotzones.operators.windows import SlidingWindows
-from hotzones.schemas import POSITIONS
+from hotzones.schemas import POSITIONS, with_seq
 from hotzones.sinks.versions import load_kmeans
 from hotzones.sources.records import RecordSource, merge_streams
 from hotzones.sources.trip_files import watch_trip_files
 from hotzones.streaming import (
     alerts,
     archive,
+    history,
     leaderboard,
     records,
     spans,
@@ -46,8 +47,9 @@ class _Records:
         add("--column", **pairs, metavar="NAME=SQL", help="how to get a column of the records")
 
     def open(self, spark: SparkSession, args: Namespace) -> DataFrame:
+        long_seq = "long_seq" in args and args.long_seq
         sources = [
-            RecordSource(args.format, path, dict(args.option), dict(args.column))
+            RecordSource(args.format, path, dict(args.option), dict(args.column), long_seq)
             for path in args.path or [None]
         ]
         return merge_streams(*[source.read(spark) for source in sources])
@@ -88,7 +90,8 @@ JOBS = {
     "land": (archive.Landing, _Records()),
     "deduplicate": (records.UniqueRecords, _Records()),
     "heavy-keys": (records.HeavyKeys, _Records()),
-    "history": (archive.History, _Readings()),
+    "history": (history.History, _Readings()),
+    "bounded-history": (history.BoundedHistory, _Readings()),
     "rankings": (leaderboard.RevisedRankings, _Readings()),
     "final-rankings": (leaderboard.FinalRankings, _Readings()),
     "heartbeat": (summaries.Heartbeat, _Readings()),
@@ -130,10 +133,12 @@ _PLAIN_SETTINGS = {
     "gap": (_seconds, "longest pause, in seconds, that does not count"),
     "wait": (_seconds, "least seconds between two alerts of a sensor"),
     "allowed_lateness": (_seconds, "drop what is more seconds late; without it nothing is dropped"),
+    "max_jump": (_seconds, "set aside stray readings that are more seconds ahead of the stream"),
     "share": (float, "share of the records that makes a key heavy"),
     "error": (float, "greatest error of a count, as a share of the records"),
     "statement": (str, f"SQL on the view {HOT_VIEW}"),
     "wall_clock": (bool, "time records by when they are read"),
+    "long_seq": (bool, "sequence numbers are decimal text of any length"),
     "echo": (bool, "print the newest ranking after every micro-batch"),
 }
 
@@ -150,10 +155,12 @@ def add_commands(commands) -> None:
         _add_value(add, "--every", _seconds, "seconds between micro-batches", BATCH_INTERVAL)
         add("--catch-up", action="store_true", help="handle what is there, close windows and end")
 
-    add = add_command(commands, "ask", _ask, "Runs SQL on a monitor's tables, also while it runs.")
+    add = add_command(commands, "ask", _ask, "Runs SQL on a job's tables, also while it runs.")
     _add_identity(add)
-    views = "recent_readings, rankings, headlines, heartbeat, quarantine and positions"
-    add("statement", help=f"SQL on the views {views}")
+    views = "rankings, headlines, heartbeat, quarantine and positions"
+    add("statement", help=f"SQL on the view recent_readings, and for a monitor on {views}")
+    add("--job", choices=["monitor", "history", "bounded-history"], default="monitor")
+    add("--long-seq", action="store_true", help="the monitor runs with this option")
     _add_value(add, "--keep", _seconds, "seconds in recent_readings", RETENTION)
     add_result_options(add)
 
@@ -195,7 +202,8 @@ def _settings(spark: SparkSession, args: Namespace) -> dict[str, object]:
     if "model" in args:
         settings["centers"] = Centers.of_model(load_kmeans(spark, args.model))
     if "positions" in args and (args.positions or args.from_tip):
-        saved = spark.read.schema(POSITIONS).parquet(args.positions) if args.positions else None
+        reader = spark.read.schema(with_seq(POSITIONS, args.long_seq))
+        saved = reader.parquet(args.positions) if args.positions else None
         settings["start_point"] = StartPoint(saved)
     return settings
 
@@ -213,5 +221,10 @@ def _run(kind: type[StreamJob], source: _Records | _TripFiles, args: Namespace)
 
 
 def _ask(args: Namespace) -> None:
-    monitor = SensorMonitor(session("ask"), args.root, args.app_name, keep=args.keep)
-    deliver(monitor.sql(args.statement), args)
+    identity = session("ask"), args.root, args.app_name
+    if args.job == "monitor":
+        monitor = SensorMonitor(*identity, keep=args.keep, long_seq=args.long_seq)
+        deliver(monitor.sql(args.statement), args)
+    else:
+        kind, _ = JOBS[args.job]
+        deliver(kind(*identity).sql(args.statement, args.keep), args)

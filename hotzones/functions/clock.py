@@ -38,6 +38,11 @@ def floor_time(ts: Column | str, step: timedelta) -> Column:
     return F.timestamp_micros(elapsed - F.pmod(elapsed, micros(step)))
 
 
+def time_bucket(ts: str, step: timedelta) -> str:
+    """Give the SQL for the number of whole `step`s from the epoch to a timestamp column."""
+    return f"(unix_micros({ts}) - pmod(unix_micros({ts}), {micros(step)})) div {micros(step)}"
+
+
 def interval_end(ts: Column | str, step: timedelta) -> Column:
     """Find the first multiple of `step` from the epoch strictly after a timestamp."""
     return shift(floor_time(ts, step), step)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,7 @@ from hotzones.operators.ranking import top_per_group
 from hotzones.runtime import parallelism
 
 _SEQ_RANGES_PER_CORE = 4
+_SEQ_CELL_BITS = 13
 
 
 def payload_bytes() -> Column:
@@ -59,6 +61,23 @@ def first_deliveries(records: DataFrame) -> DataFrame:
     return top_per_group(records, ["seq", "shard_id"], ["arrival_ts"], places=1).drop("rank")
 
 
+def seq_ranges(records: DataFrame, most: int = 64) -> Column:
+    """Make a condition of up to `most` ranges of `seq` that all the records meet.
+
+    The ranges leave out the widest gaps, so an old straggler does not open all that came after it.
+    """
+    seq = F.col("seq")
+    low, high = records.agg(F.min(seq), F.max(seq)).first()
+    if low is None:
+        return F.lit(False)
+    cell = F.shiftright(seq, max((high - low).bit_length() - _SEQ_CELL_BITS, 0)).alias("cell")
+    cells = sorted(records.groupBy(cell).agg(F.min(seq), F.max(seq)).drop("cell").collect())
+    by_gap = sorted(range(1, len(cells)), key=lambda at: cells[at - 1][1] - cells[at][0])
+    cuts = [0, *sorted(by_gap[: most - 1]), len(cells)]
+    ranges = [f"seq BETWEEN {cells[a][0]}L AND {cells[b - 1][1]}L" for a, b in pairwise(cuts)]
+    return F.expr(" OR ".join(ranges))
+
+
 def hourly_volume(landed: DataFrame) -> DataFrame:
     """Tally records per shard and `arrival_hour`, to check a landing table against its source."""
     return landed.groupBy("shard_id", "arrival_hour").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hotzones.operators import demand
 from hotzones.operators.forecast import forecast_demand
 from hotzones.plans import sql_parts as sql
-from hotzones.plans.inputs import output_folder, replay, saved_model, scored_trips
+from hotzones.plans.inputs import output_folder, replay, replay_in_order, saved_model, scored_trips
 from hotzones.sinks.json_export import export_json, read_json_export
 from hotzones.sources.tables import read_table
 from hotzones.streaming.trips import BusiestZones, HourlyDemand
@@ -204,7 +204,7 @@ FROM evidence JOIN hours USING (hour_start) GROUP BY hour_start, prediction, is_
 def stream_cluster_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly pickups per zone current from a stream of trips, correcting past hours."""
     job = HourlyDemand(spark, output_folder(spark), "hourly-demand", saved_model(spark, data_dir))
-    replay(job, data_dir, "trips", restarts=1)
+    replay_in_order(job, data_dir, "trips", runs=2)
     return job.read()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hotzones import files
 from hotzones.operators.centers import Centers, load_model
 from hotzones.runtime import job_settings
-from hotzones.sources.replay import Installments, stream_table
+from hotzones.sources.replay import Installments, Parts, in_stored_order, stream_table
 from hotzones.sources.tables import read_table
 from hotzones.sources.trip_files import restore_trip_files
 from hotzones.streaming.job import StreamJob
@@ -33,31 +33,28 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def replay(job: StreamJob, data_dir: str, name: str, restarts: int = 0) -> None:
-    """Run a streaming job over the whole of a stored table.
+def replay(job: StreamJob, data_dir: str, name: str) -> None:
+    """Run a streaming job over the whole of a stored table, if the order does not matter to it."""
+    job.catch_up(stream_table(job.spark, data_dir, name))
 
-    The job is stopped and started again `restarts` times while input is still to come. The table
-    is streamed where it lies; only one with too few files to stop between them is first cut up.
-    """
-    spark, starts = job.spark, restarts + 1
-    if restarts and files.count_inputs(read_table(spark, data_dir, name)) < starts:
-        with installments(spark, data_dir, name, starts) as feed:
-            for _ in feed.deliver():
-                job.catch_up(feed.stream)
-        return
-    stream = stream_table(spark, data_dir, name, min_batches=starts)
-    for _ in range(restarts):
-        job.step(stream)
-    job.catch_up(stream)
+
+def replay_in_order(job: StreamJob, data_dir: str, name: str, runs: int) -> None:
+    """Run a job over a stored table in stored order, stopping it after each of some equal parts."""
+    replay_parts(job, in_stored_order(read_table(job.spark, data_dir, name), runs))
+
+
+def replay_parts(job: StreamJob, parts: Parts) -> None:
+    """Start a job once for each part, which it gets as one micro-batch."""
+    with installments(parts) as feed:
+        for number in feed.deliver():
+            job.catch_up(feed.stream_of(number))
 
 
 @contextmanager
-def installments(
-    spark: SparkSession, data_dir: str, name: str, count: int
-) -> Iterator[Installments]:
-    """Offer a stored table as a stream that arrives in parts, for the length of a block."""
-    with files.scratch_folder(spark, "installments") as folder:
-        yield Installments(read_table(spark, data_dir, name), folder, count)
+def installments(parts: Parts) -> Iterator[Installments]:
+    """Offer a table's parts as a stream, for the length of a block."""
+    with files.scratch_folder(parts.table.sparkSession, "installments") as folder:
+        yield Installments(parts, folder)
 
 
 @contextmanager

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hotzones.plans import sql_parts as sql
 from hotzones.plans.inputs import installments, output_folder, replay
+from hotzones.sources.records import RecordSource
+from hotzones.sources.replay import in_time_order
 from hotzones.sources.tables import read_table
 from hotzones.streaming.alerts import Alerts
 from hotzones.streaming.archive import Consumer
@@ -17,6 +19,7 @@ from hotzones.streaming.positions import StartPoint
 
 APP_NAME = "heat-monitor"
 RESTART_TIME = datetime(2024, 3, 1, tzinfo=timezone.utc)
+LIVE_PARTS = 7
 
 
 def _restart_point(spark: SparkSession, data_dir: str) -> StartPoint:
@@ -58,19 +61,40 @@ def sensor_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 SENSOR_MONITOR_RESTART_SQL = f"WITH {sql.DECODED} {sql.top_five(_unread_sql(_HOT_DECODED))}"
 
 
-def sensor_monitor_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse live operation: a ranking every 2 seconds, with windows on the wall clock.
+def sensor_monitor_live(
+    spark: SparkSession,
+    data_dir: str,
+    source: RecordSource | None = None,
+    run_for: timedelta | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Monitor a stream from its tip: a ranking every 2 seconds, with windows on the wall clock.
 
-    The monitor starts at the tip of an empty stream, the stored records are sent while it runs,
-    and it is stopped after the last. The window times in the result are those of this run.
+    A `source` is followed for `run_for`, by default without end. Without one, the stored records
+    are the stream: the oldest are its backlog, and the others arrive in the order of their times,
+    a part in each micro-batch, until none is left. The monitor's tables lie under `root`.
     """
-    monitor = SensorMonitor(spark, output_folder(spark), APP_NAME, wall_clock=True)
-    with installments(spark, data_dir, "sensor_records", count=2) as feed:
-        with stopping(monitor.start(feed.stream)) as query:
-            for _ in feed.deliver():
-                await_next_batch(query)
-            await_drained(query)
-        monitor.finish()
+
+    def from_tip(time: datetime | None) -> SensorMonitor:
+        folder, tip = root or output_folder(spark), StartPoint(time=time)
+        return SensorMonitor(spark, folder, APP_NAME, wall_clock=True, start_point=tip)
+
+    if source is not None:
+        monitor = from_tip(None)
+        with stopping(monitor.start(source.read(spark))) as query:
+            query.awaitTermination(run_for and run_for.total_seconds())
+    else:
+        records = read_table(spark, data_dir, "sensor_records")
+        parts = in_time_order(records, "arrival_ts", LIVE_PARTS)
+        monitor = from_tip(parts.cuts[0][0] if parts.cuts else None)
+        with installments(parts) as feed:
+            arrivals = feed.deliver()
+            next(arrivals)
+            with stopping(monitor.start(feed.stream)) as query:
+                for _ in arrivals:
+                    await_next_batch(query)
+                await_drained(query)
+    monitor.finish()
     return monitor.read()
 
 

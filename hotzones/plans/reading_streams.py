@@ -7,12 +7,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hotzones.operators.windows import WINDOW_COLUMNS
 from hotzones.plans import sql_parts as sql
-from hotzones.plans.inputs import installments, output_folder, replay
+from hotzones.plans.inputs import installments, output_folder, replay, replay_in_order
 from hotzones.schemas import READINGS
+from hotzones.sources.replay import in_stored_order
+from hotzones.sources.tables import read_table
 from hotzones.streaming import summaries
 from hotzones.streaming.alerts import ThrottledAlerts
-from hotzones.streaming.archive import Archive, History
+from hotzones.streaming.archive import Archive
+from hotzones.streaming.history import BoundedHistory, History
 from hotzones.streaming.job import WITHOUT_PAUSE, stopping
 from hotzones.streaming.leaderboard import FinalRankings, RevisedRankings
 from hotzones.streaming.spans import HotEpisodes, SensorSilences
@@ -37,7 +41,7 @@ FROM recent_readings GROUP BY as_of, sensor_id"""
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the stream across two stops and restarts, without losing or doubling a row."""
     archive = Archive(spark, output_folder(spark), "archiver", READINGS)
-    replay(archive, data_dir, _TABLE, restarts=2)
+    replay_in_order(archive, data_dir, _TABLE, runs=3)
     return archive.read()
 
 
@@ -47,7 +51,7 @@ STREAM_RESUME_SQL = "SELECT * FROM sensor_readings"
 def stream_batch_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a SQL statement on each micro-batch, hot readings by status, and combine the results."""
     job = BatchQuery(spark, output_folder(spark), "by-status", HOT_BY_STATUS)
-    replay(job, data_dir, _TABLE, restarts=2)
+    replay_in_order(job, data_dir, _TABLE, runs=3)
     return (
         job.read()
         .groupBy("status")
@@ -96,7 +100,7 @@ def recent_readings_live_sql(
     """
     history = History(spark, output_folder(spark), "history")
     answers = []
-    with installments(spark, data_dir, _TABLE, count=3) as feed:
+    with installments(in_stored_order(read_table(spark, data_dir, _TABLE), 3)) as feed:
         with stopping(history.start(feed.stream, WITHOUT_PAUSE)) as query:
             for part in feed.deliver():
                 query.processAllAvailable()
@@ -107,6 +111,22 @@ def recent_readings_live_sql(
     return reduce(lambda earlier, later: earlier.unionByName(later), answers)
 
 
+def stream_history_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep only the stream's last minute, and count per 2 seconds what is stored and what went."""
+    history = BoundedHistory(spark, output_folder(spark), "bounded-history")
+    replay_in_order(history, data_dir, _TABLE, runs=2)
+    history.finish()
+    return history.read()
+
+
+STREAM_HISTORY_EXPIRY_SQL = f"""
+SELECT period_end, if(period_end + INTERVAL 60 SECOND > max(period_end) OVER (), n, 0) AS stored,
+       n - stored AS expired
+FROM (
+    SELECT {sql.floor_time("arrival_ts", 2)} + INTERVAL 2 SECOND AS period_end, count(*) AS n
+    FROM sensor_readings GROUP BY ALL)"""
+
+
 def batch_first_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the stream a heartbeat: each 2-second batch's time with its first hot reading."""
     job = summaries.Heartbeat(spark, output_folder(spark), "heartbeat")
@@ -122,23 +142,24 @@ QUALIFY row_number() OVER (PARTITION BY batch_end ORDER BY arrival_ts, shard_id,
 def stream_window_top_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of window rankings current, revising windows when late readings change them."""
     job = RevisedRankings(spark, output_folder(spark), "rankings")
-    replay(job, data_dir, _TABLE, restarts=1)
+    replay_in_order(job, data_dir, _TABLE, runs=2)
     return job.read()
 
 
 STREAM_WINDOW_TOP_READINGS_SQL = sql.top_five(sql.HOT)
 
 
-def stream_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_cutoff(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Rank windows with bounded state: each closes for good a minute after its end.
 
-    Readings that come later go to the job's side table, so the result depends on the order and
-    the micro-batches in which the rows are delivered.
+    The rows are delivered in stored order, files by name, in `batches` equal micro-batches.
+    Readings that come too late go to the job's side table. `missed_readings` counts them for each
+    window; a window that has missed all of its hot readings has one row without a rank.
     """
     job = FinalRankings(spark, output_folder(spark), "final-rankings")
-    replay(job, data_dir, _TABLE, restarts=1)
+    replay_in_order(job, data_dir, _TABLE, runs=batches)
     job.finish()
-    return job.read()
+    return job.read().join(job.missed(), list(WINDOW_COLUMNS), "full").fillna(0, "missed_readings")
 
 
 def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +181,7 @@ FROM {sql.in_windows("sensor_readings")} WHERE temperature IS NOT NULL GROUP BY
 def stream_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the stream per sensor and minute, merging late readings into stored minutes."""
     job = summaries.MinuteRollup(spark, output_folder(spark), "minute-rollup")
-    replay(job, data_dir, _TABLE, restarts=1)
+    replay_in_order(job, data_dir, _TABLE, runs=2)
     return job.read()
 
 
@@ -173,7 +194,7 @@ FROM sensor_readings WHERE sensor_id IS NOT NULL GROUP BY ALL"""
 def stream_sensor_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain every sensor's latest reading, to show which sensors are hot now."""
     job = summaries.SensorStates(spark, output_folder(spark), "sensor-state")
-    replay(job, data_dir, _TABLE, restarts=1)
+    replay_in_order(job, data_dir, _TABLE, runs=2)
     return job.read()
 
 

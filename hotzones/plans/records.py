@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hotzones import files
 from hotzones.operators import decoding, shards
 from hotzones.plans import sql_parts as sql
-from hotzones.plans.inputs import output_folder, replay, stored
-from hotzones.runtime import EVEN_TASKS, job_settings
+from hotzones.plans.inputs import output_folder, replay, replay_parts, stored
 from hotzones.schemas import RECORDS
-from hotzones.sources.replay import publish_by_shard
+from hotzones.sources.records import merge_streams, receivers
+from hotzones.sources.replay import in_time_order, stream_table
 from hotzones.sources.tables import read_table
 from hotzones.streaming.archive import Archive, Landing
+from hotzones.streaming.deliveries import DeliveryLanding
 from hotzones.streaming.records import HeavyKeys, UniqueRecords
 
 _TABLE = "sensor_records"
 _ENVELOPE = ("seq", "shard_id", "arrival_ts", "partition_key")
+_MEASURED_RECORDS = RECORDS.replace("data binary", "payload_bytes int")
 _PAYLOAD_BYTES = "octet_length(data)::INTEGER AS payload_bytes"
 
 
@@ -35,18 +36,43 @@ SELECT shard_id, {sql.floor_time("arrival_ts", 3600)} AS arrival_hour, count(*)
 FROM sensor_records GROUP BY ALL"""
 
 
-def shard_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge one stream of files per shard, however many there are, keeping every delivery."""
-    merged = Archive(spark, output_folder(spark), "merged", RECORDS)
-    with files.scratch_folder(spark, "shards") as folder, job_settings(spark, EVEN_TASKS):
-        source = publish_by_shard(read_table(spark, data_dir, _TABLE), folder)
-        merged.catch_up(source.read(spark))
-    return merged.read().select(*_ENVELOPE, shards.payload_bytes())
+def shard_union(spark: SparkSession, data_dir: str, streams: int = 2) -> DataFrame:
+    """Merge the streams of all shards, however many there are, keeping every delivery.
+
+    The shards are dealt to a fixed number of `streams`, so the plan does not grow with them.
+    """
+    archive = Archive(spark, output_folder(spark), "merged", _MEASURED_RECORDS)
+    merged = merge_streams(*receivers(stream_table(spark, data_dir, _TABLE), streams))
+    archive.catch_up(merged.select(*_ENVELOPE, shards.payload_bytes()))
+    return archive.read()
 
 
 SHARD_UNION_SQL = f"SELECT * EXCLUDE (data), {_PAYLOAD_BYTES} FROM sensor_records"
 
 
+def stream_long_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land deliveries with sequence numbers beyond 64 bits, and list each batch's positions."""
+    landing = DeliveryLanding(spark, output_folder(spark), "delivery-landing")
+    deliveries = read_table(spark, data_dir, "sensor_deliveries")
+    replay_parts(landing, in_time_order(deliveries, "batch_ts", 2))
+    return landing.read()
+
+
+STREAM_LONG_POSITIONS_SQL = """
+WITH batches AS (
+    SELECT shard_id, batch_ts, max(number) AS highest, count(number) AS landed,
+           count(*) - count(number) AS rejected
+    FROM (
+        SELECT *, if(regexp_full_match(source_seq, '[0-9]+'), source_seq, NULL)::BIGNUM AS number
+        FROM sensor_deliveries)
+    GROUP BY ALL
+)
+SELECT shard_id, batch_ts,
+       (max(highest) OVER (PARTITION BY shard_id ORDER BY batch_ts))::VARCHAR AS position,
+       landed, rejected
+FROM batches"""
+
+
 def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove redeliveries from the stream, leaving the earliest delivery of each record."""
     unique = UniqueRecords(spark, output_folder(spark), "unique")

@@ -1,130 +1,158 @@
 """Exactly-once Parquet tables for `foreachBatch`, which may hand over a micro-batch twice.
 
-Every write goes to a new folder and counts once Spark has marked it `_SUCCESS`. Nothing is changed
-in place, so a job may fail at any point and readers never see half a micro-batch.
+Every write goes to a new folder, and counts once a small index file lists it. Nothing is changed
+in place, so a job may fail at any point and readers never see half a micro-batch. A table is
+divided into buckets, so that a micro-batch can read just those that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import NamedTuple
+import json
+from collections import deque
+from collections.abc import Callable, Collection, Container
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from hotzones import files
+from hotzones.runtime import run_together
 from hotzones.sources.tables import local_table
 
-# So many consecutive micro-batches are compacted into one folder, which keeps the number of
-# folders small while a row is rewritten at most once per size.
-COMPACTION_SPANS = (16, 256, 4096)
+# After so many micro-batches, the folders that a bucket has gained are folded into one.
+FOLD_EVERY = 16
 
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# The buckets of a table that only grows and is never read back by its job.
+BY_ARRIVAL = "batch_id div 256"
 
 Retention = Callable[[DataFrame], DataFrame]
 
-
-class _Write(NamedTuple):
-    """A finished folder that holds the micro-batches `first` to `last`."""
-
-    first: int
-    last: int
-    attempt: int
-    path: str
+# The folders that hold each bucket, oldest first.
+_Index = dict[int, list[str]]
 
 
 class BatchLog:
     """A table with one result per micro-batch; writing a micro-batch again replaces its result.
 
-    There must be one writer at a time. Rows that are to precede the stream go in as batch -1.
+    `bucket` is a SQL expression that gives each row an integer. There must be one writer at a time.
+    Rows that are to precede the stream go in as batch -1.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
-        self._spark = spark
-        self._path = path
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | StructType, bucket: str = BY_ARRIVAL
+    ):
+        self._spark, self._path, self._bucket = spark, path, bucket
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.columns = declared.names
         self._schema = StructType([*declared, StructField("batch_id", LongType())])
-        self._own_folders: list[tuple[int, files.OwnPath]] = []
-        self._superseded: list[files.OwnPath] = []
-
-    def write(self, rows: DataFrame, batch_id: int, retain: Retention | None = None) -> None:
+        self._own_indexes: deque[tuple[files.OwnPath, set[str]]] = deque()
+        self._own_folders: dict[str, files.OwnPath] = {}
+
+    def write(
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        retain: Retention = lambda rows: rows,
+        rewrite: Collection[int] = (),
+    ) -> None:
         """Store the result of a micro-batch. Columns that the table does not have are left out.
 
-        Earlier micro-batches are compacted first if that is due. `retain` picks the rows that
-        outlive a compaction; by default all do.
+        `retain` reduces earlier rows when they are folded. The buckets in `rewrite` are folded now.
         """
-        finished = self._finished_writes()
-        if any(write.last > batch_id + 1 for write in finished):
+        versions = self._versions()
+        if versions and versions[-1][0] > batch_id + 1:
             raise RuntimeError(
                 f"{self._path} is ahead of micro-batch {batch_id}, so its checkpoint was lost; "
                 "start the job in a new folder"
             )
-        self._compact(rows.sparkSession, finished, batch_id, retain)
-        quoted = ["`{}`".format(name.replace("`", "``")) for name in self.columns]
-        numbered = rows.selectExpr(*quoted, f"{batch_id}L AS batch_id")
-        self._store(numbered, finished, batch_id, batch_id)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """Read the rows with their `batch_id`: all, or those from `before` a micro-batch."""
-        return self._load(self._spark, _current(self._finished_writes(), before))
+        index = self._index(batch_id, versions)
+        folded = self._worth_folding(index) if batch_id % FOLD_EVERY == 0 else {}
+        folded |= {bucket: index[bucket] for bucket in rewrite}
+        outputs = {f"batch{batch_id}": rows.withColumn("batch_id", F.lit(batch_id))}
+        if folded:
+            outputs = {"folded": retain(self._load(rows.sparkSession, folded)), **outputs}
+        for bucket, names in folded.items():
+            index[bucket] = index[bucket][: -len(names)]
+        writes = [partial(self._store, *output) for output in outputs.items()]
+        for name in run_together(self._spark, *writes):
+            for path in files.glob(self._spark, f"{self._path}/{name}", "_bucket=*"):
+                index.setdefault(int(path.rpartition("=")[2]), []).append(name)
+
+        attempt = max((tried for batch, tried, _ in versions if batch == batch_id), default=0) + 1
+        file = files.OwnPath(self._spark, f"{self._path}/_index", f"{batch_id}_{attempt}_")
+        listed = {bucket: names for bucket, names in index.items() if names}
+        files.write_text(self._spark, file.path, json.dumps(listed))
+        self._own_indexes.append((file, set().union(*listed.values())))
+        self.vacuum(keep=FOLD_EVERY + 1)
+
+    def vacuum(self, keep: int) -> None:
+        """Remove what this object wrote and none of its last `keep` writes lists."""
+        while len(self._own_indexes) > keep:
+            self._own_indexes.popleft()[0].remove()
+        for name in set(self._own_folders).difference(*(used for _, used in self._own_indexes)):
+            self._own_folders.pop(name).remove()
+
+    def read(self, before: int | None = None, buckets: Container[int] | None = None) -> DataFrame:
+        """Read the rows with their `batch_id`: now or `before` a micro-batch, of some `buckets`."""
+        index = self._index(before)
+        wanted = {bucket: index[bucket] for bucket in index if buckets is None or bucket in buckets}
+        return self._load(self._spark, wanted)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """Read the micro-batch that was just written, which spares computing it again."""
-        writes = [w for w in self._finished_writes() if w.first == w.last == batch_id]
-        return self._load(self._spark, _current(writes))
-
-    def batches(self, before: int | None = None) -> range:
-        """List the micro-batches that `read` would return."""
-        writes = _current(self._finished_writes(), before)
-        return range(writes[0].first, writes[-1].last + 1) if writes else range(0)
-
-    def _finished_writes(self) -> list[_Write]:
-        writes = []
-        for marker in files.glob(self._spark, self._path, "batches_*/_SUCCESS"):
-            path = marker.removesuffix("/_SUCCESS")
-            first, last, attempt = path.rpartition("-")[0].split("_")[-3:]
-            writes.append(_Write(int(first), int(last), int(attempt), path))
-        return writes
-
-    def _load(self, spark: SparkSession, writes: list[_Write]) -> DataFrame:
-        if not writes:
-            return local_table(spark, [], self._schema)
-        return spark.read.schema(self._schema).parquet(*[files.literal(w.path) for w in writes])
+        return self._load(self._spark, self._added_by(batch_id))
 
-    def _store(self, rows: DataFrame, finished: list[_Write], first: int, last: int) -> None:
-        earlier = [w.attempt for w in finished if (w.first, w.last) == (first, last)]
-        attempt = max(earlier, default=0) + 1
-        folder = files.OwnPath(self._spark, self._path, f"batches_{first}_{last}_{attempt}")
-        rows.to(self._schema).write.option(_MARK_SUCCESS, "true").parquet(folder.path)
-        self._own_folders.append((first, folder))
+    def buckets(self, before: int | None = None) -> set[int]:
+        """List the buckets that have rows."""
+        return set(self._index(before))
 
-    def _compact(
-        self, spark: SparkSession, finished: list[_Write], batch_id: int, retain: Retention | None
-    ) -> None:
-        """Fold the micro-batches just before `batch_id`, which Spark will not replay, into one.
+    def touched(self, batch_id: int, margin: int = 0) -> set[int]:
+        """List the buckets within a `margin` of those that a micro-batch has just written to."""
+        steps = range(-margin, margin + 1)
+        return {bucket + step for bucket in self._added_by(batch_id) for step in steps}
 
-        The folders that this supersedes stay until the next compaction, for the sake of running
-        readers. Only those that this object wrote are ever removed.
-        """
-        span = max((span for span in COMPACTION_SPANS if batch_id % span == 0), default=0)
-        if batch_id <= 0 or not span:
-            return
-        first = batch_id - span
-        rows = self._load(spark, [w for w in _current(finished, batch_id) if w.first >= first])
-        superseded = [folder for start, folder in self._own_folders if first <= start < batch_id]
-        self._store(retain(rows) if retain else rows, finished, first, batch_id - 1)
-        for folder in self._superseded:
-            folder.remove()
-        self._superseded = superseded
-        self._own_folders = [entry for entry in self._own_folders if entry[1] not in superseded]
-
-
-def _current(writes: list[_Write], before: int | None = None) -> list[_Write]:
-    """Cover each micro-batch once, preferring compacted folders and then later attempts."""
-    current = []
-    for write in sorted(writes, key=lambda w: (w.first, -w.last, -w.attempt)):
-        is_wanted = before is None or write.last < before
-        if is_wanted and (not current or write.first > current[-1].last):
-            current.append(write)
-    return current
+    def batches(self, before: int | None = None) -> range:
+        """Span the micro-batches that `read` would return."""
+        ids = [batch for batch, *_ in self._versions() if before is None or batch < before]
+        return range(min(ids[0], 0), ids[-1] + 1) if ids else range(0)
+
+    def _versions(self) -> list[tuple[int, int, str]]:
+        paths = files.glob(self._spark, f"{self._path}/_index", "*_*_-*")
+        return sorted((*map(int, path.rpartition("/")[2].split("_")[:2]), path) for path in paths)
+
+    def _index(self, before: int | None = None, versions: list | None = None) -> _Index:
+        for batch, _, path in reversed(self._versions() if versions is None else versions):
+            if before is None or batch < before:
+                listed = json.loads(files.read_text(self._spark, path))
+                return {int(bucket): names for bucket, names in listed.items()}
+        return {}
+
+    def _added_by(self, batch_id: int) -> _Index:
+        index, prefix = self._index(batch_id + 1), f"batch{batch_id}-"
+        return {key: names[-1:] for key, names in index.items() if names[-1].startswith(prefix)}
+
+    def _worth_folding(self, index: _Index) -> _Index:
+        """Pick each bucket's folders. A large first one is not rewritten for a few late rows."""
+        chosen = {}
+        for bucket, names in index.items():
+            if len(names) > 1:
+                first, *rest = (files.size(self._spark, self._part(name, bucket)) for name in names)
+                chosen[bucket] = names if first <= 2 * sum(rest) else names[1:]
+        return {bucket: names for bucket, names in chosen.items() if len(names) > 1}
+
+    def _part(self, name: str, bucket: int) -> str:
+        return f"{self._path}/{name}/_bucket={bucket}"
+
+    def _load(self, spark: SparkSession, index: _Index) -> DataFrame:
+        paths = [files.literal(self._part(name, key)) for key in index for name in index[key]]
+        if not paths:
+            return local_table(spark, [], self._schema)
+        return spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _store(self, label: str, rows: DataFrame) -> str:
+        folder = files.OwnPath(self._spark, self._path, label)
+        self._own_folders[name := folder.path.rpartition("/")[2]] = folder
+        divided = rows.to(self._schema).withColumn("_bucket", F.expr(self._bucket))
+        divided.write.partitionBy("_bucket").parquet(folder.path)
+        return name

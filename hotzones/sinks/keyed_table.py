@@ -1,23 +1,23 @@
-"""Upserts on plain Parquet, for clusters without a table format that has MERGE."""
+"""Upserts and running aggregates on plain Parquet, for clusters without a table format."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hotzones.functions.clock import instant
-from hotzones.operators.windows import time_range
-from hotzones.runtime import cached
 from hotzones.sinks.batch_log import BatchLog
 
+ONE_BUCKET = "0"
+
 
 class KeyedTable:
     """A table with one row per key, to which a micro-batch writes only the rows that it changes.
 
     Of the rows written for a key, the first in the order `prefer` counts, and among equals the
-    newest. A key has at most two rows per micro-batch, so none can overload a task.
+    newest. A key has at most two rows per micro-batch, so none can overload a task. The `bucket`,
+    as in `BatchLog`, must follow from the key.
     """
 
     def __init__(
@@ -27,8 +27,9 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         prefer: Sequence[Column | str] = (),
+        bucket: str = ONE_BUCKET,
     ):
-        self._log = BatchLog(spark, path, f"{schema}, deleted boolean")
+        self._log = BatchLog(spark, path, f"{schema}, deleted boolean", bucket)
         self._key = list(key)
         self._precedence = [*prefer, F.desc("batch_id"), "deleted"]
         self.columns = self._log.columns[:-1]
@@ -43,43 +44,51 @@ class KeyedTable:
             changes = changes.union(replacing.selectExpr(*self.columns, "true AS deleted"))
         self._log.write(changes, batch_id, retain=self._winners)
 
-    def merge(
-        self,
-        fresh: DataFrame,
-        batch_id: int,
-        combine: Callable[[DataFrame], DataFrame],
-        on: Sequence[str],
-    ) -> None:
-        """Upsert `combine` of the fresh rows and of the stored ones that match them `on` some keys.
-
-        The first of these keys must be a time; only its fresh range is read from the table. The
-        table is read as it was before this micro-batch, so a replay adds nothing twice.
-        """
-        if self.is_new(batch_id):
-            self.upsert(combine(fresh), batch_id)
-            return
-        with cached(fresh):
-            first, last = time_range(fresh, on[0]) or (0, -1)
-            stored = self.read(F.col(on[0]).between(instant(first), instant(last)), batch_id)
-            matched = stored.join(fresh, list(on), "left_semi").select(*fresh.columns)
-            self.upsert(combine(fresh.unionByName(matched)), batch_id)
-
     def is_new(self, batch_id: int) -> bool:
         """Tell whether nothing was written before a micro-batch."""
         return not self._log.batches(before=batch_id)
 
-    def read(self, where: Column | None = None, before: int | None = None) -> DataFrame:
-        """Read the table, now or as it was `before` a micro-batch.
-
-        `where` is applied as the files are scanned. If it holds for a superseded row, it has to
-        hold for the row that superseded it, as any condition on the key does.
-        """
-        rows = self._log.read(before)
-        if where is not None:
-            rows = rows.where(where)
+    def read(self, before: int | None = None, buckets: Container[int] | None = None) -> DataFrame:
+        """Read the table or some of its `buckets`, now or as they were `before` a micro-batch."""
+        rows = self._log.read(before, buckets)
         current = self._winners(rows) if len(self._log.batches(before)) > 1 else rows
         return current.where("NOT deleted").selectExpr(*self.columns)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """Read the rows that a micro-batch has just written."""
+        return self._log.read_batch(batch_id).where("NOT deleted").selectExpr(*self.columns)
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*self._key).orderBy(*self._precedence))
         return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
+class MergedTable:
+    """A table of aggregates that `combine` can merge in any order and any grouping.
+
+    A micro-batch only adds its own aggregates and reads nothing, however late its rows are. They
+    are merged with the stored ones for a reader, and for good when their bucket is next folded.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+        bucket: str,
+    ):
+        self._log = BatchLog(spark, path, schema, bucket)
+        self._combine = combine
+
+    def merge(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch's aggregates. On a replay they replace those of its first run."""
+
+        def fold(stored: DataFrame) -> DataFrame:
+            return self._combine(stored).withColumn("batch_id", F.lit(batch_id - 1))
+
+        self._log.write(rows, batch_id, retain=fold)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """Read the merged aggregates, now or as they were `before` a micro-batch."""
+        return self._combine(self._log.read(before))

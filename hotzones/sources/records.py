@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hotzones.schemas import RECORDS
+from hotzones.functions.sequence import sequence_key
+from hotzones.schemas import RECORDS, with_seq
 
 
 @dataclass(frozen=True)
@@ -24,25 +25,36 @@ class RecordSource:
         options: Passed to the connector: endpoint, stream name, start position, rate limits.
             Files with unusual names or times need `tables.ANY_FILE_NAME` or `tables.ANY_FILE_AGE`.
         columns: A SQL expression for each record column that the connector names differently.
+        long_seq: The sequence numbers are decimal text that may exceed 64 bits. `seq` is then
+            their `sequence_key`, which sorts as they do, or null if the text is no number.
     """
 
     format: str = "parquet"
     path: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
     columns: Mapping[str, str] = field(default_factory=dict)
+    long_seq: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Open all shards as one stream."""
         reader = spark.readStream.format(self.format).options(**self.options)
-        raw = reader.schema(RECORDS).load(self.path) if self.path else reader.load()
-        return raw.select(
+        schema = with_seq(RECORDS, self.long_seq)
+        raw = reader.schema(schema).load(self.path) if self.path else reader.load()
+        records = raw.select(
             [
                 F.expr(self.columns.get(column.name, column.name))
                 .cast(column.dataType)
                 .alias(column.name)
-                for column in StructType.fromDDL(RECORDS)
+                for column in StructType.fromDDL(schema)
             ]
         )
+        return records.withColumn("seq", sequence_key(records.seq)) if self.long_seq else records
+
+
+def receivers(records: DataFrame, count: int) -> list[DataFrame]:
+    """Deal a stream's shards, also those that open later, to `count` streams of whole shards."""
+    receiver = F.pmod(F.xxhash64("shard_id"), count)
+    return [records.where(receiver == number) for number in range(count)]
 
 
 def merge_streams(*streams: DataFrame) -> DataFrame:

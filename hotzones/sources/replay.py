@@ -1,33 +1,32 @@
-"""Stored tables played back as streams, for backfills and for rehearsing a job on past data."""
+"""Stored tables played back as streams, for backfills and for rehearsing a job on past data.
+
+A table is always read where it lies; nothing is copied.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hotzones import files
 from hotzones.runtime import parallelism
 from hotzones.schemas import TABLES
-from hotzones.sources.records import RecordSource
 from hotzones.sources.tables import ANY_FILE_AGE, ANY_FILE_NAME, read_table, table_path
 
 # A micro-batch of this many files per core keeps the cluster busy, whatever the table's size.
 _FILES_PER_CORE = 16
 
 
-def _most_files(spark: SparkSession) -> int:
-    return _FILES_PER_CORE * parallelism(spark)
-
-
 def files_per_batch(spark: SparkSession, file_count: int, min_batches: int = 1) -> int:
     """Size micro-batches to the cluster, and so that `file_count` files make `min_batches`."""
-    return max(1, min(_most_files(spark), file_count // min_batches))
+    return max(1, min(_FILES_PER_CORE * parallelism(spark), file_count // min_batches))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, min_batches: int = 1) -> DataFrame:
-    """Stream a table from where it lies. A micro-batch takes whole files; nothing is copied."""
+    """Stream a table file by file, in no promised order."""
     path = table_path(folder, name)
     if files.is_file(spark, path):
         # A file stream takes a folder or a glob, so a lone file is named by a glob.
@@ -39,36 +38,83 @@ def stream_table(spark: SparkSession, folder: str, name: str, min_batches: int =
     return reader.load(path, maxFilesPerTrigger=files_per_batch(spark, file_count, min_batches))
 
 
+class Parts(NamedTuple):
+    """A table, the columns that `order` its rows, and their values where a new part begins."""
+
+    table: DataFrame
+    order: list[Column]
+    cuts: list[tuple]
+
+
+def in_stored_order(table: DataFrame, count: int) -> Parts:
+    """Cut a table into `count` equal runs of rows, taking its files by name.
+
+    Equal rows in equal order give equal parts, however they are divided among files.
+    """
+    path, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    sizes = table.groupBy(path.alias("path")).agg(F.count("*").alias("size"))
+    # These windows see one row per file.
+    spans = sizes.withColumns(
+        {
+            "first": F.sum("size").over(Window.orderBy("path")) - F.col("size"),
+            "total": F.sum("size").over(Window.partitionBy()),
+        }
+    )
+    cuts = (
+        spans.withColumn("part", F.explode(F.lit(list(range(count)))))
+        .selectExpr("*", f"part * total div {count} - first AS row")
+        .where("part > 0 AND row >= 0 AND row < size")
+    )
+    ordered = sorted(cuts.select("part", "path", "row").collect())
+    return Parts(table, [path, row], [cut[1:] for cut in ordered])
+
+
+def in_time_order(table: DataFrame, ts: str, count: int) -> Parts:
+    """Cut a table into `count` spans of time with about as many rows. Equal times stay together."""
+    quantiles = F.percentile_approx(ts, [part / count for part in range(1, count + 1)])
+    [times] = table.agg(quantiles).toArrow().column(0).to_pylist()
+    return Parts(table, [F.col(ts)], [(time,) for time in (times or [])[:-1]])
+
+
 class Installments:
-    """A stream that receives a stored table in a given number of parts, one on each request.
+    """A stream that receives the parts of a stored table, one on each request.
 
-    Every file of the table is cut into that many runs of consecutive rows, so the stored order,
-    late rows included, is the order of delivery.
+    All that is written to `folder`, and all that a checkpoint tracks, is the parts' numbers. A
+    micro-batch fetches the rows for the number that it finds.
     """
 
-    def __init__(self, table: DataFrame, folder: str, count: int):
-        self._spark = table.sparkSession
+    def __init__(self, parts: Parts, folder: str):
+        self._parts = parts
         self._folder = folder
-        self._count = count
-        rows_per_part = max(1.0, table.count() / max(1, files.count_inputs(table)) / count)
-        part = F.least(F.floor(F.col("_metadata.row_index") / rows_per_part), F.lit(count - 1))
-        table.withColumn("part", part).write.partitionBy("part").parquet(f"{folder}/waiting")
-        self.stream = (
-            self._spark.readStream.schema(table.schema)
-            .options(maxFilesPerTrigger=_most_files(self._spark), **ANY_FILE_NAME)
-            .parquet(f"{files.literal(folder)}/delivered/*")
-        )
+        reader = parts.table.sparkSession.readStream.options(**ANY_FILE_NAME)
+        self._numbers = reader.schema("_part int").csv(f"{files.literal(folder)}/part-*")
+        self.stream = self._stream(parts.table)
 
     def deliver(self) -> Iterator[int]:
         """Hand the stream one more part for every step of the iteration; yields its number."""
-        for number in range(self._count):
-            for path in files.glob(self._spark, self._folder, f"waiting/part={number}"):
-                files.move(self._spark, path, f"{self._folder}/delivered/{number}")
+        for number in range(len(self._parts.cuts) + 1):
+            files.write_text(self.stream.sparkSession, f"{self._folder}/part-{number}", str(number))
             yield number
 
-
-def publish_by_shard(records: DataFrame, folder: str) -> RecordSource:
-    """Lay stored records out as one stream of files per shard; the source reads them all."""
-    # A hash is a valid folder name whatever the id is.
-    records.withColumn("shard", F.xxhash64("shard_id")).write.partitionBy("shard").parquet(folder)
-    return RecordSource(path=f"{files.literal(folder)}/shard=*", options=ANY_FILE_NAME)
+    def stream_of(self, number: int) -> DataFrame:
+        """The `stream` for a run that will handle just one part. It skips the others' files."""
+        table, (leading, *_), cuts = self._parts
+        if number > 0:
+            table = table.where(leading >= cuts[number - 1][0])
+        if number < len(cuts):
+            table = table.where(leading <= cuts[number][0])
+        return self._stream(table)
+
+    def _stream(self, table: DataFrame) -> DataFrame:
+        _, order, cuts = self._parts
+        part = sum((_is_from(order, cut).cast("int") for cut in cuts), F.lit(0))
+        # There is one number per part, so what is broadcast does not grow with the table.
+        wanted = F.broadcast(self._numbers)
+        return table.withColumn("_part", part).join(wanted, "_part").drop("_part")
+
+
+def _is_from(order: list[Column], cut: tuple) -> Column:
+    (column, *columns), (value, *values) = order, cut
+    if not columns:
+        return column >= value
+    return (column > value) | ((column == value) & _is_from(columns, values))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hotzones.defaults import THRESHOLD
-from hotzones.functions.clock import MINUTE, instant, micros, shift
+from hotzones.functions.clock import HOUR, MINUTE, floor_time, shift, time_bucket
 from hotzones.operators.decoding import decode_records, is_hot_or_invalid
 from hotzones.operators.lookup import Lookup
 from hotzones.operators.readings import alert_message, hot, identified
@@ -18,10 +18,9 @@ from hotzones.operators.throttle import (
     INSTANTS,
     THROTTLED_ALERTS,
     distinct_instants,
+    runs_by_period,
     throttle_instants,
 )
-from hotzones.operators.windows import time_range
-from hotzones.runtime import cached
 from hotzones.schemas import READINGS, RECORD_COLUMNS
 from hotzones.sinks.batch_log import BatchLog
 from hotzones.sinks.keyed_table import KeyedTable
@@ -59,17 +58,19 @@ class Alerts(StreamJob):
 class ThrottledAlerts(MicroBatchJob):
     """Raises at most one alert per sensor and `wait`, and counts the readings held back.
 
-    A late reading can move all later alerts of its sensor. So the times of hot readings are kept,
-    and a sensor's alerts are redone from the one in force at its earliest new reading.
+    A late reading can move the later alerts of its sensor, up to the next pause of a whole wait.
+    So the times of hot readings are kept, and such a run is redone from the alert in force at its
+    earliest new reading. Only the hours that these stretches lie in are read back.
     """
 
     threshold: int = THRESHOLD
     wait: timedelta = MINUTE
 
     def __post_init__(self):
-        self._instants = BatchLog(self.spark, f"{self.folder}/hot_instants", INSTANTS)
+        spark, folder, key = self.spark, self.folder, ["sensor_id", "alert_ts"]
+        self._instants = BatchLog(spark, f"{folder}/instants", INSTANTS, self._bucket("arrival_ts"))
         self._alerts = KeyedTable(
-            self.spark, f"{self.folder}/alerts", THROTTLED_ALERTS, ["sensor_id", "alert_ts"]
+            spark, f"{folder}/alerts", THROTTLED_ALERTS, key, bucket=self._bucket("alert_ts")
         )
 
     def read(self) -> DataFrame:
@@ -81,24 +82,59 @@ class ThrottledAlerts(MicroBatchJob):
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         self._instants.write(distinct_instants(batch), batch_id)
-        fresh = self._instants.read_batch(batch_id)
-        times = None if self._alerts.is_new(batch_id) else time_range(fresh, "arrival_ts")
-        if times is None:
-            self._alerts.upsert(throttle_instants(fresh, self.wait), batch_id)
+        if self._alerts.is_new(batch_id):
+            self._alerts.upsert(throttle_instants(self._instants.read(), self.wait), batch_id)
             return
-        horizon = instant(times[0] - micros(self.wait))
-        earliest = fresh.groupBy("sensor_id").agg(F.min("arrival_ts").alias("since"))
-        stored = self._alerts.read(F.col("alert_ts") > horizon, batch_id)
-        in_force = shift("alert_ts", self.wait) > F.col("since")
-        with cached(stored.join(earliest, "sensor_id").where(in_force)) as outdated:
-            redo = (
-                earliest.unionByName(outdated.select("sensor_id", F.col("alert_ts").alias("since")))
-                .groupBy("sensor_id")
-                .agg(F.min("since").alias("since"))
-            )
-            recent = self._instants.read().where(F.col("arrival_ts") > horizon)
-            with Lookup(redo, "sensor_id") as starts:
-                affected = starts.attach_to(recent, spread_by=["arrival_ts"]).where(
-                    F.col("arrival_ts") >= F.col("since")
-                )
-                self._alerts.upsert(throttle_instants(affected, self.wait), batch_id, outdated)
+        buckets = self._buckets_to_redo(batch_id)
+        stored = self._alerts.read(batch_id, buckets)
+        with Lookup(self._stretches(batch_id, buckets, stored), "sensor_id") as redo:
+
+            def within(rows: DataFrame, ts: str) -> DataFrame:
+                is_inside = F.exists("stretches", lambda it: F.col(ts).between(it.since, it.until))
+                return redo.attach_to(rows, spread_by=[ts]).where(is_inside).drop("stretches")
+
+            affected = within(self._instants.read(buckets=buckets), "arrival_ts")
+            outdated = within(stored, "alert_ts")
+            self._alerts.upsert(throttle_instants(affected, self.wait), batch_id, outdated)
+
+    def _bucket(self, ts: str) -> str:
+        return time_bucket(ts, max(HOUR, self.wait))
+
+    def _disturbed_runs(self, batch_id: int, buckets: set[int]) -> DataFrame:
+        """Give each run with new readings the first of them as `since`, and its end as `until`."""
+        since = F.min(F.when(F.col("batch_id") == batch_id, F.col("arrival_ts"))).alias("since")
+        return (
+            runs_by_period(self._instants.read(buckets=buckets), self.wait, since)
+            .groupBy("sensor_id", "run")
+            .agg(F.min("since").alias("since"), F.max("last_ts").alias("until"))
+            .dropna()
+        )
+
+    def _buckets_to_redo(self, batch_id: int) -> set[int]:
+        """Take the buckets around the new readings, and more while a disturbed run may go on."""
+        stored, buckets = self._instants.buckets(), self._instants.touched(batch_id, margin=1)
+        further = 1
+        while unread := {bucket + 1 for bucket in buckets} & stored - buckets:
+            runs = self._disturbed_runs(batch_id, buckets)
+            reaches = runs.select(shift("until", self.wait).alias("reach"))
+            ends = reaches.selectExpr(self._bucket("reach")).distinct().collect()
+            if not (reached := unread.intersection(bucket for (bucket,) in ends)):
+                break
+            buckets |= {bucket + step for bucket in reached for step in range(further)}
+            further *= 2
+        return buckets
+
+    def _stretches(self, batch_id: int, buckets: set[int], alerts: DataFrame) -> DataFrame:
+        """List each sensor's disturbed runs, from the alert that was in force at their `since`."""
+        runs = self._disturbed_runs(batch_id, buckets)
+        runs = runs.withColumn("period", floor_time("since", self.wait))
+        # An alert is in force in parts of its own period and of the next.
+        period = floor_time("alert_ts", self.wait)
+        alerts = alerts.withColumn("period", F.explode(F.array(period, shift(period, self.wait))))
+        in_force = F.when(shift("alert_ts", self.wait) > F.col("since"), F.col("alert_ts"))
+        return (
+            runs.join(alerts, ["sensor_id", "period"], "left")
+            .withColumn("since", F.least("since", in_force))
+            .groupBy("sensor_id")
+            .agg(F.collect_set(F.struct("since", "until")).alias("stretches"))
+        )

@@ -9,17 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hotzones import files
-from hotzones.defaults import BATCH_INTERVAL, RETENTION
-from hotzones.functions.clock import HOUR, MINUTE, floor_time, instant
-from hotzones.operators.readings import recent_bounds
-from hotzones.operators.windows import time_range
-from hotzones.schemas import READINGS, RECORDS
+from hotzones.functions.clock import HOUR, floor_time
+from hotzones.schemas import RECORDS
 from hotzones.streaming.job import StreamJob
 from hotzones.streaming.positions import ReadPositions, StartPoint
 
-RECENT_VIEW = "recent_readings"
-
 
 @dataclass
 class Archive(StreamJob):
@@ -71,38 +65,3 @@ class Consumer(Archive):
         positions = ReadPositions(self.spark, self.folder, self.app_name)
         positions.begin(self.start_point)
         return super()._writer(positions.unread(stream))
-
-
-@dataclass
-class History(Archive):
-    """Keeps readings and opens the most recent ones to SQL, also while the stream runs."""
-
-    schema: str = field(default=READINGS, init=False)
-    period: timedelta = 15 * MINUTE
-
-    def recent(self, keep: timedelta = RETENTION, batch: timedelta = BATCH_INTERVAL) -> DataFrame:
-        """Read the last `keep` up to `as_of`, the end of the newest reading's batch interval.
-
-        The result is a snapshot, and only the periods that it overlaps are scanned.
-        """
-        history = self.read()
-        since, as_of = map(instant, recent_bounds(self._latest_arrival(history), keep, batch))
-        return (
-            history.where(F.col("period") >= F.unix_seconds(floor_time(since, self.period)))
-            .where(F.col("arrival_ts") >= since)
-            .drop("period")
-            .withColumn("as_of", as_of)
-        )
-
-    def sql(self, statement: str, keep: timedelta = RETENTION) -> DataFrame:
-        """Bring the view `recent_readings` up to date and run a statement on it."""
-        self.recent(keep).createOrReplaceTempView(RECENT_VIEW)
-        return self.spark.sql(statement)
-
-    def _latest_arrival(self, history: DataFrame) -> int:
-        """Look in the newest period first; its files may not have been committed yet."""
-        folders = files.glob(self.spark, f"{self.folder}/table", "period=*")
-        for period in sorted((int(path.rpartition("=")[2]) for path in folders), reverse=True):
-            if times := time_range(history.where(F.col("period") == period), "arrival_ts"):
-                return times[1]
-        return 0

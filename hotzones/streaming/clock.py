@@ -8,11 +8,15 @@ from __future__ import annotations
 
 import json
 from collections import deque
+from datetime import timedelta
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hotzones import files
+from hotzones.functions.clock import micros, time_bucket
 
 # Epoch microseconds far outside any real time, and far enough from overflow to calculate with.
 START_OF_TIME = -(2**60)
@@ -21,6 +25,9 @@ END_OF_TIME = 2**60
 # A replay needs the last two measurements; the others stay for readers in other processes.
 _KEPT = 16
 
+# It takes a micro-batch of so many rows to show that a stream has really been silent for long.
+_QUORUM = 3
+
 
 class Tick(NamedTuple):
     """The stream's time `before` a micro-batch and `now` after it, and its `earliest` row's."""
@@ -60,3 +67,22 @@ class StreamClock:
             if before is None or int(path.split("-")[-2]) < before:
                 return Tick(**json.loads(files.read_text(self._spark, path)))
         return None
+
+
+def credible_times(batch: DataFrame, now: int, max_jump: timedelta) -> tuple[int, int] | None:
+    """Find the range of a micro-batch's `arrival_ts`, without stray times in the future.
+
+    Time goes on from `now` for as long as no row is more than `max_jump` after the one before it.
+    It also follows the median row, so that it resumes after a longer outage.
+    """
+    time = F.unix_micros("arrival_ts")
+    spans = batch.groupBy(F.expr(time_bucket("arrival_ts", max_jump)).alias("span"))
+    summary = sorted(spans.agg(F.min(time), F.max(time), F.count("*")).drop("span").collect())
+    if not summary:
+        return None
+    firsts, lasts, counts = zip(*summary, strict=True)
+    majority = sum(counts) / 2 if now == START_OF_TIME or sum(counts) >= _QUORUM else 0
+    for first, last, earlier_rows in zip(firsts, lasts, accumulate(counts, initial=0)):
+        if earlier_rows < majority or first <= now + micros(max_jump):
+            now = max(now, last)
+    return firsts[0], now

@@ -15,72 +15,115 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotzones.defaults import PLACES, THRESHOLD
-from hotzones.functions.clock import MINUTE, instant, micros
+from hotzones.functions.clock import DAY, HOUR, MINUTE, instant, micros, time_bucket
 from hotzones.operators.ranking import rank_candidates, window_candidates
 from hotzones.operators.readings import hot
-from hotzones.operators.windows import HEAT_WINDOWS, WINDOW, SlidingWindows, time_range
+from hotzones.operators.windows import (
+    HEAT_WINDOWS,
+    WINDOW,
+    WINDOW_COLUMNS,
+    SlidingWindows,
+    time_range,
+)
 from hotzones.runtime import cached, run_together
 from hotzones.schemas import READING_COLUMNS, READINGS
 from hotzones.sinks.batch_log import BatchLog
 from hotzones.sinks.keyed_table import KeyedTable
-from hotzones.streaming.clock import END_OF_TIME, START_OF_TIME, StreamClock
+from hotzones.streaming.clock import END_OF_TIME, START_OF_TIME, StreamClock, Tick, credible_times
 from hotzones.streaming.job import MicroBatchJob
 
-RANKINGS = f"{WINDOW}, rank int, {READINGS}"
+RANK_KEY = ("window_start", "rank")
+WINDOW_HOUR = time_bucket("window_start", HOUR)
 
 
 class Leaderboard:
     """The candidates seen so far and the table of published rankings. Times are epoch micros."""
 
-    def __init__(self, spark: SparkSession, folder: str, windows: SlidingWindows, places: int):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        windows: SlidingWindows,
+        places: int,
+        schema: str = READINGS,
+    ):
         self._windows = windows
         self._places = places
-        self._candidates = BatchLog(spark, f"{folder}/candidates", READINGS)
-        self._rankings = KeyedTable(spark, f"{folder}/rankings", RANKINGS, ["window_start", "rank"])
+        # No window reaches beyond the next bucket.
+        self._bucket_length = max(HOUR, windows.length)
+        self._candidates = BatchLog(
+            spark, f"{folder}/candidates", schema, time_bucket("arrival_ts", self._bucket_length)
+        )
+        ranked = f"{WINDOW}, rank int, {schema}"
+        self._rankings = KeyedTable(
+            spark, f"{folder}/rankings", ranked, RANK_KEY, bucket=WINDOW_HOUR
+        )
 
     def enter(self, readings: DataFrame, batch_id: int, final_until: int = START_OF_TIME) -> None:
-        """Store a micro-batch's candidates.
+        """Store a micro-batch's candidates. Those that can no longer place go in due course.
 
-        If the windows that end by `final_until` will never be ranked again, the candidates that
-        only they need are dropped in due course.
+        That includes all that are only in windows ending by `final_until`, if it is given.
         """
-        candidates = window_candidates(readings, self._windows, self._places)
-        self._candidates.write(
-            candidates, batch_id, retain=lambda old: old.where(self._in_window_after(final_until))
-        )
 
-    def earliest_entry(self, batch_id: int) -> int:
-        """Find the time of the first candidate that a micro-batch has entered."""
-        times = time_range(self._candidates.read_batch(batch_id), "arrival_ts")
-        return times[0] if times else END_OF_TIME
+        def contenders(rows: DataFrame) -> DataFrame:
+            still_open = rows.where(self._in_window_after(final_until))
+            return window_candidates(still_open, self._windows, self._places)
+
+        spent = []
+        if final_until > START_OF_TIME:
+            needed = self._buckets_for(final_until, END_OF_TIME)
+            spent = [old for old in self._candidates.buckets(before=batch_id) if old not in needed]
+        self._candidates.write(contenders(readings), batch_id, contenders, rewrite=spent)
+
+    def newest_entry(self) -> int | None:
+        """Find the time of the latest candidate, if there is any."""
+        last_bucket = sorted(self._candidates.buckets())[-1:]
+        times = time_range(self._candidates.read(buckets=last_bucket), "arrival_ts")
+        return times and times[1]
+
+    def rank(self, after: int, until: int = END_OF_TIME) -> DataFrame:
+        """Rank the windows that end in (`after`, `until`]."""
+        nearby = self._candidates.read(buckets=self._buckets_for(after, until))
+        ranked = rank_candidates(
+            nearby.where(self._in_window_after(after)), self._windows, self._places
+        )
+        return ranked.where(~self._ends_by(after) & self._ends_by(until))
 
-    def rank(
-        self, batch_id: int, after: int, until: int = END_OF_TIME, revise_after: int = END_OF_TIME
-    ) -> DataFrame:
-        """Rank the windows that end in (`after`, `until`].
+    def revise(self, batch_id: int, until: int = END_OF_TIME) -> DataFrame:
+        """Rank the windows ending by `until` in which this micro-batch has won a place.
 
-        Earlier windows that end after `revise_after` are ranked again if a reading of this
-        micro-batch has won a place in them.
+        Only the windows over its candidates are ranked, from the buckets around them.
         """
-        oldest = min(after, revise_after)
-        candidates = self._candidates.read().where(self._in_window_after(oldest))
-        # As a condition on the start, by which windows are grouped, this precedes the shuffle.
-        end = f"unix_micros(window_start) + {micros(self._windows.length)}"
+        entered = self._windows.spread(self._candidates.read_batch(batch_id).select("arrival_ts"))
+        nearby = self._candidates.read(buckets=self._candidates.touched(batch_id, margin=1))
         return (
-            rank_candidates(candidates, self._windows, self._places)
-            .where(f"{end} > {oldest} AND {end} <= {until}")
+            rank_candidates(nearby, self._windows, self._places)
+            .join(entered.where(self._ends_by(until)), "window_start", "left_semi")
             .selectExpr("*", "max(batch_id) OVER (PARTITION BY window_start) AS changed_in")
-            .where(f"{end} > {after} OR changed_in >= {batch_id}")
+            .where(f"changed_in = {batch_id}")
+            .drop("changed_in")
         )
 
     def publish(self, rankings: DataFrame, batch_id: int) -> None:
-        """Write a result of `rank`; it replaces earlier rankings of the same windows."""
+        """Write rankings; they replace earlier ones of the same windows."""
         self._rankings.upsert(rankings, batch_id)
 
+    def published_in(self, batch_id: int) -> DataFrame:
+        """Read the rankings that a micro-batch has just published."""
+        return self._rankings.read_batch(batch_id)
+
     def read(self) -> DataFrame:
         """Read the published rankings: each window and rank once."""
         return self._rankings.read()
 
+    def _buckets_for(self, after: int, until: int) -> range:
+        length = micros(self._bucket_length)
+        return range((after - micros(self._windows.length)) // length, until // length + 1)
+
+    def _ends_by(self, time: int) -> Column:
+        # As a condition on the start, by which windows are grouped, this precedes the shuffle.
+        return F.expr(f"unix_micros(window_start) <= {time - micros(self._windows.length)}")
+
     def _in_window_after(self, time: int) -> Column:
         return F.col("arrival_ts") > instant(time - micros(self._windows.length))
 
@@ -106,60 +149,78 @@ class RevisedRankings(MicroBatchJob):
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         board = self._board
         board.enter(batch, batch_id)
-        changed = board.rank(batch_id, END_OF_TIME, revise_after=board.earliest_entry(batch_id))
-        board.publish(changed, batch_id)
+        board.publish(board.revise(batch_id) if batch_id else board.rank(START_OF_TIME), batch_id)
 
 
 @dataclass
 class FinalRankings(MicroBatchJob):
     """Publishes each window once and for good, `delay` after its end, and then forgets it.
 
-    Cool readings move time on too. A hot reading that comes after one of its windows has closed
-    still counts in those that are open, and is also written to a side table.
+    Time is the latest `arrival_ts` of the micro-batches so far, hot or cool. A hot reading that
+    comes after one of its windows has closed still counts in those that are open, and is also
+    written to a side table. So is one that `clock.credible_times` finds more than `max_jump` ahead
+    of the stream; it counts nowhere and does not move time.
     """
 
     delay: timedelta = MINUTE
     threshold: int = THRESHOLD
     windows: SlidingWindows = HEAT_WINDOWS
     places: int = PLACES
+    max_jump: timedelta = DAY
 
     def __post_init__(self):
         self._clock = StreamClock(self.spark, self.folder)
         self._board = Leaderboard(self.spark, self.folder, self.windows, self.places)
-        self._late = BatchLog(
-            self.spark, f"{self.folder}/late", f"{READINGS}, closed_until timestamp"
-        )
+        schema = f"{READINGS}, closed_until timestamp, reason string"
+        self._diverted = BatchLog(self.spark, f"{self.folder}/late", schema)
 
     def finish(self) -> None:
-        """Publish the windows that are still open, after a finite stream has ended."""
-        if tick := self._clock.last():
-            self._close(tick.batch_id + 1, tick.now - micros(self.delay), END_OF_TIME)
+        """Close all windows that have a hot reading, for good, after the stream has ended."""
+        # Micro-batches write at even steps, so none can replace what is written here.
+        if (last := self._clock.last()) and last.batch_id % 2 == 0:
+            if (newest := self._board.newest_entry()) is not None:
+                end = newest + micros(self.windows.length + self.delay)
+                self._close(self._clock.measure((end, end), last.batch_id + 1))
 
     def read(self) -> DataFrame:
         """Read the rankings of the closed windows."""
         return self._board.read()
 
     def late_readings(self) -> DataFrame:
-        """Read the hot readings that missed their windows ending up to `closed_until`."""
-        return self._late.read().drop("batch_id")
+        """Read the hot readings that were set aside, with the `reason` `late` or `ahead`.
+
+        A late one has missed its windows that end by `closed_until`.
+        """
+        return self._diverted.read().drop("batch_id")
+
+    def missed(self) -> DataFrame:
+        """Count, for every window, the hot readings that its ranking has had to do without."""
+        spread = self.windows.spread(self.late_readings())
+        left_out = spread.where("window_end <= closed_until OR reason = 'ahead'")
+        return left_out.groupBy(*WINDOW_COLUMNS).agg(F.count("*").alias("missed_readings"))
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*READING_COLUMNS)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        tick = self._clock.measure(time_range(batch, "arrival_ts"), batch_id)
-        closed = tick.before - micros(self.delay)
+        step = 2 * batch_id
+        before = self._clock.measure(None, step).before
+        tick = self._clock.measure(credible_times(batch, before, self.max_jump), step)
+        closed = before - micros(self.delay)
+        is_ahead = F.col("arrival_ts") > instant(tick.now)
+        is_late = self.windows.first_end("arrival_ts") <= instant(closed)
+        reason = F.when(is_ahead, "ahead").otherwise("late")
+        notes = {"closed_until": instant(closed), "reason": reason}
         with cached(hot(batch, self.threshold), eager=True) as readings:
-            late = readings.withColumn("closed_until", instant(closed)).where(
-                self.windows.first_end("arrival_ts") <= F.col("closed_until")
-            )
+            diverted = readings.where(is_ahead | is_late).withColumns(notes)
             run_together(
                 self.spark,
-                lambda: self._board.enter(readings, batch_id, final_until=closed),
-                lambda: self._late.write(late, batch_id),
+                lambda: self._board.enter(readings.where(~is_ahead), step, final_until=closed),
+                lambda: self._diverted.write(diverted, step),
             )
-        self._close(batch_id, closed, tick.now - micros(self.delay))
-        self._clock.record(tick)
+        self._close(tick)
 
-    def _close(self, batch_id: int, after: int, until: int) -> None:
-        self._board.publish(self._board.rank(batch_id, after, until), batch_id)
+    def _close(self, tick: Tick) -> None:
+        delay = micros(self.delay)
+        self._board.publish(self._board.rank(tick.before - delay, tick.now - delay), tick.batch_id)
+        self._clock.record(tick)

@@ -3,30 +3,28 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotzones.defaults import PLACES, PLACES_SHOWN, RETENTION, THRESHOLD
-from hotzones.functions.clock import instant, micros
+from hotzones.functions.clock import HOUR, instant, micros, time_bucket
 from hotzones.operators.decoding import decode_records, is_hot_or_invalid
 from hotzones.operators.ranking import headlines
 from hotzones.operators.readings import first_per_batch, hot, recent_bounds
 from hotzones.operators.shards import shard_extents
 from hotzones.operators.windows import HEAT_WINDOWS, WINDOW, SlidingWindows, time_range
-from hotzones.runtime import cached, run_together
-from hotzones.schemas import ARRIVAL_ORDER, READINGS, RECORD_COLUMNS, RECORDS
+from hotzones.runtime import cached, job_settings, run_together
+from hotzones.schemas import ARRIVAL_ORDER, READINGS, RECORD_COLUMNS, RECORDS, with_seq
 from hotzones.sinks.batch_log import BatchLog
-from hotzones.sinks.keyed_table import KeyedTable
+from hotzones.sinks.keyed_table import ONE_BUCKET, KeyedTable
 from hotzones.sources.records import is_record, on_wall_clock
-from hotzones.streaming.archive import RECENT_VIEW
 from hotzones.streaming.clock import START_OF_TIME, StreamClock, Tick
+from hotzones.streaming.history import RECENT_VIEW, KeptTime
 from hotzones.streaming.job import MicroBatchJob
-from hotzones.streaming.leaderboard import Leaderboard
+from hotzones.streaming.leaderboard import RANK_KEY, WINDOW_HOUR, Leaderboard
 from hotzones.streaming.positions import ReadPositions, StartPoint
 
 _HEADLINES = (
@@ -53,6 +51,7 @@ class SensorMonitor(MicroBatchJob):
             publish a ranking on every slide even while nothing arrives.
         echo: Print the short form of the newest ranking after every micro-batch.
         start_point: Where the first start begins; by default with all that the source has.
+        long_seq: The records come from a `RecordSource` with the same setting.
     """
 
     threshold: int = THRESHOLD
@@ -64,24 +63,28 @@ class SensorMonitor(MicroBatchJob):
     wall_clock: bool = False
     echo: bool = False
     start_point: StartPoint | None = None
+    long_seq: bool = False
 
     def __post_init__(self):
         spark, folder = self.spark, self.folder
+        records, readings = with_seq(RECORDS, self.long_seq), with_seq(READINGS, self.long_seq)
         self._writing = threading.Lock()
         self._clock = StreamClock(spark, folder)
-        self._positions = ReadPositions(spark, folder, self.app_name)
-        self._board = Leaderboard(spark, folder, self.windows, self.places)
-        self._quarantine = BatchLog(spark, f"{folder}/quarantine", f"{RECORDS}, reason string")
-        self._recent = BatchLog(spark, f"{folder}/recent", READINGS)
+        self._kept_time = KeptTime(spark, folder)
+        self._positions = ReadPositions(spark, folder, self.app_name, self.long_seq)
+        self._board = Leaderboard(spark, folder, self.windows, self.places, readings)
+        self._quarantine = BatchLog(spark, f"{folder}/quarantine", f"{records}, reason string")
+        self._recent = BatchLog(spark, f"{folder}/recent", readings, ONE_BUCKET)
         self._headlines = KeyedTable(
-            spark, f"{folder}/headlines", _HEADLINES, key=["window_start", "rank"]
+            spark, f"{folder}/headlines", _HEADLINES, RANK_KEY, bucket=WINDOW_HOUR
         )
         self._heartbeat = KeyedTable(
             spark,
             f"{folder}/heartbeat",
-            f"batch_end timestamp, {READINGS}",
+            f"batch_end timestamp, {readings}",
             key=["batch_end"],
             prefer=ARRIVAL_ORDER,
+            bucket=time_bucket("batch_end", HOUR),
         )
 
     def finish(self) -> None:
@@ -91,10 +94,11 @@ class SensorMonitor(MicroBatchJob):
         micro-batch takes them back, and they are published when they are complete.
         """
         # A query that is stopped does not wait for the micro-batch that it interrupts.
-        with self._writing:
+        with self._writing, job_settings(self.spark):
             if tick := self._clock.last():
-                rankings = self._board.rank(tick.batch_id + 1, tick.now - micros(self.delay))
-                run_together(self.spark, *self._publishing(rankings, tick.batch_id + 1))
+                still_open = self._board.rank(tick.now - micros(self.delay))
+                self._board.publish(still_open, tick.batch_id + 1)
+                self._announce(tick.batch_id + 1)
 
     def read(self) -> DataFrame:
         """Read the ranking of every published window."""
@@ -117,7 +121,8 @@ class SensorMonitor(MicroBatchJob):
         return self._positions.read()
 
     def recent(self) -> DataFrame:
-        """Read all valid readings of the last `keep`."""
+        """Read all valid readings of the last `keep`. More than was stored is refused."""
+        self._kept_time.check(self.keep)
         tick = self._clock.last()
         is_recent = self._is_recent(tick.now if tick else START_OF_TIME)
         return self._recent.read().where(is_recent).drop("batch_id")
@@ -137,6 +142,7 @@ class SensorMonitor(MicroBatchJob):
         return self.spark.sql(statement)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
+        self._kept_time.declare(self.keep)
         if self.start_point is not None and self._clock.last() is None:
             self._positions.begin(self.start_point)
         stream = self._positions.unread(stream)
@@ -153,17 +159,15 @@ class SensorMonitor(MicroBatchJob):
         with self._writing, cached(shard_extents(batch)) as shards:
             tick = self._clock.measure(time_range(shards, "first_ts", "last_ts"), batch_id)
             self._store_readings(batch, tick)
-            after, until = tick.before - micros(self.delay), tick.now - micros(self.delay)
-            rankings = self._board.rank(batch_id, after, until, revise_after=tick.earliest)
+            # Only now that the readings are stored may the positions move on.
             run_together(
                 self.spark,
-                *self._publishing(rankings, batch_id),
+                lambda: self._announce(batch_id),
                 lambda: self._positions.advance(shards.where(is_record()), batch_id),
             )
             self._clock.record(tick)
 
     def _store_readings(self, batch: DataFrame, tick: Tick) -> None:
-        """Write all that the monitor keeps of the records; only then may the positions move on."""
         batch_id, is_recent = tick.batch_id, self._is_recent(tick.now)
         wanted = batch.where(is_record()).where(is_recent | is_hot_or_invalid(self.threshold))
 
@@ -174,18 +178,27 @@ class SensorMonitor(MicroBatchJob):
             hot_rows, slide = hot(rows, self.threshold), self.windows.slide
             run_together(
                 self.spark,
-                lambda: self._board.enter(hot_rows, batch_id),
+                lambda: self._rank(hot_rows, tick),
                 lambda: self._heartbeat.upsert(first_per_batch(hot_rows, slide), batch_id),
                 lambda: self._recent.write(recent(rows.where("reason IS NULL")), batch_id, recent),
                 lambda: self._quarantine.write(rows.where("reason IS NOT NULL"), batch_id),
             )
 
-    def _publishing(self, rankings: DataFrame, batch_id: int) -> list[Callable[[], None]]:
-        actions = [
-            partial(self._board.publish, rankings, batch_id),
-            lambda: self._headlines.upsert(headlines(rankings, self.shown), batch_id),
-        ]
-        return [*actions, partial(self._print_newest, rankings)] if self.echo else actions
+    def _rank(self, hot_rows: DataFrame, tick: Tick) -> None:
+        """Publish the windows that have just ended, and those that a straggler changes."""
+        self._board.enter(hot_rows, tick.batch_id)
+        published_until = tick.before - micros(self.delay)
+        rankings = self._board.rank(published_until, tick.now - micros(self.delay))
+        if tick.earliest < published_until:
+            rankings = rankings.unionByName(self._board.revise(tick.batch_id, published_until))
+        self._board.publish(rankings, tick.batch_id)
+
+    def _announce(self, batch_id: int) -> None:
+        """Derive the short form from the rankings as they were written, without ranking again."""
+        published = self._board.published_in(batch_id)
+        self._headlines.upsert(headlines(published, self.shown), batch_id)
+        if self.echo:
+            self._print_newest(published)
 
     def _print_newest(self, rankings: DataFrame) -> None:
         newest_first = headlines(rankings, self.shown).orderBy(F.desc("window_end"), "rank")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hotzones import files
 from hotzones.operators.shards import unread_records
-from hotzones.schemas import POSITIONS
+from hotzones.schemas import POSITIONS, with_seq
 from hotzones.sinks.keyed_table import KeyedTable
 
 
@@ -31,13 +31,12 @@ class StartPoint:
 class ReadPositions:
     """An application's working copy of the saved positions."""
 
-    def __init__(self, spark: SparkSession, folder: str, app_name: str):
+    def __init__(self, spark: SparkSession, folder: str, app_name: str, long_seq: bool = False):
         self._spark = spark
         self._app_name = app_name
         self._start_file = f"{folder}/start_time.txt"
-        self._table = KeyedTable(
-            spark, f"{folder}/positions", POSITIONS, ["app_name", "shard_id"], [F.desc("seq")]
-        )
+        schema, key = with_seq(POSITIONS, long_seq), ["app_name", "shard_id"]
+        self._table = KeyedTable(spark, f"{folder}/positions", schema, key, [F.desc("seq")])
 
     def begin(self, start: StartPoint) -> None:
         """Store the start point. The first one holds on all restarts."""
@@ -53,7 +52,7 @@ class ReadPositions:
         if not files.is_file(self._spark, self._start_file):
             return records
         time = datetime.fromisoformat(files.read_text(self._spark, self._start_file))
-        saved = self._table.read(F.col("app_name") == self._app_name, before=0)
+        saved = self._table.read(before=0).where(F.col("app_name") == self._app_name)
         return unread_records(records, saved, F.lit(time))
 
     def advance(self, shards: DataFrame, batch_id: int) -> None:

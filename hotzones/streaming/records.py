@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotzones.operators.heavy_keys import KEY_COUNTS, count_keys, heavy_keys, shrink_counts
-from hotzones.operators.lookup import Lookup
-from hotzones.operators.shards import first_deliveries
+from hotzones.operators.shards import first_deliveries, seq_ranges
 from hotzones.runtime import cached
 from hotzones.schemas import RECORD_COLUMNS, RECORDS
 from hotzones.sinks.batch_log import BatchLog
@@ -57,30 +56,22 @@ class UniqueRecords(MicroBatchJob):
         if batch_id == 0:
             self._records.write(fresh.withColumn("corrects", F.lit(False)), batch_id)
             return
-        lowest = fresh.groupBy("shard_id").agg(F.min("seq").alias("since"))
-        with cached(fresh), Lookup(lowest, "shard_id") as starts:
+        with cached(fresh):
             unseen = (
-                fresh.join(self._known_from(starts, batch_id), _IDENTITY, "left")
+                fresh.join(self._known_near(fresh, batch_id), _IDENTITY, "left")
                 .where("known_ts IS NULL OR arrival_ts < known_ts")
                 .withColumn("corrects", F.col("known_ts").isNotNull())
             )
             self._records.write(unseen, batch_id)
         self._corrections.write(self._records.read_batch(batch_id).where("corrects"), batch_id)
 
-    def _known_from(self, starts: Lookup, batch_id: int) -> DataFrame:
-        """The `known_ts` of the stored records whose `seq` is at least the `since` of their shard.
+    def _known_near(self, fresh: DataFrame, batch_id: int) -> DataFrame:
+        """The `known_ts` of the stored records in the ranges of `seq` that fresh ones lie in.
 
-        The bound over all shards lets the scan skip old files; the bound per shard then keeps the
-        rest of the table out of the shuffle.
+        Records are stored in the order of `seq`, so the scan skips the pages outside the ranges.
         """
-        (lowest,) = starts.table.agg(F.min("since")).first()
-        stored = self._records.read(before=batch_id).where(F.col("seq") >= F.lit(lowest))
-        return (
-            starts.attach_to(stored, spread_by=["seq"])
-            .where(F.col("seq") >= F.col("since"))
-            .groupBy(*_IDENTITY)
-            .agg(F.min("arrival_ts").alias("known_ts"))
-        )
+        stored = self._records.read(before=batch_id).where(seq_ranges(fresh))
+        return stored.groupBy(*_IDENTITY).agg(F.min("arrival_ts").alias("known_ts"))
 
 
 @dataclass

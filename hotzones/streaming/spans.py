@@ -8,18 +8,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hotzones.defaults import THRESHOLD
-from hotzones.functions.clock import instant, micros, shift
+from hotzones.functions.clock import HOUR, time_bucket
 from hotzones.operators import spans
 from hotzones.operators.readings import hot, identified
-from hotzones.operators.windows import time_range
-from hotzones.runtime import cached
-from hotzones.sinks.keyed_table import KeyedTable
-from hotzones.streaming.clock import END_OF_TIME
+from hotzones.sinks.keyed_table import MergedTable
 from hotzones.streaming.job import MicroBatchJob
 
 
@@ -31,31 +28,14 @@ class _SpanJob(MicroBatchJob):
     threshold: int = THRESHOLD
 
     def __post_init__(self):
-        self._spans = KeyedTable(
-            self.spark, f"{self.folder}/spans", spans.SPANS, ["sensor_id", "first_ts"]
-        )
+        join, hour = partial(spans.join_spans, gap=self.gap), time_bucket("first_ts", HOUR)
+        self._spans = MergedTable(self.spark, f"{self.folder}/spans", spans.SPANS, join, hour)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("sensor_id", "arrival_ts", "temperature")
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = spans.short_spans(batch, self.gap, self.threshold)
-        if self._spans.is_new(batch_id):
-            self._spans.upsert(spans.join_spans(fresh, self.gap), batch_id)
-            return
-        with cached(fresh):
-            reopened = self._within_reach(fresh, batch_id)
-            joined = spans.join_spans(fresh.unionByName(reopened), self.gap)
-            self._spans.upsert(joined, batch_id, replacing=reopened)
-
-    def _within_reach(self, fresh: DataFrame, batch_id: int) -> DataFrame:
-        """The stored spans that end no more than a gap before their sensor's first fresh one."""
-        earliest, _ = time_range(fresh, "first_ts") or (END_OF_TIME, END_OF_TIME)
-        horizon = instant(earliest - micros(self.gap))
-        stored = self._spans.read(F.col("last_ts") >= horizon, batch_id)
-        reach = fresh.groupBy("sensor_id").agg(shift(F.min("first_ts"), -self.gap).alias("since"))
-        close = stored.sensor_id.eqNullSafe(reach.sensor_id) & (stored.last_ts >= reach.since)
-        return stored.join(reach, close, "left_semi")
+        self._spans.merge(spans.find_spans(batch, self.gap, self.threshold), batch_id)
 
 
 @dataclass

@@ -4,21 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hotzones.defaults import HOT_VIEW, THRESHOLD
-from hotzones.functions.clock import instant, micros
+from hotzones.functions.clock import MINUTE, time_bucket
 from hotzones.operators.lookup import Lookup
 from hotzones.operators.readings import hot
-from hotzones.operators.windows import (
-    HEAT_WINDOWS,
-    WINDOW,
-    WINDOW_COLUMNS,
-    SlidingWindows,
-    time_range,
-)
+from hotzones.operators.windows import HEAT_WINDOWS, WINDOW, WINDOW_COLUMNS, SlidingWindows
 from hotzones.schemas import READING_COLUMNS, READINGS
 from hotzones.sinks.batch_log import BatchLog
 from hotzones.sources.tables import local_table
@@ -36,20 +30,13 @@ class _StatementJob(MicroBatchJob):
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return hot(stream, self.threshold).select(*READING_COLUMNS)
 
-    def _run(self, rows: DataFrame) -> DataFrame:
-        rows.createOrReplaceTempView(self.view)
-        return rows.sparkSession.sql(self.statement)
-
-    def _result_schema(self, view_schema: str) -> StructType:
-        return self._run(local_table(self.spark, [], view_schema)).schema.toNullable()
-
 
 @dataclass
 class BatchQuery(_StatementJob):
     """Offers each micro-batch's hot readings to a statement as a view, and stores the result."""
 
     def __post_init__(self):
-        schema = self._result_schema(READINGS)
+        schema = self._run(local_table(self.spark, [], READINGS)).schema.toNullable()
         self._results = BatchLog(self.spark, f"{self.folder}/results", schema)
 
     def read(self) -> DataFrame:
@@ -59,25 +46,34 @@ class BatchQuery(_StatementJob):
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         self._results.write(self._run(batch), batch_id)
 
+    def _run(self, readings: DataFrame) -> DataFrame:
+        readings.createOrReplaceTempView(self.view)
+        return readings.sparkSession.sql(self.statement)
+
 
 @dataclass
 class WindowQuery(_StatementJob):
     """Keeps a statement's answer current for every sliding window of hot readings.
 
-    The view has the readings of many windows, with `window_start` and `window_end` in front. The
-    statement has to treat each window by itself and return its `window_start`. All windows that a
-    micro-batch touches are answered anew in one run, so late readings count.
+    The statement is written as if the view held one window, with `window_start` and `window_end` in
+    front: `ORDER BY temperature DESC LIMIT 5` gives five rows for each. An answer that does not
+    name its window gets these columns. Spark runs it as a lateral subquery, for all windows that a
+    micro-batch touches at once, so late readings count. What Spark cannot run that way is refused.
     """
 
     windows: SlidingWindows = HEAT_WINDOWS
 
     def __post_init__(self):
-        schema = self._result_schema(f"{WINDOW}, {READINGS}")
-        if "window_start" not in schema.names:
-            raise ValueError("the statement must return window_start")
-        self._readings = BatchLog(self.spark, f"{self.folder}/hot_readings", READINGS)
-        self._answers = BatchLog(self.spark, f"{self.folder}/answers", schema)
-        self._answered = BatchLog(self.spark, f"{self.folder}/answered", "window_start timestamp")
+        spark, folder = self.spark, self.folder
+        nothing = local_table(spark, [], f"{WINDOW}, {READINGS}")
+        try:
+            schema = self._run(local_table(spark, [], WINDOW), nothing).schema.toNullable()
+        except AnalysisException as error:
+            raise ValueError(f"the statement cannot be run on each window: {error}") from error
+        bucket = time_bucket("arrival_ts", max(10 * MINUTE, self.windows.length))
+        self._readings = BatchLog(spark, f"{folder}/hot_readings", READINGS, bucket)
+        self._answers = BatchLog(spark, f"{folder}/answers", schema)
+        self._answered = BatchLog(spark, f"{folder}/answered", "window_start timestamp")
 
     def read(self) -> DataFrame:
         """Read the latest answer for every window; an answer may have any number of rows."""
@@ -88,21 +84,33 @@ class WindowQuery(_StatementJob):
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         self._readings.write(batch, batch_id)
-        fresh = self._readings.read_batch(batch_id)
-        first, last = time_range(fresh, "arrival_ts") or (0, 0)
-        reach = micros(self.windows.length)
         pane = self.windows.pane("arrival_ts").alias("pane")
-        nearby = (
-            self._readings.read()
-            .where(F.col("arrival_ts").between(instant(first - reach), instant(last + reach)))
-            .select(pane, *READING_COLUMNS)
-        )
-        with Lookup(self._touched_windows(fresh.select(pane)), "pane") as touched:
-            members = touched.attach_to(nearby, spread_by=["seq"])
-            answers = self._run(members.select(F.inline("windows"), *READING_COLUMNS))
+        fresh = self._readings.read_batch(batch_id).select(pane)
+        nearby = self._readings.read(buckets=self._readings.touched(batch_id, margin=1))
+        with Lookup(self._touched_windows(fresh), "pane") as touched:
+            windows = touched.table.select(F.inline("windows")).distinct()
+            members = touched.attach_to(nearby.select(pane, *READING_COLUMNS), spread_by=["seq"])
+            answers = self._run(windows, members.select(F.inline("windows"), *READING_COLUMNS))
             self._answers.write(answers, batch_id)
             # An answer may be empty and still has to supersede the one before it.
-            self._answered.write(touched.table.select(F.inline("windows")).distinct(), batch_id)
+            self._answered.write(windows, batch_id)
+
+    def _run(self, windows: DataFrame, members: DataFrame) -> DataFrame:
+        windows.createOrReplaceTempView(f"{self.view}_windows")
+        members.createOrReplaceTempView(f"{self.view}_members")
+        answered = members.sparkSession.sql(
+            f"""
+            SELECT * FROM {self.view}_windows each_window, LATERAL (
+                WITH {self.view} AS (
+                    SELECT * FROM {self.view}_members WHERE window_start = each_window.window_start
+                )
+                SELECT * FROM ({self.statement.strip().rstrip(";")}
+                )
+            ) answer"""
+        )
+        own = answered.columns[len(WINDOW_COLUMNS) :]
+        lacking = [f"each_window.{name}" for name in WINDOW_COLUMNS if name not in own]
+        return answered.select(*([] if "window_start" in own else lacking), "answer.*")
 
     def _touched_windows(self, panes: DataFrame) -> DataFrame:
         """Find the windows over some panes, and list them under each `pane` that they cover."""

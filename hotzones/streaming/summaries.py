@@ -15,18 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotzones.defaults import BATCH_INTERVAL, THRESHOLD
+from hotzones.functions.clock import HOUR, time_bucket
 from hotzones.operators import summaries
 from hotzones.operators.readings import first_per_batch, hot, latest_per_sensor
 from hotzones.operators.windows import HEAT_WINDOWS, WINDOW, WINDOW_COLUMNS, SlidingWindows
 from hotzones.schemas import READINGS
-from hotzones.sinks.keyed_table import KeyedTable
-from hotzones.streaming.job import FEW_STATE_STORES, MicroBatchJob, with_lateness
+from hotzones.sinks.keyed_table import KeyedTable, MergedTable
+from hotzones.streaming.job import STATE_ON_DISK, MicroBatchJob, with_lateness
 
 _SENSOR_STATES = (
     "sensor_id string, last_ts timestamp, temperature int, status string, "
     "is_hot boolean, last_hot_ts timestamp"
 )
-_MINUTE_KEY = ("minute_start", "sensor_id")
+_WINDOW_HOUR = time_bucket("window_start", HOUR)
 
 
 @dataclass
@@ -40,11 +41,16 @@ class Heartbeat(MicroBatchJob):
     batch: timedelta = BATCH_INTERVAL
     allowed_lateness: timedelta | None = None
 
-    _SPARK_OVERRIDES = FEW_STATE_STORES
+    _SPARK_DEFAULTS = STATE_ON_DISK
 
     def __post_init__(self):
-        schema = f"batch_end timestamp, {READINGS}"
-        self._table = KeyedTable(self.spark, f"{self.folder}/heartbeat", schema, ["batch_end"])
+        self._table = KeyedTable(
+            self.spark,
+            f"{self.folder}/heartbeat",
+            f"batch_end timestamp, {READINGS}",
+            key=["batch_end"],
+            bucket=time_bucket("batch_end", HOUR),
+        )
 
     def read(self) -> DataFrame:
         """Read one reading per `batch_end`."""
@@ -64,13 +70,7 @@ class SensorStates(MicroBatchJob):
 
     threshold: int = THRESHOLD
 
-    # The state grows with the fleet, so it is kept on disk and not in the executors' heaps.
-    _SPARK_DEFAULTS = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
+    _SPARK_DEFAULTS = STATE_ON_DISK
 
     def __post_init__(self):
         path = f"{self.folder}/sensors"
@@ -95,8 +95,9 @@ class WindowStats(MicroBatchJob):
     windows: SlidingWindows = HEAT_WINDOWS
 
     def __post_init__(self):
-        schema = f"{WINDOW}, {summaries.TEMPERATURE_SUMMARY}"
-        self._table = KeyedTable(self.spark, f"{self.folder}/windows", schema, WINDOW_COLUMNS)
+        path, schema = f"{self.folder}/windows", f"{WINDOW}, {summaries.TEMPERATURE_SUMMARY}"
+        combine = partial(summaries.merge_summaries, keys=WINDOW_COLUMNS)
+        self._table = MergedTable(self.spark, path, schema, combine, _WINDOW_HOUR)
 
     def read(self) -> DataFrame:
         """Read one row per window."""
@@ -106,9 +107,7 @@ class WindowStats(MicroBatchJob):
         return stream.select("arrival_ts", "temperature").where(F.col("temperature").isNotNull())
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = summaries.window_summaries(batch, self.windows, self.threshold)
-        combine = partial(summaries.merge_summaries, keys=WINDOW_COLUMNS)
-        self._table.merge(fresh, batch_id, combine, on=WINDOW_COLUMNS)
+        self._table.merge(summaries.window_summaries(batch, self.windows, self.threshold), batch_id)
 
 
 @dataclass
@@ -118,8 +117,13 @@ class MinuteRollup(MicroBatchJob):
     threshold: int = THRESHOLD
 
     def __post_init__(self):
-        schema = f"sensor_id string, minute_start timestamp, {summaries.TEMPERATURE_SUMMARY}"
-        self._table = KeyedTable(self.spark, f"{self.folder}/minutes", schema, _MINUTE_KEY)
+        self._table = MergedTable(
+            self.spark,
+            f"{self.folder}/minutes",
+            f"sensor_id string, minute_start timestamp, {summaries.TEMPERATURE_SUMMARY}",
+            partial(summaries.merge_summaries, keys=["sensor_id", "minute_start"]),
+            time_bucket("minute_start", HOUR),
+        )
 
     def read(self) -> DataFrame:
         """Read one row per sensor and minute."""
@@ -129,9 +133,7 @@ class MinuteRollup(MicroBatchJob):
         return stream.select("sensor_id", "arrival_ts", "temperature")
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = summaries.minute_summaries(batch, self.threshold)
-        combine = partial(summaries.merge_summaries, keys=_MINUTE_KEY)
-        self._table.merge(fresh, batch_id, combine, on=_MINUTE_KEY)
+        self._table.merge(summaries.minute_summaries(batch, self.threshold), batch_id)
 
 
 @dataclass
@@ -142,8 +144,9 @@ class HotSensorCounts(MicroBatchJob):
     windows: SlidingWindows = HEAT_WINDOWS
 
     def __post_init__(self):
-        schema = f"{WINDOW}, {summaries.SENSOR_SKETCH}"
-        self._table = KeyedTable(self.spark, f"{self.folder}/windows", schema, WINDOW_COLUMNS)
+        path, schema = f"{self.folder}/windows", f"{WINDOW}, {summaries.SENSOR_SKETCH}"
+        combine = summaries.merge_sensor_sketches
+        self._table = MergedTable(self.spark, path, schema, combine, _WINDOW_HOUR)
 
     def read(self) -> DataFrame:
         """Read each window's exact `hot_readings` and estimated `hot_sensors`."""
@@ -157,5 +160,4 @@ class HotSensorCounts(MicroBatchJob):
         return hot(stream, self.threshold).select("arrival_ts", "sensor_id")
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = summaries.window_sensor_sketches(batch, self.windows)
-        self._table.merge(fresh, batch_id, summaries.merge_sensor_sketches, on=WINDOW_COLUMNS)
+        self._table.merge(summaries.window_sensor_sketches(batch, self.windows), batch_id)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hotzones.defaults import PLACES
-from hotzones.functions.clock import HOUR, MINUTE, interval, utc_month
+from hotzones.functions.clock import DAY, HOUR, MINUTE, interval, time_bucket, utc_month
 from hotzones.functions.fields import ANY_TIME
 from hotzones.operators.centers import Centers
 from hotzones.operators.demand import count_by_window_and_zone, rank_zones, timed
@@ -19,12 +19,12 @@ from hotzones.operators.pickups import (
     check_pickups,
     checked_pickups_schema,
 )
-from hotzones.operators.windows import WINDOW, SlidingWindows
+from hotzones.operators.windows import WINDOW, WINDOW_COLUMNS, SlidingWindows
 from hotzones.runtime import EVEN_TASKS
 from hotzones.schemas import PICKUP_COLUMNS
-from hotzones.sinks.keyed_table import KeyedTable
+from hotzones.sinks.keyed_table import KeyedTable, MergedTable
 from hotzones.sinks.quarantine import TableWithQuarantine
-from hotzones.streaming.job import FEW_STATE_STORES, MicroBatchJob, StreamJob, with_lateness
+from hotzones.streaming.job import STATE_ON_DISK, MicroBatchJob, StreamJob, with_lateness
 
 DEMAND_WINDOWS = SlidingWindows(length=HOUR, slide=10 * MINUTE)
 
@@ -89,12 +89,16 @@ class HourlyDemand(MicroBatchJob):
     centers: Centers
     allowed_lateness: timedelta | None = None
 
-    _SPARK_OVERRIDES = FEW_STATE_STORES
+    _SPARK_DEFAULTS = STATE_ON_DISK
 
     def __post_init__(self):
-        schema = "hour_start timestamp, prediction int, pickups bigint, last_pickup timestamp"
-        key = ["hour_start", "prediction"]
-        self._table = KeyedTable(self.spark, f"{self.folder}/demand", schema, key)
+        self._table = KeyedTable(
+            self.spark,
+            f"{self.folder}/demand",
+            "hour_start timestamp, prediction int, pickups bigint, last_pickup timestamp",
+            key=["hour_start", "prediction"],
+            bucket=time_bucket("hour_start", 28 * DAY),
+        )
 
     def read(self) -> DataFrame:
         """Read one row per hour and zone that has pickups."""
@@ -121,17 +125,17 @@ class BusiestZones(MicroBatchJob):
     places: int = PLACES
 
     def __post_init__(self):
-        schema = f"{WINDOW}, rank int, prediction int, pickups bigint"
-        key = ["window_start", "rank"]
-        self._table = KeyedTable(self.spark, f"{self.folder}/rankings", schema, key)
+        path, schema = f"{self.folder}/counts", f"{WINDOW}, prediction int, pickups bigint"
+        week = time_bucket("window_start", 7 * DAY)
+        self._table = MergedTable(self.spark, path, schema, rank_zones, week)
 
     def read(self) -> DataFrame:
         """Read the first `places` of every window. The table keeps all, as late trips need them."""
-        return self._table.read(F.col("rank") <= self.places)
+        leading = self._table.read().where(F.col("rank") <= self.places)
+        return leading.select(*WINDOW_COLUMNS, "rank", "prediction", "pickups")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return self.centers.assign(timed(stream)).select("dt", "prediction")
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        counts = count_by_window_and_zone(batch, self.windows)
-        self._table.merge(counts, batch_id, rank_zones, on=["window_start"])
+        self._table.merge(count_by_window_and_zone(batch, self.windows), batch_id)

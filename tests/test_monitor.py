@@ -8,11 +8,16 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from hotzones.functions.sequence import sequence_number
+from hotzones.operators.decoding import decode_records
 from hotzones.plans import monitoring, reading_streams, readings, sql_parts
-from hotzones.schemas import POSITIONS, READINGS, RECORDS
-from hotzones.sources.tables import local_table
+from hotzones.schemas import POSITIONS, READINGS, RECORDS, with_seq
+from hotzones.sources.records import RecordSource
+from hotzones.sources.replay import in_time_order
+from hotzones.sources.tables import local_table, read_table
 from hotzones.streaming.alerts import Alerts
-from hotzones.streaming.archive import Consumer, History
+from hotzones.streaming.archive import Consumer
+from hotzones.streaming.history import History
 from hotzones.streaming.job import await_next_batch, stopping
 from hotzones.streaming.leaderboard import FinalRankings
 from hotzones.streaming.monitor import SensorMonitor
@@ -27,7 +32,9 @@ from tests.support import (
     at,
     fail_after_writing,
     rows_of,
+    rows_on_disk,
     run_sql,
+    write_parquet,
 )
 
 
@@ -61,7 +68,7 @@ def test_windows_come_out_once_and_also_while_only_cool_readings_arrive(spark, t
         return boards(monitor.read())
 
     def rows_written():
-        return spark.read.parquet(f"{tmp_path}/app/rankings/*").count()
+        return rows_on_disk(spark, f"{tmp_path}/app/rankings")
 
     first = deliver(record(1, 0, 101), record(2, 1, 100), record(3, 1, 150), record(4, 2, 150))
     assert first == {2: [3, 1]}
@@ -171,12 +178,41 @@ def test_on_the_wall_clock_windows_close_in_silence(spark, tmp_path):
     assert monitor.read().count() == 10
 
 
-def test_the_live_rehearsal_sees_the_whole_stream(spark, awkward_dir):
-    rankings = monitoring.sensor_monitor_live(spark, awkward_dir)
-    windows = rankings.groupBy("window_start").agg(F.sort_array(F.collect_list("rank")))
-    assert {tuple(ranks) for _, ranks in windows.collect()} == {(1, 2, 3, 4, 5)}
-    assert windows.count() >= 10
-    assert rankings.where(F.col("temperature") == awkward_data.INT_MAX).count() >= 10
+def test_the_live_monitor_skips_the_backlog_and_ranks_the_rest(spark, awkward_dir, tmp_path):
+    rankings = monitoring.sensor_monitor_live(spark, awkward_dir, root=str(tmp_path))
+    folder = f"{tmp_path}/{monitoring.APP_NAME}/recent"
+    received = spark.read.parquet(folder, recursiveFileLookup=True).drop("batch_id")
+    stored = read_table(spark, awkward_dir, "sensor_records")
+    [(tip,), *_] = in_time_order(stored, "arrival_ts", monitoring.LIVE_PARTS).cuts
+    assert stored.where(F.col("arrival_ts") < tip).count() > 10
+    after_tip = decode_records(stored.where(F.col("arrival_ts") >= tip), "drop")
+    assert_same_rows(received.drop("arrival_ts"), after_tip.drop("arrival_ts"))
+
+    assert received.select("arrival_ts").distinct().count() == monitoring.LIVE_PARTS - 1
+    write_parquet(tmp_path / "received/sensor_readings.parquet", rows_of(received), READINGS)
+    assert_matches_sql(rankings, readings.WINDOW_TOP_READINGS_SQL, tmp_path / "received")
+
+
+def test_the_live_monitor_follows_a_given_source_from_now_on(spark, tmp_path):
+    soon = datetime.now(timezone.utc) + timedelta(hours=1)
+    rows = [record(1, 0, 150), (2, "shard", soon, "key", b"sensor,120,OK")]
+    write_parquet(tmp_path / "inbox/1.parquet", rows, RECORDS)
+    source = RecordSource(path=f"{tmp_path}/inbox")
+    rankings = monitoring.sensor_monitor_live(spark, "unused", source, timedelta(seconds=3))
+    assert_same_rows(rankings.select("rank", "seq"), [(1, 2)] * 10)
+
+
+def test_long_sequence_numbers_keep_their_order_in_rankings_and_positions(spark, tmp_path):
+    numbers = ["00" + "9" * 30, "1" + "0" * 30, "1" + "0" * 29 + "1"]
+    schema = with_seq(RECORDS, long_seq=True)
+    write_parquet(tmp_path / "inbox/1.parquet", [record(n, 0, 120) for n in numbers[::-1]], schema)
+    monitor = SensorMonitor(spark, str(tmp_path), "app", long_seq=True)
+    monitor.catch_up(RecordSource(path=f"{tmp_path}/inbox", long_seq=True).read(spark))
+    monitor.finish()
+    number = sequence_number(F.col("seq"))
+    expected = [(rank, text.lstrip("0")) for rank, text in enumerate(numbers, 1)]
+    assert_same_rows(monitor.read().select("rank", number).distinct(), expected)
+    assert rows_of(monitor.positions().select(number)) == [(numbers[-1],)]
 
 
 @pytest.mark.usefixtures("frequent_compaction")
@@ -201,13 +237,6 @@ def test_final_rankings_divert_what_comes_after_the_delay(spark, tmp_path):
     assert_same_rows(diverted, [(3, at(6)), (5, at(6))])
 
 
-def test_the_cutoff_changes_only_windows_that_a_reading_came_too_late_for(spark, sample_dir):
-    final = boards(reading_streams.stream_late_cutoff(spark, sample_dir))
-    complete = boards(readings.window_top_readings(spark, sample_dir))
-    assert final.keys() <= complete.keys()
-    assert sum(final[end] == complete[end] for end in final) >= 0.95 * len(complete)
-
-
 def test_an_allowed_lateness_drops_what_is_later(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", READINGS)
     job = Heartbeat(spark, str(tmp_path), "app", allowed_lateness=timedelta(seconds=10))

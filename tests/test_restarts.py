@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from hotzones.operators.centers import Centers
-from hotzones.plans import demand, monitoring, reading_streams
+from hotzones.plans import demand, monitoring, reading_streams, records
+from hotzones.plans.inputs import replay
 from hotzones.schemas import READINGS, RECORDS, TABLES
 from hotzones.streaming import summaries
 from hotzones.streaming.alerts import Alerts, ThrottledAlerts
 from hotzones.streaming.archive import Archive, Landing
+from hotzones.streaming.deliveries import DeliveryLanding
+from hotzones.streaming.history import BoundedHistory
 from hotzones.streaming.job import MicroBatchJob
 from hotzones.streaming.leaderboard import RevisedRankings
 from hotzones.streaming.records import UniqueRecords
@@ -19,7 +22,15 @@ from hotzones.streaming.spans import HotEpisodes, SensorSilences
 from hotzones.streaming.statements import BatchQuery, WindowQuery
 from hotzones.streaming.trips import BusiestZones, HourlyDemand
 from tests import awkward_data
-from tests.support import Inbox, assert_matches_sql, at, fail_after_writing, plan_of, rows_of
+from tests.support import (
+    Inbox,
+    assert_matches_sql,
+    at,
+    fail_after_writing,
+    plan_of,
+    rows_of,
+    rows_on_disk,
+)
 
 CURRENT = Centers.of(
     {no: point for name, no, *point in awkward_data.TABLES["saved_centers"] if name == "current"}
@@ -52,7 +63,9 @@ JOBS = {
             reading_streams.STREAM_WINDOW_SQL_SQL,
         ),
         "throttle": (ThrottledAlerts, reading_streams.STREAM_ALERT_THROTTLE_SQL),
+        "history": (BoundedHistory, reading_streams.STREAM_HISTORY_EXPIRY_SQL),
     },
+    "sensor_deliveries": {"deliveries": (DeliveryLanding, records.STREAM_LONG_POSITIONS_SQL)},
     "trips": {
         "demand": (partial(HourlyDemand, centers=CURRENT), demand.STREAM_CLUSTER_DEMAND_SQL),
         "zones": (partial(BusiestZones, centers=CURRENT), demand.STREAM_TOP_CLUSTERS_SQL),
@@ -97,7 +110,7 @@ def test_a_redelivery_is_not_written_again(spark, tmp_path):
     for second in (10, 10, 10**7):
         inbox.send([(1, "shard", at(second), "key", b"payload")])
         UniqueRecords(spark, str(tmp_path), "unique").catch_up(inbox.stream)
-    assert spark.read.parquet(f"{tmp_path}/unique/records/*").count() == 1
+    assert rows_on_disk(spark, f"{tmp_path}/unique/records") == 1
 
 
 def test_earlier_deliveries_correct_a_record_and_reading_needs_no_shuffle(spark, tmp_path):
@@ -132,6 +145,14 @@ def test_an_empty_answer_replaces_the_earlier_answer_of_its_window(spark, tmp_pa
     assert sorted(rows_of(job.read())) == [(at(0),), (at(20),)]
 
 
-def test_a_window_statement_must_name_its_window(spark, tmp_path):
-    with pytest.raises(ValueError, match="window_start"):
-        WindowQuery(spark, str(tmp_path), "sql", "SELECT count(*) FROM hot_sensors")
+def test_a_statement_for_one_window_is_answered_for_each(spark, awkward_dir, tmp_path):
+    top = "SELECT * FROM hot_sensors ORDER BY temperature DESC, arrival_ts, shard_id, seq LIMIT 5;"
+    job = WindowQuery(spark, str(tmp_path), "sql", top)
+    replay(job, awkward_dir, "sensor_readings")
+    expected = f"SELECT * EXCLUDE (rank) FROM ({reading_streams.STREAM_WINDOW_TOP_READINGS_SQL})"
+    assert_matches_sql(job.read(), expected, awkward_dir)
+
+
+def test_a_faulty_window_statement_is_refused_before_the_start(spark, tmp_path):
+    with pytest.raises(ValueError, match="each window"):
+        WindowQuery(spark, str(tmp_path), "sql", "SELECT humidity FROM hot_sensors")

@@ -1,6 +1,7 @@
 """Replays, half-finished writes and compaction."""
 
 import random
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -36,7 +37,7 @@ def test_writing_a_micro_batch_again_replaces_it(spark, tmp_path, rows):
 def test_an_unfinished_write_is_invisible(spark, tmp_path, rows):
     log = BatchLog(spark, str(tmp_path), SCHEMA)
     log.write(rows(("a", 1)), 0)
-    write_parquet(tmp_path / "batches_1_1_1-abc" / "part-0.parquet", [("half", 0)], SCHEMA)
+    write_parquet(tmp_path / "batch1-abc/_bucket=0/part-0.parquet", [("half", 0)], SCHEMA)
     assert_same_rows(log.read(), [("a", 1, 0)])
     log.write(rows(("b", 2)), 1)
     assert_same_rows(log.read(), [("a", 1, 0), ("b", 2, 1)])
@@ -52,9 +53,19 @@ def test_compaction_removes_only_what_the_same_writer_made(
         log.write(rows(("k", batch_id)), batch_id, retain=lambda old: old.where("value <> 3"))
 
     assert_same_rows(log.read(), [("k", n, n) for n in range(9) if n != 3])
-    assert len({Path(path).parent for path in log.read().inputFiles()}) == 3
+    assert len({Path(path).parent for path in log.read().inputFiles()}) <= 3
     assert of_earlier_run <= set(tmp_path.iterdir())
-    assert not list(tmp_path.glob("batches_[123]_*"))
+    assert not list(tmp_path.glob("batch[123]-*"))
+
+
+def test_buckets_are_read_and_folded_apart(spark, tmp_path, rows, frequent_compaction):
+    log = BatchLog(spark, str(tmp_path), SCHEMA, bucket="value div 10")
+    for batch_id, values in enumerate([(-15, 5, 25), (26,), (27,)]):
+        log.write(rows(*[("k", value) for value in values]), batch_id)
+    assert log.buckets() == {-1, 0, 2} and log.touched(2, margin=1) == {1, 2, 3}
+    assert_same_rows(log.read(buckets={-1, 1}), [("k", -15, 0)])
+    folders = [Path(path).parts[-3].partition("-")[0] for path in log.read().inputFiles()]
+    assert set(folders) == {"batch0", "folded", "batch2"} and folders.count("batch0") == 2
 
 
 def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, rows, frequent_compaction):
@@ -95,8 +106,7 @@ def test_scratch_folders_lie_in_the_shared_folder_and_go_away(spark):
     with files.scratch_folder(spark, "test") as folder:
         files.write_text(spark, f"{folder}/note", "")
         assert files.is_file(spark, f"{folder}/note")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert folder.startswith(shared)
+    assert folder.startswith(spark.conf.get("spark.checkpoint.dir"))
     assert not files.is_file(spark, f"{folder}/note")
 
 
@@ -125,3 +135,13 @@ def test_job_settings_yield_to_the_session_and_do_not_outlast_their_block(spark)
     with job_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert [spark.conf.get(name) for name in names] == [*SPARK_DEFAULTS.values(), "8"]
     assert [spark.conf.get(name, None) for name in names] == before
+
+
+def test_a_job_that_ends_leaves_the_settings_to_one_that_still_runs(spark):
+    name, first, second = next(iter(SPARK_DEFAULTS)), ExitStack(), ExitStack()
+    for job in (first, second):
+        job.enter_context(job_settings(spark))
+    first.close()
+    assert spark.conf.get(name, None) == SPARK_DEFAULTS[name]
+    second.close()
+    assert spark.conf.get(name, None) is None

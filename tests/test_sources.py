@@ -4,7 +4,8 @@ from hotzones.plans import reading_streams
 from hotzones.plans.inputs import installments
 from hotzones.schemas import READINGS, RECORDS
 from hotzones.sources.records import RecordSource, merge_streams
-from hotzones.sources.replay import stream_table
+from hotzones.sources.replay import in_stored_order, stream_table
+from hotzones.sources.tables import read_table
 from hotzones.streaming.archive import Archive
 from tests import awkward_data
 from tests.support import assert_matches_sql, assert_same_rows, at, rows_of, write_parquet
@@ -56,9 +57,11 @@ def test_a_table_of_many_files_is_streamed_in_place(spark, tmp_path):
 
 def test_installments_arrive_in_stored_order(spark, tmp_path):
     rows = [(seq, "shard", at(-seq), "s", 1, "OK") for seq in range(9)]
-    write_parquet(tmp_path / "sensor_readings.parquet", rows, READINGS)
+    for name, some in (("b", rows[4:]), ("a", rows[:4])):
+        write_parquet(tmp_path / f"sensor_readings.parquet/{name}.parquet", some, READINGS)
     archive = Archive(spark, str(tmp_path), "archive", READINGS)
-    with installments(spark, str(tmp_path), "sensor_readings", count=3) as feed:
+    parts = in_stored_order(read_table(spark, str(tmp_path), "sensor_readings"), 3)
+    with installments(parts) as feed:
         for part in feed.deliver():
-            archive.catch_up(feed.stream)
+            archive.catch_up(feed.stream_of(part) if part else feed.stream)
             assert sorted(rows_of(archive.read())) == rows[: 3 * (part + 1)]
