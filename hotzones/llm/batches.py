@@ -67,6 +67,14 @@ def pooled(parts: Iterable[Sequence[np.ndarray]], rows: int) -> Iterator[list[np
         yield [np.concatenate(column) for column in zip(*waiting, strict=True)]
 
 
+def in_fixed_order(texts: DataFrame) -> DataFrame:
+    """Sort each partition, for a step whose `pooled` neighbors decide where a row is sent.
+
+    A task that runs again after an executor is lost then sends every row where it did before.
+    """
+    return texts.sortWithinPartitions("doc_id", "text")
+
+
 def with_results(
     rows: DataFrame, compute: Callable[..., Sequence], schema: str, *inputs: Column
 ) -> DataFrame:

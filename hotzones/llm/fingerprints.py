@@ -96,13 +96,14 @@ def near_pairs(
             sizes = scratch.store(entries.groupBy(*bucket).count().where("count > 1"))
             comparable = entries.join(sizes.where(~crowded), bucket, "semi")
             found.append(_compare(comparable, masks, radius))
+            # The masks form a fixed tree, so their number does not grow with the data.
             coarse = [row.mask for row in sizes.where(crowded).select("mask").distinct().collect()]
             if not coarse:
                 return stored(reduce(DataFrame.union, found).distinct(), "near-pairs")
             cuts = [(mask, finer) for mask in coarse for finer in _block_masks(mask, radius, 1)]
             entries = (
                 entries.join(sizes.where(crowded), bucket, "semi")
-                .join(local_table(spark, cuts, "mask long, finer long"), "mask")
+                .join(F.broadcast(local_table(spark, cuts, "mask long, finer long")), "mask")
                 .selectExpr("doc_id", "fingerprint", "table", "finer AS mask")
             )
             entries = scratch.store(entries)

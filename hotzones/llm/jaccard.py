@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from hotzones.llm import ragged
 from hotzones.llm.batches import (
+    in_fixed_order,
     lists,
     map_groups,
     map_slices,
@@ -255,7 +256,7 @@ def _screen(texts: DataFrame, width: int, scheme: PartEnum, shards: int) -> Data
         return [ids[shared], spares[shared]]
 
     schema = "shard long, keys array<int>, ids array<long>, spares array<int>"
-    packed = map_slices(texts, pack, schema)
+    packed = map_slices(in_fixed_order(texts), pack, schema)
     sharers = map_groups(packed, ["shard"], find_shared, "doc_id long, spare int")
     return sharers.groupBy("doc_id", "spare").count().where("count > spare").select("doc_id")
 
@@ -304,8 +305,10 @@ def _across_components(entries: DataFrame, scratch: Scratch) -> DataFrame:
 def _compare_tile(tile: pa.Table, links: Callable[..., np.ndarray], all_pairs: bool) -> list:
     """Compare guests with hosts, or in part 0 the hosts with each other.
 
-    Unless `all_pairs` are wanted, only links that connect something new are looked for.
+    Unless `all_pairs` are wanted, only links that connect something new are looked for. The tile
+    is sorted, so that a task that runs again picks the same ones.
     """
+    tile = tile.sort_by("doc_id")
     ids = tile["doc_id"].to_numpy()
     shingles, offsets = unlist(tile["shingles"])
     sizes = np.diff(offsets)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hotzones.llm import ragged
 from hotzones.llm.batches import (
+    in_fixed_order,
     map_slices,
     pooled,
     text_or_empty,
@@ -169,7 +170,7 @@ def _suspects(texts: DataFrame, width: int, may_repeat: Callable[..., np.ndarray
             yield [high, low, ids, versions, starts, beaten]
 
     schema = "high long, low long, doc_id long, version long, start int, beaten boolean"
-    return map_slices(texts, combined, schema)
+    return map_slices(in_fixed_order(texts), combined, schema)
 
 
 def _cut(texts: pa.Array, windows: pa.Array, width: int) -> list:

@@ -85,12 +85,6 @@ class Words(NamedTuple):
         hashes = [xxhash.xxh3_64_intdigest(spelling, seed) for spelling in spellings]
         return np.array(hashes, np.uint64)[self.codes]
 
-    def take(self, rows: np.ndarray) -> Words:
-        """Keep the texts with these numbers."""
-        counts = np.diff(self.offsets)[rows]
-        codes = self.codes[ragged.ranges(self.offsets[rows], counts)]
-        return Words(self.vocabulary, codes, ragged.offsets_of(counts))
-
     def distinct(self) -> tuple[Words, np.ndarray]:
         """Keep each word once per text, and tell how often it was there."""
         pairs = np.sort(ragged.owners_of(self.offsets) << 32 | self.codes)
