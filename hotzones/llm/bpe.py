@@ -182,16 +182,21 @@ class BytePairCodec:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
 
-def with_token_ids(docs: DataFrame, codec: BytePairCodec, packed: bool = False) -> DataFrame:
+def with_token_ids(
+    docs: DataFrame, codec: BytePairCodec, packed: bool = False, verify: bool = False
+) -> DataFrame:
     """Add `token_ids`, the encoding of each whole text without special tokens.
 
     They are a list or, if `packed`, little-endian 32-bit integers in one binary value, as training
     code reads them. A null or empty text has none. Every row, repeated or not, is encoded anew.
+    With `verify`, all ids are decoded again, and the job fails unless that gives back the text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 
     def encode(texts: pa.Array) -> list:
         id_lists = shared.value.encode(texts)
+        if verify and not shared.value.decode(id_lists).equals(texts.cast(pa.large_binary())):
+            raise ValueError("the ids of a text do not decode to it; do two tokens share a rank?")
         return [_pack(*unlist(id_lists)) if packed else id_lists]
 
     return with_results(docs, encode, f"token_ids {'binary' if packed else 'array<int>'}")

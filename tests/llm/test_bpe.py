@@ -10,11 +10,12 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
-from hotzones.llm.bpe import SPLIT_PATTERN, BytePairCodec, with_decoded
+from hotzones.llm.bpe import SPLIT_PATTERN, BytePairCodec, with_decoded, with_token_ids
 from hotzones.llm.queries import RANKS_FILE, token_round_trip, tokenizer_file
 from hotzones.sources.tables import local_table
-from tests.llm.corpus import stored_rows
+from tests.llm.corpus import stored_rows, texts_table
 from tests.support import assert_same_rows, rows_of
 
 TRICKY = [*"  \n\t\x1c\x85  　aeé1٣.!'🔥漢", "'s", "'ll", " the", "<|endoftext|>"]
@@ -76,6 +77,12 @@ def test_unknown_ids_and_null_lists_decode_as_null(spark):
     assert [row[1] for row in rows_of(with_decoded(packed, codec))] == [b"a", b"", None, None]
 
 
+def test_verifying_catches_a_vocabulary_that_loses_text(spark):
+    codec = BytePairCodec({bytes([byte]): byte for byte in range(256)} | {b"ab": ord("c")})
+    with pytest.raises(PythonException, match="do not decode"):
+        with_token_ids(texts_table(spark, ["abc"]), codec, verify=True).collect()
+
+
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError, match="every byte"):
         BytePairCodec({b"a": 0})
