@@ -51,8 +51,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text with its `token_ids` and their number `n_tokens`."""
-    encoded = with_token_ids(docs, BytePairCodec.from_file(tokenizer_file(RANKS_FILE)))
+    """Replace each text with `n_tokens` and its `token_ids`, once they have decoded to it again."""
+    encoded = with_token_ids(docs, BytePairCodec.from_file(tokenizer_file(RANKS_FILE)), verify=True)
     return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
