@@ -85,8 +85,12 @@ def cluster_trip_files(
         )
         centers = Centers.of_model(model)
         scored = centers.assign(pickups).drop("cost")
-        with cached(held_out_rows(scored), eager=True) as held_out:
-            tables = {"centers": centers.table(spark).coalesce(1), **_reports(held_out, settings)}
+        with (
+            cached(held_out_rows(scored)) as held_out,
+            cached(demand.count_by_slot_and_zone(held_out), eager=True) as slots,
+        ):
+            tables = _reports(held_out, slots, settings)
+            tables["centers"] = centers.table(spark).coalesce(1)
             run_together(
                 spark,
                 partial(export_json, held_out, f"{folder}/export"),
@@ -113,13 +117,14 @@ def _load_and_split(
     return table
 
 
-def _reports(held_out: DataFrame, settings: ClusteringSettings) -> dict[str, DataFrame]:
+def _reports(
+    held_out: DataFrame, slots: DataFrame, settings: ClusteringSettings
+) -> dict[str, DataFrame]:
     spark = held_out.sparkSession
     demand.offer_view(held_out, settings.view)
     reports = (
-        demand.count_by_slot_and_zone(held_out),
-        demand.count_by_hour_and_zone(held_out),
-        demand.count_by_zone(held_out),
+        slots,
+        *demand.roll_up(slots),
         demand.query_view(spark, demand.COUNT_BY_ZONE, settings.view),
         demand.query_view(spark, demand.COUNT_BY_HOUR, settings.view),
     )

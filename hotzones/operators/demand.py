@@ -72,8 +72,19 @@ def count_by_slot_and_zone(scored: DataFrame) -> DataFrame:
 
 def count_by_hour_and_zone(scored: DataFrame) -> DataFrame:
     """Count pickups per hour of day and zone; `row_no` puts the busiest first."""
+    return _busiest_first(_count_by(scored, "hour"))
+
+
+def roll_up(slots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Derive `count_by_hour_and_zone` and `count_by_zone` from `count_by_slot_and_zone`."""
+    total = F.sum("count").alias("count")
+    by_hour = slots.groupBy("hour", "prediction").agg(total)
+    return _busiest_first(by_hour), slots.groupBy("prediction").agg(total)
+
+
+def _busiest_first(by_hour: DataFrame) -> DataFrame:
     row_no = F.row_number().over(Window.orderBy(F.desc("count"), "hour", "prediction"))
-    return _count_by(scored, "hour").withColumn("row_no", row_no)
+    return by_hour.withColumn("row_no", row_no)
 
 
 def all_reports(scored: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotzones.operators.readings import hot, identified
+from hotzones.functions.clock import instant
+from hotzones.operators.readings import hot
 from hotzones.operators.windows import HEAT_WINDOWS, SlidingWindows
 from hotzones.sources.tables import local_table
 
@@ -24,23 +25,31 @@ def sweep_thresholds(
     """Count the readings, sensors and windows that exceed each threshold, zero counts included.
 
     A sensor or window exceeds a threshold exactly if its peak does. All three are first reduced
-    to a histogram of peaks, so the cost does not grow with the number of thresholds.
+    to a histogram of peaks, in one scan, so the cost does not grow with the number of thresholds.
     """
-    relevant = hot(readings, min(thresholds))
+    keys = ["level", "sensor_id", "pane"]
     peak = F.max("temperature").alias("temperature")
-    sensor_peaks = identified(relevant).groupBy("sensor_id").agg(peak)
-    pane_peaks = relevant.groupBy(windows.pane("arrival_ts").alias("pane")).agg(peak)
-    window_peaks = windows.spread(pane_peaks, "pane").groupBy("window_start").agg(peak)
-
-    tallies = local_table(readings.sparkSession, zip(thresholds), "threshold int")
-    for name, peaks in zip(_COUNTS, (relevant, sensor_peaks, window_peaks), strict=True):
-        exceeded = (
-            peaks.groupBy("temperature")
-            .agg(F.count("*").alias(name))
-            .withColumn("threshold", F.explode(F.lit(sorted(set(thresholds)))))
-            .where(F.col("temperature") > F.col("threshold"))
-        )
-        tallies = tallies.unionByName(exceeded, allowMissingColumns=True)
-    return tallies.groupBy("threshold").agg(
-        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS]
+    peaks = (
+        hot(readings, min(thresholds))
+        .withColumns({"level": F.col("temperature"), "pane": windows.pane("arrival_ts")})
+        .groupingSets([[key] for key in keys], *keys)
+        .agg(peak, F.count("*").alias("readings"))
+    )
+    # Only panes are told apart by window; the copies of all other rows fall together again.
+    spread = windows.spread(peaks.withColumn("time", F.coalesce("pane", instant(0))), "time")
+    window = F.when(F.col("pane").isNotNull(), F.col("window_start")).alias("window")
+    counted = F.sum(F.nvl2("level", "readings", F.lit(0))), F.count("sensor_id"), F.count("window")
+    exceeded = (
+        spread.groupBy("level", "sensor_id", window)
+        .agg(peak, F.max("readings").alias("readings"))
+        .groupBy("temperature")
+        .agg(*[count.alias(name) for count, name in zip(counted, _COUNTS, strict=True)])
+        .withColumn("threshold", F.explode(F.lit(sorted(set(thresholds)))))
+        .where(F.col("temperature") > F.col("threshold"))
+    )
+    every = local_table(readings.sparkSession, zip(thresholds), "threshold int")
+    return (
+        every.unionByName(exceeded, allowMissingColumns=True)
+        .groupBy("threshold")
+        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS])
     )
