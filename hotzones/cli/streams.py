@@ -16,13 +16,14 @@ from hotzones.operators.centers import Centers
 from hotzones.operators.decoding import decode_records
 from hotzones.operators.pickups import parse_pickups
 from hotzones.operators.windows import SlidingWindows
-from hotzones.schemas import POSITIONS, with_seq
+from hotzones.schemas import DELIVERIES, POSITIONS, with_seq
 from hotzones.sinks.versions import load_kmeans
 from hotzones.sources.records import RecordSource, merge_streams
 from hotzones.sources.trip_files import watch_trip_files
 from hotzones.streaming import (
     alerts,
     archive,
+    deliveries,
     history,
     leaderboard,
     records,
@@ -66,6 +67,16 @@ class _Readings(_Records):
         return decode_records(super().open(spark, args), "drop" if args.drop_invalid else "fail")
 
 
+class _Deliveries:
+    """Input of jobs that take typed deliveries with long sequence numbers."""
+
+    def add_options(self, add: AddOption) -> None:
+        add("--path", required=True, help="folder or glob of Parquet files to watch")
+
+    def open(self, spark: SparkSession, args: Namespace) -> DataFrame:
+        return spark.readStream.schema(DELIVERIES).parquet(args.path)
+
+
 class _TripFiles:
     """Input of jobs that take the text of pickup files."""
 
@@ -88,6 +99,7 @@ JOBS = {
     "monitor": (SensorMonitor, _Records()),
     "alerts": (alerts.Alerts, _Records()),
     "land": (archive.Landing, _Records()),
+    "land-deliveries": (deliveries.DeliveryLanding, _Deliveries()),
     "deduplicate": (records.UniqueRecords, _Records()),
     "heavy-keys": (records.HeavyKeys, _Records()),
     "history": (history.History, _Readings()),
@@ -130,6 +142,7 @@ _PLAIN_SETTINGS = {
     "delay": (_seconds, "seconds that a window waits for stragglers"),
     "keep": (_seconds, "seconds of readings kept open to queries"),
     "batch": (_seconds, "seconds in a batch interval"),
+    "grace": (int, "micro-batches for which expired files stay, for running questions"),
     "gap": (_seconds, "longest pause, in seconds, that does not count"),
     "wait": (_seconds, "least seconds between two alerts of a sensor"),
     "allowed_lateness": (_seconds, "drop what is more seconds late; without it nothing is dropped"),
@@ -208,7 +221,9 @@ def _settings(spark: SparkSession, args: Namespace) -> dict[str, object]:
     return settings
 
 
-def _run(kind: type[StreamJob], source: _Records | _TripFiles, args: Namespace) -> None:
+def _run(
+    kind: type[StreamJob], source: _Records | _Deliveries | _TripFiles, args: Namespace
+) -> None:
     spark = session(args.app_name)
     job = kind(spark, args.root, args.app_name, **_settings(spark, args))
     stream = source.open(spark, args)

@@ -114,7 +114,7 @@ def recent_readings_live_sql(
 def stream_history_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep only the stream's last minute, and count per 2 seconds what is stored and what went."""
     history = BoundedHistory(spark, output_folder(spark), "bounded-history")
-    replay_in_order(history, data_dir, _TABLE, runs=2)
+    replay_in_order(history, data_dir, _TABLE, runs=3)
     history.finish()
     return history.read()
 

@@ -87,13 +87,14 @@ class BoundedHistory(MicroBatchJob):
     Time is the end of the newest reading's `batch` interval. An interval expires when that is
     `keep` past its own end, and what comes for it afterwards is counted without being stored.
 
-    Files are deleted one micro-batch after their readings expire, when no replay can need them.
-    The library deletes only what the same job object wrote, so the folders that were in use when
-    another process stopped stay behind, unlisted, and can be removed by hand.
+    Files are deleted `grace` micro-batches after their readings expire. A replay needs one, and
+    slow questions need more. The library deletes only what the same job object wrote, so the last
+    folders of an earlier process stay behind, unlisted, until they are removed by hand.
     """
 
     keep: timedelta = RETENTION
     batch: timedelta = BATCH_INTERVAL
+    grace: int = 1
 
     def __post_init__(self):
         if self.keep <= timedelta(0) or self.keep % self.batch:
@@ -157,7 +158,7 @@ class BoundedHistory(MicroBatchJob):
                 ),
             )
         self._clock.record(tick)
-        self._readings.vacuum(keep=2)
+        self._readings.vacuum(keep=1 + max(self.grace, 1))
 
     def _snapshot(self) -> tuple[int, int]:
         """Give the first micro-batch that is not wholly written, and the time before it."""
