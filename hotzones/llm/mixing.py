@@ -131,7 +131,8 @@ def schedule(spark: SparkSession, block_counts: Sequence[int], lanes: int) -> Da
         numbers = np.searchsorted(counts.cumsum()[:-1], points * total, side="right")
         return pa.StructArray.from_arrays([numbers, counts[numbers]], ["source_no", "blocks"])
 
-    points = spark.range(2 * total).withColumn("source", source_of("id"))
+    # Spark would otherwise copy the call into the join's null filter, in a second Python worker.
+    points = spark.range(2 * total).withColumn("source", source_of.asNondeterministic()("id"))
     slots = points.selectExpr("id AS slot", "source.*", f"id div {2 * total // lanes + 1} AS lane")
     ranked = _with_sum_before(slots, F.lit(1), ["slot"], "block_no")
     return ranked.where("block_no < blocks").select("slot", "source_no", "block_no")
