@@ -96,6 +96,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     They stay in the caller's job group, so stopping a stream or cancelling a job stops them too.
     A failure is raised only after all of them have ended.
     """
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -8,9 +8,10 @@ divided into buckets, so that a micro-batch can read just those that it touches.
 from __future__ import annotations
 
 import json
+import zlib
 from collections import deque
 from collections.abc import Callable, Collection, Container
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,9 @@ class BatchLog:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.columns = declared.names
         self._schema = StructType([*declared, StructField("batch_id", LongType())])
+        # The tables of one job take turns, so that no micro-batch has to fold them all.
+        self._turn = 2 * zlib.crc32(path.rpartition("/")[2].encode())
+        self._read_text = lru_cache(2)(partial(files.read_text, spark))
         self._own_indexes: deque[tuple[files.OwnPath, set[str]]] = deque()
         self._own_folders: dict[str, files.OwnPath] = {}
 
@@ -67,7 +71,7 @@ class BatchLog:
                 "start the job in a new folder"
             )
         index = self._index(batch_id, versions)
-        folded = self._worth_folding(index) if batch_id % FOLD_EVERY == 0 else {}
+        folded = self._worth_folding(index) if (batch_id + self._turn) % FOLD_EVERY == 0 else {}
         folded |= {bucket: index[bucket] for bucket in rewrite}
         outputs = {f"batch{batch_id}": rows.withColumn("batch_id", F.lit(batch_id))}
         if folded:
@@ -124,7 +128,7 @@ class BatchLog:
     def _index(self, before: int | None = None, versions: list | None = None) -> _Index:
         for batch, _, path in reversed(self._versions() if versions is None else versions):
             if before is None or batch < before:
-                listed = json.loads(files.read_text(self._spark, path))
+                listed = json.loads(self._read_text(path))
                 return {int(bucket): names for bucket, names in listed.items()}
         return {}
 

@@ -54,9 +54,9 @@ class KeyedTable:
         current = self._winners(rows) if len(self._log.batches(before)) > 1 else rows
         return current.where("NOT deleted").selectExpr(*self.columns)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """Read the rows that a micro-batch has just written."""
-        return self._log.read_batch(batch_id).where("NOT deleted").selectExpr(*self.columns)
+    def buckets(self) -> set[int]:
+        """List the buckets that have rows."""
+        return self._log.buckets()
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*self._key).orderBy(*self._precedence))

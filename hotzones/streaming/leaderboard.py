@@ -32,12 +32,13 @@ from hotzones.sinks.keyed_table import KeyedTable
 from hotzones.streaming.clock import END_OF_TIME, START_OF_TIME, StreamClock, Tick, credible_times
 from hotzones.streaming.job import MicroBatchJob
 
-RANK_KEY = ("window_start", "rank")
-WINDOW_HOUR = time_bucket("window_start", HOUR)
-
 
 class Leaderboard:
-    """The candidates seen so far and the table of published rankings. Times are epoch micros."""
+    """The candidates seen so far and the table of published rankings. Times are epoch micros.
+
+    The first `shown` places of every ranking go to files of their own, in the odd buckets. So one
+    write gives both the rankings and their short form.
+    """
 
     def __init__(
         self,
@@ -46,17 +47,22 @@ class Leaderboard:
         windows: SlidingWindows,
         places: int,
         schema: str = READINGS,
+        shown: int = 0,
     ):
         self._windows = windows
         self._places = places
+        self._shown = shown
         # No window reaches beyond the next bucket.
         self._bucket_length = max(HOUR, windows.length)
         self._candidates = BatchLog(
             spark, f"{folder}/candidates", schema, time_bucket("arrival_ts", self._bucket_length)
         )
-        ranked = f"{WINDOW}, rank int, {schema}"
         self._rankings = KeyedTable(
-            spark, f"{folder}/rankings", ranked, RANK_KEY, bucket=WINDOW_HOUR
+            spark,
+            f"{folder}/rankings",
+            f"{WINDOW}, rank int, {schema}, has_more boolean",
+            key=["window_start", "rank"],
+            bucket=f"2 * ({time_bucket('window_start', HOUR)}) + int(rank <= {shown})",
         )
 
     def enter(self, readings: DataFrame, batch_id: int, final_until: int = START_OF_TIME) -> None:
@@ -84,9 +90,7 @@ class Leaderboard:
     def rank(self, after: int, until: int = END_OF_TIME) -> DataFrame:
         """Rank the windows that end in (`after`, `until`]."""
         nearby = self._candidates.read(buckets=self._buckets_for(after, until))
-        ranked = rank_candidates(
-            nearby.where(self._in_window_after(after)), self._windows, self._places
-        )
+        ranked = self._ranked(nearby.where(self._in_window_after(after)))
         return ranked.where(~self._ends_by(after) & self._ends_by(until))
 
     def revise(self, batch_id: int, until: int = END_OF_TIME) -> DataFrame:
@@ -97,7 +101,7 @@ class Leaderboard:
         entered = self._windows.spread(self._candidates.read_batch(batch_id).select("arrival_ts"))
         nearby = self._candidates.read(buckets=self._candidates.touched(batch_id, margin=1))
         return (
-            rank_candidates(nearby, self._windows, self._places)
+            self._ranked(nearby)
             .join(entered.where(self._ends_by(until)), "window_start", "left_semi")
             .selectExpr("*", "max(batch_id) OVER (PARTITION BY window_start) AS changed_in")
             .where(f"changed_in = {batch_id}")
@@ -108,13 +112,18 @@ class Leaderboard:
         """Write rankings; they replace earlier ones of the same windows."""
         self._rankings.upsert(rankings, batch_id)
 
-    def published_in(self, batch_id: int) -> DataFrame:
-        """Read the rankings that a micro-batch has just published."""
-        return self._rankings.read_batch(batch_id)
-
     def read(self) -> DataFrame:
         """Read the published rankings: each window and rank once."""
-        return self._rankings.read()
+        return self._rankings.read().drop("has_more")
+
+    def read_shown(self, newest_hour: bool = False) -> DataFrame:
+        """Read the first places, and whether their ranking `has_more`."""
+        buckets = sorted(bucket for bucket in self._rankings.buckets() if bucket % 2)
+        return self._rankings.read(buckets=set(buckets[-1:] if newest_hour else buckets))
+
+    def _ranked(self, candidates: DataFrame) -> DataFrame:
+        has_more = f"max(rank) OVER (PARTITION BY window_start) > {self._shown} AS has_more"
+        return rank_candidates(candidates, self._windows, self._places).selectExpr("*", has_more)
 
     def _buckets_for(self, after: int, until: int) -> range:
         length = micros(self._bucket_length)

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from hotzones.defaults import PLACES, PLACES_SHOWN, RETENTION, THRESHOLD
 from hotzones.functions.clock import HOUR, instant, micros, time_bucket
 from hotzones.operators.decoding import decode_records, is_hot_or_invalid
-from hotzones.operators.ranking import headlines
 from hotzones.operators.readings import first_per_batch, hot, recent_bounds
 from hotzones.operators.shards import shard_extents
-from hotzones.operators.windows import HEAT_WINDOWS, WINDOW, SlidingWindows, time_range
+from hotzones.operators.windows import HEAT_WINDOWS, WINDOW_COLUMNS, SlidingWindows, time_range
 from hotzones.runtime import cached, job_settings, run_together
 from hotzones.schemas import ARRIVAL_ORDER, READINGS, RECORD_COLUMNS, RECORDS, with_seq
 from hotzones.sinks.batch_log import BatchLog
@@ -24,13 +23,9 @@ from hotzones.sources.records import is_record, on_wall_clock
 from hotzones.streaming.clock import START_OF_TIME, StreamClock, Tick
 from hotzones.streaming.history import RECENT_VIEW, KeptTime
 from hotzones.streaming.job import MicroBatchJob
-from hotzones.streaming.leaderboard import RANK_KEY, WINDOW_HOUR, Leaderboard
+from hotzones.streaming.leaderboard import Leaderboard
 from hotzones.streaming.positions import ReadPositions, StartPoint
 
-_HEADLINES = (
-    f"{WINDOW}, rank int, sensor_id string, temperature int, status string, has_more boolean"
-)
-
 
 @dataclass
 class SensorMonitor(MicroBatchJob):
@@ -72,12 +67,9 @@ class SensorMonitor(MicroBatchJob):
         self._clock = StreamClock(spark, folder)
         self._kept_time = KeptTime(spark, folder)
         self._positions = ReadPositions(spark, folder, self.app_name, self.long_seq)
-        self._board = Leaderboard(spark, folder, self.windows, self.places, readings)
+        self._board = Leaderboard(spark, folder, self.windows, self.places, readings, self.shown)
         self._quarantine = BatchLog(spark, f"{folder}/quarantine", f"{records}, reason string")
         self._recent = BatchLog(spark, f"{folder}/recent", readings, ONE_BUCKET)
-        self._headlines = KeyedTable(
-            spark, f"{folder}/headlines", _HEADLINES, RANK_KEY, bucket=WINDOW_HOUR
-        )
         self._heartbeat = KeyedTable(
             spark,
             f"{folder}/heartbeat",
@@ -98,15 +90,15 @@ class SensorMonitor(MicroBatchJob):
             if tick := self._clock.last():
                 still_open = self._board.rank(tick.now - micros(self.delay))
                 self._board.publish(still_open, tick.batch_id + 1)
-                self._announce(tick.batch_id + 1)
 
     def read(self) -> DataFrame:
         """Read the ranking of every published window."""
         return self._board.read()
 
-    def headlines(self) -> DataFrame:
-        """Read the first places of every published window."""
-        return self._headlines.read()
+    def headlines(self, newest_hour: bool = False) -> DataFrame:
+        """Read the first places of every published window, or of those of the `newest_hour`."""
+        columns = *WINDOW_COLUMNS, "rank", "sensor_id", "temperature", "status", "has_more"
+        return self._board.read_shown(newest_hour).select(*columns)
 
     def heartbeat(self) -> DataFrame:
         """Read the first hot reading of each batch interval."""
@@ -159,15 +151,15 @@ class SensorMonitor(MicroBatchJob):
         with self._writing, cached(shard_extents(batch)) as shards:
             tick = self._clock.measure(time_range(shards, "first_ts", "last_ts"), batch_id)
             self._store_readings(batch, tick)
-            # Only now that the readings are stored may the positions move on.
             run_together(
                 self.spark,
-                lambda: self._announce(batch_id),
+                lambda: self._publish(tick),
                 lambda: self._positions.advance(shards.where(is_record()), batch_id),
             )
             self._clock.record(tick)
 
     def _store_readings(self, batch: DataFrame, tick: Tick) -> None:
+        """Write all that the monitor keeps of the records; only then may the positions move on."""
         batch_id, is_recent = tick.batch_id, self._is_recent(tick.now)
         wanted = batch.where(is_record()).where(is_recent | is_hot_or_invalid(self.threshold))
 
@@ -178,31 +170,22 @@ class SensorMonitor(MicroBatchJob):
             hot_rows, slide = hot(rows, self.threshold), self.windows.slide
             run_together(
                 self.spark,
-                lambda: self._rank(hot_rows, tick),
+                lambda: self._board.enter(hot_rows, batch_id),
                 lambda: self._heartbeat.upsert(first_per_batch(hot_rows, slide), batch_id),
                 lambda: self._recent.write(recent(rows.where("reason IS NULL")), batch_id, recent),
                 lambda: self._quarantine.write(rows.where("reason IS NOT NULL"), batch_id),
             )
 
-    def _rank(self, hot_rows: DataFrame, tick: Tick) -> None:
+    def _publish(self, tick: Tick) -> None:
         """Publish the windows that have just ended, and those that a straggler changes."""
-        self._board.enter(hot_rows, tick.batch_id)
         published_until = tick.before - micros(self.delay)
         rankings = self._board.rank(published_until, tick.now - micros(self.delay))
         if tick.earliest < published_until:
             rankings = rankings.unionByName(self._board.revise(tick.batch_id, published_until))
         self._board.publish(rankings, tick.batch_id)
-
-    def _announce(self, batch_id: int) -> None:
-        """Derive the short form from the rankings as they were written, without ranking again."""
-        published = self._board.published_in(batch_id)
-        self._headlines.upsert(headlines(published, self.shown), batch_id)
         if self.echo:
-            self._print_newest(published)
-
-    def _print_newest(self, rankings: DataFrame) -> None:
-        newest_first = headlines(rankings, self.shown).orderBy(F.desc("window_end"), "rank")
-        newest_first.limit(self.shown).show()
+            newest_first = self.headlines(newest_hour=True).orderBy(F.desc("window_end"), "rank")
+            newest_first.limit(self.shown).show()
 
     def _is_recent(self, now: int) -> Column:
         since, _ = recent_bounds(now, self.keep, self.windows.slide)
