@@ -20,6 +20,7 @@ from hotzones.llm import ragged
 # Work on a slice takes some 40 times its size in memory. A row is never cut, however long.
 SLICE_BYTES = 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 
 
@@ -82,7 +83,7 @@ def with_results(
 
     The input is `text_or_empty` unless others are named. No other column leaves the JVM.
     """
-    _share_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -106,7 +107,7 @@ def map_slices(
     limit: int = SLICE_BYTES,
 ) -> DataFrame:
     """Turn each partition, given as `slices` of its columns, into any groups of new columns."""
-    _share_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def evaluate(batches):
@@ -121,7 +122,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], Sequence], schema: str
 ) -> DataFrame:
     """Turn each group of rows into new columns. The caller must have bounded the groups."""
-    _share_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def evaluate(group):
@@ -138,8 +139,13 @@ def _record_batch(columns: Sequence, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=fields)
 
 
-def _share_package(spark: SparkSession) -> None:
-    """Let a local session's workers import a source checkout. On a cluster it is installed."""
+def _prepare(spark: SparkSession) -> None:
+    """Bound what Spark hands a worker at once, and let local workers import a source checkout.
+
+    Results are computed later, so the bound stays set. A session's own value is left alone.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
     context = spark.sparkContext
     if context.master.partition("[")[0] != "local":
         return
