@@ -92,6 +92,7 @@ def with_results(
         for batch in batches:
             for columns in slices(batch if isinstance(batch, tuple) else [batch]):
                 yield _record_batch(compute(*columns), fields).to_struct_array()
+            _release_memory()
 
     # Spark would otherwise copy the call into any filter on its result and run it twice.
     function = F.arrow_udf(evaluate, struct).asNondeterministic()
@@ -114,6 +115,7 @@ def map_slices(
         parts = (part for batch in batches for part in slices(batch.columns, limit))
         for columns in transform(parts):
             yield _record_batch(columns, fields)
+        _release_memory()
 
     return rows.mapInArrow(evaluate, schema)
 
@@ -139,6 +141,12 @@ def _record_batch(columns: Sequence, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=fields)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system; a worker lives on and serves other operators."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _prepare(spark: SparkSession) -> None:
     """Bound what Spark hands a worker at once, and let local workers import a source checkout.
 

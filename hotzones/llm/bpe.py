@@ -26,16 +26,15 @@ from pyspark.sql import functions as F
 
 from hotzones.llm import ragged
 from hotzones.llm.batches import lists, unlist, with_results
+from hotzones.llm.memo import Memo
 from hotzones.llm.words import as_list, from_bytes, utf8
 
 # The pattern that goes with the rank files. No token reaches across two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _SPLIT = regex.compile(SPLIT_PATTERN)
-_REMEMBERED = 2**19
-_LONGEST_REMEMBERED = 48
-_PAIR_SLOT_BITS = 22
-_MATCHES_AT_ONCE = 2**20
+_PAIR_SLOT_BITS = 21
+_MATCHES_AT_ONCE = 2**17
 _NONE = -1
 
 
@@ -50,7 +49,7 @@ class BytePairCodec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must have a token for every byte")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
-        self._encoded: dict[str, bytes] = {}
+        self._encoded = Memo(pa.binary())
 
     @classmethod
     def from_file(cls, path: str | Path) -> BytePairCodec:
@@ -63,8 +62,8 @@ class BytePairCodec:
         data, offsets = utf8(texts)
         cuts = _safe_cuts(data, offsets)
         chunks = from_bytes(data, cuts).dictionary_encode()
-        encoded = self._encode_chunks(as_list(chunks.dictionary.cast(pa.large_string())))
-        packed, ends = utf8(pa.array(encoded, pa.large_binary()).take(chunks.indices))
+        encoded = self._encoded.apply(self._encode_chunks, chunks.dictionary)
+        packed, ends = utf8(encoded.take(chunks.indices))
         return lists(packed.view("<i4"), ends[np.searchsorted(cuts, offsets)] // 4)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
@@ -114,21 +113,14 @@ class BytePairCodec:
         """A table in which a pair's slot has its key, and in the last bit its compatibility."""
         return np.full(2**_PAIR_SLOT_BITS, _NONE)
 
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """Give the ids of each chunk as 32-bit integers, from memory where possible."""
-        memo = self._encoded
-        if len(memo) > _REMEMBERED:
-            memo.clear()
-        encoded = list(map(memo.get, chunks))
-        new = {at: _split(chunks[at]) for at, known in enumerate(encoded) if known is None}
-        pieces = list({piece for own in new.values() for piece in own if piece not in memo})
-        packed = _pack(*self._backtrack([piece.encode().decode("latin-1") for piece in pieces]))
-        fresh = dict(zip(pieces, as_list(packed), strict=True))
-        for at, own in new.items():
-            encoded[at] = b"".join([fresh.get(piece) or memo[piece] for piece in own])
-            if len(chunks[at]) <= _LONGEST_REMEMBERED:
-                memo[chunks[at]] = encoded[at]
-        return encoded
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """Give the packed ids of each chunk."""
+        pieces, counts = [], []
+        for matches in map(_split, as_list(chunks)):
+            pieces += [it if it.isascii() else it.encode().decode("latin-1") for it in matches]
+            counts.append(len(matches))
+        ids, offsets = self._backtrack(pieces)
+        return _pack(ids, offsets[ragged.offsets_of(counts)])
 
     def _backtrack(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode pieces, all of them in step, as ids and offsets."""

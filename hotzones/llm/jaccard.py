@@ -40,8 +40,8 @@ from hotzones.llm.words import Words
 BLOCK_SHINGLES = 2**18
 
 _DOCUMENTS_PER_BLOCK = 512
-_SHARD_SIGNATURES = 2**20
-_POOLED_SIGNATURES = 2**19
+_SHARD_SIGNATURES = 2**19
+_POOLED_SIGNATURES = 2**18
 
 
 class Similar(NamedTuple):

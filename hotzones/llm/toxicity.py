@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from hotzones.llm import ragged
 from hotzones.llm.batches import lists, map_slices, text_or_empty, unlist, unused_name, with_results
+from hotzones.llm.memo import Memo
 from hotzones.llm.string_kernel import Landmarks
 from hotzones.llm.svm import fit_platt, fit_svm, sigmoid
 from hotzones.llm.tables import Scratch, doc_id
@@ -46,7 +47,6 @@ _WITHOUT_A_CHARACTER = 0.75
 
 _MIN_SPELLED_LETTERS = 4
 _LOOKALIKE_CANDIDATES = 20_000
-_REMEMBERED_WORDS = 2**19
 _LONGEST_WORD = 48
 
 
@@ -57,7 +57,7 @@ class ToxicityModel:
         self, bias: float, landmarks: Landmarks | None = None, weights: np.ndarray | None = None
     ):
         self.bias, self.landmarks, self.weights = bias, landmarks, weights
-        self._remembered: dict[str, float] = {}
+        self._word_scores = Memo(pa.float64())
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Give each text the probability of its most toxic passage."""
@@ -65,23 +65,12 @@ class ToxicityModel:
             return sigmoid(np.full(len(texts), self.bias))
         words, offsets, scales = _Passages.of(texts)
         terms, weights = _terms(words)
-        votes = weights * self._scores(terms.vocabulary)[terms.codes]
+        scores = self._word_scores.apply(self._worst_readings, terms.vocabulary)
+        votes = weights * scores.to_numpy()[terms.codes]
         margins = scales * ragged.sums(votes, terms.offsets)
         return sigmoid(self.bias + np.maximum.reduceat(margins, offsets[:-1]))
 
-    def _scores(self, vocabulary: pa.Array) -> np.ndarray:
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered.clear()
-        spellings = as_list(vocabulary)
-        scores = np.array([self._remembered.get(word, np.nan) for word in spellings], float)
-        if len(new := np.flatnonzero(np.isnan(scores))):
-            scores[new] = self._worst_readings(vocabulary.take(new))
-            for at, score in zip(new.tolist(), scores[new].tolist(), strict=True):
-                if len(spellings[at]) <= _LONGEST_WORD:
-                    self._remembered[spellings[at]] = score
-        return scores
-
-    def _worst_readings(self, words: pa.Array) -> np.ndarray:
+    def _worst_readings(self, words: pa.Array) -> pa.Array:
         """Score words. One that the kernel finds suspicious is tried without each character."""
         scores, lengths = self._margins(words), pc.utf8_length(words).to_numpy()
         suspects = np.flatnonzero((scores > self._suspicion) & (lengths <= _LONGEST_WORD))
@@ -91,7 +80,7 @@ class ToxicityModel:
             starts = ragged.offsets_of(lengths[suspects])[:-1]
             worst = np.maximum.reduceat(self._margins(pa.array(shorter)), starts)
             scores[suspects] = np.maximum(scores[suspects], _WITHOUT_A_CHARACTER * worst)
-        return scores
+        return pa.array(scores)
 
     def _margins(self, words: pa.Array) -> np.ndarray:
         return np.concatenate([block @ self.weights for block in self.landmarks.kernel(words)])

@@ -6,12 +6,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hotzones.llm import ragged, tables
 from hotzones.llm.batches import pooled, slices
 from hotzones.llm.components import connected_components
+from hotzones.llm.memo import Memo
 from hotzones.llm.tables import Scratch, select_by_id
 from hotzones.llm.words import Words, count_words
 from hotzones.sources.tables import local_table
@@ -47,6 +49,19 @@ def test_slices_and_pools_keep_every_row_in_order():
     assert [pool.tolist() for (pool,) in pooled(parts, 7)] == [[*range(9)], [*range(9, 15)]]
 
 
+def test_a_memo_computes_only_what_it_has_not_seen_lately():
+    memo, asked = Memo(pa.string(), capacity=3), []
+
+    def shout(words):
+        asked.append(words.to_pylist())
+        return pc.utf8_upper(words)
+
+    for words in (["a", "b"], ["c", "a", "x" * 99], [], ["d"], ["a", "b", "c", "x" * 99]):
+        found = memo.apply(shout, pa.array(words, pa.string()))
+        assert found.to_pylist() == [word.upper() for word in words]
+    assert asked == [["a", "b"], ["c", "x" * 99], ["d"], ["b", "x" * 99]]
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     ids = random.Random(0).sample(range(-500, 500), 160)
     links = [*pairwise(ids[:100]), *((900, leaf) for leaf in ids[100:]), (901, 901), (902, 903)]
