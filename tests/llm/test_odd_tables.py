@@ -1,17 +1,20 @@
 """Nulls in every column, repeated rows, broken text, and columns named like working ones."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from hotzones.llm import bpe, queries
-from hotzones.llm.fingerprints import with_fingerprint
-from hotzones.llm.language import fit_languages, with_language
+from hotzones.llm import bpe, language, queries, substrings, toxicity
+from hotzones.llm.fingerprints import simhash, with_fingerprint
+from hotzones.llm.jaccard import shingle_sets
 from hotzones.llm.lattice import Pieces
 from hotzones.llm.lm_scoring import score_documents
-from hotzones.llm.quality import judge_quality
+from hotzones.llm.partenum import PartEnum
+from hotzones.llm.quality import DEFAULT_RULES, judge_quality
 from hotzones.llm.secret_scan import find_secrets
-from hotzones.llm.substrings import remove_repeated_passages
+from hotzones.llm.string_kernel import Landmarks
 from hotzones.sources.tables import local_table
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS
 from tests.support import rows_of
@@ -31,9 +34,9 @@ ADDING = {
     "fingerprint": with_fingerprint,
     "kept": judge_quality,
     "secrets": find_secrets,
-    "lang_pred": lambda docs: with_language(docs, fit_languages(docs)),
+    "lang_pred": lambda docs: language.with_language(docs, language.fit_languages(docs)),
     "token_ids": with_token_ids,
-    "n_words": remove_repeated_passages,
+    "n_words": substrings.remove_repeated_passages,
 }
 
 
@@ -79,3 +82,20 @@ def test_a_stage_passes_on_the_columns_that_it_got(spark, docs, awkward_corpus,
     else:
         assert result.dtypes == docs.dtypes
         assert_extra_columns_stay(result, docs, replaced=())
+
+
+@pytest.mark.parametrize("text", ["", " \n", "?!"])
+def test_a_batch_may_have_no_word_at_all(text):
+    texts, landmarks = pa.array([text] * 2), Landmarks(["word"])
+    languages = language.LanguageModel(["en"], np.zeros(1), np.zeros((1, 8)), max_order=4)
+    results = [
+        simhash(texts),
+        *(rule.measure(texts) for rule in DEFAULT_RULES),
+        *language._predict(languages, texts),
+        *substrings._cut(texts, pa.nulls(2, pa.list_(pa.int32())), 50),
+        toxicity.ToxicityModel(0.0, landmarks, np.ones(1)).score(texts),
+        toxicity._embed(texts, landmarks),
+    ]
+    assert {len(result) for result in results} == {2}
+    assert not len(substrings._distinct_keys(texts, 50)[0])
+    assert bool(len(PartEnum(0.8).sign(*shingle_sets(texts, 5)).values)) == bool(text.strip())
