@@ -180,7 +180,7 @@ def test_on_the_wall_clock_windows_close_in_silence(spark, tmp_path):
 
 def test_the_live_monitor_skips_the_backlog_and_ranks_the_rest(spark, awkward_dir, tmp_path):
     rankings = monitoring.sensor_monitor_live(spark, awkward_dir, root=str(tmp_path))
-    folder = f"{tmp_path}/{monitoring.APP_NAME}/recent"
+    folder = f"{tmp_path}/{monitoring.APP_NAME}/recent/batch*"
     received = spark.read.parquet(folder, recursiveFileLookup=True).drop("batch_id")
     stored = read_table(spark, awkward_dir, "sensor_records")
     [(tip,), *_] = in_time_order(stored, "arrival_ts", monitoring.LIVE_PARTS).cuts
