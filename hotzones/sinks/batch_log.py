@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from hotzones import files
-from hotzones.runtime import run_together
+from hotzones.runtime import job_settings, run_together
 from hotzones.sources.tables import local_table
 
 # After so many micro-batches, the folders that a bucket has gained are folded into one.
@@ -27,6 +27,8 @@ FOLD_EVERY = 16
 # The buckets of a table that only grows and is never read back by its job.
 BY_ARRIVAL = "batch_id div 256"
 
+_LIST_WITHOUT_A_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "128"}
+
 Retention = Callable[[DataFrame], DataFrame]
 
 # The folders that hold each bucket, oldest first.
@@ -152,7 +154,8 @@ class BatchLog:
         paths = [files.literal(self._part(name, key)) for key in index for name in index[key]]
         if not paths:
             return local_table(spark, [], self._schema)
-        return spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+        with job_settings(spark, _LIST_WITHOUT_A_JOB):
+            return spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
     def _store(self, label: str, rows: DataFrame) -> str:
         folder = files.OwnPath(self._spark, self._path, label)

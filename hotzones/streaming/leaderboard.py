@@ -62,7 +62,7 @@ class Leaderboard:
             f"{folder}/rankings",
             f"{WINDOW}, rank int, {schema}, has_more boolean",
             key=["window_start", "rank"],
-            bucket=f"2 * ({time_bucket('window_start', HOUR)}) + int(rank <= {shown})",
+            bucket=f"2 * ({time_bucket('window_start', 6 * HOUR)}) + int(rank <= {shown})",
         )
 
     def enter(self, readings: DataFrame, batch_id: int, final_until: int = START_OF_TIME) -> None:
@@ -116,10 +116,10 @@ class Leaderboard:
         """Read the published rankings: each window and rank once."""
         return self._rankings.read().drop("has_more")
 
-    def read_shown(self, newest_hour: bool = False) -> DataFrame:
+    def read_shown(self, newest_hours: bool = False) -> DataFrame:
         """Read the first places, and whether their ranking `has_more`."""
         buckets = sorted(bucket for bucket in self._rankings.buckets() if bucket % 2)
-        return self._rankings.read(buckets=set(buckets[-1:] if newest_hour else buckets))
+        return self._rankings.read(buckets=set(buckets[-1:] if newest_hours else buckets))
 
     def _ranked(self, candidates: DataFrame) -> DataFrame:
         has_more = f"max(rank) OVER (PARTITION BY window_start) > {self._shown} AS has_more"

@@ -76,7 +76,7 @@ class SensorMonitor(MicroBatchJob):
             f"batch_end timestamp, {readings}",
             key=["batch_end"],
             prefer=ARRIVAL_ORDER,
-            bucket=time_bucket("batch_end", HOUR),
+            bucket=time_bucket("batch_end", 6 * HOUR),
         )
 
     def finish(self) -> None:
@@ -95,10 +95,10 @@ class SensorMonitor(MicroBatchJob):
         """Read the ranking of every published window."""
         return self._board.read()
 
-    def headlines(self, newest_hour: bool = False) -> DataFrame:
-        """Read the first places of every published window, or of those of the `newest_hour`."""
+    def headlines(self, newest_hours: bool = False) -> DataFrame:
+        """Read the first places of every published window, or of those of the `newest_hours`."""
         columns = *WINDOW_COLUMNS, "rank", "sensor_id", "temperature", "status", "has_more"
-        return self._board.read_shown(newest_hour).select(*columns)
+        return self._board.read_shown(newest_hours).select(*columns)
 
     def heartbeat(self) -> DataFrame:
         """Read the first hot reading of each batch interval."""
@@ -184,7 +184,7 @@ class SensorMonitor(MicroBatchJob):
             rankings = rankings.unionByName(self._board.revise(tick.batch_id, published_until))
         self._board.publish(rankings, tick.batch_id)
         if self.echo:
-            newest_first = self.headlines(newest_hour=True).orderBy(F.desc("window_end"), "rank")
+            newest_first = self.headlines(newest_hours=True).orderBy(F.desc("window_end"), "rank")
             newest_first.limit(self.shown).show()
 
     def _is_recent(self, now: int) -> Column:
