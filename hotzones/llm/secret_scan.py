@@ -2,13 +2,17 @@
 
 Three patterns catch the well-known shapes. Beyond them, a long string shortly after a word such as
 `bearer` or `key` is reported if it is novel: if Zstandard, primed with common identifiers and given
-the surrounding text, still needs most of a byte for each of its characters.
+the surrounding text, still needs about as many bytes for it as for a random string of its kind.
 """
 
 from __future__ import annotations
 
+import math
+import random
 import re
+import string
 from collections.abc import Iterator, Sequence
+from statistics import fmean
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +28,8 @@ from hotzones.llm.words import as_list
 # Kinds of findings. The first three have a pattern.
 KINDS = ("assign", "access", "hex", "novel")
 
-# Random letters and digits cost about 0.9 bytes each, and names in code about 0.5.
-MIN_NOVELTY = 0.75
+# As a share of what a random string of the same alphabet and length costs.
+MIN_NOVELTY = 0.8
 
 _ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -46,6 +50,16 @@ _ANY_HINT = f"(?i:{_SENSITIVE.pattern})|AKIA|{_HEX_RUN.pattern}"
 _REACH = 48
 _CONTEXT = 512
 _LEVEL = 12
+_BLOCK_HEADER_SIZE = 3
+
+_ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+_ALPHABET_OF = {char: alphabet for alphabet in _ALPHABETS for char in alphabet}
+_GROUP = re.compile(r"[A-Za-z0-9]+")
+_HEX_GROUP = re.compile(r"[0-9a-f]+|[0-9A-F]+")
+_WORD = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z]{2,}(?![a-z])")
+_UNSPEAKABLE = re.compile(r"^[^aeiouy]+$|(?>sch|[cgpst]h|ck|ng|pf|[^aeiouy]){5}", re.IGNORECASE)
+_MIN_WORD_SHARE = 0.7
+_LOOKALIKES = 4
 
 _COMPOUND_NAME = (
     r"\b(?:[A-Za-z][a-z]{1,15}+(?:[_A-Z][a-z]{2,15}+){1,6}|[A-Z]{2,16}+(?:_[A-Z]{2,16}+){1,6})\b"
@@ -91,7 +105,7 @@ def find_secrets(
     """Add `secrets`, a list of `(kind, start, end)` ordered by start and then as in `KINDS`.
 
     `identifiers`, such as those of `common_identifiers`, extend the built-in dictionary.
-    `min_novelty` is in compressed bytes per character. An assignment's span includes its name.
+    `min_novelty` is a share of a random string's cost. An assignment's span includes its name.
     Spans of different patterns may overlap, but a novel string is not reported inside one of them.
     Each row is scanned on its own and as a whole; a null or empty text has an empty list.
     """
@@ -130,7 +144,7 @@ class Scanner:
 
     def __init__(self, dictionary: bytes, min_novelty: float):
         primer = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-        self._compress = zstandard.ZstdCompressor(_LEVEL, primer, write_content_size=False).compress
+        self._compressor = zstandard.ZstdCompressor(_LEVEL, primer, write_content_size=False)
         self._min_novelty = min_novelty
 
     def scan_all(self, texts: pa.Array) -> list[list[Finding]]:
@@ -144,13 +158,31 @@ class Scanner:
         return found
 
     def novelty(self, text: str, start: int, end: int) -> float:
-        """Measure the compressed bytes per character that a span adds to its surroundings."""
+        """Measure the bytes that a span adds to its surroundings, against a random string's."""
         candidate = text[start:end]
+        if not (entropy := _entropy(candidate)):
+            return 0.0
         around = f"{text[end : end + _CONTEXT]}\n{text[max(start - _CONTEXT, 0) : start]}"
-        # A key that is written twice would otherwise explain itself.
-        context = around.replace(candidate, "").encode()
-        added = len(self._compress(context + candidate.encode())) - len(self._compress(context))
-        return added / len(candidate)
+        # A key would otherwise be explained by its own copy, or by the keys beside it.
+        context = _CANDIDATE.sub(
+            lambda other: other[0] if _is_name(other[0]) else "", around.replace(candidate, "")
+        ).encode()
+        if not _is_name(candidate):
+            return self._block_size(context, candidate.encode()) / entropy
+        # Words profit from the letter codes of their surroundings, so they share a block with them.
+        # They still cost more than their entropy, so the random strings are compressed likewise.
+        alone, own, *others = (
+            len(self._compressor.compress(context + addition.encode()))
+            for addition in ("", candidate, *_lookalikes(candidate))
+        )
+        return (own - alone) / max(entropy, fmean(others) - alone)
+
+    def _block_size(self, context: bytes, candidate: bytes) -> int:
+        """Compress a string in a block of its own, where it cannot make its context cheaper."""
+        frame = self._compressor.compressobj(size=len(context) + len(candidate))
+        frame.compress(context)
+        frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        return len(frame.compress(candidate) + frame.flush()) - _BLOCK_HEADER_SIZE
 
     def _novel_findings(self, text: str, known: Sequence[Finding]) -> Iterator[Finding]:
         reported = np.zeros(len(text), bool)
@@ -158,7 +190,7 @@ class Scanner:
             reported[finding.start : finding.end] = True
         for match in _CANDIDATE.finditer(text):
             start, end = match.span()
-            if reported[start:end].all() or _is_plain_word(match[0]):
+            if reported[start:end].all():
                 continue
             sensitive = _SENSITIVE.search(text, max(start - _REACH, 0), start)
             if sensitive and self.novelty(text, start, end) >= self._min_novelty:
@@ -172,8 +204,26 @@ def _dictionary(identifiers: Sequence[str]) -> bytes:
     return " ".join([*reversed(identifiers), snake.upper(), camel, snake]).encode()
 
 
-def _is_plain_word(candidate: str) -> bool:
-    return candidate.isalpha() and (candidate[1:].islower() or candidate.isupper())
+def _entropy(candidate: str) -> float:
+    """Count the bytes that random groups of the same alphabets and lengths would hold."""
+    bits = 0.0
+    for group in _GROUP.findall(candidate):
+        size = sum(map(len, {_ALPHABET_OF[char] for char in set(group)}))
+        bits += len(group) * math.log2(min(size, 16) if _HEX_GROUP.fullmatch(group) else size)
+    return bits / 8
+
+
+def _is_name(candidate: str) -> bool:
+    """Tell whether a string is mostly made of words that could be spoken."""
+    spoken = sum(len(word) for word in _WORD.findall(candidate) if not _UNSPEAKABLE.search(word))
+    return spoken >= _MIN_WORD_SHARE * sum(map(str.isalnum, candidate))
+
+
+def _lookalikes(candidate: str) -> Iterator[str]:
+    """Draw every letter and digit anew, in the same way whenever the candidate is the same."""
+    draw = random.Random(candidate)
+    for _ in range(_LOOKALIKES):
+        yield "".join(draw.choice(_ALPHABET_OF.get(char, char)) for char in candidate)
 
 
 def _pattern_findings(text: str) -> Iterator[Finding]:
