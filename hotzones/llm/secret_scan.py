@@ -1,8 +1,9 @@
 """Finding and masking credentials.
 
-Three patterns catch the well-known shapes. Beyond them, a long string shortly after a word such as
+Three patterns catch the well-known shapes. Beyond them, a long string that follows a word such as
 `bearer` or `key` is reported if it is novel: if Zstandard, primed with common identifiers and given
 the surrounding text, still needs about as many bytes for it as for a random string of its kind.
+A secret in several parts, such as a PEM block or a JSON Web Token, is reported as a whole.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import math
 import random
 import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from statistics import fmean
 from typing import NamedTuple
 
@@ -43,10 +44,25 @@ _SENSITIVE = re.compile(
     r"pass|pwd|secret|token|key|auth|bearer|credential|signature|session|cookie|private",
     re.ASCII | re.IGNORECASE,
 )
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# The letter of an escaped line break does not begin a candidate.
+_CANDIDATE = re.compile(r"(?!(?<=\\)[nr])[A-Za-z0-9+/_-]{16,}={0,2}")
 _ANY_HINT = f"(?i:{_SENSITIVE.pattern})|AKIA|{_HEX_RUN.pattern}"
 
-# In characters: how far before a candidate a sensitive word counts, and the context on each side.
+# The first line of an armored block is taken together with its headers.
+_REST_OF_LINE = re.compile(r".*(?:(?:(?<=-----)|(?<=-----\r))(?:\n[ \t]*[\w-]+: .*)+)?")
+# What may part the strings of a run: blanks, punctuation, list numbers, short parts between dots.
+_GAP = re.compile(r"""(?:(?<=\.)[\w+/-]{1,15}\.|\d{1,9}[.)]|\\[nr]|[\s.,;|"'`()[\]{}*#>+\\-])*+""")
+_DOTS = re.compile(r"\.(?:[A-Za-z0-9+/_-]{0,15}\.)*+")
+# The end of a wrapped line, also within a string literal or a comment, and a block's short rest.
+_WRAP = re.compile(r"""[ \t"'+]*+(?:\\?[\r\n]|\\[nr])(?:[\s"'+#>]|\\[nr])*+""")
+_LAST_LINE = re.compile(
+    rf"(?:{_WRAP.pattern}| +)(?:[A-Za-z0-9+/]{{1,15}}+={{0,2}}+|=[A-Za-z0-9+/]{{4}}|==?)"
+)
+_LINE_END = re.compile(r"""[ \t]*(?:[\r\n"']|\\[nr\r\n]|-----END|$)""")
+_ARMOR_END = re.compile(r"""(?:[\s"'+#>]|\\[nr]?|=[A-Za-z0-9+/]{4})*+-----END""")
+_MIN_WRAPPED_LENGTH = 60
+
+# In characters: how far a sensitive word counts even beyond its line, and the context on each side.
 _REACH = 48
 _CONTEXT = 512
 _LEVEL = 12
@@ -79,6 +95,8 @@ _NAME_PARTS = """
     variable version your
 """.split()
 
+_Span = tuple[int, int]
+
 
 class Finding(NamedTuple):
     """A secret's kind and place, in code points from 0 and without its end."""
@@ -188,13 +206,61 @@ class Scanner:
         reported = np.zeros(len(text), bool)
         for finding in known:
             reported[finding.start : finding.end] = True
-        for match in _CANDIDATE.finditer(text):
-            start, end = match.span()
-            if reported[start:end].all():
+        for parts in _joined(text, _sensitive_spans(text)):
+            whole = [*parts, *_last_lines(text, parts)]
+            if all(reported[start:end].all() for start, end in whole):
                 continue
-            sensitive = _SENSITIVE.search(text, max(start - _REACH, 0), start)
-            if sensitive and self.novelty(text, start, end) >= self._min_novelty:
-                yield Finding("novel", start, end)
+            if any(self.novelty(text, *part) >= self._min_novelty for part in parts):
+                yield Finding("novel", whole[0][0], whole[-1][1])
+
+
+def _sensitive_spans(text: str) -> Iterator[_Span]:
+    """Find the candidates near a sensitive word or later in its line, and all that adjoin them."""
+    words = _SENSITIVE.finditer(text)
+    word, line_end, reach = next(words, None), -1, -1
+    for match in _CANDIDATE.finditer(text):
+        while word and word.end() <= match.start():
+            if word.end() > line_end:
+                line_end = _REST_OF_LINE.match(text, word.end()).end()
+                reach = max(reach, _GAP.match(text, line_end).end())
+            reach = max(reach, word.start() + _REACH)
+            word = next(words, None)
+        if match.start() <= reach:
+            yield match.span()
+            # A gap holds rulers of dashes, and is gone through once, not once for each of them.
+            if match[0].strip("+-"):
+                reach = max(reach, _GAP.match(text, match.end()).end())
+
+
+def _joined(text: str, spans: Iterable[_Span]) -> Iterator[list[_Span]]:
+    """Group the spans that are parts of one string, which has dots or is wrapped over lines."""
+    parts = []
+    for start, end in spans:
+        if parts:
+            last_start, last_end = parts[-1]
+            wrapped = (
+                last_end - last_start >= _MIN_WRAPPED_LENGTH
+                and _WRAP.fullmatch(text, last_end, start)
+                and _LINE_END.match(text, end)
+            )
+            if not wrapped and not _DOTS.fullmatch(text, last_end, start):
+                yield parts
+                parts = []
+        parts.append((start, end))
+    if parts:
+        yield parts
+
+
+def _last_lines(text: str, parts: Sequence[_Span]) -> Iterator[_Span]:
+    """Find the rest of a wrapped string, and its checksum, which are too short to be candidates."""
+    start, end = parts[-1]
+    full, wrapped = end - start >= _MIN_WRAPPED_LENGTH, "\n" in text[parts[0][0] : start]
+    while (line := _LAST_LINE.match(text, end)) and _LINE_END.match(text, line.end()):
+        goes_on = full and (wrapped or line[0].endswith("="))
+        if not goes_on and not _ARMOR_END.match(text, line.end()):
+            return
+        yield line.span()
+        full, end = False, line.end()
 
 
 def _dictionary(identifiers: Sequence[str]) -> bytes:
