@@ -6,6 +6,7 @@ permuted block tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
 
@@ -20,6 +21,7 @@ from hotzones.llm.batches import text_or_empty, with_results
 from hotzones.llm.components import connected_components, with_component
 from hotzones.llm.tables import Scratch, doc_id, stored
 from hotzones.llm.words import Words
+from hotzones.runtime import job_settings
 from hotzones.sources.tables import local_table
 
 BITS = 64
@@ -28,6 +30,9 @@ _FULL_WEIGHT_LENGTH = 8
 _WEIGHT_STEPS = 16
 _BYTE_SIGNS = 2.0 * (np.arange(256)[:, None] >> np.arange(8) & 1) - 1
 
+# Every step of a search is stored, so its shuffle files need not pile up under the next ones.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def with_fingerprint(docs: DataFrame, text: str = "text", output: str = "fingerprint") -> DataFrame:
     """Add the 64-bit SimHash of each whole text.
@@ -40,19 +45,34 @@ def with_fingerprint(docs: DataFrame, text: str = "text", output: str = "fingerp
     return with_results(docs, lambda texts: [simhash(texts)], f"{output} long", text_or_empty(text))
 
 
+def with_fingerprints(docs: DataFrame, outputs: Sequence[str], text: str = "text") -> DataFrame:
+    """Add independently seeded fingerprints, of which the first is that of `with_fingerprint`."""
+    schema, count = ", ".join(f"{output} long" for output in outputs), len(outputs)
+    return with_results(docs, lambda texts: simhashes(texts, count), schema, text_or_empty(text))
+
+
 def simhash(texts: pa.Array) -> np.ndarray:
     """Fingerprint a batch of texts."""
+    return simhashes(texts, 1)[0]
+
+
+def simhashes(texts: pa.Array, count: int) -> list[np.ndarray]:
+    """Fingerprint a batch of texts once for each of `count` seeds."""
     terms, counts = Words.of(pc.utf8_lower(texts)).distinct()
     lengths = np.minimum(pc.utf8_length(terms.vocabulary).to_numpy(), _FULL_WEIGHT_LENGTH)
     # Whole numbers add up alike in any order.
     weights = np.rint(_WEIGHT_STEPS * (1 + np.log(counts))) * lengths[terms.codes]
-    hash_bytes = terms.hashes().astype("<u8").view(np.uint8).reshape(-1, 8)
     rows = 256 * ragged.owners_of(terms.offsets)
-    votes = [
-        np.bincount(rows + column, weights, 256 * len(texts)).reshape(-1, 256) @ _BYTE_SIGNS
-        for column in hash_bytes.T
-    ]
-    return np.packbits(np.hstack(votes) > 0, axis=1, bitorder="little").view("<i8").ravel()
+
+    def fingerprints(seed: int) -> np.ndarray:
+        hash_bytes = terms.hashes(seed).astype("<u8").view(np.uint8).reshape(-1, 8)
+        votes = [
+            np.bincount(rows + column, weights, 256 * len(texts)).reshape(-1, 256) @ _BYTE_SIGNS
+            for column in hash_bytes.T
+        ]
+        return np.packbits(np.hstack(votes) > 0, axis=1, bitorder="little").view("<i8").ravel()
+
+    return [fingerprints(seed) for seed in range(count)]
 
 
 def distance(one: Column, other: Column) -> Column:
@@ -109,17 +129,35 @@ def near_pairs(
             entries = scratch.store(entries)
 
 
-def near_classes(fingerprinted: DataFrame, radius: int = 3) -> DataFrame:
+def near_classes(
+    fingerprinted: DataFrame, radius: int = 3, others: Sequence[str] = ()
+) -> DataFrame:
     """Give each distinct fingerprint the smallest `doc_id` that it reaches over `near_pairs`.
 
+    `others` names further columns of `with_fingerprints`, and being near in any column is a link.
+    That finds more near copies without a wide radius, which is slow and links unrelated texts.
     Returns `(fingerprint, class_id)`. The input is read more than once, so pass a stored table.
     """
-    with Scratch(fingerprinted.sparkSession, "classes") as scratch:
-        components = connected_components(near_pairs(fingerprinted, radius), scratch)
-        classes = with_component(_representatives(fingerprinted), components, "doc_id")
+    spark, columns = fingerprinted.sparkSession, ["fingerprint", *others]
+    with job_settings(spark, _FREE_SHUFFLES), Scratch(spark, "classes") as scratch:
+        known = fingerprinted.select(doc_id(), *columns).dropna(subset=["doc_id", "fingerprint"])
+        distinct = scratch.store(known.groupBy(*columns).agg(F.min("doc_id").alias("doc_id")))
+        links = [
+            _links(distinct.select("doc_id", F.col(name).alias("fingerprint")), radius)
+            for name in columns
+        ]
+        components = connected_components(reduce(DataFrame.union, links), scratch)
+        classes = with_component(_representatives(distinct), components, "doc_id")
         return stored(classes.selectExpr("fingerprint", "component_id AS class_id"), "classes")
 
 
+def _links(fingerprinted: DataFrame, radius: int) -> DataFrame:
+    """Link near fingerprints, and each document to the one that represents its own."""
+    firsts = _representatives(fingerprinted).withColumnRenamed("doc_id", "other_id")
+    equal = fingerprinted.join(firsts, "fingerprint").select("doc_id", "other_id")
+    return equal.union(near_pairs(fingerprinted, radius).drop("distance"))
+
+
 def _representatives(fingerprinted: DataFrame) -> DataFrame:
     known = fingerprinted.select(doc_id(), "fingerprint").dropna()
     return known.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))

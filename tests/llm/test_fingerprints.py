@@ -79,3 +79,16 @@ def test_classes_follow_chains_of_near_pairs(spark):
     found = near_classes(local_table(spark, rows, SCHEMA))
     assert_same_rows(found, [(fingerprint, labels[doc]) for doc, fingerprint in rows])
     assert_same_rows(near_classes(local_table(spark, [], SCHEMA)), [])
+
+
+def test_being_near_or_equal_in_any_fingerprint_joins_classes(spark):
+    far = [0xFF << 8 * place for place in range(5)]
+    rows = [
+        (0, far[0], far[0]),
+        (1, far[1], far[0]),
+        (2, far[2], far[0] ^ 7),
+        (3, far[2] ^ 1, far[3]),
+        (4, far[4], far[1]),
+    ]
+    found = near_classes(local_table(spark, rows, f"{SCHEMA}, second long"), others=["second"])
+    assert_same_rows(found, [(first, 4 if doc == 4 else 0) for doc, first, _ in rows])
