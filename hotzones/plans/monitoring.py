@@ -7,18 +7,20 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from hotzones.plans import sql_parts as sql
-from hotzones.plans.inputs import installments, output_folder, replay
+from hotzones.plans.inputs import output_folder, replay
 from hotzones.sources.records import RecordSource
 from hotzones.sources.replay import in_time_order
 from hotzones.sources.tables import read_table
 from hotzones.streaming.alerts import Alerts
 from hotzones.streaming.archive import Consumer
-from hotzones.streaming.job import await_drained, await_next_batch, stopping
+from hotzones.streaming.job import stopping
 from hotzones.streaming.monitor import SensorMonitor
 from hotzones.streaming.positions import StartPoint
 
 APP_NAME = "heat-monitor"
 RESTART_TIME = datetime(2024, 3, 1, tzinfo=timezone.utc)
+
+# Of so many equal parts of a stored stream, the oldest is the backlog before its tip.
 LIVE_PARTS = 7
 
 
@@ -68,16 +70,18 @@ def sensor_monitor_live(
     run_for: timedelta | None = None,
     root: str | None = None,
 ) -> DataFrame:
-    """Monitor a stream from its tip: a ranking every 2 seconds, with windows on the wall clock.
+    """Monitor a stream from its tip: a ranking every 2 seconds, by when records are received.
 
-    A `source` is followed for `run_for`, by default without end. Without one, the stored records
-    are the stream: the oldest are its backlog, and the others arrive in the order of their times,
-    a part in each micro-batch, until none is left. The monitor's tables lie under `root`.
+    A `source` is followed on the wall clock for `run_for`, by default without end. Without one, the
+    stored records are the stream: the oldest are its backlog, and each of the others counts at its
+    own `arrival_ts`, however fast the files are read. The monitor's tables lie under `root`.
     """
 
     def from_tip(time: datetime | None) -> SensorMonitor:
         folder, tip = root or output_folder(spark), StartPoint(time=time)
-        return SensorMonitor(spark, folder, APP_NAME, wall_clock=True, start_point=tip)
+        return SensorMonitor(
+            spark, folder, APP_NAME, wall_clock=source is not None, start_point=tip
+        )
 
     if source is not None:
         monitor = from_tip(None)
@@ -87,13 +91,7 @@ def sensor_monitor_live(
         records = read_table(spark, data_dir, "sensor_records")
         parts = in_time_order(records, "arrival_ts", LIVE_PARTS)
         monitor = from_tip(parts.cuts[0][0] if parts.cuts else None)
-        with installments(parts) as feed:
-            arrivals = feed.deliver()
-            next(arrivals)
-            with stopping(monitor.start(feed.stream)) as query:
-                for _ in arrivals:
-                    await_next_batch(query)
-                await_drained(query)
+        replay(monitor, data_dir, "sensor_records")
     monitor.finish()
     return monitor.read()
 

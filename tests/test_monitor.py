@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hotzones.functions.sequence import sequence_number
 from hotzones.operators.decoding import decode_records
 from hotzones.plans import monitoring, reading_streams, readings, sql_parts
+from hotzones.plans.inputs import installments
 from hotzones.schemas import POSITIONS, READINGS, RECORDS, with_seq
 from hotzones.sources.records import RecordSource
 from hotzones.sources.replay import in_time_order
@@ -18,7 +19,7 @@ from hotzones.sources.tables import local_table, read_table
 from hotzones.streaming.alerts import Alerts
 from hotzones.streaming.archive import Consumer
 from hotzones.streaming.history import History
-from hotzones.streaming.job import await_next_batch, stopping
+from hotzones.streaming.job import await_drained, await_next_batch, stopping
 from hotzones.streaming.leaderboard import FinalRankings
 from hotzones.streaming.monitor import SensorMonitor
 from hotzones.streaming.positions import StartPoint
@@ -178,12 +179,30 @@ def test_on_the_wall_clock_windows_close_in_silence(spark, tmp_path):
     assert monitor.read().count() == 10
 
 
-def test_the_live_monitor_skips_the_backlog_and_ranks_the_rest(spark, awkward_dir, tmp_path):
-    rankings = monitoring.sensor_monitor_live(spark, awkward_dir, root=str(tmp_path))
-    folder = f"{tmp_path}/{monitoring.APP_NAME}/recent/batch*"
-    received = spark.read.parquet(folder, recursiveFileLookup=True).drop("batch_id")
+def test_the_live_monitor_skips_the_backlog_and_ranks_the_rest(spark, awkward_dir):
     stored = read_table(spark, awkward_dir, "sensor_records")
     [(tip,), *_] = in_time_order(stored, "arrival_ts", monitoring.LIVE_PARTS).cuts
+    unread = f"(FROM decoded WHERE temperature > 100 AND arrival_ts >= TIMESTAMPTZ '{tip}')"
+    expected = f"WITH {sql_parts.DECODED} {sql_parts.top_five(unread)}"
+    assert_matches_sql(monitoring.sensor_monitor_live(spark, awkward_dir), expected, awkward_dir)
+
+
+def test_the_wall_clock_times_all_after_the_tip_by_its_micro_batch(spark, awkward_dir, tmp_path):
+    stored = read_table(spark, awkward_dir, "sensor_records")
+    parts = in_time_order(stored, "arrival_ts", monitoring.LIVE_PARTS)
+    [(tip,), *_] = parts.cuts
+    start = StartPoint(time=tip)
+    monitor = SensorMonitor(spark, str(tmp_path), "app", wall_clock=True, start_point=start)
+    with installments(parts) as feed:
+        arrivals = feed.deliver()
+        next(arrivals)
+        with stopping(monitor.start(feed.stream)) as query:
+            for _ in arrivals:
+                await_next_batch(query)
+            await_drained(query)
+    monitor.finish()
+    rankings, folder = monitor.read(), f"{monitor.folder}/recent/batch*"
+    received = spark.read.parquet(folder, recursiveFileLookup=True).drop("batch_id")
     assert stored.where(F.col("arrival_ts") < tip).count() > 10
     after_tip = decode_records(stored.where(F.col("arrival_ts") >= tip), "drop")
     assert_same_rows(received.drop("arrival_ts"), after_tip.drop("arrival_ts"))
