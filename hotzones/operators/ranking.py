@@ -39,18 +39,31 @@ def hottest(readings: DataFrame, places: int = PLACES) -> DataFrame:
 
 
 def window_candidates(
-    readings: DataFrame, windows: SlidingWindows = HEAT_WINDOWS, places: int = PLACES
+    readings: DataFrame,
+    windows: SlidingWindows = HEAT_WINDOWS,
+    places: int = PLACES,
+    cutoff: str | None = None,
 ) -> DataFrame:
-    """Keep the readings that can place in any window: those that place in their own pane."""
-    pane = windows.pane("arrival_ts")
-    return top_per_group(readings, [pane], _hottest_first(), places).drop("rank")
+    """Keep the readings that can place in any window: those that place in their own pane.
+
+    A reading with a time in the column `cutoff` counts only in the windows that end after it, and
+    so competes only with those that have the same.
+    """
+    group = [windows.pane("arrival_ts"), *([cutoff] if cutoff else [])]
+    return top_per_group(readings, group, _hottest_first(), places).drop("rank")
 
 
 def rank_candidates(
-    candidates: DataFrame, windows: SlidingWindows = HEAT_WINDOWS, places: int = PLACES
+    candidates: DataFrame,
+    windows: SlidingWindows = HEAT_WINDOWS,
+    places: int = PLACES,
+    cutoff: str | None = None,
 ) -> DataFrame:
     """Rank every window from `window_candidates`, which may come from several runs."""
-    ranked = top_per_group(windows.spread(candidates), ["window_start"], _hottest_first(), places)
+    spread = windows.spread(candidates)
+    if cutoff:
+        spread = spread.where(f"{cutoff} IS NULL OR window_end > {cutoff}")
+    ranked = top_per_group(spread, ["window_start"], _hottest_first(), places)
     return ranked.select(*WINDOW_COLUMNS, "rank", *candidates.columns)
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from hotzones.operators.windows import WINDOW_COLUMNS
 from hotzones.plans import sql_parts as sql
-from hotzones.plans.inputs import installments, output_folder, replay, replay_in_order
+from hotzones.plans.inputs import installments, output_folder, replay, replay_in_order, replay_parts
 from hotzones.schemas import READINGS
-from hotzones.sources.replay import in_stored_order
+from hotzones.sources.replay import in_stored_order, with_delivery_order
 from hotzones.sources.tables import read_table
 from hotzones.streaming import summaries
 from hotzones.streaming.alerts import ThrottledAlerts
@@ -153,11 +153,13 @@ def stream_late_cutoff(spark: SparkSession, data_dir: str, batches: int = 4) ->
     """Rank windows with bounded state: each closes for good a minute after its end.
 
     The rows are delivered in stored order, files by name, in `batches` equal micro-batches.
+    Each is judged by the latest time of all rows before it, those of its own micro-batch too.
     Readings that come too late go to the job's side table. `missed_readings` counts them for each
     window; a window that has missed all of its hot readings has one row without a rank.
     """
     job = FinalRankings(spark, output_folder(spark), "final-rankings")
-    replay_in_order(job, data_dir, _TABLE, runs=batches)
+    readings = with_delivery_order(read_table(spark, data_dir, _TABLE))
+    replay_parts(job, in_stored_order(readings, batches))
     job.finish()
     return job.read().join(job.missed(), list(WINDOW_COLUMNS), "full").fillna(0, "missed_readings")
 

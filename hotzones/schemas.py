@@ -33,6 +33,9 @@ COORDINATES = ("lat", "lon")
 # Deliveries that are equal in these three columns are copies, so the order settles every tie.
 ARRIVAL_ORDER = ("arrival_ts", "shard_id", "seq")
 
+# The order in which a replay delivers stored rows: by file name, and by number within the file.
+DELIVERY_ORDER = ("file_path", "row_index")
+
 
 def with_seq(schema: str, long_seq: bool) -> str:
     """Adapt a schema to a source whose `seq` is, with `long_seq`, a `sequence.sequence_key`."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hotzones import files
 from hotzones.runtime import parallelism
-from hotzones.schemas import TABLES
+from hotzones.schemas import DELIVERY_ORDER, TABLES
 from hotzones.sources.tables import ANY_FILE_AGE, ANY_FILE_NAME, read_table, table_path
 
 # A micro-batch of this many files per core keeps the cluster busy, whatever the table's size.
@@ -69,6 +69,11 @@ def in_stored_order(table: DataFrame, count: int) -> Parts:
     return Parts(table, [path, row], [cut[1:] for cut in ordered])
 
 
+def with_delivery_order(table: DataFrame) -> DataFrame:
+    """Add the columns `schemas.DELIVERY_ORDER`, which sort rows as `in_stored_order` does."""
+    return table.withColumns({name: F.col(f"_metadata.{name}") for name in DELIVERY_ORDER})
+
+
 def in_time_order(table: DataFrame, ts: str, count: int) -> Parts:
     """Cut a table into `count` spans of time with about as many rows. Equal times stay together."""
     quantiles = F.percentile_approx(ts, [part / count for part in range(1, count + 1)])

@@ -12,11 +12,12 @@ from datetime import timedelta
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hotzones import files
-from hotzones.functions.clock import micros, time_bucket
+from hotzones.functions.clock import instant, micros, time_bucket
+from hotzones.schemas import DELIVERY_ORDER
 
 # Epoch microseconds far outside any real time, and far enough from overflow to calculate with.
 START_OF_TIME = -(2**60)
@@ -28,6 +29,8 @@ _KEPT = 16
 # It takes a micro-batch of so many rows to show that a stream has really been silent for long.
 _QUORUM = 3
 
+_ROWS_PER_RANGE = 2**18
+
 
 class Tick(NamedTuple):
     """The stream's time `before` a micro-batch and `now` after it, and its `earliest` row's."""
@@ -69,6 +72,27 @@ class StreamClock:
         return None
 
 
+def with_time_before(batch: DataFrame, tick: Tick) -> DataFrame:
+    """Add `time_before`: the stream's time just before each row, by `schemas.DELIVERY_ORDER`.
+
+    The running maximum is taken within ranges of rows, and then across them, so that no task sorts
+    a whole micro-batch. Times after the tick's `now` are strays and move nothing.
+    """
+    file, row = DELIVERY_ORDER
+    time = F.when(F.col("arrival_ts") <= instant(tick.now), F.unix_micros("arrival_ts"))
+    ranged = batch.withColumn("_range", F.expr(f"{row} div {_ROWS_PER_RANGE}"))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    # This window sees one row per range.
+    across = F.max("_latest").over(earlier.orderBy(file, "_range"))
+    ranges = ranged.groupBy(file, "_range").agg(F.max(time).alias("_latest"))
+    within = F.max(time).over(earlier.partitionBy(file, "_range").orderBy(row))
+    return (
+        ranged.join(ranges.withColumn("_latest", across), [file, "_range"])
+        .withColumn("time_before", F.greatest(F.lit(tick.before), "_latest", within))
+        .drop("_range", "_latest")
+    )
+
+
 def credible_times(batch: DataFrame, now: int, max_jump: timedelta) -> tuple[int, int] | None:
     """Find the range of a micro-batch's `arrival_ts`, without stray times in the future.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotzones.defaults import PLACES, THRESHOLD
-from hotzones.functions.clock import DAY, HOUR, MINUTE, instant, micros, time_bucket
+from hotzones.functions.clock import DAY, HOUR, MINUTE, instant, micros, shift, time_bucket
 from hotzones.operators.ranking import rank_candidates, window_candidates
 from hotzones.operators.readings import hot
 from hotzones.operators.windows import (
@@ -26,10 +26,17 @@ from hotzones.operators.windows import (
     time_range,
 )
 from hotzones.runtime import cached, run_together
-from hotzones.schemas import READING_COLUMNS, READINGS
+from hotzones.schemas import DELIVERY_ORDER, READING_COLUMNS, READINGS
 from hotzones.sinks.batch_log import BatchLog
 from hotzones.sinks.keyed_table import KeyedTable
-from hotzones.streaming.clock import END_OF_TIME, START_OF_TIME, StreamClock, Tick, credible_times
+from hotzones.streaming.clock import (
+    END_OF_TIME,
+    START_OF_TIME,
+    StreamClock,
+    Tick,
+    credible_times,
+    with_time_before,
+)
 from hotzones.streaming.job import MicroBatchJob
 
 
@@ -37,7 +44,8 @@ class Leaderboard:
     """The candidates seen so far and the table of published rankings. Times are epoch micros.
 
     The first `shown` places of every ranking go to files of their own, in the odd buckets. So one
-    write gives both the rankings and their short form.
+    write gives both the rankings and their short form. `cutoff` names a further column of the
+    entered readings, as in `ranking.window_candidates`.
     """
 
     def __init__(
@@ -48,14 +56,17 @@ class Leaderboard:
         places: int,
         schema: str = READINGS,
         shown: int = 0,
+        cutoff: str | None = None,
     ):
         self._windows = windows
         self._places = places
         self._shown = shown
+        self._cutoff = cutoff
         # No window reaches beyond the next bucket.
         self._bucket_length = max(HOUR, windows.length)
+        entered = f"{schema}, {cutoff} timestamp" if cutoff else schema
         self._candidates = BatchLog(
-            spark, f"{folder}/candidates", schema, time_bucket("arrival_ts", self._bucket_length)
+            spark, f"{folder}/candidates", entered, time_bucket("arrival_ts", self._bucket_length)
         )
         self._rankings = KeyedTable(
             spark,
@@ -73,7 +84,7 @@ class Leaderboard:
 
         def contenders(rows: DataFrame) -> DataFrame:
             still_open = rows.where(self._in_window_after(final_until))
-            return window_candidates(still_open, self._windows, self._places)
+            return window_candidates(still_open, self._windows, self._places, self._cutoff)
 
         spent = []
         if final_until > START_OF_TIME:
@@ -123,7 +134,8 @@ class Leaderboard:
 
     def _ranked(self, candidates: DataFrame) -> DataFrame:
         has_more = f"max(rank) OVER (PARTITION BY window_start) > {self._shown} AS has_more"
-        return rank_candidates(candidates, self._windows, self._places).selectExpr("*", has_more)
+        ranked = rank_candidates(candidates, self._windows, self._places, self._cutoff)
+        return ranked.selectExpr("*", has_more)
 
     def _buckets_for(self, after: int, until: int) -> range:
         length = micros(self._bucket_length)
@@ -169,6 +181,9 @@ class FinalRankings(MicroBatchJob):
     comes after one of its windows has closed still counts in those that are open, and is also
     written to a side table. So is one that `clock.credible_times` finds more than `max_jump` ahead
     of the stream; it counts nowhere and does not move time.
+
+    If the stream has the columns `schemas.DELIVERY_ORDER`, time moves with every row, so lateness
+    does not depend on where micro-batches are cut. Otherwise a micro-batch's rows come all at once.
     """
 
     delay: timedelta = MINUTE
@@ -179,7 +194,9 @@ class FinalRankings(MicroBatchJob):
 
     def __post_init__(self):
         self._clock = StreamClock(self.spark, self.folder)
-        self._board = Leaderboard(self.spark, self.folder, self.windows, self.places)
+        self._board = Leaderboard(
+            self.spark, self.folder, self.windows, self.places, cutoff="closed_until"
+        )
         schema = f"{READINGS}, closed_until timestamp, reason string"
         self._diverted = BatchLog(self.spark, f"{self.folder}/late", schema)
 
@@ -209,7 +226,8 @@ class FinalRankings(MicroBatchJob):
         return left_out.groupBy(*WINDOW_COLUMNS).agg(F.count("*").alias("missed_readings"))
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*READING_COLUMNS)
+        order = DELIVERY_ORDER if _is_ordered(stream) else ()
+        return stream.select(*READING_COLUMNS, *order)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         step = 2 * batch_id
@@ -217,11 +235,10 @@ class FinalRankings(MicroBatchJob):
         tick = self._clock.measure(credible_times(batch, before, self.max_jump), step)
         closed = before - micros(self.delay)
         is_ahead = F.col("arrival_ts") > instant(tick.now)
-        is_late = self.windows.first_end("arrival_ts") <= instant(closed)
         reason = F.when(is_ahead, "ahead").otherwise("late")
-        notes = {"closed_until": instant(closed), "reason": reason}
-        with cached(hot(batch, self.threshold), eager=True) as readings:
-            diverted = readings.where(is_ahead | is_late).withColumns(notes)
+        with cached(hot(self._with_cutoff(batch, tick), self.threshold), eager=True) as readings:
+            is_late = F.col("closed_until").isNotNull()
+            diverted = readings.where(is_ahead | is_late).withColumn("reason", reason)
             run_together(
                 self.spark,
                 lambda: self._board.enter(readings.where(~is_ahead), step, final_until=closed),
@@ -229,7 +246,21 @@ class FinalRankings(MicroBatchJob):
             )
         self._close(tick)
 
+    def _with_cutoff(self, batch: DataFrame, tick: Tick) -> DataFrame:
+        """Add `closed_until`: for a late row, the end of the last window closed before it came."""
+        if _is_ordered(batch):
+            batch, time = with_time_before(batch, tick), F.timestamp_micros("time_before")
+        else:
+            time = instant(tick.before)
+        closed = shift(self.windows.first_end(shift(time, -self.delay)), -self.windows.slide)
+        is_late = self.windows.first_end("arrival_ts") <= closed
+        return batch.select(*READING_COLUMNS, F.when(is_late, closed).alias("closed_until"))
+
     def _close(self, tick: Tick) -> None:
         delay = micros(self.delay)
         self._board.publish(self._board.rank(tick.before - delay, tick.now - delay), tick.batch_id)
         self._clock.record(tick)
+
+
+def _is_ordered(rows: DataFrame) -> bool:
+    return set(DELIVERY_ORDER) <= set(rows.columns)

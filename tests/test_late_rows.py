@@ -15,7 +15,7 @@ from hotzones.plans.inputs import replay_in_order
 from hotzones.schemas import READINGS, RECORDS, TABLES
 from hotzones.sinks.batch_log import BatchLog
 from hotzones.sources.tables import local_table
-from hotzones.streaming import summaries
+from hotzones.streaming import clock, summaries
 from hotzones.streaming.alerts import ThrottledAlerts
 from hotzones.streaming.history import BoundedHistory
 from hotzones.streaming.leaderboard import FinalRankings, Leaderboard, RevisedRankings
@@ -125,7 +125,8 @@ def test_the_cutoff_depends_on_the_order_of_rows_and_not_on_their_files(spark, t
         write_parquet(path, rows[start:end], READINGS)
         os.utime(path, (10**9 - start,) * 2)
     folder = str(tmp_path / r"50% \[many\]")
-    assert_same_rows(reading_streams.stream_late_cutoff(spark, folder, batches=3), expected)
+    row_by_row, _ = plain_cutoff(rows, len(rows))
+    assert_same_rows(reading_streams.stream_late_cutoff(spark, folder, batches=3), row_by_row)
 
     write_parquet(tmp_path / "one/sensor_readings.parquet", rows, READINGS)
     job = FinalRankings(spark, str(tmp_path), "app")
@@ -136,6 +137,18 @@ def test_the_cutoff_depends_on_the_order_of_rows_and_not_on_their_files(spark, t
     assert_same_rows(job.late_readings().drop("closed_until", "reason"), diverted)
 
 
+@pytest.mark.parametrize("batches", [1, 2])
+def test_the_cutoff_acts_within_a_micro_batch(spark, tmp_path, monkeypatch, batches):
+    monkeypatch.setattr(clock, "_ROWS_PER_RANGE", 4)
+    # The late readings would push the first one out of its pane, also in the windows they missed.
+    rows = [reading(0, 0, 101), reading(1, 70, 50), *(reading(n, 1, 120) for n in range(2, 8))]
+    rows += [reading(8, 75, 110), reading(9, 0, 130), reading(10, 300, 50), reading(11, 99, 140)]
+    write_parquet(tmp_path / "sensor_readings.parquet", rows, READINGS)
+    expected, diverted = plain_cutoff(rows, len(rows))
+    assert len(diverted) == 8
+    assert_same_rows(reading_streams.stream_late_cutoff(spark, str(tmp_path), batches), expected)
+
+
 def test_closed_windows_survive_restarts_and_a_stray_time_moves_nothing(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", READINGS)
     new_job = partial(FinalRankings, spark, str(tmp_path), "app")
