@@ -6,8 +6,8 @@ permuted block tables.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 from itertools import combinations
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotzones.llm import ragged
-from hotzones.llm.batches import text_or_empty, with_results
+from hotzones.llm.batches import map_groups, pooled, text_or_empty, with_results
 from hotzones.llm.components import connected_components, with_component
 from hotzones.llm.tables import Scratch, doc_id, stored
 from hotzones.llm.words import Words
@@ -25,7 +25,10 @@ from hotzones.runtime import job_settings
 from hotzones.sources.tables import local_table
 
 BITS = 64
+KEY_BLOCKS = 2
+BUCKET_SIZE = 4096
 
+_SHARD_ENTRIES = 2**15
 _FULL_WEIGHT_LENGTH = 8
 _WEIGHT_STEPS = 16
 _BYTE_SIGNS = 2.0 * (np.arange(256)[:, None] >> np.arange(8) & 1) - 1
@@ -86,7 +89,10 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def near_pairs(
-    fingerprinted: DataFrame, radius: int = 3, key_blocks: int = 2, bucket_size: int = 4096
+    fingerprinted: DataFrame,
+    radius: int = 3,
+    key_blocks: int = KEY_BLOCKS,
+    bucket_size: int = BUCKET_SIZE,
 ) -> DataFrame:
     """Find all pairs of different fingerprints that differ in at most `radius` bits.
 
@@ -98,35 +104,13 @@ def near_pairs(
     common, and there is a table for each such choice. A bucket with more than `bucket_size`
     fingerprints is cut up likewise on its remaining bits. Neither setting changes the result.
     """
-    if not 0 <= radius <= BITS - key_blocks or key_blocks < 1:
-        raise ValueError(f"radius and key_blocks must make between 1 and {BITS} blocks")
-    spark = fingerprinted.sparkSession
-    masks = _block_masks(0, radius, key_blocks)
-    bucket = ["table", "mask", "key"]
-    key = F.col("fingerprint").bitwiseAND(F.col("mask"))
-    # A bucket that is too large thus has more than `radius` bits left to cut.
-    crowded = F.col("count") > max(bucket_size, 2**radius)
-    with Scratch(spark, "block-tables") as scratch:
-        entries = scratch.store(_representatives(fingerprinted)).select(
-            "*", F.posexplode(F.lit(masks).cast("array<long>")).alias("table", "mask")
-        )
-        found = []
-        while True:
-            entries = entries.withColumn("key", key)
-            sizes = scratch.store(entries.groupBy(*bucket).count().where("count > 1"))
-            comparable = entries.join(sizes.where(~crowded), bucket, "semi")
-            found.append(_compare(comparable, masks, radius))
-            # The masks form a fixed tree, so their number does not grow with the data.
-            coarse = [row.mask for row in sizes.where(crowded).select("mask").distinct().collect()]
-            if not coarse:
-                return stored(reduce(DataFrame.union, found).distinct(), "near-pairs")
-            cuts = [(mask, finer) for mask in coarse for finer in _block_masks(mask, radius, 1)]
-            entries = (
-                entries.join(sizes.where(crowded), bucket, "semi")
-                .join(F.broadcast(local_table(spark, cuts, "mask long, finer long")), "mask")
-                .selectExpr("doc_id", "fingerprint", "table", "finer AS mask")
-            )
-            entries = scratch.store(entries)
+    masks = _table_masks(radius, key_blocks)
+    compare = partial(_shard_pairs, masks=masks, radius=radius)
+    with Scratch(fingerprinted.sparkSession, "block-tables") as scratch:
+        firsts = scratch.store(_representatives(fingerprinted))
+        entries = _block_tables(firsts, masks, radius, bucket_size, scratch)
+        pairs = map_groups(entries, ["shard"], compare, "doc_id long, other_id long, distance int")
+        return stored(pairs.distinct(), "near-pairs")
 
 
 def near_classes(
@@ -137,13 +121,16 @@ def near_classes(
     `others` names further columns of `with_fingerprints`, and being near in any column is a link.
     That finds more near copies without a wide radius, which is slow and links unrelated texts.
     Returns `(fingerprint, class_id)`. The input is read more than once, so pass a stored table.
+
+    The search is that of `near_pairs`, but the pairs are not listed. A bucket gives fewer links
+    than it has fingerprints, and these connect all that its pairs would.
     """
     spark, columns = fingerprinted.sparkSession, ["fingerprint", *others]
     with job_settings(spark, _FREE_SHUFFLES), Scratch(spark, "classes") as scratch:
         known = fingerprinted.select(doc_id(), *columns).dropna(subset=["doc_id", "fingerprint"])
         distinct = scratch.store(known.groupBy(*columns).agg(F.min("doc_id").alias("doc_id")))
         links = [
-            _links(distinct.select("doc_id", F.col(name).alias("fingerprint")), radius)
+            _links(distinct.select("doc_id", F.col(name).alias("fingerprint")), radius, scratch)
             for name in columns
         ]
         components = connected_components(reduce(DataFrame.union, links), scratch)
@@ -151,11 +138,18 @@ def near_classes(
         return stored(classes.selectExpr("fingerprint", "component_id AS class_id"), "classes")
 
 
-def _links(fingerprinted: DataFrame, radius: int) -> DataFrame:
-    """Link near fingerprints, and each document to the one that represents its own."""
-    firsts = _representatives(fingerprinted).withColumnRenamed("doc_id", "other_id")
-    equal = fingerprinted.join(firsts, "fingerprint").select("doc_id", "other_id")
-    return equal.union(near_pairs(fingerprinted, radius).drop("distance"))
+def _links(fingerprinted: DataFrame, radius: int, scratch: Scratch) -> DataFrame:
+    """Connect near fingerprints, and link each document to the one that represents its own."""
+    masks = _table_masks(radius, KEY_BLOCKS)
+    firsts = scratch.store(_representatives(fingerprinted))
+    equal = fingerprinted.join(firsts.withColumnRenamed("doc_id", "other_id"), "fingerprint")
+    near = map_groups(
+        _block_tables(firsts, masks, radius, BUCKET_SIZE, scratch),
+        ["shard"],
+        partial(_shard_links, radius=radius),
+        "doc_id long, other_id long",
+    )
+    return scratch.store(near.union(equal.select(*near.columns).where("doc_id != other_id")))
 
 
 def _representatives(fingerprinted: DataFrame) -> DataFrame:
@@ -163,6 +157,12 @@ def _representatives(fingerprinted: DataFrame) -> DataFrame:
     return known.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
 
 
+def _table_masks(radius: int, key_blocks: int) -> list[int]:
+    if not 0 <= radius <= BITS - key_blocks or key_blocks < 1:
+        raise ValueError(f"radius and key_blocks must make between 1 and {BITS} blocks")
+    return _block_masks(0, radius, key_blocks)
+
+
 def _block_masks(fixed: int, radius: int, key_blocks: int) -> list[int]:
     """Extend a signed mask by each choice of `key_blocks` blocks of the bits that it lacks."""
     values = [*(1 << bit for bit in range(BITS - 1)), -(1 << BITS - 1)]
@@ -172,18 +172,85 @@ def _block_masks(fixed: int, radius: int, key_blocks: int) -> list[int]:
     return [fixed + sum(chosen) for chosen in combinations(blocks, key_blocks)]
 
 
-def _compare(entries: DataFrame, masks: list[int], radius: int) -> DataFrame:
-    """Match entries within their bounded buckets. Only a pair's first table reports it."""
-    one, other = F.col("one.fingerprint"), F.col("other.fingerprint")
-    differing = F.array(*(one.bitwiseXOR(other).bitwiseAND(mask) for mask in masks))
-    return (
-        entries.alias("one")
-        .join(entries.alias("other"), ["table", "mask", "key"])
-        .where((F.col("one.doc_id") < F.col("other.doc_id")) & (distance(one, other) <= radius))
-        .where(F.array_position(differing, 0) == F.col("table") + 1)
-        .select(
-            "one.doc_id",
-            F.col("other.doc_id").alias("other_id"),
-            distance(one, other).alias("distance"),
+def _block_tables(
+    firsts: DataFrame, masks: list[int], radius: int, bucket_size: int, scratch: Scratch
+) -> DataFrame:
+    """Enter stored representatives in each table, and deal the buckets to shards of bounded size.
+
+    Returns `(shard, table, mask, fingerprint, doc_id)`. A crowded bucket is replaced by finer ones.
+    """
+    spark = firsts.sparkSession
+    bucket = ["table", "mask", "key"]
+    key = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    # A bucket that is too large thus has more than `radius` bits left to cut.
+    too_large = F.col("count") > max(bucket_size, 2**radius)
+    tables = F.posexplode(F.lit(masks).cast("array<long>")).alias("table", "mask")
+    entries, levels, total = firsts.select("*", tables), [], 0
+    while True:
+        entries = entries.withColumn("key", key)
+        total += entries.count()
+        crowded = scratch.store(entries.groupBy(*bucket).count().where(too_large))
+        # The masks form a fixed tree, so their number does not grow with the data.
+        coarse = [row.mask for row in crowded.select("mask").distinct().collect()]
+        if not coarse:
+            break
+        levels.append(entries.join(crowded, bucket, "anti"))
+        cuts = [(mask, finer) for mask in coarse for finer in _block_masks(mask, radius, 1)]
+        entries = scratch.store(
+            entries.join(crowded, bucket, "semi")
+            .join(F.broadcast(local_table(spark, cuts, "mask long, finer long")), "mask")
+            .selectExpr("doc_id", "fingerprint", "table", "finer AS mask")
         )
-    )
+    shard = F.pmod(F.xxhash64(*bucket), F.lit(total // _SHARD_ENTRIES + 1)).alias("shard")
+    bounded = reduce(DataFrame.unionByName, levels, entries)
+    return bounded.select(shard, "table", "mask", "fingerprint", "doc_id")
+
+
+def _matches(shard: pa.Table, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Give the row numbers of near entries in one bucket, at most a shard's worth at a time.
+
+    The buckets are laid end to end, largest first. Each entry is compared with the one `gap` places
+    on, for every gap, as far along as the buckets are larger than the gap.
+    """
+    tables, masks, prints = (shard[name].to_numpy() for name in ("table", "mask", "fingerprint"))
+    bucket = tables, masks, prints & masks
+    order = np.lexsort(bucket)
+    runs = ragged.run_offsets(*(column[order] for column in bucket))
+    by_size = np.argsort(-np.diff(runs))
+    sizes = np.diff(runs)[by_size]
+    order = order[ragged.ranges(runs[by_size], sizes)]
+    offsets = ragged.offsets_of(sizes)
+    bits, owners = prints[order].view(np.uint64), ragged.owners_of(offsets)
+    ends = offsets[np.searchsorted(-sizes, -np.arange(1, sizes[0]))]
+    for gap, end in enumerate(ends, start=1):
+        near = np.flatnonzero(np.bitwise_count(bits[: end - gap] ^ bits[gap:end]) <= radius)
+        near = near[owners[near] == owners[near + gap]]
+        yield order[near], order[near + gap]
+
+
+def _shard_pairs(shard: pa.Table, masks: list[int], radius: int) -> list:
+    """List a shard's near pairs with their distance. Only a pair's first table reports it."""
+    ids, tables, prints = (shard[name].to_numpy() for name in ("doc_id", "table", "fingerprint"))
+    found = [(ids[:0], ids[:0], np.zeros(0, np.uint8))]
+    for one, other in pooled(_matches(shard, radius), len(shard)):
+        differing = prints[one] ^ prints[other]
+        first_tables = ((differing[:, None] & np.array(masks)) == 0).argmax(axis=1)
+        kept = (first_tables == tables[one]) & (ids[one] != ids[other])
+        ends = np.sort([ids[one[kept]], ids[other[kept]]], axis=0)
+        found.append((*ends, np.bitwise_count(differing[kept].view(np.uint64))))
+    return [np.concatenate(column) for column in zip(*found, strict=True)]
+
+
+def _shard_links(shard: pa.Table, radius: int) -> list:
+    """Link each document to the smallest id that it reaches over a shard's near pairs."""
+    ids, nodes = np.unique(shard["doc_id"].to_numpy(), return_inverse=True)
+    roots = np.arange(len(ids))
+    for rows in pooled(_matches(shard, radius), len(shard)):
+        one, other = (nodes[side] for side in rows)
+        while (apart := roots[one] != roots[other]).any():
+            one, other = roots[one[apart]], roots[other[apart]]
+            np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+            while not np.array_equal(above := roots[roots], roots):
+                roots = above
+    linked = ids[roots] < ids
+    return [ids[linked], ids[roots[linked]]]

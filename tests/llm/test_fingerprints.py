@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+from hotzones.llm import fingerprints
 from hotzones.llm.fingerprints import near_classes, near_pairs, simhash, with_fingerprint
 from hotzones.sources.tables import local_table
 from tests.llm.corpus import components, edited, prose, texts_table, words_of
@@ -92,3 +93,45 @@ def test_being_near_or_equal_in_any_fingerprint_joins_classes(spark):
     ]
     found = near_classes(local_table(spark, rows, f"{SCHEMA}, second long"), others=["second"])
     assert_same_rows(found, [(first, 4 if doc == 4 else 0) for doc, first, _ in rows])
+
+
+def variants(center: int, places: range) -> list[int]:
+    """All fingerprints that differ from `center` only in the bits at `places`."""
+    found = [center]
+    for place in places:
+        found += [bits ^ 1 << place for bits in found]
+    return [signed(bits) for bits in found]
+
+
+def test_links_in_a_large_group_of_near_copies_are_linear(spark, monkeypatch):
+    rows, counts = list(enumerate(variants(2**63, range(10)))), []
+    connected_components = fingerprints.connected_components
+
+    def counting(links, scratch):
+        counts.append(links.count())
+        return connected_components(links, scratch)
+
+    monkeypatch.setattr(fingerprints, "connected_components", counting)
+    monkeypatch.setattr(fingerprints, "_SHARD_ENTRIES", 64, raising=False)
+    found = near_classes(local_table(spark, rows, SCHEMA), radius=4)
+    assert_same_rows(found, [(fingerprint, 0) for _, fingerprint in rows])
+    assert sum(counts) <= math.comb(6, 2) * len(rows)
+
+
+def test_classes_lose_no_link_in_crowded_buckets_or_between_shards(spark, monkeypatch):
+    crowd = variants(0, range(0, 64, 5))
+    # Each of these is three bits from one member of the crowd, and further from all else.
+    fringe = [crowd[77] ^ 0b111 << 1, crowd[4099] ^ 0b10000100001 << 31]
+    outside = [crowd[5] ^ 0b1111 << 51, crowd[5] ^ 0b1011110 << 50]
+    rows, sizes = list(enumerate([*outside, *fringe, *crowd])), []
+    map_groups = fingerprints.map_groups
+
+    def counting(entries, keys, *rest):
+        sizes.extend(count for *_, count in entries.groupBy(*keys).count().collect())
+        return map_groups(entries, keys, *rest)
+
+    monkeypatch.setattr(fingerprints, "map_groups", counting)
+    monkeypatch.setattr(fingerprints, "_SHARD_ENTRIES", 256)
+    found = near_classes(local_table(spark, rows, SCHEMA))
+    assert_same_rows(found, [(fingerprint, 0 if doc < 2 else 2) for doc, fingerprint in rows])
+    assert max(sizes) < len(crowd)
