@@ -161,20 +161,24 @@ class _Join:
     def compare(
         self, visits: DataFrame, within_blocks: bool = False, all_pairs: bool = False
     ) -> DataFrame:
-        """Compare visitors with all documents of their host, and blocks within themselves."""
+        """Compare visitors with all documents of their host, and blocks within themselves.
+
+        A block does the latter in the tile of its first visitors, so its sets are not sent again.
+        """
         parts = self._parts(visits, "host")
         residents = self._placed.selectExpr("block AS host", "doc_id", "false AS is_guest")
         guests = visits.join(parts, "host").withColumn("is_guest", F.lit(True))
+        hosts = residents.join(parts, "host", "left" if within_blocks else "inner")
         seatings = [
             guests.withColumn("part", _part("host")),
-            residents.join(parts, "host").selectExpr("*", "explode(sequence(1, parts)) AS part"),
-            residents.withColumn("part", F.lit(0)).where(F.lit(within_blocks)),
+            hosts.selectExpr("*", "explode(sequence(1, coalesce(parts, 1))) AS part"),
         ]
         seats = [seating.select("host", "part", "doc_id", "is_guest") for seating in seatings]
+        links = self._scheme.links
         return map_groups(
             reduce(DataFrame.union, seats).join(self._sets, "doc_id"),
             ["host", "part"],
-            partial(_compare_tile, links=self._scheme.links, all_pairs=all_pairs),
+            partial(_compare_tile, links=links, within_blocks=within_blocks, all_pairs=all_pairs),
             "doc_id long, other_id long, jaccard double",
         )
 
@@ -302,8 +306,10 @@ def _across_components(entries: DataFrame, scratch: Scratch) -> DataFrame:
     return entries.join(mixed, "signature").where(apart)
 
 
-def _compare_tile(tile: pa.Table, links: Callable[..., np.ndarray], all_pairs: bool) -> list:
-    """Compare guests with hosts, or in part 0 the hosts with each other.
+def _compare_tile(
+    tile: pa.Table, links: Callable[..., np.ndarray], within_blocks: bool, all_pairs: bool
+) -> list:
+    """Compare guests with hosts, and for `within_blocks` the hosts of part 1 with each other.
 
     Unless `all_pairs` are wanted, only links that connect something new are looked for. The tile
     is sorted, so that a task that runs again picks the same ones.
@@ -317,9 +323,9 @@ def _compare_tile(tile: pa.Table, links: Callable[..., np.ndarray], all_pairs: b
     bits = _shared_bits(shingles, offsets)
     labels = np.arange(len(ids))
     found = [(ids[:0], ids[:0], np.zeros(0))]
-    among_hosts = tile["part"][0].as_py() == 0
-    for one in hosts if among_hosts else guests:
-        others = hosts[:one] if among_hosts else hosts
+    among_hosts = within_blocks and tile["part"][0].as_py() == 1
+    for one in np.concatenate([hosts, guests]) if among_hosts else guests:
+        others = hosts if is_guest[one] else hosts[hosts < one]
         both = sizes[others] + sizes[one]
         fit = (labels[others] != labels[one]) & links(np.minimum(sizes[others], sizes[one]), both)
         others, both = others[fit], both[fit]
